@@ -1,0 +1,108 @@
+"""Finding a stage's candidate splits among all features, on the executors."""
+
+import math
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import RDD
+
+from fitloom.operators.boosting.columns import MAX_BINS, Block
+from fitloom.operators.boosting.settings import BoostSettings
+from fitloom.plans.blocks import reduce_buckets
+
+_FEATURES_PER_BUCKET = 32_768
+_MOST_BUCKETS = 1024
+# Neighbouring thresholds gain almost alike, so a band of this many bins puts only its best one first.
+_BAND = 16
+# This share of the candidates are the most even splits. They may gain nothing alone but much below another.
+_EVEN_SHARE = 1 / 8
+
+
+class _CellSums(NamedTuple):
+    """The sums of the rows in each of the ascending ``cells``, and those of all rows."""
+
+    cells: np.ndarray
+    sums: np.ndarray
+    total: np.ndarray
+
+
+class Candidates(NamedTuple):
+    """Splits, each by its first cell on the right, with the sums of the rows that go right and of all rows."""
+
+    cells: np.ndarray
+    default_left: np.ndarray
+    right: np.ndarray
+    total: np.ndarray
+
+    def take(self, which: np.ndarray) -> "Candidates":
+        return Candidates(self.cells[which], self.default_left[which], self.right[:, which], self.total)
+
+
+def find_candidates(blocks: RDD, width: int, settings: BoostSettings, stage: int) -> Candidates:
+    """The most promising splits of the stage's rows. Only each feature bucket's best leave the executors."""
+    buckets = min(_MOST_BUCKETS, max(1, math.ceil(width / _FEATURES_PER_BUCKET)))
+    found = reduce_buckets(
+        blocks,
+        buckets,
+        split=partial(_bucket_sums, settings=settings, stage=stage, buckets=buckets),
+        merge=_merge,
+        finish=lambda sums: _shortlist(_all_splits(sums), settings),
+    )
+    pooled = Candidates(*(np.concatenate(parts, axis=-1) for parts in list(zip(*found))[:3]), found[0].total)
+    return _shortlist(pooled.take(np.lexsort((~pooled.default_left, pooled.cells))), settings)
+
+
+def _bucket_sums(block: Block, settings: BoostSettings, stage: int, buckets: int) -> Iterator[_CellSums]:
+    derivatives = block.derivatives(settings, stage)
+    sums = np.stack([np.add.reduceat(values.take(block.members), block.starts[:-1]) for values in derivatives])
+    bucket = (block.cells // MAX_BINS % buckets).astype(np.int16)
+    order = np.argsort(bucket, kind="stable")
+    order = order[sums.any(axis=0)[order]]
+    for held in np.split(order, bucket[order].searchsorted(np.arange(1, buckets))):
+        yield _CellSums(block.cells[held], sums.take(held, axis=1), derivatives.sum(axis=1))
+
+
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal, non-negative keys starts."""
+    return np.flatnonzero(np.diff(keys, prepend=-1))
+
+
+def _merge(first: _CellSums, second: _CellSums) -> _CellSums:
+    cells = np.concatenate([first.cells, second.cells])
+    order = np.argsort(cells, kind="stable")
+    starts = _run_starts(cells[order])
+    sums = np.add.reduceat(np.hstack([first.sums, second.sums]).take(order, axis=1), starts, axis=1)
+    return _CellSums(cells[order[starts]], sums, first.total + second.total)
+
+
+def _all_splits(histogram: _CellSums) -> Candidates:
+    """Per cell, the split below it with absent rows on the left and, if there are any, on the right."""
+    cells, sums, total = histogram
+    starts = _run_starts(cells // MAX_BINS)
+    sizes = np.diff(starts, append=len(cells))
+    before = np.cumsum(sums, axis=1) - sums
+    below = before - np.repeat(before[:, starts], sizes, axis=1)
+    present = np.repeat(np.add.reduceat(sums, starts, axis=1), sizes, axis=1)
+    right = np.stack([present - below, total[:, None] - below], axis=2).reshape(2, -1)
+    both = Candidates(np.repeat(cells, 2), np.tile([True, False], len(cells)), right, total)
+    return both.take(both.default_left | np.repeat(present[1] < total[1], 2))
+
+
+def _shortlist(splits: Candidates, settings: BoostSettings) -> Candidates:
+    """The best and the most even of these splits, which are and stay in cell order."""
+    splits = splits.take(settings.can_split(splits.right, splits.total))
+    if len(splits.cells) <= settings.candidates:
+        return splits
+    evenness = np.minimum(splits.right[1], splits.total[1] - splits.right[1])
+    most_even = int(settings.candidates * _EVEN_SHARE)
+    best = _leaders(splits, settings.gains(splits.right, splits.total), settings.candidates - most_even)
+    return splits.take(np.union1d(best, _leaders(splits, evenness, most_even)))
+
+
+def _leaders(splits: Candidates, merit: np.ndarray, count: int) -> np.ndarray:
+    """The places of the ``count`` splits of most merit, taking each band's best before any other."""
+    starts = _run_starts(splits.cells // _BAND)
+    band_best = np.repeat(np.maximum.reduceat(merit, starts), np.diff(starts, append=len(merit)))
+    return np.lexsort((-merit, merit < band_best))[:count]

@@ -1,0 +1,170 @@
+"""Growing the trees of one stage from its candidate splits."""
+
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import RDD
+
+from fitloom.operators.boosting.candidates import Candidates
+from fitloom.operators.boosting.columns import MAX_BINS, Binning, Block
+from fitloom.operators.boosting.settings import BoostSettings
+from fitloom.operators.boosting.trees import Split, Tree, leaf_numbers, rows_by_leaf
+from fitloom.plans.blocks import cached, sum_blocks
+
+_CHUNK_ROWS = 512
+
+_Draft = list[tuple[int, int]]
+"""A shape whose splits are given as candidate numbers."""
+
+
+class _DrawnRows(NamedTuple):
+    """A block's drawn rows: one bit per row and candidate, set if the row goes right, and the derivatives."""
+
+    bits: np.ndarray
+    derivatives: np.ndarray
+
+    def goes_right(self, candidate: int, rows: np.ndarray) -> np.ndarray:
+        return (self.bits[:, candidate >> 3][rows] & (0x80 >> (candidate & 7))) != 0
+
+
+class _Node(NamedTuple):
+    """A node of a growing shape, with the sums of its rows and of those that each candidate sends right."""
+
+    shape: int
+    number: int
+    total: np.ndarray
+    right: np.ndarray | None = None
+
+
+def grow_stage(
+    blocks: RDD, candidates: Candidates, binning: Binning, settings: BoostSettings, stage: int, count: int
+) -> list[Tree]:
+    """The next ``count`` trees."""
+    splits = list(map(binning.split_at, candidates.cells, candidates.default_left))
+    drawn = cached(blocks.map(partial(_draw_rows, splits=splits, settings=settings, stage=stage)))
+    try:
+        drafts, leaf_sums = _grow_shapes(drawn, _SplitChooser(candidates, settings, stage), candidates, settings.depth)
+        values = _leaf_values(drawn, drafts, leaf_sums, settings, count)
+    finally:
+        drawn.unpersist()
+    shapes = [tuple((node, splits[candidate]) for node, candidate in draft) for draft in drafts]
+    return [Tree(shapes[number % len(shapes)], tuple(own.tolist())) for number, own in enumerate(values)]
+
+
+def _draw_rows(block: Block, splits: Sequence[Split], settings: BoostSettings, stage: int) -> _DrawnRows:
+    derivatives = block.derivatives(settings, stage)
+    drawn = derivatives.any(axis=0)
+    sides = np.array([block.sides(split) for split in splits], dtype=bool).reshape(len(splits), len(drawn))
+    return _DrawnRows(np.packbits(sides, axis=0).T[drawn], derivatives[:, drawn])
+
+
+class _SplitChooser:
+    """Picks each node's split, steering the shapes of a stage away from doing the same work twice.
+
+    All shapes see the same gradients. A chosen split will remove part of the error along it, so its gain, and
+    that of nearby thresholds of its feature, is discounted for the nodes that choose after it.
+    """
+
+    def __init__(self, candidates: Candidates, settings: BoostSettings, stage: int):
+        self.shapes = min(settings.shapes_per_stage, settings.trees_per_stage)
+        self._settings = settings
+        self._features = candidates.cells // MAX_BINS
+        self._allowed = [settings.draw(self._features, settings.column_share, stage, at) for at in range(self.shapes)]
+        self._discount = np.ones(len(self._features))
+        uses = settings.trees_per_stage / self.shapes
+        self._removed = 1 - (1 - settings.rate) ** uses if self.shapes > 1 else 0.0
+        right, total = candidates.right[1], candidates.total[1]
+        self._odds, self._variance = right / (total - right), right * (total - right) / total
+
+    def choose(self, node: _Node) -> int | None:
+        gains = self._settings.gains(node.right, node.total) * self._allowed[node.shape] * self._discount
+        if not gains.any():
+            return None
+        best = int(gains.argmax())
+        right, total = node.right[1, best], node.total[1]
+        covered = min(1.0, right * (total - right) / total / self._variance[best])
+        siblings = self._features == self._features[best]
+        # The squared correlation of two nested row sets is the ratio of their odds.
+        ratio = self._odds[siblings] / self._odds[best]
+        self._discount[siblings] *= (1 - self._removed * covered * np.minimum(ratio, 1 / ratio)) ** 2
+        return best
+
+
+def _grow_shapes(
+    drawn: RDD, chooser: _SplitChooser, candidates: Candidates, depth: int
+) -> tuple[list[_Draft], list[np.ndarray]]:
+    """Grow all shapes level by level, and return them with the sums of their leaves."""
+    drafts: list[_Draft] = [[] for _ in range(chooser.shapes)]
+    leaves = [{0: candidates.total} for _ in drafts]
+    frontier = [_Node(shape, 0, candidates.total, candidates.right) for shape in range(chooser.shapes)]
+    for level in range(1, depth + 1):
+        families = []
+        for node in frontier:
+            if (best := chooser.choose(node)) is not None:
+                drafts[node.shape].append((node.number, best))
+                left = _Node(node.shape, 2 * node.number + 1, node.total - node.right[:, best])
+                right = _Node(node.shape, 2 * node.number + 2, node.right[:, best])
+                del leaves[node.shape][node.number]
+                leaves[node.shape].update({left.number: left.total, right.number: right.total})
+                families.append((node, *sorted((left, right), key=lambda child: child.total[1])))
+        if level == depth or not families:
+            break
+        # Only the lighter child is summed; the heavier one is what remains of the parent.
+        wanted = [(lighter.shape, lighter.number) for _, lighter, _ in families]
+        sums = sum_blocks(drawn, partial(_node_sums, drafts=drafts, nodes=wanted, width=len(candidates.cells)))
+        frontier = []
+        for (parent, lighter, heavier), own in zip(families, sums):
+            children = (lighter._replace(right=own), heavier._replace(right=parent.right - own))
+            frontier += sorted(children, key=lambda child: child.number)
+    return drafts, [np.column_stack(list(own.values())) for own in leaves]
+
+
+def _node_sums(rows: _DrawnRows, drafts: Sequence[_Draft], nodes: Sequence[tuple[int, int]], width: int) -> np.ndarray:
+    reached = [rows_by_leaf(draft, len(rows.bits), rows.goes_right) for draft in drafts]
+    sums = np.zeros((len(nodes), 2, width))
+    for own, (shape, number) in zip(sums, nodes):
+        members = reached[shape][number]
+        for start in range(0, len(members), _CHUNK_ROWS):
+            chunk = members[start : start + _CHUNK_ROWS]
+            own += rows.derivatives[:, chunk] @ np.unpackbits(rows.bits[chunk], axis=1, count=width).astype(float)
+    return sums
+
+
+def _leaf_overlaps(rows: _DrawnRows, drafts: Sequence[_Draft]) -> np.ndarray:
+    """For each pair of different shapes, the Hessian sums that their leaves share, laid end to end."""
+    numbers = [leaf_numbers(draft, len(rows.bits), rows.goes_right) for draft in drafts]
+    sizes = [len(draft) + 1 for draft in drafts]
+    return np.concatenate(
+        [
+            np.bincount(numbers[one] * sizes[other] + numbers[other], rows.derivatives[1], sizes[one] * sizes[other])
+            for one, other in zip(*np.triu_indices(len(drafts), 1))
+        ]
+    )
+
+
+def _leaf_values(
+    drawn: RDD, drafts: Sequence[_Draft], leaf_sums: Sequence[np.ndarray], settings: BoostSettings, count: int
+) -> list[np.ndarray]:
+    """The leaf values of ``count`` successive trees that take the shapes in turn.
+
+    A tree moves the gradient sum of any leaf by its own values times the Hessians that they share.
+    """
+    sums = np.hstack(leaf_sums)
+    ends = np.cumsum([len(draft) + 1 for draft in drafts])
+    leaves = list(map(slice, [0, *ends], ends))
+    overlaps = np.diag(sums[1])
+    if len(drafts) > 1:
+        shared = sum_blocks(drawn, partial(_leaf_overlaps, drafts=drafts))
+        for one, other in zip(*np.triu_indices(len(drafts), 1)):
+            pair = overlaps[leaves[one], leaves[other]]
+            pair.flat, shared = shared[: pair.size], shared[pair.size :]
+            overlaps[leaves[other], leaves[one]] = pair.T
+
+    values = []
+    for number in range(count):
+        own = leaves[number % len(leaves)]
+        values.append(settings.leaf_values(sums[:, own]))
+        sums[0] += values[-1] @ overlaps[own]
+    return values
