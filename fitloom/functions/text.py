@@ -6,8 +6,9 @@ Every function takes time linear in the text, and reads null as the empty text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space, as the inside of a character class. The zero-width space is not white space.
-WHITE_SPACE = r"\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+# Unicode white space and the four separator controls, as the inside of a character class. Naming the property
+# matches several times faster than listing its code points.
+WHITE_SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
 # A word: two or more letters, numbers or underscores.
 WORD = r"[\p{L}\p{N}_]{2,}"
 

@@ -5,7 +5,6 @@ from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
 # Field values that stand for "no value" in delivered files.
 MISSING_MARKERS = (
@@ -13,7 +12,6 @@ MISSING_MARKERS = (
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_WHOLE_NUMBER = r"\A *+[+-]?[0-9]{1,18} *+\z"
 _NUMBER = r"\A *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
 
 
@@ -37,9 +35,9 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def parse_whole_number(text: Column) -> Column:
-    """A sign and up to 18 digits as a bigint; null for anything else."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
+def parse_whole_number(text: Column, max_digits: int = 18) -> Column:
+    """A sign and up to ``max_digits`` digits as a bigint; null for anything else. Any 18 digits fit."""
+    return F.when(text.rlike(rf"\A *+[+-]?[0-9]{{1,{max_digits}}} *+\z"), text.try_cast("bigint"))
 
 
 def parse_number(text: Column) -> Column:
@@ -70,15 +68,6 @@ def plain_number(number: Column) -> Column:
     )
 
 
-def category_text(value: Column, data_type: DataType, missing: str | None = None) -> Column:
-    """A value as the text of its category; equal numbers give equal text, and null gives ``missing``."""
-    if isinstance(data_type, (DoubleType, FloatType)):
-        value = plain_number(value)
-    elif not isinstance(data_type, StringType):
-        value = value.cast("string")
-    return value if missing is None else F.coalesce(value, F.lit(missing))
-
-
 def rounded_key(number: Column, decimals: int) -> Column:
     """A sort key under which numbers that agree to ``decimals`` places tie."""
     return F.rint(number * 10.0**decimals)

@@ -11,17 +11,14 @@ from fitloom.plans.partitioning import small_table
 from fitloom.sources.embeddings import read_embeddings
 from fitloom.sources.tables import Source
 
-# Boxes rule out little in many dimensions, so large regions, which copy each query less often, are cheaper.
-_EXACT_REGION_ROWS = 8192
 _NEIGHBOUR_SCHEMA = "vec_id bigint, metric string, place int, neighbour_id bigint, distance double"
 
 
 def _others(points: DataFrame, k: int, under: Sequence[Metric], recall: float | None) -> DataFrame:
-    region_rows = _EXACT_REGION_ROWS if recall is None else None
-    index = NeighbourIndex.build(points, k + 1, allow_fewer=True, region_rows=region_rows)
+    index = NeighbourIndex.build(points, k + 1, allow_fewer=True, approximate=recall is not None)
     # Each vector finds itself for free, which must not count towards the recall.
     recall_with_self = None if recall is None else (recall * k + 1) / (k + 1)
-    return index.search(points, under, recall=recall_with_self).without_self()
+    return index.search(points, under, recall=recall_with_self).pairs(without_self=True)
 
 
 def list_neighbours(
@@ -42,6 +39,6 @@ def list_neighbours(
 def classify(spark: SparkSession, vectors: Source, k: int = 41, norm: str = "manhattan") -> JobResult:
     """Label each vector by the vote of its k nearest labelled others; fails if a vector has fewer."""
     under, points = [Metric(norm)], read_embeddings(spark, vectors)
-    index = NeighbourIndex.build(points.where(F.col("label").isNotNull()), k + 1, region_rows=_EXACT_REGION_ROWS)
-    voters = index.search(points, under).without_self()
+    index = NeighbourIndex.build(points.where(F.col("label").isNotNull()), k + 1)
+    voters = index.search(points, under).pairs(without_self=True)
     return JobResult(plurality_vote(voters, ["id", "label"]).withColumnRenamed("id", "vec_id"))

@@ -50,10 +50,10 @@ class IncomeClassifier:
         k: int = DEFAULT_K,
         features: Sequence[str] = FEATURES,
         scale: Sequence[float] = DEFAULT_RANGE,
-        **index_options: int | None,
+        approximate: bool = False,
     ) -> "IncomeClassifier":
         encoder = _fit_encoder(train, features, scale)
-        return cls(encoder, NeighbourIndex.build(_labelled(encoder.transform(train)), k, **index_options))
+        return cls(encoder, NeighbourIndex.build(_labelled(encoder.transform(train)), k, approximate=approximate))
 
     def search(
         self, rows: DataFrame, under: Sequence[Metric] = (MANHATTAN,), k: int | None = None, recall: float | None = None
@@ -157,7 +157,7 @@ def sweep(
         width = model.encoder.width
         findings = {"width": width, "train_shape": [training.count(), width], "dev_shape": [held_out.count(), width]}
         if spot_check:
-            nearest = model.search(held_out.orderBy("id").limit(1), under, spot_check).pairs
+            nearest = model.search(held_out.orderBy("id").limit(1), under, spot_check).pairs()
             findings["first_dev_row_nearest"] = report_rows(nearest.select("metric", "place", "neighbour_id", "distance"))
         return findings
 
@@ -206,8 +206,7 @@ def list_neighbours(
     under = [Metric(norm) for norm in norms]
     training, asked = read_income(spark, train), read_income(spark, queries, labelled=False)
     model = IncomeClassifier.fit(training, k)
-    found = model.search(asked, under)
-    pairs = found.per_query(found.pairs.select("point_id", "metric", "place", "neighbour_id"))
+    pairs = model.search(asked, under).pairs().select("id", "numbers", "codes", "metric", "place", "neighbour_id")
     measured = pair_distances(pairs, model.index.rows, under)
     return JobResult(measured.select("id", "metric", "place", "neighbour_id", *norms))
 
@@ -217,13 +216,8 @@ def predict_approximately(
 ) -> JobResult:
     """Classify the test rows from the neighbours in their closest regions, about ``recall`` of the true ones."""
     training, blind = read_income(spark, train), read_income(spark, test, labelled=False)
-    found = IncomeClassifier.fit(training, k, region_rows=None).search(blind, recall=recall)
-    listed = found.pairs.groupBy("point_id").agg(
-        F.sort_array(F.collect_list(F.struct("place", "neighbour_id"))).neighbour_id.alias("neighbour_ids"),
-        F.max("votes").cast("int").alias("votes"),
-    )
-    target = decode_label(2 * F.col("votes") > k, HIGH, LOW).alias("target")
-    return JobResult(found.per_query(listed).select("id", "neighbour_ids", "votes", target))
+    found = IncomeClassifier.fit(training, k, approximate=True).search(blind, recall=recall)
+    return JobResult(majority_vote(found, "neighbour_ids").select("id", "neighbour_ids", "votes", predicted_target()))
 
 
 def encode_for_distance(

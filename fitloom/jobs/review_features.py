@@ -12,7 +12,7 @@ from fitloom.operators import sparse, vocabulary
 from fitloom.operators.metrics import positive_weight
 from fitloom.operators.tfidf import Blocks, TfIdf, term_space
 from fitloom.plans.checkpoints import materialize, measure
-from fitloom.plans.partitioning import stack
+from fitloom.plans.partitioning import sort_evenly, stack
 from fitloom.sources.csv_files import read_csv
 from fitloom.sources.reviews import NEGATIVE, POSITIVE, REVIEW_TYPES, read_reviews
 from fitloom.sources.tables import Source, conform
@@ -56,7 +56,7 @@ def export_csv(spark: SparkSession, train: Source, output: str) -> JobResult:
 
     A rerun publishes a new version, which replaces the earlier one as the output's current content.
     """
-    path = publish(output, {}, csv={"sentences": read_reviews(spark, train).orderBy("id")})
+    path = publish(output, {}, csv={"sentences": sort_evenly(read_reviews(spark, train), "id")})
     return JobResult(conform(read_csv(spark, f"{path}/sentences", line_end="\n"), REVIEW_TYPES), path=path)
 
 

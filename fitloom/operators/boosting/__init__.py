@@ -8,7 +8,7 @@ therefore grown in *stages* whose trees share their passes:
 2. One pass per level grows several different tree *shapes* from those splits (`growth`).
 3. One pass sums the Hessians over each pair of leaves. From that, the stage's trees take the shapes in turn,
    and each gets its leaf values from the gradients that the trees before it leave behind: exactly so for
-   squared loss, and to second order for logistic loss.
+   squared loss, and closely for logistic loss.
 4. One pass applies the trees to every row and measures the loss after each (`training`).
 
 With one tree per stage this is the textbook algorithm.

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import combinations, cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,7 @@ class _DrawnRows(NamedTuple):
 
     bits: np.ndarray
     derivatives: np.ndarray
+    third_derivatives: np.ndarray
 
     def goes_right(self, candidate: int, rows: np.ndarray) -> np.ndarray:
         return (self.bits[:, candidate >> 3][rows] & (0x80 >> (candidate & 7))) != 0
@@ -50,14 +52,15 @@ def grow_stage(
     finally:
         drawn.unpersist()
     shapes = [tuple((node, splits[candidate]) for node, candidate in draft) for draft in drafts]
-    return [Tree(shapes[number % len(shapes)], tuple(own.tolist())) for number, own in enumerate(values)]
+    return [Tree(shape, tuple(own.tolist())) for shape, own in zip(cycle(shapes), values)]
 
 
 def _draw_rows(block: Block, splits: Sequence[Split], settings: BoostSettings, stage: int) -> _DrawnRows:
     derivatives = block.derivatives(settings, stage)
     drawn = derivatives.any(axis=0)
     sides = np.array([block.sides(split) for split in splits], dtype=bool).reshape(len(splits), len(drawn))
-    return _DrawnRows(np.packbits(sides, axis=0).T[drawn], derivatives[:, drawn])
+    third = settings.third_derivatives(block.margins, derivatives[1])
+    return _DrawnRows(np.packbits(sides, axis=0).T[drawn], derivatives[:, drawn], third[drawn])
 
 
 class _SplitChooser:
@@ -133,15 +136,14 @@ def _node_sums(rows: _DrawnRows, drafts: Sequence[_Draft], nodes: Sequence[tuple
 
 
 def _leaf_overlaps(rows: _DrawnRows, drafts: Sequence[_Draft]) -> np.ndarray:
-    """For each pair of different shapes, the Hessian sums that their leaves share, laid end to end."""
-    numbers = [leaf_numbers(draft, len(rows.bits), rows.goes_right) for draft in drafts]
-    sizes = [len(draft) + 1 for draft in drafts]
-    return np.concatenate(
-        [
-            np.bincount(numbers[one] * sizes[other] + numbers[other], rows.derivatives[1], sizes[one] * sizes[other])
-            for one, other in zip(*np.triu_indices(len(drafts), 1))
-        ]
+    """Each leaf's third-derivative sum and then, per pair of shapes, the Hessian sums that their leaves share."""
+    shapes = [(leaf_numbers(draft, len(rows.bits), rows.goes_right), len(draft) + 1) for draft in drafts]
+    thirds = (np.bincount(numbers, rows.third_derivatives, size) for numbers, size in shapes)
+    shared = (
+        np.bincount(numbers * other_size + other_numbers, rows.derivatives[1], size * other_size)
+        for (numbers, size), (other_numbers, other_size) in combinations(shapes, 2)
     )
+    return np.concatenate([*thirds, *shared])
 
 
 def _leaf_values(
@@ -149,22 +151,21 @@ def _leaf_values(
 ) -> list[np.ndarray]:
     """The leaf values of ``count`` successive trees that take the shapes in turn.
 
-    A tree moves the gradient sum of any leaf by its own values times the Hessians that they share.
+    A tree shifts the mean margin of any leaf by its own values, weighted by the Hessians that they share.
     """
     sums = np.hstack(leaf_sums)
     ends = np.cumsum([len(draft) + 1 for draft in drafts])
     leaves = list(map(slice, [0, *ends], ends))
+    thirds, shared = np.split(sum_blocks(drawn, partial(_leaf_overlaps, drafts=drafts)), [ends[-1]])
     overlaps = np.diag(sums[1])
-    if len(drafts) > 1:
-        shared = sum_blocks(drawn, partial(_leaf_overlaps, drafts=drafts))
-        for one, other in zip(*np.triu_indices(len(drafts), 1)):
-            pair = overlaps[leaves[one], leaves[other]]
-            pair.flat, shared = shared[: pair.size], shared[pair.size :]
-            overlaps[leaves[other], leaves[one]] = pair.T
-
-    values = []
-    for number in range(count):
-        own = leaves[number % len(leaves)]
-        values.append(settings.leaf_values(sums[:, own]))
-        sums[0] += values[-1] @ overlaps[own]
+    for one, other in combinations(leaves, 2):
+        pair = overlaps[one, other]
+        pair.flat, shared = np.split(shared, [pair.size])
+        overlaps[other, one] = pair.T
+    overlaps /= np.where(sums[1] > 0, sums[1], 1)
+
+    values, shifts = [], np.zeros(ends[-1])
+    for own in islice(cycle(leaves), count):
+        values.append(settings.leaf_values(settings.shifted(sums[:, own], thirds[own], shifts[own])))
+        shifts += values[-1] @ overlaps[own]
     return values

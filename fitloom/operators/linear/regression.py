@@ -16,7 +16,7 @@ from fitloom.operators.linear.products import cross_products
 from fitloom.operators.linear.solvers import LinearFits, solve
 from fitloom.operators.metrics import rmse, top_rows
 from fitloom.plans.batches import list_column, matrix, vector
-from fitloom.plans.partitioning import stack
+from fitloom.plans.partitioning import spread, stack
 from fitloom.sources.versions import Version
 
 
@@ -44,7 +44,7 @@ class LogTargetRegression:
     @staticmethod
     def products(encoder: TableEncoder, rows: DataFrame, target: str) -> DataFrame:
         """What a fit needs to know of these rows."""
-        return cross_products(encoder.transform(rows), to_log_space(named(target)), encoder.width)
+        return cross_products(encoder.transform(spread(rows)), to_log_space(named(target)), encoder.width)
 
     def only(self, alpha: float) -> "LogTargetRegression":
         """The model with just this one of its fits."""

@@ -19,7 +19,7 @@ from fitloom.plans.blocks import cached, pack_blocks, sum_blocks
 from fitloom.plans.checkpoints import materialize
 
 DENSE_WIDTH_SETTING = "spark.fitloom.denseSolverWidth"
-DEFAULT_DENSE_WIDTH = 12_000
+DEFAULT_DENSE_WIDTH = 10_000
 MAX_WIDTH = 2_000_000
 
 # Directions weaker than this share of the strongest feature are rounding noise, and get no weight.

@@ -23,7 +23,6 @@ DECIMALS = 9
 """Distances that agree to this many decimals tie, and the lower id is nearer."""
 
 _POWERS = {"manhattan": 1, "euclidean": 2}
-_MATRIX_PRODUCT_FROM = 8
 
 
 class Points(NamedTuple):
@@ -45,8 +44,11 @@ class Points(NamedTuple):
         """How many of each point's categories are unseen."""
         return (self.codes == UNSEEN).sum(axis=1)
 
-    def take(self, which: np.ndarray | slice) -> "Points":
-        return Points(self.numbers[which], self.codes[which])
+    def part(self, rows: slice) -> "Points":
+        return Points(self.numbers[rows], self.codes[rows])
+
+    def take(self, rows: np.ndarray) -> "Points":
+        return Points(self.numbers.take(rows, axis=0), self.codes.take(rows, axis=0))
 
 
 @dataclass(frozen=True)
@@ -74,40 +76,21 @@ class Metric:
         return _POWERS[self.norm]
 
     def view(self, points: Points) -> Points:
-        """The features that count, laid out by column. The methods below take points in this form."""
+        """The points with only the features that count."""
         numbers = np.delete(points.numbers, list(self.skipped_numbers), axis=1)
         codes = np.delete(points.codes, list(self.skipped_codes), axis=1)
-        return Points(np.asfortranarray(numbers), np.asfortranarray(codes))
+        return Points(np.ascontiguousarray(numbers), np.ascontiguousarray(codes))
 
     def term(self, gaps: np.ndarray) -> np.ndarray:
         """Turn coordinate differences into their terms, in place."""
         return np.abs(gaps, out=gaps) if self.power == 1 else np.square(gaps, out=gaps)
 
     def distances(self, queries: Points, others: Points) -> np.ndarray:
-        """The distance of each query to the point in the same row."""
-        costs = self.term(queries.numbers - others.numbers).sum(axis=1)
-        costs += 2 * (queries.codes != others.codes).sum(axis=1) - queries.unseen
+        """The distance of each query to the point in the same row, both as `view` gives them."""
+        categorical = 2.0 * (queries.codes != others.codes) - (queries.codes == UNSEEN)
+        costs = np.einsum("ij->i", self.term(queries.numbers - others.numbers)) + np.einsum("ij->i", categorical)
         return costs if self.power == 1 else np.sqrt(costs)
 
-    def rough_costs(self, queries: Points, others: Points) -> tuple[np.ndarray, np.ndarray | float]:
-        """The cost from each query to each other point, and a bound on its error beyond plain rounding."""
-        error = 0.0
-        if self.power == 2 and queries.numbers.shape[1] >= _MATRIX_PRODUCT_FROM:
-            own, theirs = (np.einsum("ij,ij->i", side.numbers, side.numbers) for side in (queries, others))
-            costs = own[:, None] + theirs - 2 * queries.numbers @ others.numbers.T
-            error = 1e-12 * (own + theirs.max())
-        else:
-            costs = np.zeros((queries.count, others.count))
-            gaps = np.empty_like(costs)
-            for own, theirs in zip(queries.numbers.T, others.numbers.T):
-                costs += self.term(np.subtract(own[:, None], theirs, out=gaps))
-        if queries.codes.size:
-            mismatches = np.zeros(costs.shape, np.min_scalar_type(2 * queries.codes.shape[1]))
-            for own, theirs in zip(queries.codes.T, others.codes.T):
-                mismatches += (own[:, None] != theirs).view(np.uint8)
-            costs += 2 * mismatches - queries.unseen.astype(mismatches.dtype)[:, None]
-        return costs, error
-
     def loosen(self, costs: np.ndarray) -> np.ndarray:
         """Costs just high enough to cover everything that could tie with these."""
         distances = np.maximum(costs, 0) ** (1 / self.power)

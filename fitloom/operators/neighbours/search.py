@@ -2,8 +2,8 @@
 
 Training rows are divided into regions. An exact search shuffles each query twice: first to its closest
 region, whose k-th nearest row bounds how far it has to look, and then to just the regions that reach within
-that bound (after Lu, Shen, Chen and Ooi, 2012). Each visit yields at most k candidates, and a window keeps
-the best k of them.
+that bound (after Lu, Shen, Chen and Ooi, 2012). Each visit yields a list of at most k candidates, and the
+lists of a query are merged.
 
 Nothing depends on how the rows are distributed. Equal queries are searched once, equal training points keep
 only the k rows that can ever be chosen, a large region is cut into *tiles*, and the visitors of a busy region
@@ -20,19 +20,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.values import constant, rounded_key
-from fitloom.operators.neighbours.metric import DECIMALS, MANHATTAN, Metric, Points
+from fitloom.functions.values import constant, named
+from fitloom.operators.neighbours.metric import MANHATTAN, Metric, Points
 from fitloom.operators.neighbours.regions import Regions, region_column
-from fitloom.operators.neighbours.tasks import CANDIDATE_SCHEMA, PROBE_COLUMNS, ROUTE_SCHEMA, SearchTasks
+from fitloom.operators.neighbours.tasks import LIST_SCHEMA, PROBE_COLUMNS, PROBE_KEY, ROUTE_SCHEMA, SearchTasks
 from fitloom.plans.batches import vector
 from fitloom.plans.checkpoints import Measured, materialize, measure
 from fitloom.plans.joins import lookup
 from fitloom.plans.partitioning import cores, tasks_for
 
 POINT = ["numbers", "codes"]
-REGION_ROWS = 2048
 TILE_ROWS = 32_768
 
+_REGION_ROWS = 6144
 _LANE_ROWS = 16_384
 _PAIRS_PER_TASK = 1 << 30
 _CALIBRATION_QUERIES = 160
@@ -42,13 +42,13 @@ _CALIBRATION_QUERIES = 160
 class Neighbours:
     """The result of a search, per distinct query point.
 
-    ``pairs`` has ``point_id``, ``metric``, ``place`` (from 1), ``neighbour_id``, ``neighbour_label``,
-    ``distance`` and ``votes``, the sum of the labels up to that place.
+    ``lists`` has ``point_id``, ``metric`` and the arrays ``neighbour_ids``, ``labels`` and ``distances``, nearest
+    first.
     """
 
     queries: DataFrame
     points: Measured
-    pairs: DataFrame
+    lists: DataFrame
     k: int
 
     def query_rows(self) -> DataFrame:
@@ -56,14 +56,26 @@ class Neighbours:
         return lookup(self.queries, self.points, POINT)
 
     def per_query(self, per_point: DataFrame) -> DataFrame:
-        """Hand rows that were derived from ``pairs`` to every query row at their point."""
+        """Hand rows that were derived from ``lists`` to every query row at their point."""
         return lookup(self.query_rows(), measure(per_point), "point_id").drop("point_id")
 
-    def without_self(self) -> DataFrame:
-        """Each query row's first ``k - 1`` neighbours that have another ``id`` than itself."""
-        others = self.per_query(self.pairs.drop("votes")).drop(*POINT).where(F.col("neighbour_id") != F.col("id"))
-        place = F.row_number().over(Window.partitionBy("id", "metric").orderBy("place"))
-        return others.withColumn("place", place).where(F.col("place") < self.k)
+    def pairs(self, without_self: bool = False) -> DataFrame:
+        """Per query row, metric and ``place`` (from 1): ``neighbour_id``, ``neighbour_label`` and ``distance``.
+
+        ``without_self`` gives the first ``k - 1`` neighbours that have another ``id`` than the query row.
+        """
+        entries = F.arrays_zip("neighbour_ids", "labels", "distances")
+        if without_self:
+            entries = F.slice(F.filter(entries, lambda entry: entry.neighbour_ids != F.col("id")), 1, self.k - 1)
+        own = [*map(named, self.queries.columns), "metric"]
+        listed = self.per_query(self.lists).select(*own, F.posexplode(entries).alias("_at", "_entry"))
+        return listed.select(
+            *own,
+            (F.col("_at") + 1).alias("place"),
+            F.col("_entry.neighbour_ids").alias("neighbour_id"),
+            F.col("_entry.labels").alias("neighbour_label"),
+            F.col("_entry.distances").alias("distance"),
+        )
 
 
 @dataclass(frozen=True)
@@ -82,13 +94,14 @@ class NeighbourIndex:
         k: int,
         *,
         allow_fewer: bool = False,
-        region_rows: int | None = REGION_ROWS,
+        approximate: bool = False,
+        region_rows: int | None = None,
         tile_rows: int = TILE_ROWS,
     ) -> "NeighbourIndex":
         """Index rows of ``id``, an integer ``label``, ``numbers`` and ``codes``; repeated rows each count.
 
-        Fails with fewer than k rows, unless ``allow_fewer``. ``region_rows=None`` lets regions grow with the
-        square root of the rows, which suits approximate search.
+        Fails with fewer than k rows, unless ``allow_fewer``. Unless ``region_rows`` is given, regions get the
+        size that suits exact or, with ``approximate``, approximate search.
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}.")
@@ -101,9 +114,11 @@ class NeighbourIndex:
         if not any(points.totals.values()):
             raise ValueError("Neighbour search needs at least one feature.")
 
-        region_rows = max(region_rows or 3 * math.isqrt(points.rows), 2 * k)
+        region_rows = max(region_rows or _region_rows(points, approximate, tile_rows), 2 * k)
         region = region_column(points, math.ceil(points.rows / region_rows), **points.totals)
-        located = materialize(points.frame.withColumn("region", region))
+        located = points.frame.withColumn("region", region)
+        if points.rows > region_rows:
+            located = materialize(located)
         regions = Regions.summarise(located, **points.totals)
         places = np.searchsorted(regions.labels, np.arange(regions.labels.max() + 1))
         return cls(located.withColumn("region", _per_region(places)), regions, k, tile_rows)
@@ -132,7 +147,7 @@ class NeighbourIndex:
             routes = self._exact_routes(points, tasks)
         else:
             routes = _closest_routes(points, tasks, self._regions_for(recall, queries, tasks), fill=True)
-        return Neighbours(queries, points, self._ranked(routes, tasks).drop("metric_no"), k)
+        return Neighbours(queries, points, self._lists(routes, tasks).drop("metric_no"), k)
 
     def _exact_routes(self, points: Measured, tasks: SearchTasks) -> DataFrame:
         if self.regions.count == 1:
@@ -140,20 +155,13 @@ class NeighbourIndex:
         homes = _closest_routes(points, tasks, 1, fill=False)
         return materialize(self._visit(homes, tasks.route_within_radius, ROUTE_SCHEMA, first_tile_only=True))
 
-    def _ranked(self, routes: DataFrame, tasks: SearchTasks) -> DataFrame:
-        candidates = self._visit(routes, tasks.nearest_in_tile, CANDIDATE_SCHEMA)
-        nearest_first = (
-            Window.partitionBy("point_id", "metric_no")
-            .orderBy("_nearness", "neighbour_id")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        return (
-            candidates.withColumn("_nearness", rounded_key(F.col("distance"), DECIMALS))
-            .withColumns({"place": F.row_number().over(nearest_first), "votes": F.sum("neighbour_label").over(nearest_first)})
-            .where(F.col("place") <= self.k)
-            .withColumn("metric", constant([metric.name for metric in tasks.metrics], "array<string>")[F.col("metric_no")])
-            .drop("_nearness")
-        )
+    def _lists(self, routes: DataFrame, tasks: SearchTasks) -> DataFrame:
+        lists = self._visit(routes, tasks.nearest_in_tile, LIST_SCHEMA)
+        if self.regions.count > 1 or self.regions.sizes[0] > self.tile_rows:
+            by_probe = lists.repartition("point_id").sortWithinPartitions(*PROBE_KEY)
+            lists = by_probe.mapInArrow(lambda batches: tasks.merge_lists(batches), LIST_SCHEMA)
+        names = constant([metric.name for metric in tasks.metrics], "array<string>")
+        return lists.withColumn("metric", names[F.col("metric_no")])
 
     def _visit(
         self,
@@ -193,7 +201,8 @@ class NeighbourIndex:
         if not 0 < recall <= 1:
             raise ValueError(f"Recall lies above 0 and at most at 1, not at {recall}.")
         trial = _numbered(queries.select(*POINT, F.rand(0).alias("_draw")).orderBy("_draw").limit(_CALIBRATION_QUERIES))
-        truth = measure(self._ranked(self._exact_routes(trial, tasks), tasks).select("point_id", "metric_no", "neighbour_id"))
+        exact = self._lists(self._exact_routes(trial, tasks), tasks)
+        truth = measure(exact.select(*PROBE_KEY, F.explode("neighbour_ids").alias("neighbour_id")))
         homes = self.rows.select(F.col("id").alias("neighbour_id"), "region").distinct()
         found = lookup(homes, truth, "neighbour_id").toArrow()
         if not len(found):
@@ -206,6 +215,14 @@ class NeighbourIndex:
         return int(np.quantile(needed, recall, method="higher"))
 
 
+def _region_rows(points: Measured, approximate: bool, tile_rows: int) -> int:
+    if approximate:
+        return 3 * math.isqrt(points.rows)
+    # Routing costs more than it saves if all rows fit one tile. Among dense vectors boxes rule out little, so
+    # regions are large there, which copies each query less often.
+    return _REGION_ROWS if points.totals["codes"] and points.rows > tile_rows else tile_rows
+
+
 def _numbered(points: DataFrame) -> Measured:
     # Fresh aliases keep the two sides of a cogroup apart when queries and training rows are one table.
     return measure(points.select(F.monotonically_increasing_id(), *POINT).toDF("point_id", *POINT))

@@ -1,36 +1,41 @@
-"""What a task does with a bounded set of queries: route them, or compare them with one tile of points.
+"""The task functions of a search: routing queries, visiting a tile, and merging what the visits found.
 
-A *probe* is a row with ``point_id``, ``metric_no``, ``numbers`` and ``codes``. A *route* is a probe with the
-``regions`` to visit and a ``radius``, a cost that none of its nearest neighbours exceeds.
+A *probe* is a query point under one metric. A *route* is a probe with the ``regions`` to visit and a ``radius``,
+a cost that none of its nearest neighbours exceeds. A *list* holds up to k neighbours of a probe, nearest first.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from fitloom.operators.neighbours.metric import DECIMALS, Metric, Points
+from fitloom.operators.neighbours.metric import Metric, Points
 from fitloom.operators.neighbours.regions import Regions
-from fitloom.plans.batches import list_column, vector
+from fitloom.operators.neighbours.tiles import Tile, chunks, nearest_first
+from fitloom.plans.batches import ArrowColumn, list_column, vector
 
-PROBE_COLUMNS = ["point_id", "metric_no", "numbers", "codes"]
+PROBE_KEY = ["point_id", "metric_no"]
+PROBE_COLUMNS = [*PROBE_KEY, "numbers", "codes"]
 ROUTE_SCHEMA = "point_id long, metric_no int, numbers array<double>, codes array<int>, radius double, regions array<int>"
-CANDIDATE_SCHEMA = "point_id long, metric_no int, neighbour_id long, neighbour_label int, distance double"
+LIST_SCHEMA = "point_id long, metric_no int, neighbour_ids array<long>, labels array<int>, distances array<double>"
 
-# Cost matrices of this many cells stay in the processor's cache.
-_CHUNK_CELLS = 1 << 16
+_LIST_PARTS = ["neighbour_ids", "labels", "distances"]
 
 
-def _chunks(count: int, width: int) -> Iterator[slice]:
-    step = max(8, _CHUNK_CELLS // width)
-    return (slice(start, start + step) for start in range(0, count, step))
+def _routes(probes: pa.Table, radius: np.ndarray, chosen: Iterable[np.ndarray]) -> pa.Table:
+    """Routes from successive matrices that mark, per probe, the regions to visit."""
+    regions, lengths = zip(*((np.nonzero(marks)[1].astype(np.int32), marks.sum(axis=1)) for marks in chosen))
+    visited = list_column(np.concatenate(regions), np.concatenate(lengths))
+    return probes.select(PROBE_COLUMNS).append_column("radius", pa.array(radius)).append_column("regions", visited)
 
 
-def _kth_smallest(costs: np.ndarray, k: int) -> np.ndarray:
-    if costs.shape[1] < k:
-        return np.full(len(costs), np.inf)
-    return np.partition(costs, k - 1, axis=1)[:, k - 1]
+def _lists(probes: pa.Table, owners: np.ndarray, parts: Iterable[ArrowColumn]) -> pa.Table:
+    """Lists from their entries laid end to end, each entry with the row of its probe; empty lists are dropped."""
+    lengths = np.bincount(owners, minlength=len(probes))
+    lists = [list_column(pa.chunked_array(part).combine_chunks(), lengths) for part in parts]
+    return pa.table([*probes.select(PROBE_KEY).columns, *lists], PROBE_KEY + _LIST_PARTS).filter(lengths > 0)
 
 
 @dataclass(frozen=True)
@@ -47,70 +52,56 @@ class SearchTasks:
             metric, own = self.metrics[number], probes.filter(numbers == number)
             yield metric, own, metric.view(Points.of(own))
 
-    def _routes(
-        self, probes: pa.Table, radius: np.ndarray, chosen_regions: Callable[[slice], np.ndarray]
-    ) -> pa.Table:
-        """The probes with their radius and the regions that are marked in each chunk's matrix."""
-        visited, lengths = [], []
-        for chunk in _chunks(len(probes), self.regions.count):
-            chosen = chosen_regions(chunk)
-            visited.append(np.nonzero(chosen)[1].astype(np.int32))
-            lengths.append(chosen.sum(axis=1))
-        lists = list_column(np.concatenate(visited), np.concatenate(lengths))
-        return probes.select(PROBE_COLUMNS).append_column("radius", pa.array(radius)).append_column("regions", lists)
+    def _closest(self, queries: Points, metric: Metric, count: int, fill: bool) -> Iterator[np.ndarray]:
+        for chunk in chunks(queries.count, self.regions.count):
+            order = self.regions.remoteness(queries.part(chunk), metric).argsort(axis=1, kind="stable")
+            sizes = self.regions.sizes[order]
+            needed = (np.arange(self.regions.count) < count) | (fill & (sizes.cumsum(axis=1) - sizes < self.k))
+            chosen = np.empty_like(needed)
+            np.put_along_axis(chosen, order, needed, axis=1)
+            yield chosen
 
     def route_to_closest(self, batches: Iterable[pa.RecordBatch], count: int, fill: bool) -> Iterator[pa.RecordBatch]:
         """Route each probe to its ``count`` closest regions; with ``fill``, to more until they hold k rows."""
         for batch in batches:
             for metric, probes, queries in self._by_metric(pa.Table.from_batches([batch])):
+                unbounded = np.full(queries.count, np.inf)
+                yield from _routes(probes, unbounded, self._closest(queries, metric, count, fill)).to_batches()
 
-                def closest(chunk: slice) -> np.ndarray:
-                    order = self.regions.remoteness(queries.take(chunk), metric).argsort(axis=1, kind="stable")
-                    sizes = self.regions.sizes[order]
-                    needed = (np.arange(self.regions.count) < count) | (fill & (sizes.cumsum(axis=1) - sizes < self.k))
-                    chosen = np.empty_like(needed)
-                    np.put_along_axis(chosen, order, needed, axis=1)
-                    return chosen
+    def _within(self, queries: Points, metric: Metric, radius: np.ndarray) -> Iterator[np.ndarray]:
+        for chunk in chunks(queries.count, self.regions.count):
+            yield self.regions.lower_bounds(queries.part(chunk), metric) <= radius[chunk, None]
 
-                yield from self._routes(probes, np.full(len(probes), np.inf), closest).to_batches()
-
-    def route_within_radius(self, visits: pa.Table, tile: pa.Table) -> pa.Table:
-        """Take each probe's k-th cost in the tile as its radius, and route it to every region that reaches in."""
+    def route_within_radius(self, visits: pa.Table, rows: pa.Table) -> pa.Table:
+        """Take each probe's radius from a tile, and route it to every region that reaches within that radius."""
         routes = []
         for metric, probes, queries in self._by_metric(visits):
-            others, radius = metric.view(Points.of(tile)), np.empty(queries.count)
-            for chunk in _chunks(queries.count, others.count):
-                costs, error = metric.rough_costs(queries.take(chunk), others)
-                radius[chunk] = metric.loosen(_kth_smallest(costs, self.k) + error)
-
-            def within(chunk: slice) -> np.ndarray:
-                return self.regions.lower_bounds(queries.take(chunk), metric) <= radius[chunk, None]
-
-            routes.append(self._routes(probes, radius, within))
+            radius = Tile(Points.of(rows), vector(rows["id"]), metric).radius(queries, self.k)
+            routes.append(_routes(probes, radius, self._within(queries, metric, radius)))
         return pa.concat_tables(routes)
 
-    def nearest_in_tile(self, visits: pa.Table, tile: pa.Table) -> pa.Table:
-        """Each probe's up to k nearest rows of the tile that lie within its radius."""
-        tile = tile.sort_by("id")
+    def nearest_in_tile(self, visits: pa.Table, rows: pa.Table) -> pa.Table:
+        """Each probe's list of neighbours in a tile."""
         found = []
         for metric, probes, queries in self._by_metric(visits):
-            others, radius = metric.view(Points.of(tile)), vector(probes["radius"])
-            chunks = _chunks(queries.count, others.count)
-            pairs = [self._nearest(metric, queries.take(chunk), others, radius[chunk], chunk.start) for chunk in chunks]
-            query, other, distance = map(np.concatenate, zip(*pairs))
-            own, theirs = probes.select(["point_id", "metric_no"]).take(query), tile.select(["id", "label"]).take(other)
-            names = [*own.column_names, "neighbour_id", "neighbour_label", "distance"]
-            found.append(pa.table([*own.columns, *theirs.columns, distance], names))
+            pairs = Tile(Points.of(rows), vector(rows["id"]), metric).nearest(queries, self.k, vector(probes["radius"]))
+            entries = [*rows.select(["id", "label"]).take(pairs.other).columns, pa.array(pairs.distance)]
+            found.append(_lists(probes, pairs.query, entries))
         return pa.concat_tables(found)
 
-    def _nearest(
-        self, metric: Metric, queries: Points, others: Points, radius: np.ndarray, first_query: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Shortlist by rough costs, then rank the shortlist by exact distance and the order of ``others``."""
-        costs, error = metric.rough_costs(queries, others)
-        limit = np.minimum(radius, metric.loosen(_kth_smallest(costs, self.k) + error)) + error
-        query, other = np.divmod(np.flatnonzero(costs <= limit[:, None]), others.count)
-        distance = metric.distances(queries.take(query), others.take(other))
-        order = np.lexsort((np.rint(distance * 10.0**DECIMALS), query))
-        kept = order[np.arange(len(query)) - np.searchsorted(query, query) < self.k]
-        return query[kept] + first_query, other[kept], distance[kept]
+    def merge_lists(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Merge lists that arrive sorted by probe into one per probe, holding only a few of them at a time."""
+        unfinished: list[pa.RecordBatch] = []
+        for batch in batches:
+            for chunk in chunks(len(batch), 8 * self.k):
+                merged = self._merge(pa.Table.from_batches([*unfinished, batch[chunk]])).cast(batch.schema)
+                yield from merged[:-1].to_batches()
+                unfinished = merged[-1:].to_batches()
+        yield from unfinished
+
+    def _merge(self, lists: pa.Table) -> pa.Table:
+        is_first = np.any([np.diff(vector(lists[name]), prepend=-1) != 0 for name in PROBE_KEY], axis=0)
+        owners = np.repeat(np.cumsum(is_first) - 1, vector(pc.list_value_length(lists["distances"])))
+        ids, labels, distances = (pc.list_flatten(lists[name]) for name in _LIST_PARTS)
+        kept = nearest_first(owners, vector(distances), vector(ids), self.k)
+        return _lists(lists.select(PROBE_KEY).filter(is_first), owners[kept], (part.take(kept) for part in (ids, labels, distances)))

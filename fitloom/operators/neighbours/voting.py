@@ -5,20 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.values import constant
 from fitloom.operators.neighbours.search import Neighbours
 
 
-def _has_majority() -> Column:
-    """Whether most neighbours up to a pair's place are positive; a tied vote is negative."""
-    return 2 * F.col("votes") > F.col("place")
+def _votes(k: Column | int) -> Column:
+    """The positives among a list's first k labels, which are 0 or 1."""
+    return F.size(F.array_remove(F.slice("labels", 1, k), 0))
 
 
-def majority_vote(found: Neighbours) -> DataFrame:
-    """The query rows, per metric, with the ``votes`` of their k neighbours (labels 0 or 1) and ``predicted``."""
-    last = found.pairs.where(F.col("place") == found.k)
-    return found.per_query(
-        last.select("point_id", "metric", F.col("votes").cast("int"), _has_majority().cast("int").alias("predicted"))
-    )
+def _has_majority(k: Column | int) -> Column:
+    """Whether most of the first k neighbours are positive; a tied vote is negative."""
+    return 2 * _votes(k) > k
+
+
+def majority_vote(found: Neighbours, *details: str) -> DataFrame:
+    """The query rows, per metric, with their ``votes``, the ``predicted`` class and any ``details`` of their list."""
+    outcome = {"votes": _votes(found.k), "predicted": _has_majority(found.k).cast("int")}
+    return found.per_query(found.lists.withColumns(outcome).select("point_id", "metric", *details, *outcome))
 
 
 def vote_rates(found: Neighbours, ks: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
@@ -30,12 +34,13 @@ def vote_rates(found: Neighbours, ks: Sequence[int], by: Sequence[str] = ()) ->
         raise ValueError(f"Every k must lie between 1 and {found.k}.")
     at_point = found.query_rows().groupBy("point_id", *by).agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
     rows, positives = F.col("rows"), F.col("positives")
-    errors = F.sum(F.when(_has_majority(), rows - positives).otherwise(positives))
-    predicted = F.sum(F.when(_has_majority(), rows).otherwise(0))
+    errors = F.sum(F.when(F.col("predicted"), rows - positives).otherwise(positives))
+    predicted = F.sum(F.when(F.col("predicted"), rows).otherwise(0))
     return (
-        found.pairs.where(F.col("place").isin(list(ks)))
-        .join(at_point, "point_id")
-        .groupBy("metric", F.col("place").alias("k"), *by)
+        found.lists.join(at_point, "point_id")
+        .withColumn("k", F.explode(constant(sorted(set(ks)), "array<int>")))
+        .withColumn("predicted", _has_majority(F.col("k")))
+        .groupBy("metric", "k", *by)
         .agg(
             errors.alias("errors"),
             (errors * 100.0 / F.sum(rows)).alias("err_pct"),

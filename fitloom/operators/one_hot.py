@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from fitloom.functions.values import category_text, constant, named
+from fitloom.functions.values import constant, named
 from fitloom.operators.profile import category_counts
 from fitloom.plans.checkpoints import Measured, measure
 from fitloom.plans.joins import lookup
@@ -22,17 +22,18 @@ from fitloom.plans.ranking import number_rows
 UNSEEN = -1
 """The code of a value that training never showed; it sets no indicator."""
 
-# Spark scans a map literal from its start, so beyond this many categories a join is faster.
+# Spark scans a literal from its start, so beyond this many categories a join is faster.
 _MOST_INLINE_CATEGORIES = 64
 
 
 @dataclass(frozen=True)
 class CategoricalColumn:
-    """A column's number of categories and its most frequent one, the first on ties."""
+    """A column's number of categories, its most frequent one (the first on ties), and the code of null."""
 
     name: str
     size: int
     mode: str
+    missing_code: int
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,8 @@ class OneHot:
         entries = measure(numbered.withColumn("code", F.col("code").cast("int")))
 
         mode = F.min_by("category", F.struct(-F.col("n_rows"), "code"))
-        found = {row[0]: row for row in entries.frame.groupBy(name).agg(F.count("*"), mode).collect()}
+        missing_code = F.max(F.when(F.col("category") == missing, F.col("code")).otherwise(UNSEEN))
+        found = {row[0]: row for row in entries.frame.groupBy(name).agg(F.count("*"), mode, missing_code).collect()}
         return cls(tuple(CategoricalColumn(*found[column]) for column in columns if column in found), entries, missing)
 
     @property
@@ -86,23 +88,26 @@ class OneHot:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add ``codes``: one per fitted column, `UNSEEN` where the value has no indicator."""
-        texts = {
-            f"_category{at}": category_text(named(column.name), frame.schema[column.name].dataType, self.missing)
-            for at, column in enumerate(self.columns)
-        }
-        encoded, codes = frame.withColumns(texts), []
-        for column, text in zip(self.columns, texts):
-            if column.name in self._inline_codes:
-                code = F.try_element_at(constant(self._inline_codes[column.name], "map<string,int>"), F.col(text))
+        encoded, types, codes = frame, dict(frame.dtypes), []
+        for at, column in enumerate(self.columns):
+            # Categories are cast to the column's type, so that no row has to be turned into text.
+            value, kind = named(column.name), types[column.name]
+            if known := self._inline_codes.get(column.name):
+                place = F.array_position(constant(list(known), "array<string>").try_cast(f"array<{kind}>"), value)
+                code = F.get(constant([UNSEEN, *known.values()], "array<int>"), place.cast("int"))
             else:
-                own = self.entries.where(F.col("column_name") == column.name)
-                own = own.select(F.col("category").alias(text), F.col("code").alias(f"{text}_code"))
-                # One huge column must not force the narrower ones through a shuffle.
-                encoded = lookup(encoded, own if own.fits_broadcast else measure(own.frame), text, "left")
-                code = F.col(f"{text}_code")
-            codes.append(F.coalesce(code, F.lit(UNSEEN)))
+                key, found = f"_value{at}", f"_code{at}"
+                encoded = lookup(encoded.withColumn(key, value), self._table_of(column, kind, key, found), key, "left")
+                code = F.coalesce(found, F.lit(UNSEEN))
+            codes.append(F.nvl2(value, code, F.lit(column.missing_code)))
         return encoded.select(*map(named, frame.columns), F.array(*codes).cast("array<int>").alias("codes"))
 
+    def _table_of(self, column: CategoricalColumn, kind: str, key: str, code: str) -> Measured:
+        own = self.entries.where(F.col("column_name") == column.name)
+        own = own.select(F.col("category").try_cast(kind).alias(key), F.col("code").alias(code))
+        # One huge column must not force the narrower ones through a shuffle.
+        return own if own.fits_broadcast else measure(own.frame)
+
     def save(self, path: str) -> dict[str, Any]:
         """Write the entries to ``path`` and return the remaining details, for a manifest."""
         self.entries.frame.write.parquet(path)

@@ -4,6 +4,7 @@
 other columns together identify the document and are passed through, so they should be few and short.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from fitloom.plans.joins import lookup
 from fitloom.plans.partitioning import shuffle_width
 from fitloom.plans.ranking import number_rows
 
+_BUCKETS_PER_FREQUENT_TOKEN = 25
+
 
 def by_document(documents: DataFrame) -> DataFrame:
     """Partition distinct documents by id, so that regrouping their exploded terms shuffles nothing."""
@@ -25,6 +28,13 @@ def document_keys(documents: DataFrame, content: str = "tokens") -> list[str]:
     return [name for name in documents.columns if name != content]
 
 
+def _occurrences(documents: DataFrame, *columns: str) -> DataFrame:
+    """One row per occurrence, with its ``place`` and ``token``."""
+    # After a plain explode Spark adds a filter for empty arrays, which would tokenise every text twice.
+    exploded = documents.select(*columns, F.posexplode_outer("tokens").alias("place", "token"))
+    return exploded.where(F.col("token").isNotNull())
+
+
 def token_rows(documents: DataFrame) -> DataFrame:
     """One row per ``token`` occurrence of distinct documents; an empty document has one row, with null."""
     return by_document(documents).select(*document_keys(documents), F.explode_outer("tokens").alias("token"))
@@ -32,14 +42,12 @@ def token_rows(documents: DataFrame) -> DataFrame:
 
 def bag_of_words(documents: DataFrame) -> DataFrame:
     """The ``occurrences`` of each ``token`` in each distinct document."""
-    present = token_rows(documents).where(F.col("token").isNotNull())
-    return present.groupBy(*present.columns).agg(F.count("*").alias("occurrences"))
+    return token_counts(by_document(documents), by=document_keys(documents))
 
 
 def token_counts(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The total ``occurrences`` of each ``token``; repeated documents each count."""
-    occurrences = documents.select(*by, F.explode("tokens").alias("token"))
-    return occurrences.groupBy(*by, "token").agg(F.count("*").alias("occurrences"))
+    return _occurrences(documents, *by).groupBy(*by, "token").agg(F.count("*").alias("occurrences"))
 
 
 def token_and_row_counts(documents: DataFrame) -> DataFrame:
@@ -95,7 +103,7 @@ def build_vocabulary(documents: DataFrame, min_count: int = 2, max_size: int | N
     if max_size is None:
         kept = token_counts(documents).where(is_kept(min_count))
     else:
-        occurrences = documents.select("id", F.posexplode("tokens").alias("place", "token"))
+        occurrences = _occurrences(documents, "id")
         # One decimal instead of a struct lets Spark aggregate by hashing.
         seen_at = F.col("id").cast("decimal(20,0)") * (1 << 31) + F.col("place")
         counts = occurrences.groupBy("token").agg(F.count("*").alias("occurrences"), F.min(seen_at).alias("first_seen"))
@@ -123,15 +131,15 @@ def count_vectors(documents: DataFrame, vocabulary: Measured) -> DataFrame:
 def frequent_tokens(documents: DataFrame, share: float = 0.0002) -> DataFrame:
     """The tokens that make up at least ``share`` of all occurrences, with their counts and that ``total``.
 
-    A first pass finds candidates with a fixed number of counters (Karp, Shenker and Papadimitriou, 2003), and
-    a second counts only those. Rare tokens are never counted or shuffled. ``share`` is at least 0.0002.
+    A first pass counts a fixed number of hash buckets. A frequent token lies in a frequent bucket, so a second
+    pass counts just the tokens of those few (Fang and others, 1998). The result is exact.
     """
-    occurrences = documents.select(F.explode("tokens").alias("token"))
-    sketch = occurrences.stat.freqItems(["token"], share / 2)
-    candidates = measure(sketch.select(F.explode(sketch.columns[0]).alias("token"), F.lit(True).alias("listed")))
-    listed_token = F.when(F.col("listed"), F.col("token")).alias("token")
-    counted = lookup(occurrences, candidates, "token", "left").groupBy(listed_token).agg(F.count("*").alias("occurrences"))
-    counts = measure(counted, total=F.sum("occurrences"))
-    total = F.lit(counts.totals["total"] or 0).cast("bigint")
-    is_frequent = F.col("token").isNotNull() & (F.try_divide("occurrences", total) >= share)
-    return counts.frame.where(is_frequent).withColumn("total", total)
+    if not 0 < share <= 1:
+        raise ValueError(f"A share lies above 0 and at most at 1, not at {share}.")
+    bucket = F.pmod(F.xxhash64("token"), F.lit(math.ceil(_BUCKETS_PER_FREQUENT_TOKEN / share)))
+    occurrences = _occurrences(documents).select("token", bucket.alias("bucket"))
+    buckets = measure(occurrences.groupBy("bucket").count(), total=F.sum("count"))
+    total = buckets.totals["total"] or 0
+    is_frequent = F.col("count") / max(1, total) >= share
+    candidates = lookup(occurrences, buckets.where(is_frequent), "bucket", "left_semi").groupBy("token").count()
+    return candidates.where(is_frequent).toDF("token", "occurrences").withColumn("total", F.lit(total).cast("bigint"))

@@ -7,13 +7,14 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType
 
 from fitloom.functions.values import named
 
 BROADCAST_LIMIT_SETTING = "spark.fitloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 _FIELD_BYTES = 8
+_FIXED_WIDTH = (NumericType, BooleanType)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +44,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that any operator sends to all executors."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 @dataclass(frozen=True)
 class Measured:
     """A table with proven upper bounds on its rows and bytes, from which plans are chosen."""
@@ -54,8 +60,7 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
-        limit = self.frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.bytes <= int(limit)
+        return self.bytes <= broadcast_limit(self.frame.sparkSession)
 
     def select(self, *columns: Column | str) -> "Measured":
         """A projection; computed columns must have a fixed width."""
@@ -86,12 +91,12 @@ def measure(frame: DataFrame, **totals: Column) -> Measured:
 
 def _variable_bytes(value: Column, data_type: DataType) -> Column | None:
     """What a value takes beyond its slot in the row; None for types of a fixed width."""
-    if isinstance(data_type, (StringType, BinaryType)):
-        size = F.octet_length(value)
-    elif isinstance(data_type, ArrayType):
+    if isinstance(data_type, _FIXED_WIDTH):
+        return None
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, _FIXED_WIDTH):
         size = F.array_size(value) * _FIELD_BYTES
-        if isinstance(data_type.elementType, StringType):
-            size += F.octet_length(F.array_join(value, ""))
+    elif isinstance(data_type, ArrayType):
+        size = F.array_size(value) * _FIELD_BYTES + F.octet_length(value.cast("string"))
     else:
-        return None
+        size = F.octet_length(value.cast("string"))
     return F.coalesce(size, F.lit(0)).cast("bigint") + _FIELD_BYTES

@@ -5,39 +5,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.plans.checkpoints import Measured, measure
-from fitloom.plans.partitioning import shuffle_width
+from fitloom.plans.checkpoints import Measured, broadcast_limit, measure
 
-_MOST_HOT_KEYS = 100_000
+_SAMPLED_SHARE = 0.05
 
 
 def lookup(rows: DataFrame, table: Measured, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table that has a bounded number of rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table under the broadcast limit is
-    broadcast. A larger one is joined by a shuffle, in which each key that would overfill a partition is
-    salted over as many partitions as its share of the rows needs.
+    broadcast. Of a larger one, only the entries of the commonest keys are, and just the rows with other keys
+    go through a shuffle. That shuffle has no hot key, and for words it carries a small part of the rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), keys, how)
+    hot, head = _hot_part(rows, table, keys)
+    common = _by_heat(rows, keys, hot, "left_semi").join(F.broadcast(head), keys, how)
+    rare = _by_heat(rows, keys, hot, "left_anti").join(table.frame.hint("merge"), keys, how)
+    return common.unionByName(rare)
 
-    key_hash = F.xxhash64(*keys)
-    hot = _hot_keys(rows.select(key_hash.alias("_key")))
 
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", key_hash).join(hot, "_key", "left").fillna({"_salts": 1})
+def _by_heat(frame: DataFrame, keys: list[str], hot: DataFrame, how: str) -> DataFrame:
+    return frame.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), how)
 
-    # Exact copies of a row differ only in where they lie, so the partition is the salt.
-    salted = with_salts(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
-    copied = with_salts(table.frame).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    salted, copied = (side.drop("_key", "_salts") for side in (salted, copied))
-    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
+def _hot_part(rows: DataFrame, table: Measured, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The hashes of as many common keys as can be broadcast with their entries, and those entries.
 
-def _hot_keys(hashes: DataFrame) -> DataFrame:
-    """The key hashes with more than one partition's share of the rows: fewer than there are partitions."""
-    counts = measure(hashes.groupBy("_key").count(), all_rows=F.sum("count"))
-    share = max(1.0, (counts.totals["all_rows"] or 0) / min(shuffle_width(hashes.sparkSession), _MOST_HOT_KEYS))
-    salts = F.ceil(F.col("count") / share).cast("int")
-    return F.broadcast(counts.frame.where(salts > 1).select("_key", salts.alias("_salts")))
+    Hashes also cover keys that are null or that the table lacks. A sample decides only which way a key takes.
+    """
+    sampled = rows.select(F.xxhash64(*keys).alias("_hot_key")).sample(_SAMPLED_SHARE, seed=0)
+    counts = measure(sampled.groupBy("_hot_key").count(), sampled=F.sum("count"))
+    most_keys = max(0, table.rows * broadcast_limit(rows.sparkSession) // max(1, table.bytes))
+    while True:
+        hot = counts.frame.where(F.col("count") * float(most_keys) > counts.totals["sampled"]).select("_hot_key")
+        head = measure(_by_heat(table.frame, keys, hot, "left_semi"))
+        if head.fits_broadcast or not most_keys:
+            return hot, head.frame
+        most_keys //= 4

@@ -30,9 +30,14 @@ def tasks_for(spark: SparkSession, amount: float, per_task: float) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan that has fewer splits than the cluster has cores; a large scan is left alone."""
+    """Share out a scan that would leave most cores idle, ahead of costly work; a large scan is left alone."""
     wanted = cores(scan.sparkSession)
-    return scan.repartition(wanted) if scan.rdd.getNumPartitions() < wanted else scan
+    return scan.repartition(wanted) if 2 * scan.rdd.getNumPartitions() < wanted else scan
+
+
+def sort_evenly(frame: DataFrame, key: str) -> DataFrame:
+    """The frame in key order. A hot key fills several successive partitions instead of one."""
+    return frame.withColumn("_origin", F.spark_partition_id()).orderBy(key, "_origin").drop("_origin")
 
 
 def stack(column: str, frames: Mapping[Any, DataFrame]) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from fitloom.functions.values import named, parse_number, without_markers
+from fitloom.functions.values import named, parse_number, parse_whole_number, without_markers
 from fitloom.plans.checkpoints import measure
-from fitloom.plans.partitioning import spread
 from fitloom.sources import deliveries
 from fitloom.sources.tables import (
     Source,
@@ -18,7 +17,6 @@ from fitloom.sources.tables import (
     is_csv,
     mark_missing,
     open_source,
-    parse_text,
     require_columns,
     require_values,
 )
@@ -88,7 +86,7 @@ def read_houses_as_written(spark: SparkSession, source: Source, types: Mapping[s
     if types is None:
         require_columns(frame, ["id", PRICE])
         types = _training_types(frame, from_text=is_csv(spark, source))
-    return require_values(conform(spread(frame), types), ["id"])
+    return require_values(conform(frame, types), ["id"])
 
 
 def read_houses(spark: SparkSession, source: Source, types: Mapping[str, str] | None = None) -> DataFrame:
@@ -128,18 +126,17 @@ def parse_house_delivery(delivery: DataFrame, types: Mapping[str, str]) -> deliv
     """Typed records, with null for markers, absent fields, absent columns and numbers that do not parse."""
     layouts = measure(deliveries.with_places(deliveries.headers(delivery, lower_case=True), list(types)))
     fields = deliveries.with_named_fields(deliveries.records(delivery, layouts), list(types))
-    parsed = fields.withColumns(
-        {
-            name: without_markers(named(name)) if kind == "string" else parse_text(named(name), kind)
-            for name, kind in types.items()
-        }
-    )
+    readers = {"string": without_markers, "bigint": parse_whole_number, "double": parse_number}
+    parsed = fields.withColumns({name: readers[kind](named(name)) for name, kind in types.items()})
     return deliveries.sort_records(parsed, deliveries.record_faults("id"), ["split", *map(named, types)])
 
 
 def delivered_schema(delivery: DataFrame) -> DataFrame:
     """Per header name as spelled: its present and missing fields, inferred type and role."""
-    fields = deliveries.long_fields(deliveries.records(delivery, measure(deliveries.headers(delivery))))
+    layouts = measure(deliveries.headers(delivery))
+    names = layouts.frame.select(F.explode("names").alias("column_name")).distinct()
+    inferred = infer_field_types(deliveries.long_fields(deliveries.records(delivery, layouts)))
+    without_records = {"n_present": 0, "n_missing": 0, "inferred_type": "bigint"}
     name = F.lower("column_name")
     role = (
         F.when(name == "id", "id")
@@ -147,7 +144,7 @@ def delivered_schema(delivery: DataFrame) -> DataFrame:
         .when(name.isin(*CODE_COLUMNS) | (F.col("inferred_type") == "string"), "categorical")
         .otherwise("numeric")
     )
-    return infer_field_types(fields).withColumn("column_role", role)
+    return names.join(inferred, "column_name", "left").fillna(without_records).withColumn("column_role", role)
 
 
 def coercion_losses(delivery: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.values import parse_whole_number
 from fitloom.plans.checkpoints import Measured
-from fitloom.plans.partitioning import spread
 from fitloom.sources import deliveries
 from fitloom.sources.tables import Source, conform, open_source, require_columns, require_values
 
@@ -41,7 +40,7 @@ def read_income(
     frame = open_source(spark, source, skip_spaces=True)
     needed = ["id", *required, *(["target"] if labelled else [])]
     require_columns(frame, needed)
-    typed = conform(spread(frame), {name: INCOME_TYPES.get(name, kind) for name, kind in frame.dtypes})
+    typed = conform(frame, {name: INCOME_TYPES.get(name, kind) for name, kind in frame.dtypes})
     return require_values(typed, [name for name in _WHOLE_NUMBERS if name in needed])
 
 

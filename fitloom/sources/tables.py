@@ -1,6 +1,7 @@
 """Opening a job's inputs and giving them the columns and types that the job expects."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ Source = DataFrame | str
 
 _TABLE_PREFIX = "table:"
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2", ".csv.zst")
-_PARSERS = {"bigint": parse_whole_number, "double": parse_number}
+_PARSERS = {"bigint": partial(parse_whole_number, max_digits=19), "double": parse_number}
 
 
 def is_csv(spark: SparkSession, source: Source) -> bool:
@@ -41,11 +42,6 @@ def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"The input lacks the columns {absent}; it has {frame.columns}.")
 
 
-def parse_text(text: Column, data_type: str) -> Column:
-    """Text as a value of the type; text that is no such value gives null."""
-    return _PARSERS[data_type](text) if data_type in _PARSERS else text.try_cast(data_type)
-
-
 def conform(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Exactly these columns with these types; a value that does not convert becomes null."""
     require_columns(frame, types)
@@ -55,7 +51,8 @@ def conform(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
         value = named(name)
         if found[name] == wanted:
             return value
-        return (parse_text(value, wanted) if found[name] == "string" else value.try_cast(wanted)).alias(name)
+        parse = _PARSERS.get(wanted) if found[name] == "string" else None
+        return (parse(value) if parse else value.try_cast(wanted)).alias(name)
 
     return frame.select(*(converted(name, wanted) for name, wanted in types.items()))
 

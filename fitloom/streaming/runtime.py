@@ -72,13 +72,15 @@ class StreamTables:
         parts = self.versions.all(since=self.versions.current().details["since"][name])
         return self.spark.read.parquet(*(f"{version.path}/{name}" for version in parts))
 
-    def commit(self, batch_id: int, update: Callable[["Commit"], None]) -> None:
-        """Publish what ``update`` writes, unless this batch or a later one is already published."""
+    def commit(self, batch_id: int, update: Callable[["Commit"], None]) -> bool:
+        """Publish what ``update`` writes, unless this batch is already published; say whether it ran."""
         previous = self.versions.latest()
-        if previous is None or previous.details["batch_id"] < batch_id:
-            with self.versions.publish() as version:
-                version.details.update(batch_id=batch_id, since={})
-                update(Commit(self, version, previous))
+        if previous and previous.details["batch_id"] >= batch_id:
+            return False
+        with self.versions.publish() as version:
+            version.details.update(batch_id=batch_id, since={})
+            update(Commit(self, version, previous))
+        return True
 
     def follow(
         self, stream: DataFrame, update: Callable[[DataFrame, "Commit"], None], pace: Pace, mode: str = "append"
@@ -86,7 +88,9 @@ class StreamTables:
         """Start committing ``update`` for each micro-batch. It must write the same tables every time."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            self.commit(batch_id, lambda commit: update(batch, commit))
+            if not self.commit(batch_id, lambda commit: update(batch, commit)):
+                # Streaming state advances only when a batch is computed, so a skipped one must still run.
+                batch.write.format("noop").mode("append").save()
 
         return pace.start(stream.writeStream.outputMode(mode).foreachBatch(on_batch), self.output)
 
