@@ -13,8 +13,9 @@ from fitloom.sources.tables import Source
 
 
 def _load(spark: SparkSession, records: Sorted, output: str) -> JobResult:
-    path = publish(output, {}, tables=records._asdict())
-    accepted, rejected = (spark.read.schema(t.schema).parquet(f"{path}/{name}") for name, t in records._asdict().items())
+    tables = records._asdict()
+    path = publish(output, {}, tables=tables)
+    accepted, rejected = (spark.read.schema(table.schema).parquet(f"{path}/{name}") for name, table in tables.items())
     return JobResult(accepted, {"rejected": dict(rejected.groupBy("reason").count().collect())}, path)
 
 

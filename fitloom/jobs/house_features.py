@@ -75,7 +75,7 @@ def find_unseen_categories(spark: SparkSession, train: Source, dev: Source, test
 
 
 def trim_outliers(spark: SparkSession, train: Source, output: str, quantile: float = TRIM_QUANTILE) -> JobResult:
-    """Write the houses whose living area and price are at most their cutoffs (``kept``), and judge each id."""
+    """Write the houses whose living area and price are at most their cutoffs (``kept``), and explain each id."""
     houses = read_houses_as_written(spark, train)
     limits = fit_cutoffs(houses, quantile)
     large, dear = limits.exceeds(LIVING_AREA), limits.exceeds(PRICE)
@@ -86,10 +86,9 @@ def trim_outliers(spark: SparkSession, train: Source, output: str, quantile: flo
         .when(dear, "price")
         .otherwise("kept")
     )
-    judged = houses.groupBy("id", verdict.alias("verdict")).agg(F.count("*").alias("copies"))
-    table = judged.select(
-        "id", "copies", "verdict", limits.cutoff(LIVING_AREA).alias("area_cutoff"), limits.cutoff(PRICE).alias("price_cutoff")
-    )
+    assessed = houses.groupBy("id", verdict.alias("verdict")).agg(F.count("*").alias("copies"))
+    cutoffs = {"area_cutoff": limits.cutoff(LIVING_AREA), "price_cutoff": limits.cutoff(PRICE)}
+    table = assessed.select("id", "copies", "verdict").withColumns(cutoffs)
     report = {"rows_removed": houses.where(~limits.keeps()).count()}
     return JobResult(table, report, publish(output, report, tables={"kept": limits.trim(houses)}))
 

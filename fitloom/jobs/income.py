@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ class IncomeClassifier:
         features: Sequence[str] = FEATURES,
         scale: Sequence[float] = DEFAULT_RANGE,
         approximate: bool = False,
-    ) -> "IncomeClassifier":
+    ) -> Self:
         encoder = _fit_encoder(train, features, scale)
         return cls(encoder, NeighbourIndex.build(_labelled(encoder.transform(train)), k, approximate=approximate))
 
@@ -88,7 +89,9 @@ def _split_rates(scored: DataFrame, blind: Sequence[str] = ()) -> Report:
     return report
 
 
-def _sweep(model: IncomeClassifier, train: DataFrame, dev: DataFrame, ks: Sequence[int], under: Sequence[Metric]) -> DataFrame:
+def _sweep(
+    model: IncomeClassifier, train: DataFrame, dev: DataFrame, ks: Sequence[int], under: Sequence[Metric]
+) -> DataFrame:
     rates = vote_rates(model.search(stack("split", {"train": train, "dev": dev}), under), ks, by=["split"])
 
     def of(split: str, measure: str) -> Column:
@@ -96,7 +99,8 @@ def _sweep(model: IncomeClassifier, train: DataFrame, dev: DataFrame, ks: Sequen
 
     percentages = (of(split, measure) for split in ("train", "dev") for measure in ("err_pct", "pos_pct"))
     table = rates.groupBy("metric", "k").agg(*percentages, of("dev", "errors"))
-    return materialize(metrics.mark_best(table, ["dev_errors", "k"], within=["metric"]).drop("dev_errors"))
+    marked = metrics.mark_best(table, ["dev_errors", "k"], within=["metric"])
+    return materialize(marked.drop("dev_errors").sortWithinPartitions("metric", "k"))
 
 
 def predict(
@@ -120,16 +124,18 @@ def predict(
     scored = materialize(model.classify(stack("split", splits)))
     table = scored.where(F.col("split") == "test").select("_row.*", predicted_target())
     report = _split_rates(scored, blind=["test"])
-    return JobResult(table, report, publish(output, report, csv={"predicted": table, "submission": table.select("id", "target")}))
+    files = {"predicted": table, "submission": table.select("id", "target")}
+    return JobResult(table, report, publish(output, report, csv=files))
 
 
 def tune_and_predict(
     spark: SparkSession, train: Source, dev: Source, test: Source, output: str, ks: Sequence[int] = SWEPT_KS
 ) -> JobResult:
     """Choose the k with the fewest dev errors, the smaller on ties, and classify the test rows with it."""
-    training, held_out, blind = read_income(spark, train), read_income(spark, dev), read_income(spark, test, labelled=False)
+    training, held_out = read_income(spark, train), read_income(spark, dev)
+    blind = read_income(spark, test, labelled=False)
     model = IncomeClassifier.fit(training, max(ks))
-    swept = sorted(report_rows(_sweep(model, training, held_out, ks, [MANHATTAN]).drop("metric")), key=lambda row: row["k"])
+    swept = report_rows(_sweep(model, training, held_out, ks, [MANHATTAN]).drop("metric"))
     best = next(row["k"] for row in swept if row["is_best"])
     table = model.classify(blind, best).select("id", predicted_target(), F.lit(best).alias("k"))
     report = {"sweep": swept, "best_k": best}
@@ -157,8 +163,9 @@ def sweep(
         width = model.encoder.width
         findings = {"width": width, "train_shape": [training.count(), width], "dev_shape": [held_out.count(), width]}
         if spot_check:
-            nearest = model.search(held_out.orderBy("id").limit(1), under, spot_check).pairs()
-            findings["first_dev_row_nearest"] = report_rows(nearest.select("metric", "place", "neighbour_id", "distance"))
+            found = model.search(held_out.orderBy("id").limit(1), under, spot_check)
+            nearest = found.pairs().select("metric", "place", "neighbour_id", "distance")
+            findings["first_dev_row_nearest"] = report_rows(nearest)
         return findings
 
     return JobResult(*together(spark, lambda: _sweep(model, training, held_out, ks, under), report))
@@ -169,7 +176,8 @@ def audit_groups(
 ) -> JobResult:
     """Compare actual with predicted positive rates in each group of dev rows, to see whom the model favours."""
     training, held_out = read_income(spark, train), read_income(spark, dev, [*FEATURES, *attributes])
-    scored = materialize(IncomeClassifier.fit(training, k).classify(stack("split", {"train": training, "dev": held_out})))
+    model = IncomeClassifier.fit(training, k)
+    scored = materialize(model.classify(stack("split", {"train": training, "dev": held_out})))
     groups = metrics.group_rates(scored.where(F.col("split") == "dev"), attributes, F.col("label"), F.col("predicted"))
     largest = groups.orderBy(F.desc("n_rows"), "group_value").limit(_REPORTED_GROUPS)
     shown = report_rows(
@@ -183,10 +191,11 @@ def ablate_features(spark: SparkSession, train: Source, dev: Source, k: int = DE
     """Score the dev rows with all features and without each in turn, to see which the error depends on."""
     training, held_out = read_income(spark, train), read_income(spark, dev)
     model = IncomeClassifier.fit(training, k)
+    numeric, categorical = model.encoder.numeric, model.encoder.one_hot.columns
     runs = [
         Metric("manhattan", "none"),
-        *(Metric("manhattan", column.name, skipped_numbers=(at,)) for at, column in enumerate(model.encoder.numeric)),
-        *(Metric("manhattan", column.name, skipped_codes=(at,)) for at, column in enumerate(model.encoder.one_hot.columns)),
+        *(Metric("manhattan", column.name, skipped_numbers=(at,)) for at, column in enumerate(numeric)),
+        *(Metric("manhattan", column.name, skipped_codes=(at,)) for at, column in enumerate(categorical)),
     ]
     rates = vote_rates(model.search(held_out, runs), [k]).select("metric", "errors", "err_pct", "pos_pct")
     return JobResult(rates.toDF("dropped", "dev_errors", "dev_err_pct", "dev_pos_pct"))
@@ -225,7 +234,11 @@ def encode_for_distance(
 ) -> JobResult:
     """Encode all three splits as scaled numbers and the ``indices`` of their categories, fitted on training."""
     training = read_income(spark, train)
-    splits = {"train": training.distinct(), "dev": read_income(spark, dev), "test": read_income(spark, test, labelled=False)}
+    splits = {
+        "train": training.distinct(),
+        "dev": read_income(spark, dev),
+        "test": read_income(spark, test, labelled=False),
+    }
     encoder = _fit_encoder(training, FEATURES, scale)
     numbers = (column.scaled().alias(f"{column.name}_scaled") for column in encoder.numeric)
     encoded = encoder.transform(stack("split", splits))
@@ -240,7 +253,9 @@ def encode_one_hot(spark: SparkSession, train: Source, output: str) -> JobResult
     texts = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in FEATURES)
     training = read_income(spark, train, labelled=False).select("id", *texts)
     encoder, census = together(
-        spark, lambda: fit_categorical_encoder(training, FEATURES, ""), lambda: cardinalities(training, FEATURES).first()
+        spark,
+        lambda: fit_categorical_encoder(training, FEATURES, missing=""),
+        lambda: cardinalities(training, FEATURES).first(),
     )
     rows, distinct = (census.n_rows, census.width) if census else (0, 0)
     if encoder.width != distinct:

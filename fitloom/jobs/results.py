@@ -37,7 +37,11 @@ def report_rows(summary: DataFrame) -> list[Report]:
 
 
 def publish(
-    output: str, report: Report, *, csv: Mapping[str, DataFrame] | None = None, tables: Mapping[str, DataFrame] | None = None
+    output: str,
+    report: Report,
+    *,
+    csv: Mapping[str, DataFrame] | None = None,
+    tables: Mapping[str, DataFrame] | None = None,
 ) -> str:
     """Write CSV and Parquet folders with the report as one new version of ``output``, and return its path."""
     csv, tables = csv or {}, tables or {}

@@ -12,6 +12,7 @@ from fitloom.operators import sparse, vocabulary
 from fitloom.operators.metrics import positive_weight
 from fitloom.operators.tfidf import Blocks, TfIdf, term_space
 from fitloom.plans.checkpoints import materialize, measure
+from fitloom.plans.joins import lookup
 from fitloom.plans.partitioning import sort_evenly, stack
 from fitloom.sources.csv_files import read_csv
 from fitloom.sources.reviews import NEGATIVE, POSITIVE, REVIEW_TYPES, read_reviews
@@ -74,9 +75,14 @@ def balance_classes(spark: SparkSession, train: Source, dev: Source) -> JobResul
     return JobResult(table)
 
 
-def count_tokens(spark: SparkSession, train: Source) -> JobResult:
-    """Count each token in each distinct sentence."""
-    return JobResult(vocabulary.bag_of_words(tokenized(_sentences(spark, train).distinct())))
+def count_tokens(spark: SparkSession, train: Source, min_count: int = 1) -> JobResult:
+    """Count, in each distinct sentence, the tokens that the whole input holds at least ``min_count`` times."""
+    sentences = _sentences(spark, train)
+    bags = vocabulary.bag_of_words(tokenized(sentences.distinct()))
+    if min_count > 1:
+        kept = measure(vocabulary.token_counts(tokenized(sentences)).where(vocabulary.is_kept(min_count)))
+        bags = lookup(bags, kept, "token", "left_semi")
+    return JobResult(bags.select("id", "token", "occurrences"))
 
 
 def compare_pruning(
@@ -134,7 +140,8 @@ def weigh_terms(
         raise ValueError("Name at least one of train, dev and test to weigh.")
     model = _fit_tfidf(spark, fit_on, blocks)
     weights = model.weights(texts(_splits(spark, train=train, dev=dev, test=test), "split"))
-    return JobResult(weights.select("split", "id", model.feature_name().alias("feature"), "term", "term_index", "weight"))
+    named_weights = weights.withColumn("feature", model.feature_name())
+    return JobResult(named_weights.select("split", "id", "feature", "term", "term_index", "weight"))
 
 
 def _class_vectors(reviews: DataFrame) -> DataFrame:
@@ -166,7 +173,10 @@ def contrast_classes(spark: SparkSession, train: Source) -> JobResult:
     sums = materialize(_class_vectors(reviews))
     positive, negative = _class_means(reviews, sums)
     table = sparse.side_by_side({"occurrences": sums.drop("y"), "positive_mean": positive, "negative_mean": negative})
-    finished = {"occurrences": F.col("occurrences").cast("bigint"), "contrast": F.col("positive_mean") - F.col("negative_mean")}
+    finished = {
+        "occurrences": F.col("occurrences").cast("bigint"),
+        "contrast": F.col("positive_mean") - F.col("negative_mean"),
+    }
     return JobResult(table.withColumns(finished))
 
 
@@ -175,6 +185,7 @@ def score_by_class_means(spark: SparkSession, train: Source, test: Source) -> Jo
     reviews = read_reviews(spark, train)
     positive, negative = _class_means(reviews, materialize(_class_vectors(reviews)))
     means = measure(sparse.side_by_side({"positive_dot": positive, "negative_dot": negative}))
-    bags = vocabulary.token_rows(tokenized(_sentences(spark, test))).groupBy("id", "token").agg(F.count("*").alias("value"))
+    occurrences = vocabulary.token_rows(tokenized(_sentences(spark, test)))
+    bags = occurrences.groupBy("id", "token").agg(F.count("*").alias("value"))
     dots = sparse.dot(bags, means, "token", ["id"])
     return JobResult(dots.select("id", F.col("shared").alias("known_tokens"), "positive_dot", "negative_dot"))

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark import RDD
@@ -36,7 +36,7 @@ class Candidates(NamedTuple):
     right: np.ndarray
     total: np.ndarray
 
-    def take(self, which: np.ndarray) -> "Candidates":
+    def take(self, which: np.ndarray) -> Self:
         return Candidates(self.cells[which], self.default_left[which], self.right[:, which], self.total)
 
 

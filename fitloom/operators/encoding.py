@@ -6,7 +6,7 @@ categories. Features are numbered through the numbers first and the categories a
 
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from fitloom.operators.one_hot import UNSEEN, OneHot
 from fitloom.operators.profile import NumberProfile, moments
 from fitloom.plans.checkpoints import measure
 from fitloom.plans.joins import lookup
-from fitloom.plans.partitioning import together
+from fitloom.plans.partitioning import small_table, together
 
 NUMBER_PREFIX = "num__"
 CATEGORY_PREFIX = "cat__"
@@ -60,11 +60,13 @@ def fit_min_max(train: DataFrame, columns: Sequence[str], low: float, high: floa
     if not low < high:
         raise ValueError(f"A scaling range must rise, unlike [{low}, {high}].")
     found = {row.column_name: row for row in moments(train, columns).collect() if row.n_present}
-    return tuple(
-        NumericColumn(name, row.n_present, None, row.min_value, (row.max_value - row.min_value or 1) / (high - low), low)
-        for name in columns
-        if (row := found.get(name))
-    )
+
+    def fitted(name: str) -> NumericColumn:
+        row = found[name]
+        spread = (row.max_value - row.min_value) or 1.0
+        return NumericColumn(name, row.n_present, centre=row.min_value, unit=spread / (high - low), low=low)
+
+    return tuple(fitted(name) for name in columns if name in found)
 
 
 def fit_medians(profile: NumberProfile, columns: Sequence[str], standardise: bool) -> tuple[NumericColumn, ...]:
@@ -106,13 +108,12 @@ class TableEncoder:
     def features(self, prefixed: bool = True) -> DataFrame:
         """One row per feature: its index, name, column, category, training rows and whether it fills gaps."""
         number_prefix, category_prefix = (NUMBER_PREFIX, CATEGORY_PREFIX) if prefixed else ("", "")
-        listed = [
-            {"feature_index": at, "feature": number_prefix + c.name, "column_name": c.name, "n_rows": c.n_present}
-            for at, c in enumerate(self.numeric)
-        ]
-        layout = "array<struct<feature_index:bigint, feature:string, column_name:string, category:string, n_rows:bigint>>"
         entries = self.one_hot.entries.frame
-        numbers = entries.sparkSession.range(1, numPartitions=1).select(F.inline(constant(listed, layout)))
+        numbers = small_table(
+            entries.sparkSession,
+            [(at, number_prefix + c.name, c.name, None, c.n_present) for at, c in enumerate(self.numeric)],
+            "feature_index bigint, feature string, column_name string, category string, n_rows bigint",
+        )
         categories = entries.select(
             (F.col("code").cast("bigint") + len(self.numeric)).alias("feature_index"),
             F.concat(F.lit(category_prefix), "column_name", F.lit("_"), "category").alias("feature"),
@@ -146,7 +147,7 @@ class TableEncoder:
         return {"numeric": [asdict(c) for c in self.numeric], "one_hot": self.one_hot.save(f"{path}/categories")}
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, details: dict[str, Any]) -> "TableEncoder":
+    def load(cls, spark: SparkSession, path: str, details: dict[str, Any]) -> Self:
         numeric = tuple(NumericColumn(**column) for column in details["numeric"])
         return cls(numeric, OneHot.load(spark, f"{path}/categories", details["one_hot"]))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from fitloom.sources.versions import Version
 
 
 class Evaluation(NamedTuple):
-    """The number of judged rows and, per fit, the root mean squared error in log space."""
+    """The number of scored rows and, per fit, the root mean squared error in log space."""
 
     rows: int
     rmsle: list[float | None]
@@ -37,16 +37,20 @@ class LogTargetRegression:
     @classmethod
     def fit(
         cls, encoder: TableEncoder, train: DataFrame, target: str, alphas: Sequence[float] = (0.0,)
-    ) -> "LogTargetRegression":
+    ) -> Self:
         """Fit all penalties from one pass over ``train``."""
-        return cls(encoder, solve(cls.products(encoder, train, target), encoder.width, alphas))
+        return cls.from_products(encoder, cls.products(encoder, train, target), alphas)
+
+    @classmethod
+    def from_products(cls, encoder: TableEncoder, products: DataFrame, alphas: Sequence[float]) -> Self:
+        return cls(encoder, solve(products, encoder.width, alphas, [column.size for column in encoder.one_hot.columns]))
 
     @staticmethod
     def products(encoder: TableEncoder, rows: DataFrame, target: str) -> DataFrame:
         """What a fit needs to know of these rows."""
         return cross_products(encoder.transform(spread(rows)), to_log_space(named(target)), encoder.width)
 
-    def only(self, alpha: float) -> "LogTargetRegression":
+    def only(self, alpha: float) -> Self:
         """The model with just this one of its fits."""
         at = [self.fits.alphas.index(alpha)]
         fit = LinearFits((alpha,), self.fits.weights[:, at], self.fits.intercepts[at], self.fits.rows)
@@ -110,13 +114,14 @@ class LogTargetRegression:
         )
 
     @classmethod
-    def read(cls, spark: SparkSession, version: Version) -> "LogTargetRegression":
+    def read(cls, spark: SparkSession, version: Version) -> Self:
         details = version.details
         table = spark.read.parquet(f"{version.path}/weights").toArrow()
         encoder = TableEncoder.load(spark, version.path, details["encoder"])
         weights = np.zeros((encoder.width, len(details["alphas"])))
         weights[vector(table["feature_index"]), vector(table["fit"])] = vector(table["weight"])
-        return cls(encoder, LinearFits(tuple(details["alphas"]), weights, np.array(details["intercepts"]), details["rows"]))
+        fits = LinearFits(tuple(details["alphas"]), weights, np.array(details["intercepts"]), details["rows"])
+        return cls(encoder, fits)
 
 
 def extreme_weights(weights: DataFrame, count: int = 10) -> DataFrame:

@@ -28,7 +28,7 @@ _TOLERANCE = 1e-10
 _MOST_REFINEMENTS = 50
 _MOST_GRADIENT_STEPS = 5_000
 _PANEL = 256
-_PROBES = 16
+_MOST_PROBES = 32
 _CELLS_PER_BLOCK = 2_000_000
 
 _Operator = Callable[[np.ndarray], np.ndarray]
@@ -58,19 +58,24 @@ class _Centre(NamedTuple):
     moments: np.ndarray
 
 
-def solve(products: DataFrame, width: int, alphas: Sequence[float] = (0.0,)) -> LinearFits:
+def solve(
+    products: DataFrame, width: int, alphas: Sequence[float] = (0.0,), one_hot_sizes: Sequence[int] = ()
+) -> LinearFits:
     """Minimise the summed squared error plus ``alpha`` times the summed squared weights, for each alpha.
 
     Up to the dense solver width the table is collected and factorised. A wider table stays on the executors
-    and is solved by conjugate gradients. Neither way reads the rows again.
+    and is solved by conjugate gradients. Neither way reads the rows again. ``one_hot_sizes``, the categories of
+    each one-hot column, is optional and only speeds up the second way.
     """
     alphas = tuple(map(float, alphas))
     if not alphas or min(alphas) < 0:
         raise ValueError(f"Give at least one penalty and no negative one, unlike {alphas}.")
     if width > MAX_WIDTH:
         raise ValueError(f"A linear model has at most {MAX_WIDTH} features, not {width}.")
-    is_narrow = width <= int(products.sparkSession.conf.get(DENSE_WIDTH_SETTING, str(DEFAULT_DENSE_WIDTH)))
-    centre, weights = (_solve_dense if is_narrow else _solve_distributed)(products, width, alphas)
+    if width <= int(products.sparkSession.conf.get(DENSE_WIDTH_SETTING, str(DEFAULT_DENSE_WIDTH))):
+        centre, weights = _solve_dense(products, width, alphas)
+    else:
+        centre, weights = _solve_distributed(products, width, alphas, one_hot_sizes)
     return LinearFits(alphas, weights, centre.target_mean - centre.means @ weights, int(centre.rows))
 
 
@@ -140,7 +145,9 @@ def _shifted_inverse(gram: np.ndarray, shift: float) -> _Operator:
     return apply
 
 
-def _solve_distributed(products: DataFrame, width: int, alphas: Sequence[float]) -> tuple[_Centre, np.ndarray]:
+def _solve_distributed(
+    products: DataFrame, width: int, alphas: Sequence[float], one_hot_sizes: Sequence[int]
+) -> tuple[_Centre, np.ndarray]:
     products = materialize(products)
     is_inner = (F.col("row") < F.col("col")) & (F.col("col") < width)
     edges = _cells(products.where(~is_inner).toArrow())
@@ -148,6 +155,7 @@ def _solve_distributed(products: DataFrame, width: int, alphas: Sequence[float])
     squares = np.bincount(edges.row, edges.value * (edges.row == edges.col), width + 2)[:width]
     spreads = squares - centre.rows * centre.means**2
     scale = np.where(spreads > _NOISE_LEVEL * squares, spreads, np.inf)[:, None]
+    # The cells of the row count ensure that there is a block even if no two features meet.
     blocks = cached(pack_blocks(products.where(is_inner | (F.col("row") == width)), _cells, _CELLS_PER_BLOCK))
 
     def multiply(vectors: np.ndarray) -> np.ndarray:
@@ -156,8 +164,8 @@ def _solve_distributed(products: DataFrame, width: int, alphas: Sequence[float])
 
     try:
         right_sides = np.tile(centre.moments[:, None], len(alphas))
-        weights = _conjugate_gradients(lambda vectors: multiply(vectors) + vectors * alphas, right_sides, scale + alphas)
-        open_directions = _null_space(multiply, scale)
+        weights = _conjugate_gradients(lambda x: multiply(x) + x * alphas, right_sides, scale + alphas)
+        open_directions = _null_space(multiply, scale, one_hot_sizes)
     finally:
         blocks.unpersist()
     return centre, weights - open_directions @ (open_directions.T @ weights)
@@ -192,18 +200,25 @@ def _conjugate_gradients(multiply: _Operator, right_sides: np.ndarray, scale: np
     raise ArithmeticError(f"The linear fit did not converge in {_MOST_GRADIENT_STEPS} steps.")
 
 
-def _null_space(multiply: _Operator, scale: np.ndarray) -> np.ndarray:
+def _null_space(multiply: _Operator, scale: np.ndarray, one_hot_sizes: Sequence[int]) -> np.ndarray:
     """An orthonormal basis of the weight changes that change no fitted value.
 
-    What solving fails to recover of a random vector is such a change; probing ends when it finds no new one.
+    What solving fails to recover of any vector is such a change. Raising all weights of a one-hot column usually
+    is one, so those are tried first; random vectors follow until one of them finds nothing new.
     """
-    random = np.random.default_rng(0)
-    basis = np.empty((len(scale), 0))
-    while True:
-        probes = random.standard_normal((len(scale), _PROBES))
+    width, random = len(scale), np.random.default_rng(0)
+
+    def extended(basis: np.ndarray, probes: np.ndarray) -> np.ndarray:
         lost = probes - _conjugate_gradients(multiply, multiply(probes), scale)
         directions, strengths, _ = np.linalg.svd(lost - basis @ (basis.T @ lost), full_matrices=False)
-        found = directions[:, strengths > 1e-3]
-        basis = np.hstack([basis, found])
-        if found.shape[1] < _PROBES:
+        return np.hstack([basis, directions[:, strengths > 1e-3]])
+
+    basis, count = np.empty((width, 0)), 4
+    if one_hot_sizes:
+        columns = np.repeat(np.eye(len(one_hot_sizes)), one_hot_sizes, axis=0)
+        basis = extended(basis, np.pad(columns, [(width - len(columns), 0), (0, 0)]))
+    while True:
+        known, basis = basis.shape[1], extended(basis, random.standard_normal((width, count)))
+        if basis.shape[1] < known + count:
             return basis
+        count = min(4 * count, _MOST_PROBES)

@@ -6,7 +6,7 @@ category is unseen. That holds for absolute and for squared differences alike.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ class Points(NamedTuple):
     codes: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table | pa.RecordBatch) -> "Points":
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> Self:
         return cls(matrix(rows["numbers"]), matrix(rows["codes"]))
 
     @property
@@ -44,10 +44,10 @@ class Points(NamedTuple):
         """How many of each point's categories are unseen."""
         return (self.codes == UNSEEN).sum(axis=1)
 
-    def part(self, rows: slice) -> "Points":
+    def part(self, rows: slice) -> Self:
         return Points(self.numbers[rows], self.codes[rows])
 
-    def take(self, rows: np.ndarray) -> "Points":
+    def take(self, rows: np.ndarray) -> Self:
         return Points(self.numbers.take(rows, axis=0), self.codes.take(rows, axis=0))
 
 

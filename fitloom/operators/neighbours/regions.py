@@ -7,7 +7,7 @@ taken over all points, so they are always safe.
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -143,7 +143,7 @@ class Regions:
     masks: np.ndarray
 
     @classmethod
-    def summarise(cls, points: DataFrame, numbers: int, codes: int) -> "Regions":
+    def summarise(cls, points: DataFrame, numbers: int, codes: int) -> Self:
         """Summarise points that have a ``region``; regions are then known by their place in ``labels``."""
         cells = points.select("region", F.posexplode(F.arrays_zip("numbers", "codes")).alias("at", "cell"))
         summary = cells.groupBy("region", "at").agg(

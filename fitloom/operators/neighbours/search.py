@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +98,7 @@ class NeighbourIndex:
         approximate: bool = False,
         region_rows: int | None = None,
         tile_rows: int = TILE_ROWS,
-    ) -> "NeighbourIndex":
+    ) -> Self:
         """Index rows of ``id``, an integer ``label``, ``numbers`` and ``codes``; repeated rows each count.
 
         Fails with fewer than k rows, unless ``allow_fewer``. Unless ``region_rows`` is given, regions get the
@@ -194,7 +195,11 @@ class NeighbourIndex:
             side.select(group.alias("group"), *columns).repartitionById(width, "group").groupBy("group")
             for side, columns in ((dealt, [*PROBE_COLUMNS, "radius"]), (stored, ["id", "label", *POINT]))
         )
-        return left.cogroup(right).applyInArrow(lambda lane, tile: compare(lane, tile) if len(lane) else pa.table({}), schema)
+
+        def compare_if_visited(lane: pa.Table, tile: pa.Table) -> pa.Table:
+            return compare(lane, tile) if len(lane) and len(tile) else pa.table({})
+
+        return left.cogroup(right).applyInArrow(compare_if_visited, schema)
 
     def _regions_for(self, recall: float, queries: DataFrame, tasks: SearchTasks) -> int:
         """How many closest regions hold the share ``recall`` of the true neighbours of sampled query rows."""

@@ -18,9 +18,9 @@ from fitloom.plans.batches import ArrowColumn, list_column, vector
 
 PROBE_KEY = ["point_id", "metric_no"]
 PROBE_COLUMNS = [*PROBE_KEY, "numbers", "codes"]
-ROUTE_SCHEMA = "point_id long, metric_no int, numbers array<double>, codes array<int>, radius double, regions array<int>"
-LIST_SCHEMA = "point_id long, metric_no int, neighbour_ids array<long>, labels array<int>, distances array<double>"
-
+_KEY_SCHEMA = "point_id long, metric_no int"
+ROUTE_SCHEMA = f"{_KEY_SCHEMA}, numbers array<double>, codes array<int>, radius double, regions array<int>"
+LIST_SCHEMA = f"{_KEY_SCHEMA}, neighbour_ids array<long>, labels array<int>, distances array<double>"
 _LIST_PARTS = ["neighbour_ids", "labels", "distances"]
 
 
@@ -104,4 +104,5 @@ class SearchTasks:
         owners = np.repeat(np.cumsum(is_first) - 1, vector(pc.list_value_length(lists["distances"])))
         ids, labels, distances = (pc.list_flatten(lists[name]) for name in _LIST_PARTS)
         kept = nearest_first(owners, vector(distances), vector(ids), self.k)
-        return _lists(lists.select(PROBE_KEY).filter(is_first), owners[kept], (part.take(kept) for part in (ids, labels, distances)))
+        probes = lists.select(PROBE_KEY).filter(is_first)
+        return _lists(probes, owners[kept], (part.take(kept) for part in (ids, labels, distances)))

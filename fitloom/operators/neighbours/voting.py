@@ -32,7 +32,8 @@ def vote_rates(found: Neighbours, ks: Sequence[int], by: Sequence[str] = ()) ->
     """
     if not ks or min(ks) < 1 or max(ks) > found.k:
         raise ValueError(f"Every k must lie between 1 and {found.k}.")
-    at_point = found.query_rows().groupBy("point_id", *by).agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
+    per_point = found.query_rows().groupBy("point_id", *by)
+    at_point = per_point.agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
     rows, positives = F.col("rows"), F.col("positives")
     errors = F.sum(F.when(F.col("predicted"), rows - positives).otherwise(positives))
     predicted = F.sum(F.when(F.col("predicted"), rows).otherwise(0))

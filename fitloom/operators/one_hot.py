@@ -7,7 +7,7 @@ does not depend on the number of categories.
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql.types import NumericType
 from fitloom.functions.values import constant, named
 from fitloom.operators.profile import category_counts
 from fitloom.plans.checkpoints import Measured, measure
+from fitloom.plans.codegen import allow_wide_projections
 from fitloom.plans.joins import lookup
 from fitloom.plans.ranking import number_rows
 
@@ -45,7 +46,7 @@ class OneHot:
     missing: str | None
 
     @classmethod
-    def fit(cls, train: DataFrame, columns: Sequence[str], missing: str | None = None) -> "OneHot":
+    def fit(cls, train: DataFrame, columns: Sequence[str], missing: str | None = None) -> Self:
         """Number the training categories from 0, through the columns and within each in its type's order.
 
         With ``missing``, null is the category of that name. Without it null is no category, and a column
@@ -88,6 +89,7 @@ class OneHot:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add ``codes``: one per fitted column, `UNSEEN` where the value has no indicator."""
+        allow_wide_projections(frame.sparkSession)
         encoded, types, codes = frame, dict(frame.dtypes), []
         for at, column in enumerate(self.columns):
             # Categories are cast to the column's type, so that no row has to be turned into text.
@@ -118,6 +120,6 @@ class OneHot:
         }
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, details: dict[str, Any]) -> "OneHot":
+    def load(cls, spark: SparkSession, path: str, details: dict[str, Any]) -> Self:
         columns = tuple(CategoricalColumn(**column) for column in details["columns"])
         return cls(columns, Measured(spark.read.parquet(path), *details["size"]), details["missing"])

@@ -93,7 +93,7 @@ def approx_cardinalities(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def unseen_categories(train: DataFrame, scored: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
     """Per ``by`` and column, the scored rows and distinct values that training never showed."""
-    known = category_counts(train, columns).select(F.col("column_name").alias("_name"), F.col("category").alias("_seen"))
+    known = category_counts(train, columns).select("column_name", "category").toDF("_name", "_seen")
     same = (F.col("column_name") == F.col("_name")) & F.col("category").eqNullSafe(F.col("_seen"))
     unseen = F.col("_name").isNull()
     return (

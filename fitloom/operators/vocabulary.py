@@ -124,7 +124,8 @@ def count_vectors(documents: DataFrame, vocabulary: Measured) -> DataFrame:
     keys = document_keys(documents)
     indexed = lookup(token_rows(documents), vocabulary.select("token", "token_index"), "token", "left")
     entry = F.when(F.col("token_index").isNotNull(), F.struct("token_index", "count"))
-    entries = indexed.groupBy(*keys, "token_index").count().groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    counted = indexed.groupBy(*keys, "token_index").count()
+    entries = counted.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return entries.select(*keys, F.col("entries.token_index").alias("indices"), F.col("entries.count").alias("counts"))
 
 

@@ -1,9 +1,11 @@
 """Cutting lineage in the cluster's shared folder, and measuring a table while doing so."""
 
+import posixpath
 import tempfile
 import uuid
 from dataclasses import dataclass, field, replace
-from typing import Any
+from typing import Any, Self
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="fitloom-")
-    if not context.getCheckpointDir():
+    if posixpath.normpath(urlparse(folder).path) not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder
 
@@ -62,13 +64,13 @@ class Measured:
     def fits_broadcast(self) -> bool:
         return self.bytes <= broadcast_limit(self.frame.sparkSession)
 
-    def select(self, *columns: Column | str) -> "Measured":
+    def select(self, *columns: Column | str) -> Self:
         """A projection; computed columns must have a fixed width."""
         computed = sum(isinstance(column, Column) for column in columns)
         grown = self.bytes + self.rows * computed * _FIELD_BYTES
         return replace(self, frame=self.frame.select(*columns), bytes=grown)
 
-    def where(self, condition: Column) -> "Measured":
+    def where(self, condition: Column) -> Self:
         """A subset, which the bounds of the whole still cover."""
         return replace(self, frame=self.frame.where(condition))
 

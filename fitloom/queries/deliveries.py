@@ -7,14 +7,18 @@ from fitloom.plans.checkpoints import scratch_path
 from fitloom.queries.folders import table_path
 
 
+def _output(spark: SparkSession) -> str:
+    return scratch_path(spark, "load")
+
+
 def income_records(spark: SparkSession, folder: str) -> DataFrame:
     """The usable income records, typed."""
-    return deliveries.load_income(spark, table_path(folder, "income_csv"), scratch_path(spark, "load")).table
+    return deliveries.load_income(spark, table_path(folder, "income_csv"), _output(spark)).table
 
 
 def house_records(spark: SparkSession, folder: str) -> DataFrame:
     """The usable house records, typed."""
-    return deliveries.load_houses(spark, table_path(folder, "house_csv"), scratch_path(spark, "load")).table
+    return deliveries.load_houses(spark, table_path(folder, "house_csv"), _output(spark)).table
 
 
 def house_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,12 +33,12 @@ def house_coercion_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def labelled_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The usable train and dev review records."""
-    return deliveries.load_labelled_reviews(spark, table_path(folder, "review_csv"), scratch_path(spark, "load")).table
+    return deliveries.load_labelled_reviews(spark, table_path(folder, "review_csv"), _output(spark)).table
 
 
 def unlabelled_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The usable test review records."""
-    return deliveries.load_unlabelled_reviews(spark, table_path(folder, "review_csv"), scratch_path(spark, "load")).table
+    return deliveries.load_unlabelled_reviews(spark, table_path(folder, "review_csv"), _output(spark)).table
 
 
 def review_file_check(spark: SparkSession, folder: str) -> DataFrame:

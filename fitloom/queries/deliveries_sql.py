@@ -15,7 +15,8 @@ def _split(table: str, spaces: str = "") -> str:
 
 
 def _usable(table: str, spaces: str = "") -> str:
-    return f"(SELECT * FROM {_split(table, spaces)} WHERE record_no > 0 AND raw_text <> '' AND len(fields) <= len(names))"
+    is_usable = "record_no > 0 AND raw_text <> '' AND len(fields) <= len(names)"
+    return f"(SELECT * FROM {_split(table, spaces)} WHERE {is_usable})"
 
 
 def _field(place: str) -> str:

@@ -5,7 +5,8 @@ _USABLE = """
         SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
         WHERE len(embedding) > 0 AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
     usable AS (
-        SELECT * FROM sound WHERE len(v) = (SELECT len(v) AS n FROM sound GROUP BY n ORDER BY count(*) DESC, n LIMIT 1))"""
+        SELECT * FROM sound
+        WHERE len(v) = (SELECT len(v) AS n FROM sound GROUP BY n ORDER BY count(*) DESC, n LIMIT 1))"""
 _DISTANCES = {
     "euclidean": "list_distance(q.v, t.v)",
     "manhattan": "list_sum(list_transform(list_zip(q.v, t.v), lambda pair: abs(pair[1] - pair[2])))",

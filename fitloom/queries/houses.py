@@ -129,6 +129,11 @@ def boost_curve(spark: SparkSession, folder: str) -> DataFrame:
     return house_boosting.trace_errors(spark, *_tables(folder, "train", "dev"), _output(spark)).table
 
 
+def boost_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported table of the boosted price model: one row per split or leaf."""
+    return house_boosting.export_model(spark, _tables(folder, "train", "dev"), _output(spark)).table
+
+
 def boost_export_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Test prices from boosted trees that were exported as a node table and loaded again."""
     *sold, test = _tables(folder, "train", "dev", "test")

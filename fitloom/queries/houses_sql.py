@@ -50,7 +50,8 @@ UNSEEN_CATEGORIES = f"""
     WITH known AS (SELECT DISTINCT column_name, coalesce(value, '') AS value, true AS seen
                    FROM {_cells("house_train", _FEATURES, "VARCHAR")}),
     scored AS (
-        SELECT 'dev' AS split, column_name, coalesce(value, '') AS value FROM {_cells("house_dev", _FEATURES, "VARCHAR")}
+        SELECT 'dev' AS split, column_name, coalesce(value, '') AS value
+        FROM {_cells("house_dev", _FEATURES, "VARCHAR")}
         UNION ALL SELECT 'test', column_name, coalesce(value, '') FROM {_cells("house_test", _FEATURES, "VARCHAR")})
     SELECT split, column_name, count(*) AS n_rows, count(*) - count(seen) AS unseen_rows,
            count(DISTINCT value) FILTER (seen IS NULL) AS unseen_values
@@ -59,7 +60,8 @@ UNSEEN_CATEGORIES = f"""
 OUTLIER_TRIM = f"""
     SELECT id, count(*) AS copies,
            CASE WHEN area IS NULL THEN 'missing' WHEN area > area_cutoff AND saleprice > price_cutoff THEN 'both'
-                WHEN area > area_cutoff THEN 'area' WHEN saleprice > price_cutoff THEN 'price' ELSE 'kept' END AS verdict,
+                WHEN area > area_cutoff THEN 'area' WHEN saleprice > price_cutoff THEN 'price'
+                ELSE 'kept' END AS verdict,
            area_cutoff, price_cutoff
     FROM (SELECT id, {_present("grlivarea")} AS area, saleprice, quantile_cont(area, 0.99) OVER () AS area_cutoff,
                  quantile_cont(saleprice, 0.99) OVER () AS price_cutoff

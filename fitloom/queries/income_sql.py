@@ -22,10 +22,13 @@ def _neighbours(splits: tuple[str, ...], k: int, distance: str = _distance()) ->
         return f"SELECT '{split}' AS split, id, age, hours, {filled}, {label} AS positive FROM income_{split}"
 
     seen = ", ".join(f"{name} IN (SELECT {name} FROM training) AS {name}_seen" for name in _TEXTS)
-    ranges = ", ".join(f"(SELECT greatest(max({n}) - min({n}), 1) FROM training) AS {n}_range" for n in ("age", "hours"))
+    ranges = ", ".join(
+        f"(SELECT greatest(max({n}) - min({n}), 1) FROM training) AS {n}_range" for n in ("age", "hours")
+    )
     return f"""(
         WITH training AS ({rows("train")}),
-        scored AS (SELECT *, row_number() OVER () AS row_no, {seen}, {ranges} FROM ({" UNION ALL ".join(map(rows, splits))})),
+        scored AS (SELECT *, row_number() OVER () AS row_no, {seen}, {ranges}
+                   FROM ({" UNION ALL ".join(map(rows, splits))})),
         nearest AS (
             SELECT q.row_no, q.split, q.id, q.sex, q.race, q.positive, t.id AS neighbour_id, t.positive AS vote,
                    {_distance("manhattan")} AS manhattan, {_distance("euclidean")} AS euclidean,
@@ -44,7 +47,8 @@ def _sweep(distance: str) -> str:
     )
     return f"""
         SELECT *, row_number() OVER (ORDER BY dev_err_pct, k) = 1 AS is_best
-        FROM (SELECT place AS k, {rates} FROM {_neighbours(("train", "dev"), 99, distance)} WHERE place % 2 = 1 GROUP BY k)"""
+        FROM (SELECT place AS k, {rates} FROM {_neighbours(("train", "dev"), 99, distance)}
+              WHERE place % 2 = 1 GROUP BY k)"""
 
 
 TARGET = "CASE WHEN predicted THEN '>50K' ELSE '<=50K' END AS target"
@@ -57,7 +61,8 @@ KNN_TUNED_SUBMISSION = f"""
     WITH voted AS (SELECT * FROM {_neighbours(("dev", "test"), 99)} WHERE place % 2 = 1)
     SELECT id, {TARGET}, place AS k FROM voted
     WHERE split = 'test' AND place = (
-        SELECT place FROM voted WHERE split = 'dev' GROUP BY place ORDER BY count_if(predicted <> positive), place LIMIT 1)"""
+        SELECT place FROM voted WHERE split = 'dev'
+        GROUP BY place ORDER BY count_if(predicted <> positive), place LIMIT 1)"""
 
 KNN_UNIT_RANGE_SWEEP = _sweep(_distance(width=1))
 
@@ -92,7 +97,8 @@ VOTE_THRESHOLD_SWEEP = f"""
     FROM swept"""
 
 NEAREST_NEIGHBOURS = " UNION ALL ".join(
-    f"SELECT id, '{norm}' AS metric, place, neighbour_id, manhattan, euclidean FROM {_neighbours(('dev',), 3, _distance(norm))}"
+    f"SELECT id, '{norm}' AS metric, place, neighbour_id, manhattan, euclidean "
+    f"FROM {_neighbours(('dev',), 3, _distance(norm))}"
     for norm in ("manhattan", "euclidean")
 )
 

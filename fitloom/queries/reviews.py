@@ -30,6 +30,11 @@ def bag_of_words(spark: SparkSession, folder: str) -> DataFrame:
     return review_features.count_tokens(spark, *_tables(folder, "train")).table
 
 
+def pruned_bag_of_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The token counts of each training sentence, without the tokens that training holds only once."""
+    return review_features.count_tokens(spark, *_tables(folder, "train"), min_count=2).table
+
+
 def vocabulary_pruning(spark: SparkSession, folder: str) -> DataFrame:
     """The effect of each minimum count from 1 to 10."""
     return review_features.compare_pruning(spark, *_tables(folder, "train", "dev")).table

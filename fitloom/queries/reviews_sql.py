@@ -26,7 +26,8 @@ def _terms(block: str, table: str) -> str:
     if block == "w":
         units, sizes, glue = f"regexp_extract_all({_LOWER}, '{_WORD}')", (1, 2), " || ' ' || "
     else:
-        units, sizes, glue = f"string_split(regexp_replace({_LOWER}, '[{_SPACE}]{{2,}}', ' ', 'g'), '')", (3, 4, 5), " || "
+        squeezed = f"regexp_replace({_LOWER}, '[{_SPACE}]{{2,}}', ' ', 'g')"
+        units, sizes, glue = f"string_split({squeezed}, '')", (3, 4, 5), " || "
     runs = ", ".join(glue.join(f"lead(unit, {ahead}) OVER text" for ahead in range(size)) for size in sizes)
     return f"""(
         SELECT * FROM (
@@ -54,7 +55,8 @@ def _tfidf(block: str, table: str, keys: str = "id") -> str:
 
 
 TRAINING_TOKENS = _tokens("review_train")
-_TOKEN_COUNTS = f"(SELECT token, count(*) AS occurrences, min((id, place)) AS first_seen FROM {TRAINING_TOKENS} GROUP BY token)"
+_TOKEN_COUNTS = f"""(
+    SELECT token, count(*) AS occurrences, min((id, place)) AS first_seen FROM {TRAINING_TOKENS} GROUP BY token)"""
 
 CSV_EXPORT = "SELECT id, coalesce(sentence, '') AS sentence, coalesce(target, '') AS target FROM review_train"
 
@@ -70,9 +72,13 @@ CLASS_BALANCE = f"""
 
 BAG_OF_WORDS = f"SELECT id, token, count(DISTINCT place) AS occurrences FROM {TRAINING_TOKENS} GROUP BY id, token"
 
+PRUNED_BAG_OF_WORDS = f"""
+    SELECT * FROM ({BAG_OF_WORDS}) WHERE token IN (SELECT token FROM {_TOKEN_COUNTS} WHERE occurrences >= 2)"""
+
 VOCABULARY_PRUNING = f"""
     WITH counts AS {_TOKEN_COUNTS},
-    uses AS (SELECT id, coalesce(occurrences, 0) AS occurrences FROM {_tokens("review_dev")} LEFT JOIN counts USING (token))
+    uses AS (SELECT id, coalesce(occurrences, 0) AS occurrences
+             FROM {_tokens("review_dev")} LEFT JOIN counts USING (token))
     SELECT min_count, (SELECT count(*) FROM counts) AS total_tokens,
            (SELECT count(*) FROM counts WHERE occurrences >= min_count) AS kept_tokens,
            (SELECT count(*) FROM counts WHERE occurrences < min_count) AS pruned_tokens,
@@ -91,7 +97,8 @@ FREQUENT_TOKENS = f"""
 
 COUNT_VECTORS = f"""
     WITH vocabulary AS (
-        SELECT token, (row_number() OVER (ORDER BY token) - 1)::INT AS token_index FROM {_TOKEN_COUNTS} WHERE occurrences >= 2),
+        SELECT token, (row_number() OVER (ORDER BY token) - 1)::INT AS token_index
+        FROM {_TOKEN_COUNTS} WHERE occurrences >= 2),
     vectors AS (
         SELECT split, id, list(token_index ORDER BY token_index) AS indices, list(uses ORDER BY token_index) AS counts
         FROM (SELECT split, id, token_index, count(*)::INT AS uses
@@ -109,14 +116,16 @@ CHAR_TFIDF = f"SELECT id, term, weight FROM {_tfidf('c', 'review_dev')}"
 TFIDF_UNION = f"""
     SELECT id, term_index AS feature_index, 'w__' || term AS feature, weight FROM {_tfidf("w", "review_test")}
     UNION ALL
-    SELECT id, term_index + (SELECT count(*) FROM ({WORD_IDF})), 'c__' || term, weight FROM {_tfidf("c", "review_test")}"""
+    SELECT id, term_index + (SELECT count(*) FROM ({WORD_IDF})), 'c__' || term, weight
+    FROM {_tfidf("c", "review_test")}"""
 
 SIGNED_TOKEN_TOTALS = f"""
     SELECT token, coalesce(sum(y) FILTER (split = 'train'), 0)::BIGINT AS train_total,
            coalesce(sum(y) FILTER (split = 'dev'), 0)::BIGINT AS dev_total,
            train_total + dev_total AS merged, train_total - dev_total AS difference
     FROM (SELECT *, CASE WHEN {_IS_POSITIVE} THEN 1 ELSE -1 END AS y
-          FROM (SELECT 'train' AS split, * FROM {TRAINING_TOKENS} UNION ALL SELECT 'dev', * FROM {_tokens("review_dev")}))
+          FROM (SELECT 'train' AS split, * FROM {TRAINING_TOKENS}
+                UNION ALL SELECT 'dev', * FROM {_tokens("review_dev")}))
     GROUP BY token"""
 
 

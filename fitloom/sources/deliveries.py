@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.plans.checkpoints import Measured
+from fitloom.plans.codegen import allow_wide_projections
 from fitloom.plans.joins import lookup
 from fitloom.plans.partitioning import spread
 from fitloom.sources.tables import Source, conform, open_source
@@ -91,6 +92,7 @@ def with_places(layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def with_named_fields(placed_records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the columns that `with_places` located, as text."""
+    allow_wide_projections(placed_records.sparkSession)
     picked = placed_records.withColumn("_picked", F.explode(F.array(F.transform("places", field_at))))
     return picked.withColumns({name: F.col("_picked")[at] for at, name in enumerate(columns)}).drop("_picked")
 
@@ -105,10 +107,10 @@ def long_fields(placed_records: DataFrame) -> DataFrame:
 
 def sort_records(parsed: DataFrame, faults: Mapping[str, Column], columns: Sequence[Column | str]) -> Sorted:
     """Reject each record with the first of the ``faults`` that it has; accept the rest with ``columns``."""
-    judged = parsed.withColumn("reason", F.coalesce(*(F.when(found, reason) for reason, found in faults.items())))
+    assessed = parsed.withColumn("reason", F.coalesce(*(F.when(found, reason) for reason, found in faults.items())))
     return Sorted(
-        judged.where(F.col("reason").isNull()).select("file_id", "record_no", *columns),
-        judged.where(F.col("reason").isNotNull()).select("file_id", "record_no", "reason", "raw_text"),
+        assessed.where(F.col("reason").isNull()).select("file_id", "record_no", *columns),
+        assessed.where(F.col("reason").isNotNull()).select("file_id", "record_no", "reason", "raw_text"),
     )
 
 

@@ -19,7 +19,7 @@ _PARSERS = {"bigint": partial(parse_whole_number, max_digits=19), "double": pars
 
 
 def is_csv(spark: SparkSession, source: Source) -> bool:
-    """Whether the source is CSV, judged by its name or, for a folder, by its first data file."""
+    """Whether the source is CSV, going by its name or, for a folder, by its first data file."""
     if isinstance(source, DataFrame) or source.startswith(_TABLE_PREFIX) or source.endswith(".parquet"):
         return False
     data_files = (name for name in Folder(spark, source).names() if not name.startswith(("_", ".")))

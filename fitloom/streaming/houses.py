@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom.jobs.house_features import fit_typed_encoder
 from fitloom.jobs.house_linear import load_model, price
 from fitloom.operators.encoding import TableEncoder
-from fitloom.operators.linear import LogTargetRegression, add_products, solve
+from fitloom.operators.linear import LogTargetRegression, add_products
 from fitloom.operators.profile import moments
 from fitloom.plans.checkpoints import materialize
 from fitloom.sources.houses import HOUSE_TYPES, PRICE, quantities, read_houses, without_price
@@ -15,14 +15,17 @@ from fitloom.streaming.runtime import Commit, Pace, StreamJob, StreamTables, rea
 _BEFORE_FIRST_BATCH = -1
 
 
-def price_arrivals(spark: SparkSession, model_path: str, arrivals: Source, output: str, pace: Pace = Pace()) -> StreamJob:
+def price_arrivals(
+    spark: SparkSession, model_path: str, arrivals: Source, output: str, pace: Pace = Pace()
+) -> StreamJob:
     """Price arriving houses with a saved model, and append them to the table ``prices``."""
     (model, types), tables = load_model(spark, model_path), StreamTables(spark, output)
 
     def update(batch: DataFrame, commit: Commit) -> None:
         commit.append("prices", price(model, read_houses(spark, batch, types)))
 
-    return StreamJob(tables.follow(read_stream(spark, arrivals, types, pace), update, pace), lambda: tables.read("prices"))
+    query = tables.follow(read_stream(spark, arrivals, types, pace), update, pace)
+    return StreamJob(query, lambda: tables.read("prices"))
 
 
 def track_scaling(spark: SparkSession, arrivals: Source, output: str, pace: Pace = Pace()) -> StreamJob:
@@ -47,7 +50,7 @@ def refresh_ridge(
         new_products = LogTargetRegression.products(encoder, sold, PRICE)
         products = materialize(add_products(commit.with_earlier("products", new_products)))
         commit.replace("products", products)
-        LogTargetRegression(encoder, solve(products, encoder.width, [alpha])).write(spark, commit.version)
+        LogTargetRegression.from_products(encoder, products, [alpha]).write(spark, commit.version)
         commit.version.details["types"] = without_price(dict(sold.dtypes))
 
     def begin(commit: Commit) -> None:

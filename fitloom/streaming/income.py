@@ -29,7 +29,8 @@ def score(
 
 
 def _sum_groups(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_MONITORED).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in _MONITORED))
+    sums = (F.sum(name).alias(name) for name in counts.columns if name not in _MONITORED)
+    return counts.groupBy(*_MONITORED).agg(*sums)
 
 
 def monitor_groups(

@@ -12,7 +12,9 @@ from fitloom.sources.tables import Source
 from fitloom.streaming.runtime import Commit, Pace, StreamJob, StreamTables, read_stream
 
 
-def label_arrivals(spark: SparkSession, model_path: str, arrivals: Source, output: str, pace: Pace = Pace()) -> StreamJob:
+def label_arrivals(
+    spark: SparkSession, model_path: str, arrivals: Source, output: str, pace: Pace = Pace()
+) -> StreamJob:
     """Label arriving sentences with a saved perceptron, and append them to the table ``predictions``."""
     model, tables = Perceptron.load(spark, model_path), StreamTables(spark, output)
 
@@ -27,7 +29,9 @@ def _sum_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("token").agg(F.sum("occurrences").alias("occurrences"), F.sum("n_rows").alias("n_rows"))
 
 
-def track_vocabulary(spark: SparkSession, arrivals: Source, output: str, min_count: int = 2, pace: Pace = Pace()) -> StreamJob:
+def track_vocabulary(
+    spark: SparkSession, arrivals: Source, output: str, min_count: int = 2, pace: Pace = Pace()
+) -> StreamJob:
     """Keep every token's counts current in the table ``vocabulary``, and mark those that survive pruning.
 
     No token ever expires, so the counts live in the table and not in the executors' streaming state.

@@ -125,7 +125,8 @@ def perceptron(train: Rows, epochs: int, shards: int, min_count: int = 1) -> lis
         total.update({token: weight * len(train) for token, weight in common.items()})
         mixed, updates = common.copy(), 0
         for shard in range(shards):
-            rows, moved = sorted((row for row in train if row["id"] % shards == shard), key=lambda r: r["id"]), Counter()
+            rows = sorted((row for row in train if row["id"] % shards == shard), key=lambda row: row["id"])
+            moved = Counter()
             for done, row in enumerate(rows):
                 features = [token for token in (row["sentence"] or "").split() if counts[token] >= min_count] + [""]
                 if sign_of(row) * sum(common[token] + moved[token] for token in features) <= 0:

@@ -10,12 +10,12 @@ import pyarrow.parquet as pq
 _NEVER_NULL = {"id", "vec_id", "age", "hours", "saleprice"}
 _ODD_SENTENCES = [
     "",
-    " \t　 ",
+    " \t\u3000 ",
     "NA",
     "ab",
     'say "so" , \\ then\r\nstop\rhere\n',
-    "İSTANBUL ΟΔΟΣ café 😀😀 zero​width no\xa0break",
-    "İSTANBUL ΟΔΟΣ café 😀😀 zero​width no\xa0break",
+    "İSTANBUL ΟΔΟΣ cafe\u0301 😀😀 zero\u200bwidth no\xa0break",
+    "İSTANBUL ΟΔΟΣ cafe\u0301 😀😀 zero\u200bwidth no\xa0break",
     "again " * 3000,
 ]
 

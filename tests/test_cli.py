@@ -15,7 +15,9 @@ def test_every_job_explains_itself(area, capsys):
         assert "--save-table" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("arguments", ["income sweep --train a", "reviews trace-log-loss --train a --dev b --settings speed=1"])
+@pytest.mark.parametrize(
+    "arguments", ["income sweep --train a", "reviews trace-log-loss --train a --dev b --settings speed=1"]
+)
 def test_absent_and_unknown_options_are_refused(arguments):
     with pytest.raises(SystemExit, match="2"):
         cli.build_parser().parse_args(arguments.split())
@@ -36,5 +38,6 @@ def test_single_settings_can_be_changed(spark, tiny, tmp_path):
 
 
 def test_a_stream_job_runs_until_its_input_is_used_up(spark, tiny, tmp_path, capsys):
-    cli.main(f"stream track-scaling --arrivals {table_path(tiny, 'house_dev')} --output {tmp_path} --pace files_per_batch=1".split())
+    options = f"--arrivals {table_path(tiny, 'house_dev')} --output {tmp_path}"
+    cli.main(f"stream track-scaling {options} --pace files_per_batch=1".split())
     assert "grlivarea" in capsys.readouterr().out

@@ -5,7 +5,9 @@ from tests.support import assert_rows
 
 
 def delivery(spark, *files):
-    rows = [(file_id, no, split, text) for file_id, (split, *texts) in enumerate(files, 1) for no, text in enumerate(texts)]
+    rows = [
+        (file_id, no, split, text) for file_id, (split, *texts) in enumerate(files, 1) for no, text in enumerate(texts)
+    ]
     return spark.createDataFrame(rows[::-1], "file_id long, record_no long, split string, raw_text string")
 
 
@@ -16,21 +18,45 @@ def rejected(spark, result):
 def test_income_records_are_read_by_their_own_header(spark, tmp_path, either_plan):
     files = delivery(
         spark,
-        ("train", "id, age, hours, sex, target", '1, 30, 40,  " m, ""x"" ", NA ', "", "2,31,41", "3,3.5,40,f,?", "x,1,1,1,1,1"),
+        (
+            "train",
+            "id, age, hours, sex, target",
+            '1, 30, 40,  " m, ""x"" ", NA ',
+            "",
+            "2,31,41",
+            "3,3.5,40,f,?",
+            "x,1,1,1,1,1",
+        ),
         ("test", '"hours","id","age"', '" 7 ",+4,20', " "),
     )
     result = deliveries.load_income(spark, files, str(tmp_path))
     assert_rows(
         result.table.select("file_id", "record_no", "id", "age", "hours", "sex", "target", "edu"),
-        [(1, 1, 1, 30, 40, ' m, "x" ', "NA ", None), (1, 3, 2, 31, 41, "", "", None), (2, 1, 4, 20, 7, None, None, None)],
+        [
+            (1, 1, 1, 30, 40, ' m, "x" ', "NA ", None),
+            (1, 3, 2, 31, 41, "", "", None),
+            (2, 1, 4, 20, 7, None, None, None),
+        ],
     )
-    reasons = [(1, 4, "age is not a whole number"), (1, 5, "more fields than the header"), (2, 2, "id is not a whole number")]
+    reasons = [
+        (1, 4, "age is not a whole number"),
+        (1, 5, "more fields than the header"),
+        (2, 2, "id is not a whole number"),
+    ]
     assert_rows(rejected(spark, result), reasons)
     assert result.report == {"rejected": {reason: 1 for *_, reason in reasons}}
 
 
 HOUSE_FILES = (
-    ("train", "Id,MSSubClass,GrLivArea,zoning,baths", '1,20,"1,710", a ,1', "2,2.5,1d,None,2", "x,20,NA,b,3", "4,20,1,c,4,5", ""),
+    (
+        "train",
+        "Id,MSSubClass,GrLivArea,zoning,baths",
+        '1,20,"1,710", a ,1',
+        "2,2.5,1d,None,2",
+        "x,20,NA,b,3",
+        "4,20,1,c,4,5",
+        "",
+    ),
     ("train", "baths,Id,SalePrice", "1,5,9.5", "2,6"),
     ("test", "id,BATHS", "7, two "),
 )
@@ -86,7 +112,11 @@ def test_a_review_file_without_a_label_is_rejected_whole(spark, tmp_path):
     assert_rows(result.table.select("id", "sentence", "y"), expected)
     assert_rows(
         rejected(spark, result),
-        [(2, 0, "the whole file has no label column"), (3, 2, "id is not a whole number"), (3, 3, "more fields than the header")],
+        [
+            (2, 0, "the whole file has no label column"),
+            (3, 2, "id is not a whole number"),
+            (3, 3, "more fields than the header"),
+        ],
     )
 
 

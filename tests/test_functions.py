@@ -69,7 +69,7 @@ def test_white_space_is_what_python_splits_on(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.none() | st.text("abİΣé́_7,😀 \t\n\xa0​", max_size=14), min_size=40, max_size=40))
+@given(st.lists(st.none() | st.text("abİΣé\u0301_7,😀 \t\n\xa0\u200b", max_size=14), min_size=40, max_size=40))
 def test_terms_agree_with_plain_python(spark, sentences):
     def expected(sentence):
         words, squeezed = re.findall(r"\w\w+", sentence.lower()), re.sub(r"\s\s+", " ", sentence.lower())

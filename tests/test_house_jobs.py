@@ -44,11 +44,17 @@ def test_categorical_validation(spark, rough, data):
 
 def test_categorical_extremes(spark, rough, data):
     model = data.model(typed=False)
-    assert_rows(houses.categorical_extremes(spark, rough), [(*row, math.expm1(model.intercept)) for row in model.extremes()], CLOSE)
+    assert_rows(
+        houses.categorical_extremes(spark, rough),
+        [(*row, math.expm1(model.intercept)) for row in model.extremes()],
+        CLOSE,
+    )
 
 
 def test_categorical_submission(spark, rough, data):
-    assert_rows(houses.categorical_submission(spark, rough), data.model(typed=False, with_dev=True).prices(data.test), CLOSE)
+    assert_rows(
+        houses.categorical_submission(spark, rough), data.model(typed=False, with_dev=True).prices(data.test), CLOSE
+    )
 
 
 def test_typed_report(spark, rough, data):
@@ -90,7 +96,13 @@ def test_error_by_district(spark, rough, data):
     for row in data.dev:
         districts[present(row["district"]) or ""].append(row)
     expected = [
-        (name, len(rows), np.mean([row["saleprice"] for row in rows]), np.expm1(model.scores(rows)).mean(), model.rmsle(rows))
+        (
+            name,
+            len(rows),
+            np.mean([row["saleprice"] for row in rows]),
+            np.expm1(model.scores(rows)).mean(),
+            model.rmsle(rows),
+        )
         for name, rows in districts.items()
     ]
     assert_rows(houses.error_by_district(spark, rough), expected, CLOSE)

@@ -34,7 +34,11 @@ def test_predictions_are_written_twice_and_reported(spark, tables, swept, tmp_pa
     assert dict(zip(whole.id, whole.target)) == dict(short.values) == targets
 
     dev = rates_at(swept, 5)
-    expected = {"dev_err_pct": dev.dev_err_pct, "dev_pos_pct": dev.dev_pos_pct, "test_pos_pct": 100 * (short.target == ">50K").mean()}
+    expected = {
+        "dev_err_pct": dev.dev_err_pct,
+        "dev_pos_pct": dev.dev_pos_pct,
+        "test_pos_pct": 100 * (short.target == ">50K").mean(),
+    }
     assert result.report == pytest.approx(expected)
     assert json.loads(Path(result.path, "_manifest.json").read_text()) == {"report": result.report}
 
@@ -91,7 +95,8 @@ def test_the_audit_reports_overall_rates_and_rounded_groups_by_size(spark, table
 
 
 def test_approximate_income_neighbours_are_mostly_the_true_ones(spark, small):
-    true = income.list_neighbours(spark, *split_paths(small, "income", "train", "test"), k=41, norms=["manhattan"]).table
+    train, test = split_paths(small, "income", "train", "test")
+    true = income.list_neighbours(spark, train, test, k=41, norms=["manhattan"]).table
     true_pairs = {(row.id, row.neighbour_id) for row in true.collect()}
     positives = {row["id"] for row in read_rows(small, "income_train") if row["target"] == ">50K"}
     rows = income_queries.approx_knn(spark, small).collect()

@@ -48,7 +48,9 @@ def test_the_threshold_sweep_equals_trying_each_threshold(spark):
 
 
 def test_groups_have_their_true_size_and_null_joins_the_empty_one(spark):
-    frame = spark.createDataFrame([("", 7, 1, 0), (None, 7, 1, 1), ("f", 7, 0, 1)], "sex string, age int, label int, guess int")
+    frame = spark.createDataFrame(
+        [("", 7, 1, 0), (None, 7, 1, 1), ("f", 7, 0, 1)], "sex string, age int, label int, guess int"
+    )
     assert_rows(
         metrics.group_rates(frame, ["sex", "age"], F.col("label"), F.col("guess")),
         [("sex", "", 2, 100.0, 50.0), ("sex", "f", 1, 0.0, 100.0), ("age", "7", 3, 200 / 3, 200 / 3)],

@@ -20,7 +20,12 @@ def mixed_rows(count, seed):
     """Points on a coarse grid, so that many distances tie."""
     random = np.random.default_rng(seed)
     return [
-        (at, int(random.integers(2)), (random.integers(0, 7, 2) / 3).tolist(), (random.integers(0, 3, 3) + [0, 3, 64]).tolist())
+        (
+            at,
+            int(random.integers(2)),
+            (random.integers(0, 7, 2) / 3).tolist(),
+            (random.integers(0, 3, 3) + [0, 3, 64]).tolist(),
+        )
         for at in random.permutation(count).tolist()
     ]
 
@@ -46,7 +51,8 @@ def test_mixed_search_equals_brute_force_with_ties_copies_and_a_hot_point(spark,
     train += [(1000 + at, at % 2, *train[0][2:]) for at in range(100)] + [train[1]] * 30
     queries = mixed_rows(30, 2) + [(100 + at, 0, *train[at % 2][2:]) for at in range(15)]
     queries += [(200, 0, [-5.0, 9.0], [UNSEEN, 3, UNSEEN])]
-    found = NeighbourIndex.build(frame_of(spark, train), 9, **layout).search(frame_of(spark, queries), [MANHATTAN, EUCLIDEAN])
+    index = NeighbourIndex.build(frame_of(spark, train), 9, **layout)
+    found = index.search(frame_of(spark, queries), [MANHATTAN, EUCLIDEAN])
     assert_rows(found.pairs().select(PAIR_COLUMNS), expected_pairs(train, queries, 9))
     assert "CartesianProduct" not in plan_of(found.lists) and "NestedLoop" not in plan_of(found.lists)
 
@@ -54,7 +60,8 @@ def test_mixed_search_equals_brute_force_with_ties_copies_and_a_hot_point(spark,
 @pytest.mark.parametrize("offset", [0.0, 1e7])
 def test_dense_search_equals_brute_force_even_far_from_the_origin(spark, offset):
     train, queries = dense_rows(300, 1, offset), dense_rows(25, 2, offset)
-    found = NeighbourIndex.build(frame_of(spark, train), 4, region_rows=20).search(frame_of(spark, queries), [MANHATTAN, EUCLIDEAN])
+    index = NeighbourIndex.build(frame_of(spark, train), 4, region_rows=20)
+    found = index.search(frame_of(spark, queries), [MANHATTAN, EUCLIDEAN])
     assert_rows(found.pairs().select(PAIR_COLUMNS), expected_pairs(train, queries, 4))
 
 
@@ -78,7 +85,8 @@ def test_skipping_a_feature_equals_not_having_it(spark):
 def test_approximate_search_reaches_its_recall_with_whole_lists(spark):
     random = np.random.default_rng(5)
     train, queries = ([(at, 0, random.normal(size=12).tolist(), []) for at in range(count)] for count in (600, 150))
-    found = NeighbourIndex.build(frame_of(spark, train), 5, region_rows=25).search(frame_of(spark, queries), [EUCLIDEAN], recall=0.85)
+    index = NeighbourIndex.build(frame_of(spark, train), 5, region_rows=25)
+    found = index.search(frame_of(spark, queries), [EUCLIDEAN], recall=0.85)
     listed = {(row.id, row.neighbour_id) for row in found.pairs().collect()}
     true = {(row[0], row[3]) for row in expected_pairs(train, queries, 5, [EUCLIDEAN])}
     assert len(listed) == len(true)
@@ -104,7 +112,10 @@ def test_each_sweep_row_equals_its_own_vote_and_a_tie_is_negative(spark):
 def test_a_row_is_not_its_own_neighbour_but_its_twins_are(spark):
     points = frame_of(spark, [(at, 0, [0.0], []) for at in range(4)] + [(4, 0, [1.0], [])])
     others = NeighbourIndex.build(points, 2).search(points).pairs(without_self=True)
-    assert_rows(others.select("id", "neighbour_id", "distance"), [(0, 1, 0.0), (1, 0, 0.0), (2, 0, 0.0), (3, 0, 0.0), (4, 0, 1.0)])
+    assert_rows(
+        others.select("id", "neighbour_id", "distance"),
+        [(0, 1, 0.0), (1, 0, 0.0), (2, 0, 0.0), (3, 0, 0.0), (4, 0, 1.0)],
+    )
 
 
 def test_the_smallest_label_wins_a_tied_plurality(spark):

@@ -14,7 +14,9 @@ from tests.support import assert_rows, plan_of
 
 
 def test_measuring_counts_rows_bytes_and_totals(spark):
-    frame = spark.range(100).select("id", F.repeat(F.lit("é"), 500).alias("text"), F.array_repeat("id", 50).alias("list"))
+    frame = spark.range(100).select(
+        "id", F.repeat(F.lit("é"), 500).alias("text"), F.array_repeat("id", 50).alias("list")
+    )
     table = measure(frame, highest=F.max("id"))
     assert (table.rows, table.totals) == (100, {"highest": 99})
     assert 140_000 <= table.bytes <= 150_000
@@ -47,7 +49,9 @@ def test_a_table_is_broadcast_only_up_to_the_limit(spark, configure):
 
 @pytest.mark.parametrize("hot_key", [0, -1, None])
 def test_a_hot_key_stays_spread_out_even_if_the_table_lacks_it(spark, as_if_large, hot_key):
-    rows = spark.range(8000, numPartitions=16).select(F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("id"))
+    rows = spark.range(8000, numPartitions=16).select(
+        F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("id")
+    )
     joined = lookup(rows, measure(spark.range(8000)), "id", "left").select("id", F.spark_partition_id()).collect()
     assert len({partition for key, partition in joined if key == hot_key}) == 16
 

@@ -33,7 +33,9 @@ def test_quantiles_are_exact_beside_a_hot_value(spark, either_plan):
 
 
 def test_bin_edges_cut_equal_runs_and_part_rare_values(spark):
-    frame = spark.range(100).select(F.col("id").alias("even"), (F.col("id") >= 95).cast("int").alias("rare"), F.lit(1).alias("one"))
+    frame = spark.range(100).select(
+        F.col("id").alias("even"), (F.col("id") >= 95).cast("int").alias("rare"), F.lit(1).alias("one")
+    )
     assert profile.NumberProfile(frame, frame.columns).bin_edges(4) == {"even": [25, 50, 75], "rare": [1]}
 
 
@@ -46,13 +48,21 @@ def test_missing_is_one_value_and_both_zeros_are_one(spark):
 
 def test_estimated_cardinality_is_close_and_ignores_repeats(spark):
     frame = spark.range(50_000).select((F.col("id") / 7).alias("x"))
-    once, twice = (profile.approx_cardinalities(rows, ["x"]).first().estimate for rows in (frame, frame.union(frame).repartition(3)))
+    once, twice = (
+        profile.approx_cardinalities(rows, ["x"]).first().estimate
+        for rows in (frame, frame.union(frame).repartition(3))
+    )
     assert once == twice == pytest.approx(50_000, rel=0.03)
 
 
 def test_estimated_quantiles_are_close_in_rank(spark):
-    frame = spark.range(200_000).select((F.col("id") * 7919 % 200_000).alias("x"), F.lit(None).cast("double").alias("none"))
-    found = {(row.column_name, row.pct): row.estimate for row in profile.approx_quantiles(frame, frame.columns, [50, 99]).collect()}
+    frame = spark.range(200_000).select(
+        (F.col("id") * 7919 % 200_000).alias("x"), F.lit(None).cast("double").alias("none")
+    )
+    found = {
+        (row.column_name, row.pct): row.estimate
+        for row in profile.approx_quantiles(frame, frame.columns, [50, 99]).collect()
+    }
     assert found == {
         ("x", 50): pytest.approx(100_000, abs=200),
         ("x", 99): pytest.approx(198_000, abs=200),

@@ -49,6 +49,7 @@ SQL_OF = {
     reviews.csv_export: reviews_sql.CSV_EXPORT,
     reviews.class_balance: reviews_sql.CLASS_BALANCE,
     reviews.bag_of_words: reviews_sql.BAG_OF_WORDS,
+    reviews.pruned_bag_of_words: reviews_sql.PRUNED_BAG_OF_WORDS,
     reviews.vocabulary_pruning: reviews_sql.VOCABULARY_PRUNING,
     reviews.capped_vocabulary: reviews_sql.CAPPED_VOCABULARY,
     reviews.frequent_tokens: reviews_sql.FREQUENT_TOKENS,

@@ -52,13 +52,17 @@ def test_export_is_sorted_across_files_and_a_rerun_replaces_it(spark, data, conf
     review_features.export_csv(spark, data.paths[1], str(tmp_path))
     result = review_features.export_csv(spark, data.paths[0], str(tmp_path))
     assert Versions(spark, str(tmp_path)).current().path == result.path
-    expected = [[str(row["id"]), row["sentence"] or "", row["target"] or ""] for row in sorted(data.train, key=lambda r: r["id"])]
+    expected = [
+        [str(row["id"]), row["sentence"] or "", row["target"] or ""]
+        for row in sorted(data.train, key=lambda r: r["id"])
+    ]
     assert read_csv_folder(f"{result.path}/sentences").values.tolist() == expected
 
 
 def test_the_term_space_is_counted_exactly_and_estimated_closely(spark, rough, data):
     tokens = reviews.term_space(spark, rough).where("kind = 'token'").first()
-    assert (tokens.occurrences, tokens.distinct_estimate) == (data.counts.total(), pytest.approx(len(data.counts), rel=0.05))
+    assert tokens.occurrences == data.counts.total()
+    assert tokens.distinct_estimate == pytest.approx(len(data.counts), rel=0.05)
 
 
 def test_perceptron_weights(spark, rough, models):
@@ -87,13 +91,16 @@ def test_perceptron_min_count_sweep(spark, rough, data):
     rows = []
     for minimum in (1, 2, 3, 5):
         errors = [model.errors(data.dev) for model in by_hand.perceptron(data.train, 10, 64, minimum)]
-        rows.append((minimum, sum(count >= minimum for count in data.counts.values()), errors.index(min(errors)) + 1, min(errors)))
+        kept = sum(count >= minimum for count in data.counts.values())
+        rows.append((minimum, kept, errors.index(min(errors)) + 1, min(errors)))
     best = min(rows, key=lambda row: row[3])
     assert_rows(reviews.perceptron_min_count_sweep(spark, rough), [(*row, row == best) for row in rows])
 
 
 def test_a_resumed_perceptron_scores_like_an_unbroken_one(spark, rough, data, models):
-    expected = [(row["id"], sign_of(row), *labelled(models[-1], row)[2:], models[-1].errors([row]) == 1) for row in data.dev]
+    expected = [
+        (row["id"], sign_of(row), *labelled(models[-1], row)[2:], models[-1].errors([row]) == 1) for row in data.dev
+    ]
     assert_rows(reviews.perceptron_resume(spark, rough), expected)
 
 
@@ -104,30 +111,42 @@ def test_a_saved_perceptron_labels_a_stream(spark, rough, data, models):
 def test_the_error_report_uses_the_last_epoch_and_the_file_the_best(spark, data, models, tmp_path):
     result, last, expected = review_perceptron.report_errors(spark, *data.paths, str(tmp_path)), models[-1], []
     for sign, mistake, strong in ((1, "false_negative", "positive_token"), (-1, "false_positive", "negative_token")):
-        wrong = sorted((sign * last.score(row["sentence"]), row["id"], row["sentence"] or "") for row in data.dev if sign_of(row) == sign)
+        wrong = sorted(
+            (sign * last.score(row["sentence"]), row["id"], row["sentence"] or "")
+            for row in data.dev
+            if sign_of(row) == sign
+        )
         for place, (margin, key, sentence) in enumerate((entry for entry in wrong[:5] if entry[0] <= 0), 1):
             expected.append((mistake, place, key, " ".join(sentence.split()), float(sign * margin)))
         tokens = sorted((-abs(weight), token) for token, weight in last.weights.items() if token and sign * weight > 0)
-        expected += [(strong, place, None, token, float(last.weights[token])) for place, (_, token) in enumerate(tokens[:20], 1)]
+        expected += [
+            (strong, place, None, token, float(last.weights[token])) for place, (_, token) in enumerate(tokens[:20], 1)
+        ]
     assert_rows(result.table, expected)
 
     best = min(models, key=lambda model: model.errors(data.dev))
     written = read_csv_folder(f"{result.path}/submission")[["id", "sentence", "target"]].values.tolist()
-    assert sorted(written) == sorted([str(row["id"]), row["sentence"] or "", labelled(best, row)[3]] for row in data.test)
+    assert sorted(written) == sorted(
+        [str(row["id"]), row["sentence"] or "", labelled(best, row)[3]] for row in data.test
+    )
     assert [epoch["updates"] for epoch in result.report["epochs"]] == [model.updates for model in models]
 
 
 def test_a_pruned_perceptron_predicts_with_its_best_epoch(spark, data, tmp_path):
     result = review_perceptron.predict(spark, *data.paths, str(tmp_path), epochs=4, min_count=2, shards=3)
     best = min(by_hand.perceptron(data.train, 4, 3, min_count=2), key=lambda model: model.errors(data.dev))
-    assert_rows(result.table, [(split, *labelled(best, row)) for split in ("dev", "test") for row in getattr(data, split)])
+    assert_rows(
+        result.table, [(split, *labelled(best, row)) for split in ("dev", "test") for row in getattr(data, split)]
+    )
     once = sum(count == 1 for count in data.counts.values())
-    assert [result.report[f"{kind}_tokens"] for kind in ("total", "kept", "pruned")] == [len(data.counts), len(data.counts) - once, once]
+    sizes = [result.report[f"{kind}_tokens"] for kind in ("total", "kept", "pruned")]
+    assert sizes == [len(data.counts), len(data.counts) - once, once]
 
 
 @pytest.mark.parametrize("query", [reviews.perceptron_submission, reviews.pruned_perceptron_submission])
 def test_the_perceptron_beats_the_commoner_class(spark, small, larger, query):
-    assert larger.error_share(dict(query(spark, small).where("split = 'dev'").select("id", "prediction").collect())) <= 0.8
+    dev = query(spark, small).where("split = 'dev'").select("id", "prediction")
+    assert larger.error_share(dict(dev.collect())) <= 0.8
 
 
 def test_trees_on_tfidf_beat_the_commoner_class_at_the_best_threshold(spark, larger, tmp_path):
@@ -135,8 +154,11 @@ def test_trees_on_tfidf_beat_the_commoner_class_at_the_best_threshold(spark, lar
     dev = result.table.where("split = 'dev'").collect()
     assert larger.error_share({row.id: row.prediction for row in dev}) <= 0.6
     grid = np.linspace(0.2, 0.8, 121)
-    accuracies = [np.mean([(row.probability >= threshold) == larger.is_positive[row.id] for row in dev]) for threshold in grid]
-    assert (result.report["threshold"], result.report["dev_accuracy"]) == pytest.approx((grid[np.argmax(accuracies)], max(accuracies)))
+    accuracies = [
+        np.mean([(row.probability >= threshold) == larger.is_positive[row.id] for row in dev]) for threshold in grid
+    ]
+    assert result.report["threshold"] == pytest.approx(grid[np.argmax(accuracies)])
+    assert result.report["dev_accuracy"] == pytest.approx(max(accuracies))
     written = read_csv_folder(f"{result.path}/submission")
     assert dict(zip(written.id, written.sentence)) == {str(row["id"]): row["sentence"] or "" for row in larger.test}
 
@@ -150,7 +172,10 @@ def test_trees_on_counts_beat_the_commoner_class_and_write_in_id_order(spark, la
 
 def test_trees_on_counts_repeat_under_one_seed(spark, data, tmp_path):
     few = replace(review_boosting.COUNT_TREES, max_trees=100)
-    first, second = (review_boosting.predict_from_counts(spark, *data.paths, str(tmp_path), max_size=50, settings=few) for _ in range(2))
+    first, second = (
+        review_boosting.predict_from_counts(spark, *data.paths, str(tmp_path), max_size=50, settings=few)
+        for _ in range(2)
+    )
     assert first.report["vocabulary_size"] == 50
     assert_rows(first.table, second.table.collect(), tolerance=0)
 

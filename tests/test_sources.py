@@ -23,10 +23,27 @@ def csv_file(folder, content, name="rows.csv"):
 
 def test_any_text_survives_being_written_and_read(spark, tmp_path):
     # Made-up texts with every character that CSV treats specially.
-    texts = ["a,b", '"', '""', 'a "b" c', "\\", 'end\\"', " padded ", "\r", "a\r\nb", "a\nb\n", "\t", "NA", "null", "#1"]
-    texts += ["\x00", "﻿😀", "\x85 ", "x" * 200_000, ""]
+    texts = [
+        "a,b",
+        '"',
+        '""',
+        'a "b" c',
+        "\\",
+        'end\\"',
+        " padded ",
+        "\r",
+        "a\r\nb",
+        "a\nb\n",
+        "\t",
+        "NA",
+        "null",
+        "#1",
+    ]
+    texts += ["\x00", "\ufeff😀", "\x85\u2028", "x" * 200_000, ""]
     rows = [(str(at), text, text) for at, text in enumerate(texts)]
-    write_csv(spark.createDataFrame([*rows, ("null", None, None)], "id string, a string, b string"), str(tmp_path / "out"))
+    write_csv(
+        spark.createDataFrame([*rows, ("null", None, None)], "id string, a string, b string"), str(tmp_path / "out")
+    )
     rows.append(("null", "", ""))
     assert_rows(read_csv(spark, str(tmp_path / "out"), line_end="\n"), rows)
 
@@ -84,14 +101,20 @@ def test_house_files_get_the_training_types(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "content",
-    ["id,sentence,target\n1,NA,+\n", "label,words,id\n+,NA,1\n", "row,body,verdict\n1,NA,+\n", "id,words,sentence,target,label\n1,x,NA,-,+\n"],
+    [
+        "id,sentence,target\n1,NA,+\n",
+        "label,words,id\n+,NA,1\n",
+        "row,body,verdict\n1,NA,+\n",
+        "id,words,sentence,target,label\n1,x,NA,-,+\n",
+    ],
 )
 def test_review_columns_are_found_by_name_or_place(spark, tmp_path, content):
     assert_rows(read_reviews(spark, csv_file(tmp_path, content)), [(1, "NA", "+")])
 
 
 @pytest.mark.parametrize(
-    ("header", "strict"), [("id,words,target", True), ("id,sentence,label", True), ("id,sentence", False), ("id,target", False)]
+    ("header", "strict"),
+    [("id,words,target", True), ("id,sentence,label", True), ("id,sentence", False), ("id,target", False)],
 )
 def test_reviews_without_a_needed_column_fail(spark, tmp_path, header, strict):
     with pytest.raises(ValueError, match="lacks the columns"):
@@ -100,7 +123,9 @@ def test_reviews_without_a_needed_column_fail(spark, tmp_path, header, strict):
 
 def test_the_shorter_of_two_equally_common_vector_lengths_is_usable(spark):
     vectors = [[1.0], [2.0], [1.0, 2.0], [3.0, 4.0], [float("inf"), 0.0], [None, 0.0], [], None]
-    frame = spark.createDataFrame([(at, v, None) for at, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    frame = spark.createDataFrame(
+        [(at, v, None) for at, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int"
+    )
     assert_rows(read_embeddings(spark, frame).select("id"), [(0,), (1,)])
 
 

@@ -15,7 +15,7 @@ from fitloom.operators.linear import LogTargetRegression
 from fitloom.operators.perceptron import Perceptron
 from fitloom.queries import deliveries_sql, streams, streams_sql
 from fitloom.queries.folders import table_path
-from fitloom.sources.houses import read_houses
+from fitloom.sources.houses import read_houses, read_unsold_like
 from fitloom.streaming import houses, income, reviews, runtime
 from fitloom.streaming.runtime import Pace, StreamTables
 from tests import by_hand
@@ -49,13 +49,22 @@ def interrupted(rough, tmp_path, monkeypatch):
     return run
 
 
-@pytest.mark.parametrize(("job", "table", "sql"), [(income.score, "income_test", streams_sql.INCOME_SCORING), (income.monitor_groups, "income_dev", streams_sql.INCOME_GROUP_MONITOR)], ids=["scoring", "monitor"])
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        (income.score, "income_test", streams_sql.INCOME_SCORING),
+        (income.monitor_groups, "income_dev", streams_sql.INCOME_GROUP_MONITOR),
+    ],
+    ids=["scoring", "monitor"],
+)
 def test_income_classification(spark, rough, interrupted, job, table, sql):
     assert_matches_sql(interrupted(partial(job, spark, table_path(rough, "income_train")), table), sql, rough)
 
 
 def test_records_wait_for_their_header_and_none_goes_astray(spark, rough, interrupted, tmp_path):
-    assert_matches_sql(interrupted(partial(income.merge_deliveries, spark), "income_csv"), streams_sql.INCOME_DELIVERY_MERGE, rough)
+    assert_matches_sql(
+        interrupted(partial(income.merge_deliveries, spark), "income_csv"), streams_sql.INCOME_DELIVERY_MERGE, rough
+    )
     tables = StreamTables(spark, str(tmp_path / "out"))
     assert not spark.read.parquet(f"{tables.versions.all()[0].path}/waiting").isEmpty()
     assert tables.read("waiting").isEmpty()
@@ -66,11 +75,15 @@ def test_records_wait_for_their_header_and_none_goes_astray(spark, rough, interr
 
 
 def test_scaling_statistics(spark, rough, interrupted):
-    assert_matches_sql(interrupted(partial(houses.track_scaling, spark), "house_train"), streams_sql.HOUSE_SCALING_STATISTICS, rough)
+    assert_matches_sql(
+        interrupted(partial(houses.track_scaling, spark), "house_train"), streams_sql.HOUSE_SCALING_STATISTICS, rough
+    )
 
 
 def test_vocabulary(spark, rough, interrupted):
-    assert_matches_sql(interrupted(partial(reviews.track_vocabulary, spark), "review_train"), streams_sql.REVIEW_VOCABULARY, rough)
+    assert_matches_sql(
+        interrupted(partial(reviews.track_vocabulary, spark), "review_train"), streams_sql.REVIEW_VOCABULARY, rough
+    )
 
 
 def test_house_pricing(spark, rough, interrupted, tmp_path):
@@ -88,7 +101,8 @@ def test_review_labelling(spark, rough, interrupted, tmp_path):
 
 
 def test_refreshed_ridge_fits_all_rows_without_reading_training_again(spark, rough, interrupted):
-    train, dev, test = (read_houses(spark, table_path(rough, f"house_{split}"), types) for split, types in (("train", None), ("dev", None), ("test", houses.without_price(houses.HOUSE_TYPES))))
+    train, dev = (read_houses(spark, table_path(rough, name)) for name in ("house_train", "house_dev"))
+    test = read_unsold_like(train, table_path(rough, "house_test"))
     sources = iter([train, "no-such-table.parquet"])
     weights = interrupted(lambda **options: houses.refresh_ridge(spark, next(sources), **options), "house_dev")
     batch = LogTargetRegression.fit(fit_typed_encoder(train), train.union(dev), "saleprice", [1.0])
@@ -129,7 +143,8 @@ def test_merged_parts_are_compacted_and_a_failed_batch_leaves_no_trace(spark, tm
 
 def test_a_stream_with_an_interval_keeps_its_table_current(spark, tmp_path):
     def deliver(sentence):
-        spark.createDataFrame([(1, sentence)], "id long, sentence string").write.mode("append").parquet(str(tmp_path / "in"))
+        arrival = spark.createDataFrame([(1, sentence)], "id long, sentence string")
+        arrival.write.mode("append").parquet(str(tmp_path / "in"))
 
     deliver("a b")
     job = reviews.track_vocabulary(spark, str(tmp_path / "in"), str(tmp_path / "out"), pace=Pace("100 milliseconds"))

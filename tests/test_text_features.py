@@ -12,7 +12,9 @@ from tests.support import assert_rows, plan_of
 
 
 def documents(spark, *sentences):
-    return spark.createDataFrame([(at, sentence.split()) for at, sentence in sentences], "id long, tokens array<string>")
+    return spark.createDataFrame(
+        [(at, sentence.split()) for at, sentence in sentences], "id long, tokens array<string>"
+    )
 
 
 def texts(spark, *sentences):
@@ -57,11 +59,13 @@ def test_vectorizing_shuffles_documents_but_not_their_terms(spark):
     assert plan_of(vocabulary.count_vectors(train, vocabulary.build_vocabulary(train))).count("Exchange hash") == 1
     sentences = texts(spark, "aa bb", "aa", "cc")
     model = TfIdf.fit(sentences, {"w": word_ngrams})
-    assert [plan_of(result).count("Exchange hash") for result in (model.weights(sentences), model.vectors(sentences))] == [1, 1]
+    for result in (model.weights(sentences), model.vectors(sentences)):
+        assert plan_of(result).count("Exchange hash") == 1
 
 
 def test_frequent_tokens_are_found_among_many_rare_ones(spark):
-    token = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3000 == 1, "warm").otherwise(F.col("id").cast("string"))
+    number = F.col("id")
+    token = F.when(number % 3 == 0, "hot").when(number % 3000 == 1, "warm").otherwise(number.cast("string"))
     found = vocabulary.frequent_tokens(spark.range(300_000, numPartitions=3).select(F.array(token).alias("tokens")))
     assert_rows(found, [("hot", 100_000, 300_000), ("warm", 100, 300_000)])
 
