@@ -28,6 +28,8 @@ from fitloom.streaming import income as income_streams
 from fitloom.streaming import reviews as review_streams
 from fitloom.streaming.runtime import StreamJob
 
+_SHOWN_ROWS = 100
+
 JOBS: dict[str, dict[str, Callable[..., JobResult | StreamJob]]] = {
     "income": {
         "predict": income.predict,
@@ -179,5 +181,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     if table_path:
         result.table.write.parquet(table_path)
     else:
-        result.table.show(100, truncate=60)
+        result.table.show(_SHOWN_ROWS, truncate=60)
     print(json.dumps({"report": result.report, "files": result.path}, indent=2, ensure_ascii=False))

@@ -177,7 +177,8 @@ def audit_groups(
     """Compare actual with predicted positive rates in each group of dev rows, to see whom the model favours."""
     training, held_out = read_income(spark, train), read_income(spark, dev, [*FEATURES, *attributes])
     model = IncomeClassifier.fit(training, k)
-    scored = materialize(model.classify(stack("split", {"train": training, "dev": held_out})))
+    classified = model.classify(stack("split", {"train": training, "dev": held_out}))
+    scored = materialize(classified.select("split", "label", "predicted", *map(named, attributes)))
     groups = metrics.group_rates(scored.where(F.col("split") == "dev"), attributes, F.col("label"), F.col("predicted"))
     largest = groups.orderBy(F.desc("n_rows"), "group_value").limit(_REPORTED_GROUPS)
     shown = report_rows(

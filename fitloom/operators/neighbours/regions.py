@@ -133,7 +133,7 @@ def _apply_cuts(points: Points, cuts: list[tuple[int, _Cut]]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Regions:
-    """What each occupied region holds: its rows, the box and mean of its numbers, and its category masks."""
+    """What each occupied region holds: its point count, the box and mean of its numbers, and its category masks."""
 
     labels: np.ndarray
     sizes: np.ndarray

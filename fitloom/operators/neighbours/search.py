@@ -31,9 +31,9 @@ from fitloom.plans.joins import lookup
 from fitloom.plans.partitioning import cores, tasks_for
 
 POINT = ["numbers", "codes"]
-TILE_ROWS = 32_768
+TILE_POINTS = 32_768
 
-_REGION_ROWS = 6144
+_REGION_POINTS = 6144
 _LANE_ROWS = 16_384
 _PAIRS_PER_TASK = 1 << 30
 _CALIBRATION_QUERIES = 160
@@ -81,12 +81,15 @@ class Neighbours:
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Training rows, stored by region for searches of up to ``k`` neighbours."""
+    """Distinct training points for searches of up to ``k`` neighbours.
 
-    rows: DataFrame
+    Each has its ``region`` and its ``members``: the id and label of its k first rows.
+    """
+
+    points: DataFrame
     regions: Regions
     k: int
-    tile_rows: int
+    tile_points: int
 
     @classmethod
     def build(
@@ -96,33 +99,41 @@ class NeighbourIndex:
         *,
         allow_fewer: bool = False,
         approximate: bool = False,
-        region_rows: int | None = None,
-        tile_rows: int = TILE_ROWS,
+        region_points: int | None = None,
+        tile_points: int = TILE_POINTS,
     ) -> Self:
         """Index rows of ``id``, an integer ``label``, ``numbers`` and ``codes``; repeated rows each count.
 
-        Fails with fewer than k rows, unless ``allow_fewer``. Unless ``region_rows`` is given, regions get the
+        Fails with fewer than k rows, unless ``allow_fewer``. Unless ``region_points`` is given, regions get the
         size that suits exact or, with ``approximate``, approximate search.
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}.")
         rows = train.select(F.col("id").cast("long"), F.col("label").cast("int"), *POINT)
-        at_point = F.row_number().over(Window.partitionBy(F.xxhash64(*POINT), *POINT).orderBy("id"))
-        eligible = rows.withColumn("_place", at_point).where(F.col("_place") <= k).drop("_place")
-        points = measure(eligible, **{part: F.max(F.size(part)) for part in POINT})
-        if points.rows < (1 if allow_fewer else k):
-            raise ValueError(f"{k} neighbours need as many training rows, but there are {points.rows}.")
-        if not any(points.totals.values()):
+        hashed = rows.withColumn("_hash", F.xxhash64(*POINT))
+        place = F.row_number().over(Window.partitionBy("_hash", *POINT).orderBy("id"))
+        eligible = hashed.withColumn("_place", place).where(F.col("_place") <= k)
+        gathered = eligible.groupBy("_hash", *POINT).agg(F.collect_list(F.struct("id", "label")).alias("members"))
+        points = measure(gathered, members=F.sum(F.size("members")), **{part: F.max(F.size(part)) for part in POINT})
+        members, numbers, codes = (points.totals[name] or 0 for name in ("members", *POINT))
+        if members < (1 if allow_fewer else k):
+            raise ValueError(f"{k} neighbours need as many training rows, but there are {members}.")
+        if not numbers + codes:
             raise ValueError("Neighbour search needs at least one feature.")
 
-        region_rows = max(region_rows or _region_rows(points, approximate, tile_rows), 2 * k)
-        region = region_column(points, math.ceil(points.rows / region_rows), **points.totals)
+        region_points = max(region_points or _region_points(points, approximate, tile_points), 2 * k)
+        region = region_column(points, math.ceil(points.rows / region_points), numbers, codes)
         located = points.frame.withColumn("region", region)
-        if points.rows > region_rows:
+        if points.rows > region_points:
             located = materialize(located)
-        regions = Regions.summarise(located, **points.totals)
+        regions = Regions.summarise(located, numbers, codes)
         places = np.searchsorted(regions.labels, np.arange(regions.labels.max() + 1))
-        return cls(located.withColumn("region", _per_region(places)), regions, k, tile_rows)
+        return cls(located.withColumn("region", _per_region(places)), regions, k, tile_points)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The training rows that can be neighbours, with their ``region``."""
+        return self.points.select(F.inline("members"), *POINT, "region")
 
     def search(
         self,
@@ -158,7 +169,7 @@ class NeighbourIndex:
 
     def _lists(self, routes: DataFrame, tasks: SearchTasks) -> DataFrame:
         lists = self._visit(routes, tasks.nearest_in_tile, LIST_SCHEMA)
-        if self.regions.count > 1 or self.regions.sizes[0] > self.tile_rows:
+        if self.regions.count > 1 or self.regions.sizes[0] > self.tile_points:
             by_probe = lists.repartition("point_id").sortWithinPartitions(*PROBE_KEY)
             lists = by_probe.mapInArrow(lambda batches: tasks.merge_lists(batches), LIST_SCHEMA)
         names = constant([metric.name for metric in tasks.metrics], "array<string>")
@@ -178,7 +189,7 @@ class NeighbourIndex:
         for region, count in visits.groupBy("region").count().collect():
             visitors[region] = count
 
-        all_tiles = np.ceil(self.regions.sizes / self.tile_rows)
+        all_tiles = np.ceil(self.regions.sizes / self.tile_points)
         tiles = np.ones_like(all_tiles) if first_tile_only else all_tiles
         pairs_per_tile = visitors * self.regions.sizes / all_tiles
         pairs = max(1.0, pairs_per_tile @ tiles)
@@ -188,12 +199,13 @@ class NeighbourIndex:
         group = (_per_region(first_group) + F.col("tile") * _per_region(lanes) + F.col("lane")).cast("int")
         dealt = visits.withColumn("lane", F.pmod(F.xxhash64("point_id"), _per_region(lanes)))
         dealt = dealt.withColumn("tile", _each_below(_per_region(tiles)))
-        stored = self.rows.withColumn("tile", F.pmod(F.xxhash64("id"), _per_region(all_tiles)))
+        stored = self.points.withColumn("tile", F.pmod("_hash", _per_region(all_tiles)))
         stored = stored.where(F.col("tile") < _per_region(tiles)).withColumn("lane", _each_below(_per_region(lanes)))
+        members = F.col("members.id").alias("ids"), F.col("members.label").alias("labels")
         width = tasks_for(spark, pairs, _PAIRS_PER_TASK)
         left, right = (
             side.select(group.alias("group"), *columns).repartitionById(width, "group").groupBy("group")
-            for side, columns in ((dealt, [*PROBE_COLUMNS, "radius"]), (stored, ["id", "label", *POINT]))
+            for side, columns in ((dealt, [*PROBE_COLUMNS, "radius"]), (stored, [*members, *POINT]))
         )
 
         def compare_if_visited(lane: pa.Table, tile: pa.Table) -> pa.Table:
@@ -220,12 +232,12 @@ class NeighbourIndex:
         return int(np.quantile(needed, recall, method="higher"))
 
 
-def _region_rows(points: Measured, approximate: bool, tile_rows: int) -> int:
+def _region_points(points: Measured, approximate: bool, tile_points: int) -> int:
     if approximate:
         return 3 * math.isqrt(points.rows)
-    # Routing costs more than it saves if all rows fit one tile. Among dense vectors boxes rule out little, so
+    # Routing costs more than it saves if all points fit one tile. Among dense vectors boxes rule out little, so
     # regions are large there, which copies each query less often.
-    return _REGION_ROWS if points.totals["codes"] and points.rows > tile_rows else tile_rows
+    return _REGION_POINTS if points.totals["codes"] and points.rows > tile_points else tile_points
 
 
 def _numbered(points: DataFrame) -> Measured:

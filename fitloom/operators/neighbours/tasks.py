@@ -62,7 +62,7 @@ class SearchTasks:
             yield chosen
 
     def route_to_closest(self, batches: Iterable[pa.RecordBatch], count: int, fill: bool) -> Iterator[pa.RecordBatch]:
-        """Route each probe to its ``count`` closest regions; with ``fill``, to more until they hold k rows."""
+        """Route each probe to its ``count`` closest regions; with ``fill``, to more until they hold k points."""
         for batch in batches:
             for metric, probes, queries in self._by_metric(pa.Table.from_batches([batch])):
                 unbounded = np.full(queries.count, np.inf)
@@ -72,20 +72,20 @@ class SearchTasks:
         for chunk in chunks(queries.count, self.regions.count):
             yield self.regions.lower_bounds(queries.part(chunk), metric) <= radius[chunk, None]
 
-    def route_within_radius(self, visits: pa.Table, rows: pa.Table) -> pa.Table:
+    def route_within_radius(self, visits: pa.Table, points: pa.Table) -> pa.Table:
         """Take each probe's radius from a tile, and route it to every region that reaches within that radius."""
         routes = []
         for metric, probes, queries in self._by_metric(visits):
-            radius = Tile(Points.of(rows), vector(rows["id"]), metric).radius(queries, self.k)
+            radius = Tile(points, metric).radius(queries, self.k)
             routes.append(_routes(probes, radius, self._within(queries, metric, radius)))
         return pa.concat_tables(routes)
 
-    def nearest_in_tile(self, visits: pa.Table, rows: pa.Table) -> pa.Table:
+    def nearest_in_tile(self, visits: pa.Table, points: pa.Table) -> pa.Table:
         """Each probe's list of neighbours in a tile."""
-        found = []
+        found, ids, labels = [], pc.list_flatten(points["ids"]), pc.list_flatten(points["labels"])
         for metric, probes, queries in self._by_metric(visits):
-            pairs = Tile(Points.of(rows), vector(rows["id"]), metric).nearest(queries, self.k, vector(probes["radius"]))
-            entries = [*rows.select(["id", "label"]).take(pairs.other).columns, pa.array(pairs.distance)]
+            pairs = Tile(points, metric).nearest(queries, self.k, vector(probes["radius"]))
+            entries = [ids.take(pairs.other), labels.take(pairs.other), pa.array(pairs.distance)]
             found.append(_lists(probes, pairs.query, entries))
         return pa.concat_tables(found)
 

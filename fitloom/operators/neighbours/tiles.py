@@ -1,30 +1,36 @@
 """Comparing queries with one tile of training points.
 
-Costs are first worked out roughly, in single precision and with a bound on their error. Only the pairs that
-this leaves in doubt get their exact distance.
+Costs are first worked out roughly, in single precision and with a bound on their error. Only the points that
+this leaves in doubt get their exact distance, and only the nearest of those are expanded into their rows.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 
 from fitloom.operators.neighbours.metric import DECIMALS, Metric, Points
+from fitloom.plans.batches import ragged
 
 # Cost matrices of this many cells stay in the processor's cache.
 _CHUNK_CELLS = 1 << 17
 _MATRIX_PRODUCT_FROM = 8
 _LARGEST_SINGLE_PRECISION_COST = 1e4
-_FOLDED_PER_NEIGHBOUR = 16
+_GROUPS_PER_NEIGHBOUR = 16
+_FEWEST_GROUPS = 256
 
 
 class Pairs(NamedTuple):
-    """Pairs of a query and another point, each by its row number, with their distance."""
+    """Pairs of a query and a point or row of a tile, each by its number, with their distance."""
 
     query: np.ndarray
     other: np.ndarray
     distance: np.ndarray
 
+    def take(self, which: np.ndarray) -> Self:
+        return Pairs(*(part[which] for part in self))
+
 
 def chunks(count: int, width: int) -> Iterator[slice]:
     """Runs of ``count`` rows that make a small matrix with ``width`` columns."""
@@ -32,83 +38,104 @@ def chunks(count: int, width: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, count, step))
 
 
-def nearest_first(owners: np.ndarray, distances: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """The places of each owner's k nearest entries, in order. ``owners`` must ascend from 0."""
-    places = np.arange(len(owners))
-    ranks = places - np.searchsorted(owners, owners)
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """For each of the sorted, non-negative values, the place of the first that equals it."""
+    return np.maximum.accumulate(np.arange(len(values)) * (np.diff(values, prepend=-1) != 0))
+
+
+def _by_distance(owners: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order by owner and rounded distance and, for each entry in that order, where its tie begins."""
     # Complex numbers sort by their real and then their imaginary part.
     keys = owners + 1j * np.rint(distances * 10.0**DECIMALS)
     order = np.argsort(keys, kind="stable")
-    ties = np.cumsum(np.diff(keys[order], prepend=-1) != 0)
+    return order, _run_starts(keys[order])
+
+
+def nearest_first(owners: np.ndarray, distances: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The places of each owner's k nearest entries, by distance and then id. ``owners`` must ascend."""
+    order, ties = _by_distance(owners, distances)
     tied = np.flatnonzero(np.bincount(ties)[ties] > 1)
     order[tied] = order[tied[np.lexsort((ids[order[tied]], ties[tied]))]]
-    return order[ranks < k]
+    return order[np.arange(len(owners)) - _run_starts(owners) < k]
 
 
 class Tile:
-    """Training points as one metric sees them, laid out for scanning."""
+    """Distinct training points with the ``ids`` of their rows, laid out for scanning under one metric."""
+
+    def __init__(self, points: pa.Table, metric: Metric):
+        self._points, self._metric = metric.view(Points.of(points)), metric
+        self._ids, self._rows = ragged(points["ids"])
+        self._first_row = np.cumsum(self._rows) - self._rows
 
-    def __init__(self, points: Points, ids: np.ndarray, metric: Metric):
-        self._points, self._ids, self._metric = metric.view(points), ids, metric
         self._centre = self._points.numbers.mean(axis=0)
         numbers = self._points.numbers - self._centre
         self._sizes = metric.term(numbers.copy()).sum(axis=1)
         self._largest = self._sizes.max()
-        self._columns = {kind: np.ascontiguousarray(numbers.T, kind) for kind in self._precisions(0.0)}
+        self._columns = {kind: np.ascontiguousarray(numbers.T, kind) for kind in {self._precision(0.0), np.float64}}
         self._highest_code = int(self._points.codes.max(initial=0))
         self._codes = np.ascontiguousarray(self._points.codes.T, np.min_scalar_type(-self._highest_code - 2))
 
-    def _precisions(self, query_size: float) -> tuple[type, ...]:
-        is_small = query_size + self._largest < _LARGEST_SINGLE_PRECISION_COST
-        return (np.float32, np.float64) if is_small else (np.float64,)
+    def nearest(self, queries: Points, k: int, radius: np.ndarray) -> Pairs:
+        """Each query's up to k nearest rows, nearest first, leaving out those well beyond its ``radius``."""
+        found = []
+        for chunk in chunks(queries.count, self._points.count):
+            pairs = self._nearest_rows(self._shortlist(queries.part(chunk), k, radius[chunk]), k)
+            found.append(pairs._replace(query=pairs.query + chunk.start))
+        return Pairs(*map(np.concatenate, zip(*found)))
 
-    def _rough_costs(self, queries: Points) -> tuple[np.ndarray, np.ndarray]:
-        """The cost from each query to each point, and per query a bound on the error."""
-        numbers = queries.numbers - self._centre
-        sizes = self._metric.term(numbers.copy()).sum(axis=1)
-        kind = self._precisions(sizes.max())[0]
-        numbers, columns = numbers.astype(kind), self._columns[kind]
+    def radius(self, queries: Points, k: int) -> np.ndarray:
+        """Per query, a cost within which the tile has k rows and all that tie with them; infinite with fewer."""
+        unbounded = np.full(queries.count, np.inf)
+        if len(self._ids) < k:
+            return unbounded
+        return self._metric.loosen(self.nearest(queries, k, unbounded).distance[k - 1 :: k] ** self._metric.power)
 
-        shape = (queries.count, self._points.count)
-        mismatches = np.zeros(shape, np.min_scalar_type(2 * len(self._codes)))
+    def _precision(self, query_size: float) -> type:
+        return np.float32 if query_size + self._largest < _LARGEST_SINGLE_PRECISION_COST else np.float64
+
+    def _category_costs(self, queries: Points) -> np.ndarray:
+        mismatches = np.zeros((queries.count, self._points.count), np.min_scalar_type(2 * len(self._codes)))
         codes = np.minimum(queries.codes, self._highest_code + 1).astype(self._codes.dtype)
         for own, theirs in zip(codes.T, self._codes):
             mismatches += (own[:, None] != theirs).view(np.uint8)
-        costs = (mismatches + mismatches - queries.unseen.astype(mismatches.dtype)[:, None]).astype(kind)
+        return mismatches + mismatches - queries.unseen.astype(mismatches.dtype)[:, None]
+
+    def _rough_costs(self, queries: Points) -> tuple[np.ndarray, np.ndarray]:
+        """The cost from each query to each point, and per query a bound on the error."""
+        numbers = queries.numbers - self._centre
+        sizes = self._metric.term(numbers.copy()).sum(axis=1)
+        kind = self._precision(sizes.max())
+        numbers, columns, costs = numbers.astype(kind), self._columns[kind], self._category_costs(queries).astype(kind)
         if self._metric.power == 2 and len(columns) >= _MATRIX_PRODUCT_FROM:
             costs += (-2 * numbers) @ columns
             costs += sizes.astype(kind)[:, None]
             costs += self._sizes.astype(kind)
         else:
-            gaps = np.empty(shape, kind)
+            gaps = np.empty_like(costs)
             for own, theirs in zip(numbers.T, columns):
                 costs += self._metric.term(np.subtract(own[:, None], theirs, out=gaps))
         ceiling = 2 * (sizes + self._largest + len(self._codes))
         return costs, (len(columns) + 8) * float(np.finfo(kind).eps) * ceiling
 
-    def _radius(self, costs: np.ndarray, error: np.ndarray, k: int) -> np.ndarray:
-        count, width = costs.shape
-        if width < k:
-            return np.full(count, np.inf)
-        # The k-th smallest of the minima of disjoint groups is an upper bound, and much cheaper to select.
-        groups = min(width, max(256, _FOLDED_PER_NEIGHBOUR * k))
-        minima = costs[:, : width - width % groups].reshape(count, -1, groups).min(axis=1)
-        return self._metric.loosen(np.partition(minima, k - 1, axis=1)[:, k - 1] + error)
-
-    def radius(self, queries: Points, k: int) -> np.ndarray:
-        """Per query, a cost within which the tile has k points and all that tie with them; infinite with fewer."""
-        parts = (queries.part(chunk) for chunk in chunks(queries.count, self._points.count))
-        return np.concatenate([self._radius(*self._rough_costs(part), k) for part in parts])
-
-    def nearest(self, queries: Points, k: int, radius: np.ndarray) -> Pairs:
-        """Each query's up to k nearest points, nearest first, leaving out those well beyond its ``radius``."""
-        found = []
-        for chunk in chunks(queries.count, self._points.count):
-            part = queries.part(chunk)
-            costs, error = self._rough_costs(part)
-            limit = np.minimum(radius[chunk], self._radius(costs, error, k)) + error
-            query, other = np.divmod(np.flatnonzero(costs <= limit.astype(costs.dtype)[:, None]), self._points.count)
-            distance = self._metric.distances(part.take(query), self._points.take(other))
-            kept = nearest_first(query, distance, self._ids[other], k)
-            found.append((query[kept] + chunk.start, other[kept], distance[kept]))
-        return Pairs(*map(np.concatenate, zip(*found)))
+    def _shortlist(self, queries: Points, k: int, radius: np.ndarray) -> Pairs:
+        """The points that may be among a query's k nearest, with their exact distances."""
+        costs, error = self._rough_costs(queries)
+        width = self._points.count
+        if width >= k:
+            # The k-th smallest of the minima of disjoint groups bounds the k-th cost, and is much cheaper to select.
+            groups = min(width, max(_FEWEST_GROUPS, _GROUPS_PER_NEIGHBOUR * k))
+            minima = costs[:, : width - width % groups].reshape(queries.count, -1, groups).min(axis=1)
+            radius = np.minimum(radius, self._metric.loosen(np.partition(minima, k - 1, axis=1)[:, k - 1] + error))
+        query, point = np.divmod(np.flatnonzero(costs <= (radius + error).astype(costs.dtype)[:, None]), width)
+        return Pairs(query, point, self._metric.distances(queries.take(query), self._points.take(point)))
+
+    def _nearest_rows(self, points: Pairs, k: int) -> Pairs:
+        """Expand the points that have fewer than k nearer rows, and keep the first k of their rows."""
+        order, ties = _by_distance(points.query, points.distance)
+        sizes = self._rows[points.other[order]]
+        before = np.cumsum(sizes) - sizes
+        sizes = sizes * (before[ties] - before[_run_starts(points.query)] < k)
+        entries = np.repeat(np.arange(len(order)), sizes)
+        rows = points.take(order[entries])
+        rows = rows._replace(other=self._first_row[rows.other] + np.arange(len(entries)) - _run_starts(entries))
+        return rows.take(nearest_first(rows.query, rows.distance, self._ids[rows.other], k))

@@ -25,8 +25,8 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def tasks_for(spark: SparkSession, amount: float, per_task: float) -> int:
-    """Enough tasks to keep each under ``per_task``, and no fewer than the cores."""
-    return max(cores(spark), math.ceil(amount / per_task))
+    """Enough tasks to keep each under ``per_task``, in whole waves over the cores."""
+    return cores(spark) * max(1, math.ceil(amount / per_task / cores(spark)))
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -6,7 +6,13 @@ _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "ignoreTrailingW
 
 
 def read_csv(
-    spark: SparkSession, path: str, *, skip_spaces: bool = False, multi_line: bool = True, line_end: str | None = None
+    spark: SparkSession,
+    path: str,
+    *,
+    separator: str = ",",
+    skip_spaces: bool = False,
+    multi_line: bool = True,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Read files that share a header, with every field as literal text: empty and absent fields give ''.
 
@@ -14,10 +20,8 @@ def read_csv(
     break, so that Spark can split large files. Line ends are detected unless ``line_end`` names them.
     A file whose header differs from the others fails the read.
     """
-    reader = spark.read.options(
-        **_DIALECT, multiLine=multi_line, ignoreLeadingWhiteSpace=skip_spaces, enforceSchema=False
-    )
-    return reader.csv(path, lineSep=line_end).na.fill("")
+    reader = spark.read.options(**_DIALECT, ignoreLeadingWhiteSpace=skip_spaces, enforceSchema=False)
+    return reader.csv(path, sep=separator, multiLine=multi_line, lineSep=line_end).na.fill("")
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

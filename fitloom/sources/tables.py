@@ -1,7 +1,6 @@
 """Opening a job's inputs and giving them the columns and types that the job expects."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +12,11 @@ from fitloom.sources.versions import Folder
 Source = DataFrame | str
 """A frame, ``table:NAME`` for a catalog table, or the path of Parquet or headed CSV files."""
 
+CSV_SEPARATOR_SETTING = "spark.fitloom.csv.separator"
+CSV_MULTI_LINE_SETTING = "spark.fitloom.csv.multiLine"
+
 _TABLE_PREFIX = "table:"
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2", ".csv.zst")
-_PARSERS = {"bigint": partial(parse_whole_number, max_digits=19), "double": parse_number}
 
 
 def is_csv(spark: SparkSession, source: Source) -> bool:
@@ -32,7 +33,11 @@ def open_source(spark: SparkSession, source: Source, *, skip_spaces: bool = Fals
         return source
     if source.startswith(_TABLE_PREFIX):
         return spark.table(source.removeprefix(_TABLE_PREFIX))
-    return read_csv(spark, source, skip_spaces=skip_spaces) if is_csv(spark, source) else spark.read.parquet(source)
+    if not is_csv(spark, source):
+        return spark.read.parquet(source)
+    separator = spark.conf.get(CSV_SEPARATOR_SETTING, ",")
+    multi_line = spark.conf.get(CSV_MULTI_LINE_SETTING, "true").lower() == "true"
+    return read_csv(spark, source, separator=separator, skip_spaces=skip_spaces, multi_line=multi_line)
 
 
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
@@ -42,16 +47,21 @@ def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"The input lacks the columns {absent}; it has {frame.columns}.")
 
 
+def _parse_integer(text: Column) -> Column:
+    """Any bigint, also as ``65.0``: many tools write a whole-number column that way once it has a gap."""
+    return parse_whole_number(F.regexp_replace(text, r"\.0*+ *+\z", ""), max_digits=19)
+
+
 def conform(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Exactly these columns with these types; a value that does not convert becomes null."""
     require_columns(frame, types)
-    found = dict(frame.dtypes)
+    found, parsers = dict(frame.dtypes), {"bigint": _parse_integer, "double": parse_number}
 
     def converted(name: str, wanted: str) -> Column:
         value = named(name)
         if found[name] == wanted:
             return value
-        parse = _PARSERS.get(wanted) if found[name] == "string" else None
+        parse = parsers.get(wanted) if found[name] == "string" else None
         return (parse(value) if parse else value.try_cast(wanted)).alias(name)
 
     return frame.select(*(converted(name, wanted) for name, wanted in types.items()))

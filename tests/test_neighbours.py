@@ -1,11 +1,16 @@
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fitloom.operators import neighbours
 from fitloom.operators.neighbours import EUCLIDEAN, MANHATTAN, Metric, NeighbourIndex
 from fitloom.operators.neighbours.metric import Points
+from fitloom.operators.neighbours.tiles import Tile
 from fitloom.operators.one_hot import UNSEEN
+from fitloom.plans.batches import list_column
 from tests.by_hand import nearest
 from tests.support import assert_rows, plan_of
 
@@ -45,7 +50,7 @@ def expected_pairs(train, queries, k, metrics=(MANHATTAN, EUCLIDEAN)):
     ]
 
 
-@pytest.mark.parametrize("layout", [{}, {"region_rows": 20}, {"region_rows": 100, "tile_rows": 8}])
+@pytest.mark.parametrize("layout", [{}, {"region_points": 20}, {"region_points": 100, "tile_points": 8}])
 def test_mixed_search_equals_brute_force_with_ties_copies_and_a_hot_point(spark, layout):
     train = mixed_rows(240, 1)
     train += [(1000 + at, at % 2, *train[0][2:]) for at in range(100)] + [train[1]] * 30
@@ -60,14 +65,36 @@ def test_mixed_search_equals_brute_force_with_ties_copies_and_a_hot_point(spark,
 @pytest.mark.parametrize("offset", [0.0, 1e7])
 def test_dense_search_equals_brute_force_even_far_from_the_origin(spark, offset):
     train, queries = dense_rows(300, 1, offset), dense_rows(25, 2, offset)
-    index = NeighbourIndex.build(frame_of(spark, train), 4, region_rows=20)
+    index = NeighbourIndex.build(frame_of(spark, train), 4, region_points=20)
     found = index.search(frame_of(spark, queries), [MANHATTAN, EUCLIDEAN])
     assert_rows(found.pairs().select(PAIR_COLUMNS), expected_pairs(train, queries, 4))
 
 
+@settings(max_examples=150, deadline=None, database=None)
+@given(
+    seed=st.integers(0, 1000),
+    shape=st.tuples(st.sampled_from([1, 5, 600]), st.sampled_from([1, 3, 12])),
+    scale=st.sampled_from([1e-11, 1e-5, 1 / 3, 7.1, 1e30]),
+    k=st.sampled_from([1, 4, 30]),
+    metric=st.sampled_from([MANHATTAN, EUCLIDEAN]),
+)
+def test_rough_costs_never_lose_a_neighbour(seed, shape, scale, k, metric):
+    random, count = np.random.default_rng(seed), shape[0]
+    points = Points(random.integers(-3, 4, shape) * scale, random.integers(125, 128, (count, 1)))
+    query = Points(random.integers(-4, 5, (1, shape[1])) * scale, random.choice([UNSEEN, 126, 382], (1, 1)))
+    copies = random.integers(1, 4, count)
+    ids, owners = random.permutation(copies.sum()), np.repeat(np.arange(count), copies)
+    table = pa.table({"numbers": list(points.numbers), "codes": list(points.codes), "ids": list_column(ids, copies)})
+
+    tile = Tile(table, metric)
+    found = tile.nearest(query, k, tile.radius(query, k))
+    distances = metric.distances(query.take(0 * owners), points.take(owners))
+    assert found.other.tolist() == np.lexsort((ids, np.rint(distances * 1e9)))[:k].tolist()
+
+
 def test_most_regions_are_ruled_out_for_clustered_points(spark):
     train = dense_rows(1200, 1)
-    regions = NeighbourIndex.build(frame_of(spark, train), 3, region_rows=40).regions
+    regions = NeighbourIndex.build(frame_of(spark, train), 3, region_points=40).regions
     for _, _, numbers, codes in dense_rows(10, 2):
         radius = nearest(train, numbers, codes, 1)[2][2]
         bounds = regions.lower_bounds(Points(np.array([numbers]), np.empty((1, 0), int)), MANHATTAN)[0]
@@ -77,7 +104,7 @@ def test_most_regions_are_ruled_out_for_clustered_points(spark):
 def test_skipping_a_feature_equals_not_having_it(spark):
     train, queries = mixed_rows(200, 1), mixed_rows(20, 2)
     blind = Metric("manhattan", "blind", skipped_numbers=(0,), skipped_codes=(2,))
-    found = NeighbourIndex.build(frame_of(spark, train), 5, region_rows=20).search(frame_of(spark, queries), [blind])
+    found = NeighbourIndex.build(frame_of(spark, train), 5, region_points=20).search(frame_of(spark, queries), [blind])
     narrow_train, narrow_queries = ([(*row[:2], row[2][1:], row[3][:2]) for row in rows] for rows in (train, queries))
     assert_rows(found.pairs().select(PAIR_COLUMNS), expected_pairs(narrow_train, narrow_queries, 5, [blind]))
 
@@ -85,7 +112,7 @@ def test_skipping_a_feature_equals_not_having_it(spark):
 def test_approximate_search_reaches_its_recall_with_whole_lists(spark):
     random = np.random.default_rng(5)
     train, queries = ([(at, 0, random.normal(size=12).tolist(), []) for at in range(count)] for count in (600, 150))
-    index = NeighbourIndex.build(frame_of(spark, train), 5, region_rows=25)
+    index = NeighbourIndex.build(frame_of(spark, train), 5, region_points=25)
     found = index.search(frame_of(spark, queries), [EUCLIDEAN], recall=0.85)
     listed = {(row.id, row.neighbour_id) for row in found.pairs().collect()}
     true = {(row[0], row[3]) for row in expected_pairs(train, queries, 5, [EUCLIDEAN])}
@@ -132,7 +159,7 @@ def test_listed_pairs_get_both_distances(spark):
 
 @pytest.mark.parametrize("recall", [None, 0.9])
 def test_no_queries_give_no_neighbours(spark, recall):
-    index = NeighbourIndex.build(frame_of(spark, mixed_rows(100, 1)), 3, region_rows=20)
+    index = NeighbourIndex.build(frame_of(spark, mixed_rows(100, 1)), 3, region_points=20)
     assert index.search(frame_of(spark, []), recall=recall).pairs().count() == 0
 
 

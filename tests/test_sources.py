@@ -9,7 +9,7 @@ from fitloom.sources.csv_files import read_csv, write_csv
 from fitloom.sources.embeddings import read_embeddings
 from fitloom.sources.income import read_income
 from fitloom.sources.reviews import read_reviews
-from fitloom.sources.tables import infer_types, open_source
+from fitloom.sources.tables import CSV_MULTI_LINE_SETTING, CSV_SEPARATOR_SETTING, infer_types, open_source
 from fitloom.sources.versions import Versions
 from tests.support import assert_rows
 
@@ -64,6 +64,15 @@ def test_files_with_other_headers_are_not_mixed_up(spark, tmp_path):
         open_source(spark, str(tmp_path)).collect()
 
 
+def test_files_without_line_breaks_in_fields_can_be_split(spark, tmp_path, configure):
+    configure(CSV_SEPARATOR_SETTING, ";")
+    configure(CSV_MULTI_LINE_SETTING, False)
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    frame = open_source(spark, csv_file(tmp_path, "a;b\n" + "1,5;x\n" * 50))
+    assert frame.rdd.getNumPartitions() > 1
+    assert_rows(frame, [("1,5", "x")] * 50)
+
+
 def test_a_catalog_table_is_a_source(spark):
     spark.range(3).createOrReplaceTempView("three_rows")
     assert open_source(spark, "table:three_rows").count() == 3
@@ -88,7 +97,7 @@ def test_unusable_income_input_fails(spark, tmp_path):
 
 
 def test_house_files_get_the_training_types(spark, tmp_path):
-    content = "Id,MSSubClass,GrLivArea,Porch,Street,SalePrice\r\n1,20,65 ft,3,Pave,100\r\n2,120,900,4,None,200\r\n"
+    content = "Id,MSSubClass,GrLivArea,Porch,Street,SalePrice\r\n1,20,65 ft,3,Pave,100\r\n2,120.0,900,4,None,200\r\n"
     train = houses.read_houses(spark, csv_file(tmp_path, content, "train.csv"))
     assert_rows(train, [(1, 20, None, 3.0, "Pave", 100.0), (2, 120, 900.0, 4.0, None, 200.0)])
     test = csv_file(tmp_path, "Street,Porch,GrLivArea,MSSubClass,Id\n7,wide,1e3,NA,3\n", "test.csv")
