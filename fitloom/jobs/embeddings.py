@@ -12,6 +12,7 @@ from fitloom.sources.embeddings import read_embeddings
 from fitloom.sources.tables import Source
 
 _NEIGHBOUR_SCHEMA = "vec_id bigint, metric string, place int, neighbour_id bigint, distance double"
+_VOTE_SCHEMA = "vec_id bigint, label int, predicted int, votes int"
 
 
 def _others(points: DataFrame, k: int, under: Sequence[Metric], recall: float | None) -> DataFrame:
@@ -39,6 +40,8 @@ def list_neighbours(
 def classify(spark: SparkSession, vectors: Source, k: int = 41, norm: str = "manhattan") -> JobResult:
     """Label each vector by the vote of its k nearest labelled others; fails if a vector has fewer."""
     under, points = [Metric(norm)], read_embeddings(spark, vectors)
+    if points.isEmpty():
+        return JobResult(small_table(spark, [], _VOTE_SCHEMA))
     index = NeighbourIndex.build(points.where(F.col("label").isNotNull()), k + 1)
     voters = index.search(points, under).pairs(without_self=True)
     return JobResult(plurality_vote(voters, ["id", "label"]).withColumnRenamed("id", "vec_id"))

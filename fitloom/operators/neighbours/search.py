@@ -5,37 +5,33 @@ region, whose k-th nearest row bounds how far it has to look, and then to just t
 that bound (after Lu, Shen, Chen and Ooi, 2012). Each visit yields a list of at most k candidates, and the
 lists of a query are merged.
 
-Nothing depends on how the rows are distributed. Equal queries are searched once, equal training points keep
-only the k rows that can ever be chosen, a large region is cut into *tiles*, and the visitors of a busy region
-are dealt into *lanes*. One task compares one lane with one tile.
+Copies cost little: equal queries are searched once, and equal training rows become one point that keeps only the
+k rows that can ever be chosen.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.values import constant, named
 from fitloom.operators.neighbours.metric import MANHATTAN, Metric, Points
 from fitloom.operators.neighbours.regions import Regions, region_column
-from fitloom.operators.neighbours.tasks import LIST_SCHEMA, PROBE_COLUMNS, PROBE_KEY, ROUTE_SCHEMA, SearchTasks
+from fitloom.operators.neighbours.tasks import LIST_SCHEMA, PROBE_KEY, ROUTE_SCHEMA, SearchTasks
+from fitloom.operators.neighbours.visits import each_below, per_region, visit
 from fitloom.plans.batches import vector
 from fitloom.plans.checkpoints import Measured, materialize, measure
 from fitloom.plans.joins import lookup
-from fitloom.plans.partitioning import cores, tasks_for
 
 POINT = ["numbers", "codes"]
 TILE_POINTS = 32_768
 
 _REGION_POINTS = 6144
-_LANE_ROWS = 16_384
-_PAIRS_PER_TASK = 1 << 30
 _CALIBRATION_QUERIES = 160
 
 
@@ -83,13 +79,14 @@ class Neighbours:
 class NeighbourIndex:
     """Distinct training points for searches of up to ``k`` neighbours.
 
-    Each has its ``region`` and its ``members``: the id and label of its k first rows.
+    Each has its ``region``, its ``tile`` in that region, and its ``members``: the id and label of its first k rows.
+    ``tiles`` counts the tiles of each region.
     """
 
     points: DataFrame
     regions: Regions
+    tiles: np.ndarray
     k: int
-    tile_points: int
 
     @classmethod
     def build(
@@ -109,12 +106,7 @@ class NeighbourIndex:
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}.")
-        rows = train.select(F.col("id").cast("long"), F.col("label").cast("int"), *POINT)
-        hashed = rows.withColumn("_hash", F.xxhash64(*POINT))
-        place = F.row_number().over(Window.partitionBy("_hash", *POINT).orderBy("id"))
-        eligible = hashed.withColumn("_place", place).where(F.col("_place") <= k)
-        gathered = eligible.groupBy("_hash", *POINT).agg(F.collect_list(F.struct("id", "label")).alias("members"))
-        points = measure(gathered, members=F.sum(F.size("members")), **{part: F.max(F.size(part)) for part in POINT})
+        points = _distinct_points(train, k)
         members, numbers, codes = (points.totals[name] or 0 for name in ("members", *POINT))
         if members < (1 if allow_fewer else k):
             raise ValueError(f"{k} neighbours need as many training rows, but there are {members}.")
@@ -128,7 +120,9 @@ class NeighbourIndex:
             located = materialize(located)
         regions = Regions.summarise(located, numbers, codes)
         places = np.searchsorted(regions.labels, np.arange(regions.labels.max() + 1))
-        return cls(located.withColumn("region", _per_region(places)), regions, k, tile_points)
+        tiles = np.ceil(regions.sizes / tile_points)
+        tiled = located.withColumn("region", per_region(places)).withColumn("tile", F.pmod("hash", per_region(tiles)))
+        return cls(tiled, regions, tiles, k)
 
     @property
     def rows(self) -> DataFrame:
@@ -158,61 +152,26 @@ class NeighbourIndex:
         if recall is None or self.regions.count == 1:
             routes = self._exact_routes(points, tasks)
         else:
-            routes = _closest_routes(points, tasks, self._regions_for(recall, queries, tasks), fill=True)
+            route = partial(tasks.route_to_closest, count=self._regions_for(recall, queries, tasks))
+            routes = materialize(_probes(points, tasks).mapInArrow(route, ROUTE_SCHEMA))
         return Neighbours(queries, points, self._lists(routes, tasks).drop("metric_no"), k)
 
     def _exact_routes(self, points: Measured, tasks: SearchTasks) -> DataFrame:
         if self.regions.count == 1:
             return _probes(points, tasks).withColumns({"radius": F.lit(math.inf), "regions": F.array(F.lit(0))})
-        homes = _closest_routes(points, tasks, 1, fill=False)
-        return materialize(self._visit(homes, tasks.route_within_radius, ROUTE_SCHEMA, first_tile_only=True))
+        homes = materialize(_probes(points, tasks).mapInArrow(tasks.route_home, ROUTE_SCHEMA))
+        first_tiles, sizes = np.ones_like(self.tiles), self.regions.sizes / self.tiles
+        return materialize(visit(homes, self.points, first_tiles, sizes, tasks.route_within_radius, ROUTE_SCHEMA))
 
     def _lists(self, routes: DataFrame, tasks: SearchTasks) -> DataFrame:
-        lists = self._visit(routes, tasks.nearest_in_tile, LIST_SCHEMA)
-        if self.regions.count > 1 or self.regions.sizes[0] > self.tile_points:
+        sizes = self.regions.sizes / self.tiles
+        lists = visit(routes, self.points, self.tiles, sizes, tasks.nearest_in_tile, LIST_SCHEMA)
+        if self.tiles.sum() > 1:
             by_probe = lists.repartition("point_id").sortWithinPartitions(*PROBE_KEY)
-            lists = by_probe.mapInArrow(lambda batches: tasks.merge_lists(batches), LIST_SCHEMA)
+            lists = by_probe.mapInArrow(tasks.merge_lists, LIST_SCHEMA)
         names = constant([metric.name for metric in tasks.metrics], "array<string>")
         return lists.withColumn("metric", names[F.col("metric_no")])
 
-    def _visit(
-        self,
-        routes: DataFrame,
-        compare: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: str,
-        first_tile_only: bool = False,
-    ) -> DataFrame:
-        """Bring each route together with the tiles of its regions, in groups of a bounded and even size."""
-        spark = routes.sparkSession
-        visits = routes.withColumn("region", F.explode("regions")).drop("regions")
-        visitors = np.zeros(self.regions.count)
-        for region, count in visits.groupBy("region").count().collect():
-            visitors[region] = count
-
-        all_tiles = np.ceil(self.regions.sizes / self.tile_points)
-        tiles = np.ones_like(all_tiles) if first_tile_only else all_tiles
-        pairs_per_tile = visitors * self.regions.sizes / all_tiles
-        pairs = max(1.0, pairs_per_tile @ tiles)
-        lanes = np.ceil(np.maximum(visitors / _LANE_ROWS, 2 * cores(spark) * pairs_per_tile / pairs))
-        first_group = np.cumsum(tiles * lanes) - tiles * lanes
-
-        group = (_per_region(first_group) + F.col("tile") * _per_region(lanes) + F.col("lane")).cast("int")
-        dealt = visits.withColumn("lane", F.pmod(F.xxhash64("point_id"), _per_region(lanes)))
-        dealt = dealt.withColumn("tile", _each_below(_per_region(tiles)))
-        stored = self.points.withColumn("tile", F.pmod("_hash", _per_region(all_tiles)))
-        stored = stored.where(F.col("tile") < _per_region(tiles)).withColumn("lane", _each_below(_per_region(lanes)))
-        members = F.col("members.id").alias("ids"), F.col("members.label").alias("labels")
-        width = tasks_for(spark, pairs, _PAIRS_PER_TASK)
-        left, right = (
-            side.select(group.alias("group"), *columns).repartitionById(width, "group").groupBy("group")
-            for side, columns in ((dealt, [*PROBE_COLUMNS, "radius"]), (stored, [*members, *POINT]))
-        )
-
-        def compare_if_visited(lane: pa.Table, tile: pa.Table) -> pa.Table:
-            return compare(lane, tile) if len(lane) and len(tile) else pa.table({})
-
-        return left.cogroup(right).applyInArrow(compare_if_visited, schema)
-
     def _regions_for(self, recall: float, queries: DataFrame, tasks: SearchTasks) -> int:
         """How many closest regions hold the share ``recall`` of the true neighbours of sampled query rows."""
         if not 0 < recall <= 1:
@@ -232,6 +191,16 @@ class NeighbourIndex:
         return int(np.quantile(needed, recall, method="higher"))
 
 
+def _distinct_points(train: DataFrame, k: int) -> Measured:
+    """The points with their members, and as totals the members and the lengths of ``numbers`` and ``codes``."""
+    rows = train.select(F.col("id").cast("long"), F.col("label").cast("int"), *POINT, F.xxhash64(*POINT).alias("hash"))
+    # Spark applies this limit before the shuffle too, so a hot point sends only k rows per partition.
+    place = F.row_number().over(Window.partitionBy("hash", *POINT).orderBy("id"))
+    eligible = rows.withColumn("place", place).where(F.col("place") <= k)
+    points = eligible.groupBy("hash", *POINT).agg(F.collect_list(F.struct("id", "label")).alias("members"))
+    return measure(points, members=F.sum(F.size("members")), **{part: F.max(F.size(part)) for part in POINT})
+
+
 def _region_points(points: Measured, approximate: bool, tile_points: int) -> int:
     if approximate:
         return 3 * math.isqrt(points.rows)
@@ -246,18 +215,4 @@ def _numbered(points: DataFrame) -> Measured:
 
 
 def _probes(points: Measured, tasks: SearchTasks) -> DataFrame:
-    return points.frame.withColumn("metric_no", _each_below(F.lit(len(tasks.metrics))))
-
-
-def _closest_routes(points: Measured, tasks: SearchTasks, count: int, fill: bool) -> DataFrame:
-    route = partial(tasks.route_to_closest, count=count, fill=fill)
-    return materialize(_probes(points, tasks).mapInArrow(route, ROUTE_SCHEMA))
-
-
-def _per_region(values: np.ndarray) -> Column:
-    return constant(values.astype(int).tolist(), "array<int>")[F.col("region")]
-
-
-def _each_below(count: Column) -> Column:
-    """One row for each whole number from 0 up to, but without, ``count``."""
-    return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
+    return points.frame.withColumn("metric_no", each_below(F.lit(len(tasks.metrics))))

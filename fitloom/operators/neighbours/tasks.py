@@ -4,7 +4,7 @@ A *probe* is a query point under one metric. A *route* is a probe with the ``reg
 a cost that none of its nearest neighbours exceeds. A *list* holds up to k neighbours of a probe, nearest first.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,21 +52,32 @@ class SearchTasks:
             metric, own = self.metrics[number], probes.filter(numbers == number)
             yield metric, own, metric.view(Points.of(own))
 
-    def _closest(self, queries: Points, metric: Metric, count: int, fill: bool) -> Iterator[np.ndarray]:
-        for chunk in chunks(queries.count, self.regions.count):
-            order = self.regions.remoteness(queries.part(chunk), metric).argsort(axis=1, kind="stable")
+    def _route(
+        self, batches: Iterable[pa.RecordBatch], choose: Callable[[np.ndarray], np.ndarray]
+    ) -> Iterator[pa.RecordBatch]:
+        """Route probes, without a radius, to the regions that ``choose`` marks given their remoteness."""
+        for batch in batches:
+            for metric, probes, queries in self._by_metric(pa.Table.from_batches([batch])):
+                parts = map(queries.part, chunks(queries.count, self.regions.count))
+                chosen = (choose(self.regions.remoteness(part, metric)) for part in parts)
+                yield from _routes(probes, np.full(queries.count, np.inf), chosen).to_batches()
+
+    def route_home(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Route each probe to its closest region."""
+        return self._route(batches, lambda remote: remote.argmin(axis=1)[:, None] == np.arange(self.regions.count))
+
+    def route_to_closest(self, batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+        """Route each probe to its ``count`` closest regions, and to more until they hold k points."""
+
+        def closest(remoteness: np.ndarray) -> np.ndarray:
+            order = remoteness.argsort(axis=1, kind="stable")
             sizes = self.regions.sizes[order]
-            needed = (np.arange(self.regions.count) < count) | (fill & (sizes.cumsum(axis=1) - sizes < self.k))
+            needed = (np.arange(self.regions.count) < count) | (sizes.cumsum(axis=1) - sizes < self.k)
             chosen = np.empty_like(needed)
             np.put_along_axis(chosen, order, needed, axis=1)
-            yield chosen
+            return chosen
 
-    def route_to_closest(self, batches: Iterable[pa.RecordBatch], count: int, fill: bool) -> Iterator[pa.RecordBatch]:
-        """Route each probe to its ``count`` closest regions; with ``fill``, to more until they hold k points."""
-        for batch in batches:
-            for metric, probes, queries in self._by_metric(pa.Table.from_batches([batch])):
-                unbounded = np.full(queries.count, np.inf)
-                yield from _routes(probes, unbounded, self._closest(queries, metric, count, fill)).to_batches()
+        return self._route(batches, closest)
 
     def _within(self, queries: Points, metric: Metric, radius: np.ndarray) -> Iterator[np.ndarray]:
         for chunk in chunks(queries.count, self.regions.count):

@@ -122,10 +122,10 @@ def keep_tokens(documents: DataFrame, vocabulary: Measured) -> DataFrame:
 def count_vectors(documents: DataFrame, vocabulary: Measured) -> DataFrame:
     """Per distinct document, the ascending ``indices`` of its known tokens and their ``counts``."""
     keys = document_keys(documents)
-    indexed = lookup(token_rows(documents), vocabulary.select("token", "token_index"), "token", "left")
+    counted = token_rows(documents).groupBy(*keys, "token").count()
+    indexed = lookup(counted, vocabulary.select("token", "token_index"), "token", "left")
     entry = F.when(F.col("token_index").isNotNull(), F.struct("token_index", "count"))
-    counted = indexed.groupBy(*keys, "token_index").count()
-    entries = counted.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    entries = indexed.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return entries.select(*keys, F.col("entries.token_index").alias("indices"), F.col("entries.count").alias("counts"))
 
 

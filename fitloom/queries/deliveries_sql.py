@@ -61,13 +61,15 @@ _HOUSE_FIELDS = f"""(
     FROM (SELECT *, unnest(names) AS column_name, unnest(fields) AS field FROM {_usable("house_csv")}))"""
 
 HOUSE_SCHEMA = f"""
-    SELECT column_name, count(field) AS n_present, count(*) - count(field) AS n_missing,
-           CASE WHEN count({_whole("field")}) = count(*) THEN 'bigint'
+    SELECT column_name, count(field) AS n_present, count(record_no) - count(field) AS n_missing,
+           CASE WHEN count({_whole("field")}) = count(record_no) THEN 'bigint'
                 WHEN count({_number("field")}) = count(field) THEN 'double' ELSE 'string' END AS inferred_type,
            CASE WHEN column_name = 'Id' THEN 'id' WHEN column_name = 'SalePrice' THEN 'target'
                 WHEN column_name = 'MSSubClass' OR inferred_type = 'string' THEN 'categorical'
                 ELSE 'numeric' END AS column_role
-    FROM {_HOUSE_FIELDS} WHERE split = 'train' GROUP BY column_name"""
+    FROM (SELECT file_id, unnest(names) AS column_name FROM {_split("house_csv")}
+          WHERE record_no = 0 AND split = 'train')
+    LEFT JOIN {_HOUSE_FIELDS} USING (file_id, column_name) GROUP BY column_name"""
 
 HOUSE_COERCION_REPORT = f"""
     SELECT file_id, lower(column_name) AS column_name, count(*) AS n_present, count_if(bad)::BIGINT AS n_bad,

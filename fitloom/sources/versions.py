@@ -36,6 +36,9 @@ class Folder:
             while entries.hasNext():
                 yield entries.next().getPath().getName()
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def is_file(self) -> bool:
         return self._files.isFile(self._hadoop_path(self.path))
 
@@ -44,7 +47,7 @@ class Folder:
 
     def read_json(self, name: str) -> Any:
         """The content of a JSON file, or None if there is none."""
-        if not self._files.exists(self._child(name)):
+        if not self.has(name):
             return None
         stream = self._files.open(self._child(name))
         try:
@@ -73,15 +76,25 @@ class Version:
     details: dict[str, Any] = field(default_factory=dict)
 
 
+def _name_after(names: list[str]) -> str:
+    return f"v{int(names[-1][1:]) + 1 if names else 1:08d}"
+
+
 class Versions:
     """The numbered folders under one path, which has one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._known: list[str] = []
 
     def _names(self) -> list[str]:
-        return sorted(filter(_VERSION_NAME.fullmatch, self._folder.names()))
+        """All version names. The folder is listed once, so a stream does not slow down as they add up."""
+        if not self._known:
+            self._known = sorted(filter(_VERSION_NAME.fullmatch, self._folder.names()))
+        while self._folder.has(name := _name_after(self._known)):
+            self._known.append(name)
+        return self._known
 
     def _complete(self, names: list[str]) -> Iterator[Version]:
         for name in names:
@@ -107,8 +120,7 @@ class Versions:
     @contextmanager
     def publish(self) -> Iterator[Version]:
         """Yield a new version to fill; it becomes current only if the block ends without an error."""
-        taken = self._names()
-        name = f"v{int(taken[-1][1:]) + 1 if taken else 1:08d}"
+        name = _name_after(self._names())
         self._folder.make(name)
         version = Version(name, f"{self.path}/{name}")
         yield version
