@@ -4,6 +4,7 @@ Such a pass has nothing to optimise, and planning it would take longer than runn
 are held as an RDD. Lost blocks are recomputed from their lineage like any other partition.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
@@ -37,7 +38,7 @@ def cached(blocks: RDD) -> RDD:
 
 def sum_blocks(blocks: RDD, partial_sum: Callable[[Any], np.ndarray]) -> np.ndarray:
     """Add up one array per block, in a tree, so that no process receives more than a few of them."""
-    return blocks.map(partial_sum).treeReduce(np.add, _tree_depth(blocks))
+    return blocks.mapPartitions(_settled).map(partial_sum).treeReduce(np.add, _tree_depth(blocks))
 
 
 def reduce_buckets(
@@ -52,7 +53,7 @@ def reduce_buckets(
     ``split`` yields a block's part of every bucket in turn. Parts are merged in as many shuffles as it takes
     for no task to receive more than a few partitions' worth.
     """
-    lanes = blocks.getNumPartitions()
+    blocks, lanes = blocks.mapPartitions(_settled), blocks.getNumPartitions()
     if buckets == 1:
         return [finish(blocks.flatMap(split).treeReduce(merge, _tree_depth(blocks)))]
 
@@ -68,5 +69,12 @@ def reduce_buckets(
             return parts.values().map(finish).collect()
 
 
+def _settled(blocks: Iterable[Any]) -> Iterable[Any]:
+    """Exempt a worker's imported modules from the garbage collection after each task, which halves a short pass."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+    return blocks
+
+
 def _tree_depth(blocks: RDD) -> int:
     return max(1, math.ceil(math.log(blocks.getNumPartitions(), _FAN_IN)))
