@@ -118,14 +118,15 @@ def sign_of(review: dict[str, Any]) -> int:
 
 
 def perceptron(train: Rows, epochs: int, shards: int, min_count: int = 1) -> list[AveragedModel]:
-    """The averaged model after each epoch, in exact fractions."""
+    """The averaged model after each epoch, in exact fractions. Rows are sharded by their ``hash``, else their id."""
     counts = Counter(token for row in train for token in (row["sentence"] or "").split())
     common, total, models = Counter(), Counter({"": 0}), []
     for epoch in range(1, epochs + 1):
         total.update({token: weight * len(train) for token, weight in common.items()})
         mixed, updates = common.copy(), 0
         for shard in range(shards):
-            rows = sorted((row for row in train if row["id"] % shards == shard), key=lambda row: row["id"])
+            rows = [row for row in train if row.get("hash", row["id"]) % shards == shard]
+            rows.sort(key=lambda row: row["id"])
             moved = Counter()
             for done, row in enumerate(rows):
                 features = [token for token in (row["sentence"] or "").split() if counts[token] >= min_count] + [""]

@@ -117,7 +117,8 @@ def test_the_online_perceptron_visits_each_row_once(spark, rough, interrupted, t
 
 
 def test_one_batch_of_online_learning_is_one_epoch(spark, rough):
-    train = read_rows(rough, "review_train")
+    hashed = spark.read.parquet(table_path(rough, "review_train")).withColumn("hash", F.xxhash64("id"))
+    train = hashed.toArrow().to_pylist()
     (model,) = by_hand.perceptron(train, 1, 8)
     expected = [(row["id"], float(model.score(row["sentence"])), len(train)) for row in read_rows(rough, "review_dev")]
     assert_rows(streams.review_online_perceptron(spark, rough).drop("prediction"), expected)
