@@ -1,22 +1,28 @@
 """Jobs that check delivered CSV records and load them into typed tables.
 
-A load writes ``accepted`` and ``rejected``; a rejected record keeps its file, number, text and the reason.
+A load parses each record once, and writes the typed table to ``records/status=accepted`` and the rest, with their
+raw text and the reason, to ``records/status=rejected``.
 """
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from fitloom.jobs.results import JobResult, publish
+from fitloom.jobs.results import JobResult
 from fitloom.plans.checkpoints import measure
 from fitloom.sources import houses, income, reviews
-from fitloom.sources.deliveries import Sorted, read_delivery
+from fitloom.sources.deliveries import Checked, read_delivery
 from fitloom.sources.tables import Source
+from fitloom.sources.versions import Versions
 
 
-def _load(spark: SparkSession, records: Sorted, output: str) -> JobResult:
-    tables = records._asdict()
-    path = publish(output, {}, tables=tables)
-    accepted, rejected = (spark.read.schema(table.schema).parquet(f"{path}/{name}") for name, table in tables.items())
-    return JobResult(accepted, {"rejected": dict(rejected.groupBy("reason").count().collect())}, path)
+def _load(spark: SparkSession, checked: Checked, output: str) -> JobResult:
+    records = checked.records.withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
+    with Versions(spark, output).publish() as version:
+        records.write.partitionBy("status").parquet(f"{version.path}/records")
+        written = spark.read.schema(records.schema).parquet(f"{version.path}/records")
+        report = {"rejected": dict(written.where("status = 'rejected'").groupBy("reason").count().collect())}
+        version.details["report"] = report
+    return JobResult(Checked(written.where("status = 'accepted'").drop("status")).accepted, report, version.path)
 
 
 def load_income(spark: SparkSession, delivery: Source, output: str) -> JobResult:

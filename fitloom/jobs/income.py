@@ -217,7 +217,7 @@ def list_neighbours(
     training, asked = read_income(spark, train), read_income(spark, queries, labelled=False)
     model = IncomeClassifier.fit(training, k)
     pairs = model.search(asked, under).pairs().select("id", "numbers", "codes", "metric", "place", "neighbour_id")
-    measured = pair_distances(pairs, model.index.rows, under)
+    measured = pair_distances(materialize(pairs), model.index.rows, under)
     return JobResult(measured.select("id", "metric", "place", "neighbour_id", *norms))
 
 

@@ -26,7 +26,7 @@ from fitloom.operators.neighbours.tasks import LIST_SCHEMA, PROBE_KEY, ROUTE_SCH
 from fitloom.operators.neighbours.visits import each_below, per_region, visit
 from fitloom.plans.batches import vector
 from fitloom.plans.checkpoints import Measured, materialize, measure
-from fitloom.plans.joins import lookup
+from fitloom.plans.joins import chained_lookup, lookup
 
 POINT = ["numbers", "codes"]
 TILE_POINTS = 32_768
@@ -50,7 +50,7 @@ class Neighbours:
 
     def query_rows(self) -> DataFrame:
         """The query rows with their ``point_id``."""
-        return lookup(self.queries, self.points, POINT)
+        return chained_lookup(self.queries, self.points, POINT)
 
     def per_query(self, per_point: DataFrame) -> DataFrame:
         """Hand rows that were derived from ``lists`` to every query row at their point."""

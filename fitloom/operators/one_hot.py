@@ -17,7 +17,7 @@ from fitloom.functions.values import constant, named
 from fitloom.operators.profile import category_counts
 from fitloom.plans.checkpoints import Measured, measure
 from fitloom.plans.codegen import allow_wide_projections
-from fitloom.plans.joins import lookup
+from fitloom.plans.joins import chained_lookup
 from fitloom.plans.ranking import number_rows
 
 UNSEEN = -1
@@ -99,7 +99,8 @@ class OneHot:
                 code = F.get(constant([UNSEEN, *known.values()], "array<int>"), place.cast("int"))
             else:
                 key, found = f"_value{at}", f"_code{at}"
-                encoded = lookup(encoded.withColumn(key, value), self._table_of(column, kind, key, found), key, "left")
+                table = self._table_of(column, kind, key, found)
+                encoded = chained_lookup(encoded.withColumn(key, value), table, key, "left")
                 code = F.coalesce(found, F.lit(UNSEEN))
             codes.append(F.nvl2(value, code, F.lit(column.missing_code)))
         return encoded.select(*map(named, frame.columns), F.array(*codes).cast("array<int>").alias("codes"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.plans.checkpoints import Measured, broadcast_limit, measure
+from fitloom.plans.checkpoints import Measured, broadcast_limit, materialize, measure
 
 _SAMPLED_SHARE = 0.05
 
@@ -26,6 +26,15 @@ def lookup(rows: DataFrame, table: Measured, on: str | Sequence[str], how: str =
     return common.unionByName(rare)
 
 
+def chained_lookup(rows: DataFrame, table: Measured, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A `lookup` whose result feeds another.
+
+    A lookup in a large table reads its rows several times, so its result is stored to keep a chain linear.
+    """
+    joined = lookup(rows, table, on, how)
+    return joined if table.fits_broadcast else materialize(joined)
+
+
 def _by_heat(frame: DataFrame, keys: list[str], hot: DataFrame, how: str) -> DataFrame:
     return frame.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), how)
 

@@ -5,7 +5,7 @@ A delivery table has one row per record: ``file_id``, ``record_no`` (0 for the h
 """
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +23,19 @@ _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _IS_HEADER = "record_no = 0"
 
 
-class Sorted(NamedTuple):
-    """Records sorted into the usable ones and those set aside with a ``reason``."""
+@dataclass(frozen=True)
+class Checked:
+    """Parsed records. Those that are set aside have a ``reason`` and keep their ``raw_text``."""
 
-    accepted: DataFrame
-    rejected: DataFrame
+    records: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.records.where(F.col("reason").isNull()).drop("reason", "raw_text")
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.records.where(F.col("reason").isNotNull()).select("file_id", "record_no", "reason", "raw_text")
 
 
 def read_delivery(spark: SparkSession, source: Source, splits: Sequence[str] | None = None) -> DataFrame:
@@ -105,13 +113,11 @@ def long_fields(placed_records: DataFrame) -> DataFrame:
     return cells.withColumn("field", F.coalesce(unquote(F.col("field")), F.lit("")))
 
 
-def sort_records(parsed: DataFrame, faults: Mapping[str, Column], columns: Sequence[Column | str]) -> Sorted:
-    """Reject each record with the first of the ``faults`` that it has; accept the rest with ``columns``."""
-    assessed = parsed.withColumn("reason", F.coalesce(*(F.when(found, reason) for reason, found in faults.items())))
-    return Sorted(
-        assessed.where(F.col("reason").isNull()).select("file_id", "record_no", *columns),
-        assessed.where(F.col("reason").isNotNull()).select("file_id", "record_no", "reason", "raw_text"),
-    )
+def check_records(parsed: DataFrame, faults: Mapping[str, Column], columns: Sequence[Column | str]) -> Checked:
+    """The records with ``columns``, each rejected for the first of the ``faults`` that it has."""
+    reason = F.coalesce(*(F.when(found, name) for name, found in faults.items()))
+    raw_text = F.when(reason.isNotNull(), F.col("raw_text"))
+    return Checked(parsed.select("file_id", "record_no", *columns, reason.alias("reason"), raw_text.alias("raw_text")))
 
 
 def record_faults(*whole_number_columns: str) -> dict[str, Column]:

@@ -122,13 +122,13 @@ def _training_types(frame: DataFrame, from_text: bool) -> dict[str, str]:
     return {name: fixed.get(name, "double" if name in numeric else "string") for name in frame.columns}
 
 
-def parse_house_delivery(delivery: DataFrame, types: Mapping[str, str]) -> deliveries.Sorted:
+def parse_house_delivery(delivery: DataFrame, types: Mapping[str, str]) -> deliveries.Checked:
     """Typed records, with null for markers, absent fields, absent columns and numbers that do not parse."""
     layouts = measure(deliveries.with_places(deliveries.headers(delivery, lower_case=True), list(types)))
     fields = deliveries.with_named_fields(deliveries.records(delivery, layouts), list(types))
     readers = {"string": without_markers, "bigint": parse_whole_number, "double": parse_number}
     parsed = fields.withColumns({name: readers[kind](named(name)) for name, kind in types.items()})
-    return deliveries.sort_records(parsed, deliveries.record_faults("id"), ["split", *map(named, types)])
+    return deliveries.check_records(parsed, deliveries.record_faults("id"), ["split", *map(named, types)])
 
 
 def delivered_schema(delivery: DataFrame) -> DataFrame:

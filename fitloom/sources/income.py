@@ -49,8 +49,8 @@ def income_layouts(delivery: DataFrame) -> DataFrame:
     return deliveries.with_places(deliveries.headers(delivery, skip_spaces=True), list(INCOME_TYPES))
 
 
-def parse_income_delivery(delivery: DataFrame, layouts: Measured) -> deliveries.Sorted:
+def parse_income_delivery(delivery: DataFrame, layouts: Measured) -> deliveries.Checked:
     """The typed records of the files in ``layouts``. Text is null only where a header lacks the column."""
     fields = deliveries.with_named_fields(deliveries.records(delivery, layouts, skip_spaces=True), list(INCOME_TYPES))
     parsed = fields.withColumns({name: parse_whole_number(F.col(name)) for name in _WHOLE_NUMBERS})
-    return deliveries.sort_records(parsed, deliveries.record_faults(*_WHOLE_NUMBERS), ["split", *INCOME_TYPES])
+    return deliveries.check_records(parsed, deliveries.record_faults(*_WHOLE_NUMBERS), ["split", *INCOME_TYPES])

@@ -61,30 +61,30 @@ def _field(name: str) -> Column:
     return deliveries.field_at(F.col(f"{name}_at"))
 
 
-def _sort_sentences(delivery: DataFrame, layouts: Measured, columns: Sequence[Column | str]) -> deliveries.Sorted:
+def _check_sentences(delivery: DataFrame, layouts: Measured, columns: Sequence[Column | str]) -> deliveries.Checked:
     fields = {"id": parse_whole_number(_field("id")), "sentence": without_markers(_field("sentence"))}
     parsed = deliveries.records(delivery, layouts).withColumns(fields)
-    return deliveries.sort_records(parsed, deliveries.record_faults("id"), columns)
+    return deliveries.check_records(parsed, deliveries.record_faults("id"), columns)
 
 
-def parse_labelled_delivery(delivery: DataFrame) -> deliveries.Sorted:
+def parse_labelled_delivery(delivery: DataFrame) -> deliveries.Checked:
     """Records as id, sentence and ``y`` (+1 or -1). A file without a label is rejected once, by its header."""
     layouts, has_label = _layouts(delivery), F.col("target_at").isNotNull()
     y = encode_label(_field("target"), POSITIVE, -1).alias("y")
-    accepted, rejected = _sort_sentences(delivery, layouts.where(has_label), ["split", "id", "sentence", y])
+    checked = _check_sentences(delivery, layouts.where(has_label), ["split", "id", "sentence", y])
     unlabelled_files = layouts.frame.where(~has_label).select(
         "file_id",
         F.lit(0).alias("record_no"),
         F.lit("the whole file has no label column").alias("reason"),
         F.array_join("names", ",").alias("raw_text"),
     )
-    return deliveries.Sorted(accepted, rejected.unionByName(unlabelled_files))
+    return deliveries.Checked(checked.records.unionByName(unlabelled_files, allowMissingColumns=True))
 
 
-def parse_unlabelled_delivery(delivery: DataFrame) -> deliveries.Sorted:
+def parse_unlabelled_delivery(delivery: DataFrame) -> deliveries.Checked:
     """Records as id and sentence, with ``text_column``, the header name that supplied the sentence."""
     text_column = F.get("names", F.col("sentence_at")).alias("text_column")
-    return _sort_sentences(delivery, _layouts(delivery), ["id", text_column, "sentence"])
+    return _check_sentences(delivery, _layouts(delivery), ["id", text_column, "sentence"])
 
 
 def check_delivery(delivery: DataFrame) -> DataFrame:

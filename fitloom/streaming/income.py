@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.jobs.income import DEFAULT_K, IncomeClassifier, predicted_target
-from fitloom.plans.checkpoints import measure
+from fitloom.plans.checkpoints import materialize, measure
 from fitloom.plans.joins import lookup
 from fitloom.sources import deliveries
 from fitloom.sources.income import FEATURES, INCOME_TYPES, income_layouts, parse_income_delivery, read_income
@@ -72,11 +72,11 @@ def merge_deliveries(spark: SparkSession, arrivals: Source, output: str, pace: P
         new_layouts = income_layouts(delivery)
         layouts = measure(commit.with_earlier("layouts", new_layouts).distinct())
         records = commit.with_earlier("waiting", deliveries.body(delivery))
-        accepted, rejected = parse_income_delivery(records, layouts)
+        checked = deliveries.Checked(materialize(parse_income_delivery(records, layouts).records))
         commit.merge("layouts", new_layouts, lambda rows: rows.distinct())
         commit.replace("waiting", lookup(records, layouts.select("file_id"), "file_id", "left_anti"))
-        commit.append("rejected", rejected)
-        commit.merge("current", accepted, _latest_deliveries)
+        commit.append("rejected", checked.rejected)
+        commit.merge("current", checked.accepted, _latest_deliveries)
 
     query = tables.follow(read_stream(spark, arrivals, deliveries.DELIVERY_TYPES, pace), update, pace)
     return StreamJob(query, lambda: _latest_deliveries(tables.read("current")))

@@ -12,7 +12,7 @@ def delivery(spark, *files):
 
 
 def rejected(spark, result):
-    return spark.read.parquet(f"{result.path}/rejected").select("file_id", "record_no", "reason")
+    return spark.read.parquet(f"{result.path}/records/status=rejected").select("file_id", "record_no", "reason")
 
 
 def test_income_records_are_read_by_their_own_header(spark, tmp_path, either_plan):
