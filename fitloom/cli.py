@@ -153,6 +153,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One sub-command per area and job."""
     parser = argparse.ArgumentParser("fitloom", description="Supervised learning on tables and text, as Spark jobs.")
     areas = parser.add_subparsers(required=True, metavar="AREA")
     for area, jobs in JOBS.items():

@@ -26,10 +26,12 @@ from fitloom.sources.houses import (
 )
 from fitloom.sources.tables import Source, require_columns
 
+# Houses above this quantile of living area or price are outliers.
 TRIM_QUANTILE = 0.99
 
 
 def house_roles(train: DataFrame) -> ColumnRoles:
+    """Text and code columns are categorical, and the other features numeric."""
     return column_roles(train, exclude=("id", PRICE), code_columns=CODE_COLUMNS)
 
 
@@ -39,6 +41,7 @@ def fit_typed_encoder(train: DataFrame) -> TableEncoder:
 
 
 def fit_cutoffs(train: DataFrame, quantile: float = TRIM_QUANTILE) -> OutlierCutoffs:
+    """The outlier cutoffs for living area and price."""
     require_columns(train, [LIVING_AREA])
     return OutlierCutoffs.fit(train, [LIVING_AREA, PRICE], quantile)
 

@@ -28,6 +28,7 @@ from fitloom.plans.partitioning import stack, together
 from fitloom.sources.income import FEATURES, HIGH, LOW, read_income
 from fitloom.sources.tables import Source
 
+# The tuned number of neighbours, and the odd numbers that a sweep tries, which cannot tie.
 DEFAULT_K = 41
 SWEPT_KS = tuple(range(1, 100, 2))
 DEFAULT_RANGE = (0.0, 2.0)
@@ -53,12 +54,14 @@ class IncomeClassifier:
         scale: Sequence[float] = DEFAULT_RANGE,
         approximate: bool = False,
     ) -> Self:
+        """Scale the numbers to ``scale``, number the categories, and index the rows for up to k neighbours."""
         encoder = _fit_encoder(train, features, scale)
         return cls(encoder, NeighbourIndex.build(_labelled(encoder.transform(train)), k, approximate=approximate))
 
     def search(
         self, rows: DataFrame, under: Sequence[Metric] = (MANHATTAN,), k: int | None = None, recall: float | None = None
     ) -> Neighbours:
+        """Encode the rows like the training rows, and find their neighbours under each metric."""
         return self.index.search(_labelled(self.encoder.transform(rows)), under, k=k, recall=recall)
 
     def classify(self, rows: DataFrame, k: int | None = None) -> DataFrame:
@@ -67,6 +70,7 @@ class IncomeClassifier:
 
 
 def predicted_target() -> Column:
+    """The label that a classified row gets."""
     return decode_label(F.col("predicted") == 1, HIGH, LOW).alias("target")
 
 

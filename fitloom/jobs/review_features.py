@@ -42,8 +42,9 @@ def _sentences(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _splits(spark: SparkSession, **sources: Source | None) -> DataFrame:
+    """The distinct sentences of the given splits; only training rows repeat."""
     given = {name: _sentences(spark, source) for name, source in sources.items() if source is not None}
-    return stack("split", given).distinct()
+    return stack("split", {name: rows.distinct() if name == "train" else rows for name, rows in given.items()})
 
 
 def _fit_tfidf(spark: SparkSession, train: Source, blocks: Sequence[str]) -> TfIdf:

@@ -148,6 +148,7 @@ class TableEncoder:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, details: dict[str, Any]) -> Self:
+        """The inverse of `save`."""
         numeric = tuple(NumericColumn(**column) for column in details["numeric"])
         return cls(numeric, OneHot.load(spark, f"{path}/categories", details["one_hot"]))
 

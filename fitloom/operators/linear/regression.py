@@ -43,6 +43,7 @@ class LogTargetRegression:
 
     @classmethod
     def from_products(cls, encoder: TableEncoder, products: DataFrame, alphas: Sequence[float]) -> Self:
+        """Fit all penalties to the rows behind a product table, without reading them."""
         return cls(encoder, solve(products, encoder.width, alphas, [column.size for column in encoder.one_hot.columns]))
 
     @staticmethod
@@ -115,6 +116,7 @@ class LogTargetRegression:
 
     @classmethod
     def read(cls, spark: SparkSession, version: Version) -> Self:
+        """The inverse of `write`."""
         details = version.details
         table = spark.read.parquet(f"{version.path}/weights").toArrow()
         encoder = TableEncoder.load(spark, version.path, details["encoder"])

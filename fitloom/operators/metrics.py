@@ -17,10 +17,12 @@ def percentage(condition: Column) -> Column:
 
 
 def error_pct(label: Column, predicted: Column) -> Column:
+    """The percentage of rows that are predicted wrongly."""
     return percentage(label != predicted)
 
 
 def positive_pct(label: Column) -> Column:
+    """The percentage of rows of class 1."""
     return percentage(label == 1)
 
 
@@ -30,6 +32,7 @@ def is_margin_error(sign: Column, score: Column) -> Column:
 
 
 def rmse(target: Column, predicted: Column) -> Column:
+    """The root mean squared error; of values in log space, that is the RMSLE."""
     return F.sqrt(F.avg(F.pow(predicted - target, 2)))
 
 

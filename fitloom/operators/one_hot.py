@@ -122,5 +122,6 @@ class OneHot:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, details: dict[str, Any]) -> Self:
+        """The inverse of `save`."""
         columns = tuple(CategoricalColumn(**column) for column in details["columns"])
         return cls(columns, Measured(spark.read.parquet(path), *details["size"]), details["missing"])

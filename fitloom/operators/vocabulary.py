@@ -25,6 +25,7 @@ def by_document(documents: DataFrame) -> DataFrame:
 
 
 def document_keys(documents: DataFrame, content: str = "tokens") -> list[str]:
+    """The columns that identify a document: all but its content."""
     return [name for name in documents.columns if name != content]
 
 
@@ -122,11 +123,17 @@ def keep_tokens(documents: DataFrame, vocabulary: Measured) -> DataFrame:
 def count_vectors(documents: DataFrame, vocabulary: Measured) -> DataFrame:
     """Per distinct document, the ascending ``indices`` of its known tokens and their ``counts``."""
     keys = document_keys(documents)
-    counted = token_rows(documents).groupBy(*keys, "token").count()
-    indexed = lookup(counted, vocabulary.select("token", "token_index"), "token", "left")
-    entry = F.when(F.col("token_index").isNotNull(), F.struct("token_index", "count"))
-    entries = indexed.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return entries.select(*keys, F.col("entries.token_index").alias("indices"), F.col("entries.count").alias("counts"))
+    indexed = lookup(token_rows(documents), vocabulary.select("token", "token_index"), "token", "left")
+    found, ends = F.col("_found"), F.col("_ends")
+    # Counting the runs in each document's sorted indices is faster than a second grouping by token.
+    run_ends = F.transform(found, lambda index, at: F.when(~index.eqNullSafe(F.get(found, at + 1)), at))
+    counts = F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(-1)))
+    return (
+        indexed.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("token_index")).alias("_found"))
+        .withColumn("_ends", F.array_compact(run_ends))
+        .select(*keys, F.array_distinct(found).alias("indices"), counts.alias("counts"))
+    )
 
 
 def frequent_tokens(documents: DataFrame, share: float = 0.0002) -> DataFrame:

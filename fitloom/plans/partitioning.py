@@ -29,10 +29,10 @@ def tasks_for(spark: SparkSession, amount: float, per_task: float) -> int:
     return cores(spark) * max(1, math.ceil(amount / per_task / cores(spark)))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan that would leave most cores idle, ahead of costly work; a large scan is left alone."""
+def spread(scan: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
+    """Share out a scan with too few splits evenly, ahead of costly work; a large scan is left alone."""
     wanted = cores(scan.sparkSession)
-    return scan.repartition(wanted) if 2 * scan.rdd.getNumPartitions() < wanted else scan
+    return scan.repartition(wanted) if scan.rdd.getNumPartitions() < splits_per_core * wanted else scan
 
 
 def sort_evenly(frame: DataFrame, key: str) -> DataFrame:

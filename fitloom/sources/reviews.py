@@ -42,7 +42,8 @@ def read_reviews(spark: SparkSession, source: Source, *, labelled: bool = True,
     found = {name: name if strict else _find_column(frame.columns, name) for name in types}
     require_columns(frame, found.values())
     renamed = frame.select(*(named(own).alias(name) for name, own in found.items()))
-    return require_values(conform(spread(renamed), types), ["id"])
+    # Text costs far more to process than to move, so even a few uneven splits are worth levelling.
+    return require_values(conform(spread(renamed, splits_per_core=2), types), ["id"])
 
 
 def _find_column(columns: Sequence[str], wanted: str) -> str:

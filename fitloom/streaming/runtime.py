@@ -26,6 +26,7 @@ class Pace:
     files_per_batch: int | None = None
 
     def start(self, writer: DataStreamWriter, output: str) -> StreamingQuery:
+        """Start the query at this pace, with its offsets under ``output``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.trigger(**trigger).option("checkpointLocation", f"{output}/offsets").start()
 
@@ -108,10 +109,12 @@ class Commit:
         return rows.unionByName(self.tables.read(name)) if self.previous else rows
 
     def replace(self, name: str, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
         rows.write.parquet(f"{self.version.path}/{name}")
         self.version.details["since"][name] = self.version.name
 
     def append(self, name: str, rows: DataFrame) -> None:
+        """Add these rows to the table."""
         self.replace(name, rows)
         if self.previous:
             self.version.details["since"][name] = self.previous.details["since"][name]

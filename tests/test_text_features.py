@@ -54,6 +54,12 @@ def test_documents_without_known_tokens_stay(spark, either_plan):
     assert_rows(kept, [(1, ["a", "b", "b"]), (2, []), (3, [])])
 
 
+def test_a_very_long_document_is_counted_whole(spark):
+    long = documents(spark, (1, " ".join(f"t{at // 2}" for at in range(200_000))))
+    vectors = vocabulary.count_vectors(long, vocabulary.build_vocabulary(long))
+    assert_rows(vectors, [(1, list(range(100_000)), [2] * 100_000)])
+
+
 def test_vectorizing_shuffles_documents_but_not_their_terms(spark):
     train = documents(spark, (1, "a a b"))
     assert plan_of(vocabulary.count_vectors(train, vocabulary.build_vocabulary(train))).count("Exchange hash") == 1
