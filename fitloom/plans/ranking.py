@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.plans.checkpoints import Measured, materialize
+from fitloom.plans.checkpoints import Measured, materialize, measure
+from fitloom.plans.joins import lookup
 
 SLICE_SETTING = "spark.fitloom.sortSliceBytes"
 DEFAULT_SLICE_BYTES = 16 << 20
@@ -17,9 +18,8 @@ def running_total(
 ) -> DataFrame:
     """Add ``name``: the summed ``weight`` of the rows that come earlier in ``order``.
 
-    ``order`` must be total. The sum restarts for each value of ``within``, which must have few values,
-    such as the columns of a table. The table is cut into ranges of a bounded size; each range sums its own
-    rows and adds the totals of the ranges before it.
+    ``order`` must be total. The sum restarts for each value of ``within``, which must not be null. The table
+    is cut into ranges of a bounded size; each range sums its own rows and adds the totals of the ranges before it.
     """
     slice_bytes = int(table.frame.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_BYTES)))
     slices = math.ceil(table.bytes / slice_bytes)
@@ -38,7 +38,7 @@ def running_total(
         .agg(F.sum(weight).alias("_total"))
         .select("_slice", *within, (F.sum("_total").over(across_slices) - F.col("_total")).alias("_offset"))
     )
-    placed = ranged.join(F.broadcast(offsets), ["_slice", *within])
+    placed = lookup(ranged, measure(offsets), ["_slice", *within])
     return placed.select(*table.frame.columns, (earlier + F.col("_offset")).alias(name))
 
 
