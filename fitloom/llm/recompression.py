@@ -5,17 +5,20 @@ symbol's name is a hash of its parts, and its side is a hash of its name and the
 agree on the grammar without exchanging it.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, islice
 from typing import Self
 
 import numpy as np
 
-from fitloom.llm.arrays import hash_pairs, mix, run_heads
+from fitloom.llm.arrays import hash_pairs, hash_windows, mix, run_heads
 
 # Phrases of so many words are seldom equal by chance, so longer ones are not preferred as anchors.
-_TELLING_WORDS = 6
+_TELLING_WORDS = 5
+_PHRASE_SYMBOLS = 3
+_KEPT_PER_ROUND = 3 / 4
 _PLACE_MASK = 2**32 - 1
 
 
@@ -73,24 +76,22 @@ def levels(hashes: np.ndarray) -> Iterator[Level]:
 def window_anchors(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window of ``width`` words, the name of its anchor and a number for that occurrence of it.
 
-    The anchor is the longest pair of neighbouring symbols, of any level, that the window's own words decide.
-    Equal windows therefore have the same anchor at the same offset, and neighbouring windows mostly share theirs.
+    The anchor is a phrase of neighbouring symbols, of any level, that the window's own words decide: the longest,
+    and among those the one that serves the most windows. Equal windows therefore have the same anchor at the same
+    offset, and neighbouring windows mostly share theirs. Rounds go on until a window has about ten symbols.
     """
-    windows = len(hashes) - width + 1
-    names, sizes, firsts, lasts = [], [], [], []
-    for level in levels(hashes):
-        first = np.maximum(level.needs_to[1:] - width, 0)
-        last = np.minimum(level.needs_from[:-1], windows - 1)
-        usable = np.flatnonzero(first <= last)
-        if not len(usable):
-            break
-        names.append(hash_pairs(level.names[usable], level.names[usable + 1]))
-        sizes.append(level.edges[usable + 2] - level.edges[usable])
-        firsts.append(first[usable])
-        lasts.append(last[usable])
-    names, sizes, firsts, lasts = map(np.concatenate, (names, sizes, firsts, lasts))
-    merit = np.minimum(sizes, _TELLING_WORDS).astype(np.uint64) << 60 | names >> 36 << 32
-    best = _highest_cover(merit | np.arange(len(names), dtype=np.uint64), firsts, lasts, windows)
+    windows, symbols = len(hashes) - width + 1, min(_PHRASE_SYMBOLS, width)
+    rounds = max(1, round(math.log(10 / width, _KEPT_PER_ROUND)))
+    found = []
+    for level in islice(levels(hashes), rounds + 1):
+        firsts, lasts = level.needs_to[symbols - 1 :] - width, level.needs_from[: 1 - symbols]
+        usable = np.flatnonzero(np.maximum(firsts, 0) <= np.minimum(lasts, windows - 1))
+        sizes = level.edges[usable + symbols] - level.edges[usable]
+        found.append((hash_windows(level.names, symbols)[usable], sizes, firsts[usable], lasts[usable]))
+    names, sizes, firsts, lasts = map(np.concatenate, zip(*found))
+    rank = np.minimum(sizes, _TELLING_WORDS) << 8 | np.minimum(lasts - firsts, 255)
+    merit = rank.astype(np.uint64) << 52 | names >> 44 << 32 | np.arange(len(names), dtype=np.uint64)
+    best = _highest_cover(merit, np.maximum(firsts, 0), np.minimum(lasts, windows - 1), windows)
     chosen = (best & _PLACE_MASK).astype(np.int64)
     return names[chosen], chosen
 
