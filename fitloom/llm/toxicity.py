@@ -15,16 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.arrays import (
-    Texts,
-    bounds_of,
-    distinct_within,
-    hash_slices,
-    mix,
-    run_heads,
-    small_batches,
-    text_slices,
-)
+from fitloom.llm.arrays import Texts, bounds_of, distinct_within, hash_slices, mix, small_batches, text_slices
 from fitloom.llm.corpus import binary_labels, join_by_id, one_row_per_id, share_out
 from fitloom.llm.factorization_machine import FactorizationMachine, FeatureSets, Training
 from fitloom.plans.batches import ArrowColumn, list_column, ragged, vector
@@ -32,11 +23,11 @@ from fitloom.plans.checkpoints import Measured, materialize, measure
 from fitloom.plans.partitioning import cores
 
 # A word's first bytes stand for its stem, so that unseen inflections count too.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7)
 # The lead bytes in UTF-8 of Latin-1 punctuation, of general punctuation and symbols, and of emoji, with their lengths.
 _SYMBOL_LEADS = {0xC2: 2, 0xE2: 3, 0xF0: 4}
-# The chi-squared value of a term that chance ties so closely to the label once in a million.
-_SIGNIFICANT = 24.0
+# The chi-squared value of a term that chance ties so closely to the label once in a thousand.
+_SIGNIFICANT = 10.8
 _MIN_DOCUMENTS = 3
 _EXAMPLES_PER_CONTEXT_TERM = 25
 _COUNTED_BYTES = 4 << 20
@@ -81,7 +72,7 @@ class ToxicityModel:
         table = examples.mapInArrow(encode, "doc_id bigint, label int, features array<int>").toArrow().sort_by("doc_id")
         features, counts = ragged(table["features"])
         rows = FeatureSets(features, bounds_of(counts))
-        return cls(terms, FactorizationMachine.fit(rows, vector(table["label"]), len(terms), training))
+        return cls(terms, FactorizationMachine.fit(rows, vector(table["label"]), 2 * len(terms), training))
 
     def probability(self, text: Column) -> Column:
         """The chance that a whole text is toxic. A null or empty text gets that of a text without known terms."""
@@ -137,10 +128,11 @@ def _terms(text: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features(text: ArrowColumn, terms: pd.Index) -> FeatureSets:
+    """Two features per term: that a text has it, and that it has it again."""
     owners, hashes = _terms(text)
     features = terms.get_indexer(hashes)
-    cells = np.sort((owners << 32 | features)[features >= 0])
-    cells = cells[run_heads(cells)]
+    cells, counts = np.unique((owners << 32 | 2 * features)[features >= 0], return_counts=True)
+    cells = np.sort(np.concatenate([cells, cells[counts > 1] + 1]))
     return FeatureSets(cells & 2**32 - 1, np.searchsorted(cells >> 32, np.arange(len(text) + 1)))
 
 
