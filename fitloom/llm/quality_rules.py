@@ -10,19 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.llm.corpus import share_out, words
-from fitloom.llm.text_measures import (
-    jensen_shannon_distance,
-    once,
-    repeated_line_count,
-    repeated_word_count,
-    symbol_count,
-    total,
-)
-from fitloom.plans.checkpoints import Measured, measure
+from fitloom.llm.text_measures import jensen_shannon_distance, once, repeated_line_count, repeated_word_count, total
+from fitloom.plans.checkpoints import Measured, materialize, measure
 from fitloom.plans.joins import lookup
+from fitloom.plans.partitioning import stack
 
-# Lower-case and caseless letters, upper-case letters, digits and sentence punctuation. The rest are symbols.
-_CHARACTER_CLASSES = (r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()\-\p{Pi}\p{Pf}、。，""")
+# The character classes: lower-case and caseless letters; upper-case letters, digits and sentence punctuation; the rest.
+_PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()\-\p{Pi}\p{Pf}、。，""")
+_SYMBOLS = "[#*$%&|<>]"
 
 
 @dataclass(frozen=True)
@@ -42,7 +38,7 @@ class QualityRules:
     min_reference_documents: int = 5
     common_words: int = 24
     common_word_length: int = 4
-    max_character_distance: float = 0.25
+    max_character_distance: float = 0.33
     max_word_distance: float = 0.25
     word_noise: float = 1.2
 
@@ -52,37 +48,40 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     Class shares are medians over the documents, so junk in the corpus does not become the norm.
     """
-    texts = _texts(docs)
-    counted = texts.select("language", F.explode(F.array(_class_counts(F.col("text")))).alias("classes"))
-    sized = counted.withColumn("size", total(F.col("classes"))).where(F.col("size") >= max(1, rules.min_characters))
-    # Rounded shares leave an exact median a thousand values to count.
-    shares = [F.rint(1000.0 * F.col("classes")[kind] / F.col("size")) for kind in range(len(_CHARACTER_CLASSES) + 1)]
-    characters = (
-        sized.groupBy("language")
-        .agg(F.count("*").alias("documents"), F.array(*map(F.median, shares)).alias("class_shares"))
-        .where(F.col("documents") >= rules.min_reference_documents)
+    # One pass counts everything. A row is a short word, a class with its share of a text in thousandths, or else a
+    # text's length.
+    texts, size = _prepared(_texts(docs), rules), F.col("word_chars")
+    shares = F.transform("classes", lambda count: F.rint(1000.0 * count / size).cast("int"))
+    described = texts.withColumn("shares", F.when(size >= max(1, rules.min_characters), shares))
+    blanks = F.array_repeat(F.lit(None).cast("string"), len(_MARKED_CLASSES) + 3)
+    rows = described.select("language", "shares", F.size("words").alias("size"), "short").select(
+        "language", "shares", "size", F.posexplode(F.concat(blanks, "short")).alias("place", "word")
     )
-
-    # Each text's longer words are counted in one row, under the word null.
-    listed = texts.select("language", F.explode(F.array(words(F.col("text")))).alias("words"))
-    short = listed.select("language", F.size("words").alias("size"), _short_words(F.col("words"), rules).alias("short"))
-    entries = short.select("language", (F.col("size") - F.size("short")).alias("long"), "short").select(
-        "language", "long", F.explode(F.array_append("short", F.lit(None).cast("string"))).alias("word")
+    kind = F.when(F.col("word").isNull(), F.col("place") - 1).alias("kind")
+    count = F.sum(F.when(F.col("place") == 0, F.col("size")).otherwise(1)).alias("count")
+    counts = materialize(rows.groupBy("language", "word", kind, F.get("shares", kind).alias("share")).agg(count))
+
+    medians = (
+        counts.where(F.col("share").isNotNull())
+        .groupBy("language", "kind")
+        .agg(F.percentile("share", 0.5, F.col("count")).alias("share"), F.sum("count").alias("documents"))
+        .where(F.col("documents") >= rules.min_reference_documents)
+        .select("language", F.struct("kind", "share").alias("median"))
     )
-    count = F.sum(F.when(F.col("word").isNull(), F.col("long")).otherwise(1)).alias("count")
-    counts = measure(entries.groupBy("language", "word").agg(count)).frame
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
-    commonest = (
-        counts.where(F.col("word").isNotNull())
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= rules.common_words)
-        .groupBy("language")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"), F.sum("count").alias("known"))
+    ranked = counts.where(F.col("word").isNotNull()).withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
+    commonest = ranked.select("language", F.struct("rank", "word", "count").alias("top"))
+    sizes = counts.where(F.col("kind") == -1).select("language", F.col("count").alias("size"))
+    parts = stack("part", {"medians": medians, "commonest": commonest, "sizes": sizes}).groupBy("language")
+    gathered = parts.agg(F.sum("size").alias("size"), *(F.sort_array(F.collect_list(n)).alias(n) for n in ("median", "top")))
+    return measure(
+        gathered.where(F.size("median") > 0).select(
+            "language",
+            F.col("median.share").alias("class_shares"),
+            F.col("top.word").alias("common_words"),
+            F.array_append("top.count", (F.col("size") - total(F.col("top.count"))).cast("bigint")).alias("word_counts"),
+        )
     )
-    sizes = counts.groupBy("language").agg(F.sum("count").alias("size"))
-    word_counts = F.array_append("top.count", F.col("size") - F.col("known")).alias("word_counts")
-    joined = characters.join(commonest, "language", "left").join(sizes, "language", "left")
-    return measure(joined.select("language", "class_shares", F.col("top.word").alias("common_words"), word_counts))
 
 
 def judge_quality(
@@ -97,21 +96,17 @@ def judge_quality(
     without a language form a language of their own. Every row gets a verdict, also if its id is null or repeated.
     """
     references = references or language_references(docs, rules)
-    text, own, n_words = F.col("text"), F.col("words"), F.col("n_words")
-    # Exploding a single element keeps Spark from copying a costly expression into each of its uses.
-    listed = lookup(_texts(docs), references, "language", "left").withColumn("words", F.explode(F.array(words(text))))
-
-    def character_distance(classes: Column) -> Column:
-        return F.when(total(classes) >= rules.min_characters, jensen_shannon_distance(classes, F.col("class_shares")))
-
-    word_distance = jensen_shannon_distance(_word_counts(own, rules), F.col("word_counts"))
+    own, n_words, size = F.col("words"), F.col("n_words"), F.col("word_chars")
+    listed = _prepared(lookup(_texts(docs), references, "language", "left"), rules)
+    character_distance = jensen_shannon_distance(F.col("classes"), F.col("class_shares"))
+    word_distance = jensen_shannon_distance(_word_counts(), F.col("word_counts"))
     measures = F.struct(
         F.size(own).cast("bigint").alias("n_words"),
-        F.length(F.array_join(own, "")).cast("bigint").alias("word_chars"),
-        symbol_count(text).alias("n_symbols"),
-        repeated_line_count(text).alias("n_dup_lines"),
+        size.cast("bigint").alias("word_chars"),
+        F.regexp_count("marked", F.lit(_SYMBOLS)).cast("bigint").alias("n_symbols"),
+        repeated_line_count(F.col("text")).alias("n_dup_lines"),
         repeated_word_count(own).alias("n_repeat_words"),
-        once(_class_counts(text), character_distance).alias("character_distance"),
+        F.when(size >= rules.min_characters, character_distance).alias("character_distance"),
         F.when(F.size(own) >= rules.min_words, word_distance).alias("word_distance"),
     )
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
@@ -138,28 +133,22 @@ def _texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _class_counts(text: Column) -> Column:
-    """The characters of words per class. The commonest class is removed first, which leaves little to scan."""
-
-    def count(rest: Column) -> Column:
-        counts = [F.regexp_count(rest, F.lit(f"[{members}]")) for members in _CHARACTER_CLASSES[1:]]
-        return F.array(F.length(packed) - F.length(rest), *counts, F.length(rest) - sum(counts))
+def _prepared(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add ``words``, ``word_chars``, the lower-cased ``short`` words, ``marked`` characters and counts of ``classes``.
 
-    packed = text
-    for space in " \t\n\v\f\r":
-        packed = F.replace(packed, F.lit(space))
-    return once(F.regexp_replace(text, rf"[\x20{_CHARACTER_CLASSES[0]}\x09-\x0D]+", ""), count)
-
-
-def _short_words(own: Column, rules: QualityRules) -> Column:
-    return F.transform(F.filter(own, lambda word: F.length(word) <= rules.common_word_length), F.lower)
+    Each step is the output of a generator, which keeps Spark from copying a costly expression into each of its uses.
+    """
+    # Removing the commonest characters by a simple pattern first leaves little for the others to scan.
+    marked = F.regexp_replace(F.regexp_replace("text", "[a-z ]+", ""), rf"[{_PLAIN_LETTERS}\x09-\x0D]+", "")
+    split = texts.select("*", F.inline(F.array(F.struct(words(F.col("text")).alias("words"), marked.alias("marked")))))
+    short = F.transform(F.filter("words", lambda word: F.length(word) <= rules.common_word_length), F.lower)
+    counts = F.array(*(F.regexp_count("marked", F.lit(f"[{members}]")) for members in _MARKED_CLASSES))
+    found = F.struct(F.length(F.array_join("words", "")).alias("word_chars"), short.alias("short"), counts.alias("counts"))
+    plain, rest = F.col("word_chars") - F.length("marked"), F.length("marked") - total(F.col("counts")).cast("int")
+    return split.select("*", F.inline(F.array(found))).withColumn("classes", F.concat(F.array(plain, rest), "counts"))
 
 
-def _word_counts(own: Column, rules: QualityRules) -> Column:
+def _word_counts() -> Column:
     """How often a text has each of the ``common_words`` of its row, and how many other words."""
-
-    def occurrences(short: Column) -> Column:
-        return F.transform("common_words", lambda word: F.size(short) - F.size(F.array_remove(short, word)))
-
-    common = once(_short_words(own, rules), occurrences)
-    return once(common, lambda counts: F.array_append(counts, (F.size(own) - total(counts)).cast("int")))
+    common = F.transform("common_words", lambda word: F.size("short") - F.size(F.array_remove("short", word)))
+    return once(common, lambda counts: F.array_append(counts, (F.size("words") - total(counts)).cast("int")))

@@ -1,4 +1,4 @@
-"""Counts of symbols and repetition in a text, and the distance of histograms, as built-in expressions."""
+"""Counts of repetition in a text, and the distance of histograms, as built-in expressions."""
 
 from collections.abc import Callable
 
@@ -17,14 +17,6 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
-def symbol_count(text: Column) -> Column:
-    """How many characters are one of ``# * $ % & | < >``."""
-    stripped = text
-    for symbol in "#*$%&|<>":
-        stripped = F.replace(stripped, F.lit(symbol))
-    return (F.octet_length(text) - F.octet_length(stripped)).cast("bigint")
-
-
 def repeated_line_count(text: Column) -> Column:
     """How many lines have a word and equal an earlier line."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -32,27 +24,34 @@ def repeated_line_count(text: Column) -> Column:
 
 
 def repeated_word_count(words: Column, width: int = 3) -> Column:
-    """How many words lie in a run of ``width`` words that the text has twice or more, first occurrences included."""
+    """How many words lie in a run of ``width`` words that the text has twice or more, first occurrences included.
+
+    Sorting the runs by their 64-bit hash brings equal ones together, so the work stays within the row. The lowest
+    bits of a sort key are the run's start, because Spark sorts numbers many times faster than structs.
+    """
 
-    def runs(own: Column) -> Column:
+    def run_hashes(own: Column) -> Column:
         starts = F.slice(own, 1, F.greatest(F.size(own) - width + 1, F.lit(0)))
-        return F.transform(starts, lambda word, at: F.concat_ws(" ", word, *(own[at + i] for i in range(1, width))))
+        return F.transform(starts, lambda word, at: F.xxhash64(word, *(own[at + step] for step in range(1, width))))
 
-    def with_equal_neighbour(ordered: Column) -> Column:
-        def is_repeat(entry: Column, at: Column) -> Column:
-            return (entry["run"] == F.get(ordered, at - 1)["run"]) | (entry["run"] == F.get(ordered, at + 1)["run"])
+    def repeated_starts(runs: Column) -> Column:
+        def among(mask: Column, ordered: Column) -> Column:
+            def is_repeat(key: Column, at: Column) -> Column:
+                before, after = (runs[F.get(ordered, at + step).bitwiseAND(mask)] for step in (-1, 1))
+                return (runs[key.bitwiseAND(mask)] == before) | (runs[key.bitwiseAND(mask)] == after)
 
-        return F.sort_array(F.filter(ordered, is_repeat)["start"])
+            return F.sort_array(F.transform(F.filter(ordered, is_repeat), lambda key: key.bitwiseAND(mask)))
+
+        def under(mask: Column) -> Column:
+            keys = F.transform(runs, lambda run, at: run.bitwiseAND(F.bitwise_not(mask)).bitwiseOR(at))
+            return once(F.sort_array(keys), lambda ordered: among(mask, ordered))
+
+        return once(F.pow(2, F.length(F.bin(F.size(runs)))).cast("bigint") - 1, under)
 
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(width))))
 
-    def count(own: Column) -> Column:
-        ordered = F.sort_array(F.transform(own, lambda run, at: F.struct(run.alias("run"), at.alias("start"))))
-        has_repeat = F.size(F.array_distinct(own)) < F.size(own)
-        return F.when(has_repeat, once(once(ordered, with_equal_neighbour), covered)).otherwise(0)
-
-    return once(once(words, runs), count).cast("bigint")
+    return once(once(once(words, run_hashes), repeated_starts), covered).cast("bigint")
 
 
 def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
