@@ -108,13 +108,13 @@ def _summaries(template: ChatTemplate, parts: Iterable[Row]) -> Iterator[Row]:
         turns, loss = hashlib.sha256(), hashlib.sha256()
         summary = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
         for part in own:
-            said = template.parse(part["text"])
-            trained = "".join(template.unescape(part["text"][span["start"] : span["end"]]) for span in part["loss_mask"])
+            text, said = part["text"], template.parse(part["text"])
+            trained = "".join(template.unescape(text[span["start"] : span["end"]]) for span in part["loss_mask"])
             turns.update("".join(f"{role}\n{text}\n" for role, text in said).encode())
             loss.update(trained.encode())
             summary["n_turns"] += len(said)
             summary["loss_chars"] += len(trained)
-            summary["formatted_chars"] += len(part["text"])
+            summary["formatted_chars"] += len(text)
         yield summary | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 

@@ -79,6 +79,8 @@ def find_similar_embeddings(embeddings: DataFrame, threshold: float = 0.95, tile
     vectors of different lengths linked. A row without an id is left out, rows that share one count as one
     (see `one_row_per_id`), and no vectors give no rows.
     """
+    if not -1 <= threshold <= 1:
+        raise ValueError(f"No cosine is {threshold}.")
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "embedding")
     vectors = one_row_per_id(rows, "vec_id", 8 * F.array_size("embedding"))
     values = F.col("embedding").cast("array<double>")
@@ -121,7 +123,8 @@ def _possible_members(distinct: Measured, threshold: float, tile_vectors: int) -
         .agg(F.collect_list(F.struct("tile", "ids", "codes", "scales", "errors")).alias("tiles"))
         .where((F.col("low") == F.col("high")) | (F.array_size("tiles") == 2))
     )
-    return measure(products.mapInArrow(partial(_screen, threshold), "low bigint, high bigint, tile bigint, first bigint"))
+    members = products.mapInArrow(partial(_screen, threshold), "low bigint, high bigint, tile bigint, first bigint")
+    return measure(members)
 
 
 def _confirmed_links(distinct: Measured, members: Measured, threshold: float) -> DataFrame:

@@ -233,7 +233,7 @@ def _estimate(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iter
             left, right = _likely_pairs(similarity, seats, sizes, np.repeat(vector(batch["band"])[rows], sizes))
             roots, involved = local_roots(len(seats), left, right), np.union1d(left, right)
             ids, meetings = vector(seats.field("doc_id")), np.repeat(vector(batch["meeting"])[rows], sizes)
-            yield pa.record_batch({"meeting": meetings[involved], "first": ids[roots[involved]], "doc_id": ids[involved]})
+            yield pa.record_batch({"meeting": meetings, "first": ids[roots], "doc_id": ids}).take(involved)
 
 
 def _likely_pairs(

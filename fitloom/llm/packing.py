@@ -9,6 +9,7 @@ Sequences are opened only when the waiting pieces provably need them. A gap that
 waiting piece offers that many slots, so short pieces take few steps too.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -70,8 +71,8 @@ def sequences_needed(pieces: np.ndarray, gaps: np.ndarray) -> int:
     """
     capacity, sizes = len(pieces) - 1, np.arange(len(pieces))
     tokens, n_pieces, n_gaps = (np.cumsum(counts[::-1])[::-1] for counts in ((pieces - gaps) * sizes, pieces, gaps))
-    by_number = (-((n_gaps[size::size].sum() - n_pieces[size]) // (capacity // size)) for size in np.flatnonzero(pieces))
-    return int(max(0, -(-tokens.max() // capacity), *by_number))
+    unseated = {size: n_pieces[size] - n_gaps[size::size].sum() for size in np.flatnonzero(pieces)}
+    return math.ceil(max(0, tokens.max() / capacity, *(left / (capacity // size) for size, left in unseated.items())))
 
 
 def _place(items: Measured, capacity: int, tasks: int) -> DataFrame:
@@ -109,8 +110,8 @@ def _size_counts(state: DataFrame, capacity: int) -> np.ndarray:
 
 def _with_slots(state: DataFrame, longest: int) -> DataFrame:
     """Cut each gap into slots for the longest piece; the first slot also gets the remainder."""
-    slots = F.when(F.col("is_gap"), F.greatest(F.floor(F.col("size") / longest), F.lit(1))).otherwise(1)
-    sizes = F.array_prepend(F.array_repeat(F.lit(longest), (slots - 1).cast("int")), (F.col("size") - (slots - 1) * longest).cast("int"))
+    further = F.when(F.col("is_gap"), F.greatest((F.col("size") / longest).cast("int") - 1, F.lit(0))).otherwise(0)
+    sizes = F.array_prepend(F.array_repeat(F.lit(longest), further), F.col("size") - further * longest)
     return state.select("id", "rank", "is_gap", F.posexplode(sizes).alias("slot", "size"))
 
 

@@ -18,6 +18,7 @@ from fitloom.plans.partitioning import stack
 # The character classes: lower-case and caseless letters; upper-case letters, digits and sentence punctuation; the rest.
 _PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()\-\p{Pi}\p{Pf}、。，""")
+_CLASS_COUNT = len(_MARKED_CLASSES) + 2
 _SYMBOLS = "[#*$%&|<>]"
 
 
@@ -48,19 +49,7 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     Class shares are medians over the documents, so junk in the corpus does not become the norm.
     """
-    # One pass counts everything. A row is a short word, a class with its share of a text in thousandths, or else a
-    # text's length.
-    texts, size = _prepared(_texts(docs), rules), F.col("word_chars")
-    shares = F.transform("classes", lambda count: F.rint(1000.0 * count / size).cast("int"))
-    described = texts.withColumn("shares", F.when(size >= max(1, rules.min_characters), shares))
-    blanks = F.array_repeat(F.lit(None).cast("string"), len(_MARKED_CLASSES) + 3)
-    rows = described.select("language", "shares", F.size("words").alias("size"), "short").select(
-        "language", "shares", "size", F.posexplode(F.concat(blanks, "short")).alias("place", "word")
-    )
-    kind = F.when(F.col("word").isNull(), F.col("place") - 1).alias("kind")
-    count = F.sum(F.when(F.col("place") == 0, F.col("size")).otherwise(1)).alias("count")
-    counts = materialize(rows.groupBy("language", "word", kind, F.get("shares", kind).alias("share")).agg(count))
-
+    counts = materialize(_reference_counts(docs, rules))
     medians = (
         counts.where(F.col("share").isNotNull())
         .groupBy("language", "kind")
@@ -73,13 +62,15 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     commonest = ranked.select("language", F.struct("rank", "word", "count").alias("top"))
     sizes = counts.where(F.col("kind") == -1).select("language", F.col("count").alias("size"))
     parts = stack("part", {"medians": medians, "commonest": commonest, "sizes": sizes}).groupBy("language")
-    gathered = parts.agg(F.sum("size").alias("size"), *(F.sort_array(F.collect_list(n)).alias(n) for n in ("median", "top")))
+    lists = (F.sort_array(F.collect_list(name)).alias(name) for name in ("median", "top"))
+    gathered = parts.agg(F.sum("size").alias("size"), *lists).where(F.size("median") > 0)
+    other_words = (F.col("size") - total(F.col("top.count"))).cast("bigint")
     return measure(
-        gathered.where(F.size("median") > 0).select(
+        gathered.select(
             "language",
             F.col("median.share").alias("class_shares"),
             F.col("top.word").alias("common_words"),
-            F.array_append("top.count", (F.col("size") - total(F.col("top.count"))).cast("bigint")).alias("word_counts"),
+            F.array_append("top.count", other_words).alias("word_counts"),
         )
     )
 
@@ -133,6 +124,27 @@ def _texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def _reference_counts(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """All that the references need, from one pass. Per ``language``, a row has the ``count`` of one of these:
+
+    - a short ``word``;
+    - the documents in which the character class ``kind`` has this ``share``, in thousandths;
+    - all words, under the ``kind`` -1.
+    """
+    size = F.col("word_chars")
+    shares = F.transform("classes", lambda count: F.rint(1000.0 * count / size).cast("int"))
+    described = _prepared(_texts(docs), rules).select(
+        "language",
+        F.when(size >= max(1, rules.min_characters), shares).alias("shares"),
+        F.size("words").alias("size"),
+        F.concat(F.array_repeat(F.lit(None).cast("string"), 1 + _CLASS_COUNT), "short").alias("entries"),
+    )
+    rows = described.select("language", "shares", "size", F.posexplode("entries").alias("place", "word"))
+    kind = F.when(F.col("word").isNull(), F.col("place") - 1)
+    count = F.sum(F.when(kind == -1, F.col("size")).otherwise(1)).alias("count")
+    return rows.groupBy("language", "word", kind.alias("kind"), F.get("shares", kind).alias("share")).agg(count)
+
+
 def _prepared(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """Add ``words``, ``word_chars``, the lower-cased ``short`` words, ``marked`` characters and counts of ``classes``.
 
@@ -143,9 +155,11 @@ def _prepared(texts: DataFrame, rules: QualityRules) -> DataFrame:
     split = texts.select("*", F.inline(F.array(F.struct(words(F.col("text")).alias("words"), marked.alias("marked")))))
     short = F.transform(F.filter("words", lambda word: F.length(word) <= rules.common_word_length), F.lower)
     counts = F.array(*(F.regexp_count("marked", F.lit(f"[{members}]")) for members in _MARKED_CLASSES))
-    found = F.struct(F.length(F.array_join("words", "")).alias("word_chars"), short.alias("short"), counts.alias("counts"))
+    word_chars = F.length(F.array_join("words", ""))
+    found = F.struct(word_chars.alias("word_chars"), short.alias("short"), counts.alias("counts"))
     plain, rest = F.col("word_chars") - F.length("marked"), F.length("marked") - total(F.col("counts")).cast("int")
-    return split.select("*", F.inline(F.array(found))).withColumn("classes", F.concat(F.array(plain, rest), "counts"))
+    classes = F.concat(F.array(plain), "counts", F.array(rest))
+    return split.select("*", F.inline(F.array(found))).withColumn("classes", classes)
 
 
 def _word_counts() -> Column:

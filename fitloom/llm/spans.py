@@ -136,7 +136,8 @@ def _pack(spans: np.ndarray, keys: np.ndarray, buckets: int, settled: bool) -> p
     firsts = np.flatnonzero(run_heads(targets[order]))
     table = spans.take(order).view(np.uint8).reshape(-1, SPAN.itemsize)
     packed = pa.array([table[start:end].T.tobytes() for start, end in pairwise([*firsts, len(order)])], pa.binary())
-    return pa.record_batch({"bucket": targets[order[firsts]], "settled": np.full(len(firsts), settled), "spans": packed})
+    flags = np.full(len(firsts), settled)
+    return pa.record_batch({"bucket": targets[order[firsts]], "settled": flags, "spans": packed})
 
 
 def _unpack(packed: ArrowColumn) -> np.ndarray:

@@ -98,7 +98,8 @@ def _stretches(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[np.nd
         all_hashes, all_owners = words.hashes(), words.owners()
         for offset in range(0, len(all_hashes) - window + 1, _WINDOWS_AT_ONCE):
             part = slice(offset, offset + _WINDOWS_AT_ONCE + window - 1)
-            hashes, owners, last_owners = all_hashes[part], all_owners[part][: 1 - window], all_owners[part][window - 1 :]
+            hashes = all_hashes[part]
+            owners, last_owners = all_owners[part][: 1 - window], all_owners[part][window - 1 :]
             anchors, occurrences = window_anchors(hashes, window)
             cuts = np.flatnonzero(np.append(run_heads(occurrences, owners, last_owners), True))
             inside = owners[cuts[:-1]] == last_owners[cuts[:-1]]

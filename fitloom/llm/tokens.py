@@ -20,7 +20,7 @@ _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _BYTES_AT_ONCE = 8 << 20
 _REMEMBERED_WORDS = 1_000_000
 _WORD_BYTES_PER_CALL = 1 << 12
-# Texts that differ only in their white space, and their words.
+# Texts that differ only in their white space.
 _PROBE = ("it's a test, 12", " it's\n\na \t test,\r\n12 ")
 
 
@@ -61,7 +61,9 @@ class _Encoder:
         self._tokenizer = tokenizer
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         by_word = [token for word in _PROBE[0].split() for token in self._ids_of(word)]
-        self._drops_space = all(self._ids_of(text) == by_word for text in _PROBE)
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        spans_words = any(content.split() != [content] for content in added)
+        self._drops_space = not spans_words and all(self._ids_of(text) == by_word for text in _PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and the bounds of each text among them."""

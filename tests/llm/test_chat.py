@@ -14,7 +14,8 @@ EVENTS = (
     "conv_id bigint, sequence bigint, turn bigint, message_id bigint, kind string, role string, text string, "
     "edit_start int, edit_end int, part string, key string"
 )
-FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[SAYS]", "[/", "<", "s>", "&", "#", "60;", "&#38;", "😀", "\n"]
+FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[SAYS]", "[/", "<", "s>"]
+FRAGMENTS += ["&", "#", "60;", "&#38;", "😀", "\n"]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 
 

@@ -33,7 +33,7 @@ def made_up_prose(draw, function_words, count=300):
 
 def test_the_base_measures_agree_with_counting_by_hand(spark):
     draw = random.Random(7)
-    texts = ["".join(draw.choices(["a", "b", "é", "<#", " ", " ", "\n", "\r"], k=draw.randrange(400))) for _ in range(80)]
+    texts = ["".join(draw.choices([*"abé  \n\r", "<#"], k=draw.randrange(400))) for _ in range(80)]
     rows = [*enumerate(texts + ODD_TEXTS + ["la " * 30_000, "a a a a"]), (0, texts[0]), (None, "x\nx\n \n \nx ")]
     assert_rows(judge_quality(documents(spark, rows)).select(BASE), [measures_by_hand(*row) for row in rows])
 

@@ -64,8 +64,8 @@ def test_each_round_shortens_the_text_by_about_a_quarter():
 
 
 def test_removal_keeps_the_columns_and_drops_emptied_and_repeated_documents(spark, either_plan):
-    rows = [(1, "a b c\nd"), (1, "a b c\nd"), (2, "a b  c"), (3, "x\ta b c  y\n"), (4, None), (None, "a b c"), (1, None)]
-    docs = documents(spark, rows)
+    rows = [(1, "a b c\nd"), (1, "a b c\nd"), (2, "a b  c"), (3, "x\ta b c  y\n")]
+    docs = documents(spark, [*rows, (4, None), (None, "a b c"), (1, None)])
     kept = remove_repeated_words(docs, window=3)
     assert kept.dtypes == docs.dtypes
     theirs = ("theirs",) * len(CLASHING)
