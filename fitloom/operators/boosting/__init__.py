@@ -1,22 +1,31 @@
 """Regularised gradient-boosted trees (Chen and Guestrin, 2016) on sparse vectors.
 
-Growing one tree level takes a pass over the rows, and the models here have thousands of trees. Trees are
-therefore grown in *stages* whose trees share their passes:
+Every tree draws its own rows and features, and takes its splits and leaf values from the gradients that all trees
+before it leave. Rows lie on the executors in blocks of a bounded size (`columns`). For each level of a tree:
 
-1. One pass sums the gradients per feature and bin. Spark merges the sums by feature and keeps a fixed number
-   of promising splits, so nothing later grows with the number of features (`candidates`).
-2. One pass per level grows several different tree *shapes* from those splits (`growth`).
-3. One pass sums the Hessians over each pair of leaves. From that, the stage's trees take the shapes in turn,
-   and each gets its leaf values from the gradients that the trees before it leave behind: exactly so for
-   squared loss, and closely for logistic loss.
-4. One pass applies the trees to every row and measures the loss after each (`training`).
+1. Every block sums its gradients per node, feature and bin, for the lighter child of each split only.
+2. Spark reduces these sums by feature. Each reducer derives the heavier children from their parents, and finds
+   each node's best split among its features (`histograms`).
+3. One split per node returns, and the tree grows by a level (`growth`).
 
-With one tree per stage this is the textbook algorithm.
+The pass for a root also measures the tree before it, so a tree costs as many passes as it has levels. Where the rows
+make just one block there is nothing to reduce, and its task goes on from tree to tree. All sums are exact, so the
+number of blocks does not change the model.
 """
 
 from fitloom.operators.boosting.columns import MAX_BINS, Binning
 from fitloom.operators.boosting.settings import LOGISTIC, SQUARED, BoostSettings
-from fitloom.operators.boosting.training import Boosted, boost
+from fitloom.operators.boosting.training import BLOCK_SETTING, Boosted, boost
 from fitloom.operators.boosting.trees import Ensemble
 
-__all__ = ["LOGISTIC", "MAX_BINS", "SQUARED", "Binning", "BoostSettings", "Boosted", "Ensemble", "boost"]
+__all__ = [
+    "BLOCK_SETTING",
+    "LOGISTIC",
+    "MAX_BINS",
+    "SQUARED",
+    "Binning",
+    "BoostSettings",
+    "Boosted",
+    "Ensemble",
+    "boost",
+]

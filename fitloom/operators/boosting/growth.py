@@ -1,171 +1,101 @@
-"""Growing the trees of one stage from its candidate splits."""
+"""Growing a tree level by level, over rows that lie in many blocks or in one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import combinations, cycle, islice
-from typing import NamedTuple
+from operator import add
+from typing import Self
 
 import numpy as np
 from pyspark import RDD
 
-from fitloom.operators.boosting.candidates import Candidates
-from fitloom.operators.boosting.columns import MAX_BINS, Binning, Block
+from fitloom.operators.boosting.columns import Binning, Block
+from fitloom.operators.boosting.histograms import Family, Findings, Level
 from fitloom.operators.boosting.settings import BoostSettings
-from fitloom.operators.boosting.trees import Split, Tree, leaf_numbers, rows_by_leaf
-from fitloom.plans.blocks import cached, sum_blocks
-
-_CHUNK_ROWS = 512
-
-_Draft = list[tuple[int, int]]
-"""A shape whose splits are given as candidate numbers."""
-
-
-class _DrawnRows(NamedTuple):
-    """A block's drawn rows: one bit per row and candidate, set if the row goes right, and the derivatives."""
-
-    bits: np.ndarray
-    derivatives: np.ndarray
-    third_derivatives: np.ndarray
-
-    def goes_right(self, candidate: int, rows: np.ndarray) -> np.ndarray:
-        return (self.bits[:, candidate >> 3][rows] & (0x80 >> (candidate & 7))) != 0
-
-
-class _Node(NamedTuple):
-    """A node of a growing shape, with the sums of its rows and of those that each candidate sends right."""
-
-    shape: int
-    number: int
-    total: np.ndarray
-    right: np.ndarray | None = None
-
-
-def grow_stage(
-    blocks: RDD, candidates: Candidates, binning: Binning, settings: BoostSettings, stage: int, count: int
-) -> list[Tree]:
-    """The next ``count`` trees."""
-    splits = list(map(binning.split_at, candidates.cells, candidates.default_left))
-    drawn = cached(blocks.map(partial(_draw_rows, splits=splits, settings=settings, stage=stage)))
-    try:
-        drafts, leaf_sums = _grow_shapes(drawn, _SplitChooser(candidates, settings, stage), candidates, settings.depth)
-        values = _leaf_values(drawn, drafts, leaf_sums, settings, count)
-    finally:
-        drawn.unpersist()
-    shapes = [tuple((node, splits[candidate]) for node, candidate in draft) for draft in drafts]
-    return [Tree(shape, tuple(own.tolist())) for shape, own in zip(cycle(shapes), values)]
-
-
-def _draw_rows(block: Block, splits: Sequence[Split], settings: BoostSettings, stage: int) -> _DrawnRows:
-    derivatives = block.derivatives(settings, stage)
-    drawn = derivatives.any(axis=0)
-    sides = np.array([block.sides(split) for split in splits], dtype=bool).reshape(len(splits), len(drawn))
-    third = settings.third_derivatives(block.margins, derivatives[1])
-    return _DrawnRows(np.packbits(sides, axis=0).T[drawn], derivatives[:, drawn], third[drawn])
-
-
-class _SplitChooser:
-    """Picks each node's split, steering the shapes of a stage away from doing the same work twice.
-
-    All shapes see the same gradients. A chosen split will remove part of the error along it, so its gain, and
-    that of nearby thresholds of its feature, is discounted for the nodes that choose after it.
-    """
-
-    def __init__(self, candidates: Candidates, settings: BoostSettings, stage: int):
-        self.shapes = min(settings.shapes_per_stage, settings.trees_per_stage)
-        self._settings = settings
-        self._features = candidates.cells // MAX_BINS
-        self._allowed = [settings.draw(self._features, settings.column_share, stage, at) for at in range(self.shapes)]
-        self._discount = np.ones(len(self._features))
-        uses = settings.trees_per_stage / self.shapes
-        self._removed = 1 - (1 - settings.rate) ** uses if self.shapes > 1 else 0.0
-        right, total = candidates.right[1], candidates.total[1]
-        self._odds, self._variance = right / (total - right), right * (total - right) / total
-
-    def choose(self, node: _Node) -> int | None:
-        gains = self._settings.gains(node.right, node.total) * self._allowed[node.shape] * self._discount
-        if not gains.any():
-            return None
-        best = int(gains.argmax())
-        right, total = node.right[1, best], node.total[1]
-        covered = min(1.0, right * (total - right) / total / self._variance[best])
-        siblings = self._features == self._features[best]
-        # The squared correlation of two nested row sets is the ratio of their odds.
-        ratio = self._odds[siblings] / self._odds[best]
-        self._discount[siblings] *= (1 - self._removed * covered * np.minimum(ratio, 1 / ratio)) ** 2
-        return best
-
-
-def _grow_shapes(
-    drawn: RDD, chooser: _SplitChooser, candidates: Candidates, depth: int
-) -> tuple[list[_Draft], list[np.ndarray]]:
-    """Grow all shapes level by level, and return them with the sums of their leaves."""
-    drafts: list[_Draft] = [[] for _ in range(chooser.shapes)]
-    leaves = [{0: candidates.total} for _ in drafts]
-    frontier = [_Node(shape, 0, candidates.total, candidates.right) for shape in range(chooser.shapes)]
-    for level in range(1, depth + 1):
+from fitloom.operators.boosting.trees import Shape, Tree
+from fitloom.plans.blocks import cached
+
+_MOST_REDUCERS = 1024
+_BLOCKS_PER_REDUCER = 2
+
+
+class ManyBlocks:
+    """Passes over an RDD of blocks. The merged histograms stay on the executors, to serve as parents next."""
+
+    def __init__(self, blocks: RDD, width: int, settings: BoostSettings):
+        self._blocks, self._settings = blocks, settings
+        self._reducers = max(1, min(blocks.getNumPartitions() // _BLOCKS_PER_REDUCER, width, _MOST_REDUCERS))
+        self._added: tuple[Tree, ...] = ()
+        self._tree_number = 0
+        self._level: RDD | None = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._hold(None)
+
+    def begin_tree(self, number: int, after: Sequence[Tree]) -> Findings:
+        """Add trees to the margins, measure them, and search the root of the next."""
+        self._added, self._tree_number = (*self._added, *after), number
+        return self._search(partial(Level.root, settings=self._settings, tree_number=number), [])
+
+    def descend(self, shape: Shape, families: Sequence[Family]) -> Findings:
+        """Search the children of the nodes that were split last."""
+        return self._search(partial(Level.lighter_children, shape=shape, families=families), families)
+
+    def _search(self, summarise: Callable[[Block, np.ndarray], Level], families: Sequence[Family]) -> Findings:
+        settings, added, number, reducers = self._settings, self._added, self._tree_number, self._reducers
+
+        def own_level(block: Block) -> Level:
+            current = block.after(added)
+            return summarise(current, current.derivatives(settings, number))
+
+        parts = self._blocks.map(own_level).flatMap(lambda level: level.by_feature(reducers))
+        merged = (parts.union(self._level) if families else parts).reduceByKey(add, reducers)
+        level = cached(merged.mapValues(lambda summed: summed.children(families, settings)))
+        findings = level.values().map(lambda own: own.findings(settings)).reduce(Findings.better)
+        self._hold(level)
+        return findings
+
+    def _hold(self, level: RDD | None) -> None:
+        if self._level is not None:
+            self._level.unpersist()
+        self._level = level
+
+
+class OneBlock:
+    """The same passes over a single block, within its task."""
+
+    def __init__(self, block: Block, settings: BoostSettings):
+        self._block, self._settings = block, settings
+        self._derivatives, self._level = np.zeros(0, complex), Level({})
+
+    def begin_tree(self, number: int, after: Sequence[Tree]) -> Findings:
+        self._block = self._block.after(after)
+        self._derivatives = self._block.derivatives(self._settings, number)
+        return self._search(Level.root(self._block, self._derivatives, self._settings, number), [])
+
+    def descend(self, shape: Shape, families: Sequence[Family]) -> Findings:
+        lighter = Level.lighter_children(self._block, self._derivatives, shape, families)
+        return self._search(self._level + lighter, families)
+
+    def _search(self, summed: Level, families: Sequence[Family]) -> Findings:
+        self._level = summed.children(families, self._settings)
+        return self._level.findings(self._settings)
+
+
+def grow_tree(rows: ManyBlocks | OneBlock, root: Findings, binning: Binning, settings: BoostSettings) -> Tree:
+    """The greedy tree below a root that has been searched."""
+    shape, leaves, findings = [], dict(root.totals), root
+    for depth in range(1, settings.depth + 1):
         families = []
-        for node in frontier:
-            if (best := chooser.choose(node)) is not None:
-                drafts[node.shape].append((node.number, best))
-                left = _Node(node.shape, 2 * node.number + 1, node.total - node.right[:, best])
-                right = _Node(node.shape, 2 * node.number + 2, node.right[:, best])
-                del leaves[node.shape][node.number]
-                leaves[node.shape].update({left.number: left.total, right.number: right.total})
-                families.append((node, *sorted((left, right), key=lambda child: child.total[1])))
-        if level == depth or not families:
+        for node, choice in sorted(findings.choices.items()):
+            shape.append((node, binning.split_at(choice.cell, choice.default_left)))
+            children = {2 * node + 1: leaves.pop(node) - choice.right, 2 * node + 2: choice.right}
+            leaves |= children
+            families.append(Family(node, *sorted(children, key=lambda child: leaves[child].imag)))
+        if depth == settings.depth or not families:
             break
-        # Only the lighter child is summed; the heavier one is what remains of the parent.
-        wanted = [(lighter.shape, lighter.number) for _, lighter, _ in families]
-        sums = sum_blocks(drawn, partial(_node_sums, drafts=drafts, nodes=wanted, width=len(candidates.cells)))
-        frontier = []
-        for (parent, lighter, heavier), own in zip(families, sums):
-            children = (lighter._replace(right=own), heavier._replace(right=parent.right - own))
-            frontier += sorted(children, key=lambda child: child.number)
-    return drafts, [np.column_stack(list(own.values())) for own in leaves]
-
-
-def _node_sums(rows: _DrawnRows, drafts: Sequence[_Draft], nodes: Sequence[tuple[int, int]], width: int) -> np.ndarray:
-    reached = [rows_by_leaf(draft, len(rows.bits), rows.goes_right) for draft in drafts]
-    sums = np.zeros((len(nodes), 2, width))
-    for own, (shape, number) in zip(sums, nodes):
-        members = reached[shape][number]
-        for start in range(0, len(members), _CHUNK_ROWS):
-            chunk = members[start : start + _CHUNK_ROWS]
-            own += rows.derivatives[:, chunk] @ np.unpackbits(rows.bits[chunk], axis=1, count=width).astype(float)
-    return sums
-
-
-def _leaf_overlaps(rows: _DrawnRows, drafts: Sequence[_Draft]) -> np.ndarray:
-    """Each leaf's third-derivative sum and then, per pair of shapes, the Hessian sums that their leaves share."""
-    shapes = [(leaf_numbers(draft, len(rows.bits), rows.goes_right), len(draft) + 1) for draft in drafts]
-    thirds = (np.bincount(numbers, rows.third_derivatives, size) for numbers, size in shapes)
-    shared = (
-        np.bincount(numbers * other_size + other_numbers, rows.derivatives[1], size * other_size)
-        for (numbers, size), (other_numbers, other_size) in combinations(shapes, 2)
-    )
-    return np.concatenate([*thirds, *shared])
-
-
-def _leaf_values(
-    drawn: RDD, drafts: Sequence[_Draft], leaf_sums: Sequence[np.ndarray], settings: BoostSettings, count: int
-) -> list[np.ndarray]:
-    """The leaf values of ``count`` successive trees that take the shapes in turn.
-
-    A tree shifts the mean margin of any leaf by its own values, weighted by the Hessians that they share.
-    """
-    sums = np.hstack(leaf_sums)
-    ends = np.cumsum([len(draft) + 1 for draft in drafts])
-    leaves = list(map(slice, [0, *ends], ends))
-    thirds, shared = np.split(sum_blocks(drawn, partial(_leaf_overlaps, drafts=drafts)), [ends[-1]])
-    overlaps = np.diag(sums[1])
-    for one, other in combinations(leaves, 2):
-        pair = overlaps[one, other]
-        pair.flat, shared = np.split(shared, [pair.size])
-        overlaps[other, one] = pair.T
-    overlaps /= np.where(sums[1] > 0, sums[1], 1)
-
-    values, shifts = [], np.zeros(ends[-1])
-    for own in islice(cycle(leaves), count):
-        values.append(settings.leaf_values(settings.shifted(sums[:, own], thirds[own], shifts[own])))
-        shifts += values[-1] @ overlaps[own]
-    return values
+        findings = rows.descend(tuple(shape), families)
+    sums = np.array([leaves[node] for node in sorted(leaves)])
+    return Tree(tuple(shape), tuple(settings.leaf_values(sums).tolist()))

@@ -5,8 +5,8 @@ smallest norm, with the intercept outside the norm and the penalty. That choice
 and the predictions for unseen categories; MLlib's solver makes another.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+import math
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,21 +15,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.plans.batches import vector
-from fitloom.plans.blocks import cached, pack_blocks, sum_blocks
-from fitloom.plans.checkpoints import materialize
+from fitloom.plans.blocks import cached, pack_blocks
+from fitloom.plans.checkpoints import measure
+from fitloom.plans.partitioning import tasks_for
 
 DENSE_WIDTH_SETTING = "spark.fitloom.denseSolverWidth"
-DEFAULT_DENSE_WIDTH = 10_000
+DEFAULT_DENSE_WIDTH = 1_500
 MAX_WIDTH = 2_000_000
 
-# Directions weaker than this share of the strongest feature are rounding noise, and get no weight.
+# With every feature scaled to length 1, directions weaker than this are rounding noise, and get no weight.
 _NOISE_LEVEL = 1e-11
-_TOLERANCE = 1e-10
-_MOST_REFINEMENTS = 50
-_MOST_GRADIENT_STEPS = 5_000
-_PANEL = 256
-_MOST_PROBES = 32
-_CELLS_PER_BLOCK = 2_000_000
+# How far any one weight may be from its best value given the others, as a share of the targets' size: the aim, and
+# what is accepted once rounding stops all progress.
+_AIM, _ACCEPTED = 1e-11, 1e-9
+_MOST_STEPS = 20_000
+_STEPS_WITHOUT_PROGRESS = 20
+_MOST_DEFLATED = 1024
+_DEFLATION_VALUES = 8_000_000
+_FEWEST_CELLS_PER_TASK, _MOST_CELLS_PER_TASK = 400_000, 4_000_000
+_PANEL_VALUES = 1 << 22
 
 _Operator = Callable[[np.ndarray], np.ndarray]
 
@@ -43,18 +47,14 @@ class LinearFits(NamedTuple):
     rows: int
 
 
-class _Cells(NamedTuple):
-    row: np.ndarray
-    col: np.ndarray
-    value: np.ndarray
-
-
-class _Centre(NamedTuple):
-    """The row count, the means, and each centred feature's product with the target."""
+class _Margins(NamedTuple):
+    """The row count and the target's mean and size; per feature, its mean, squares and centred target product."""
 
     rows: float
-    means: np.ndarray
     target_mean: float
+    target_size: float
+    means: np.ndarray
+    squares: np.ndarray
     moments: np.ndarray
 
 
@@ -63,9 +63,9 @@ def solve(
 ) -> LinearFits:
     """Minimise the summed squared error plus ``alpha`` times the summed squared weights, for each alpha.
 
-    Up to the dense solver width the table is collected and factorised. A wider table stays on the executors
-    and is solved by conjugate gradients. Neither way reads the rows again. ``one_hot_sizes``, the categories of
-    each one-hot column, is optional and only speeds up the second way.
+    The table of a narrow model is collected and decomposed. A wider one stays on the executors and is solved by
+    conjugate gradients, which raise an `ArithmeticError` unless every weight settles. Neither way reads the rows
+    again. ``one_hot_sizes``, the categories of each one-hot column, is optional and sharpens the second way.
     """
     alphas = tuple(map(float, alphas))
     if not alphas or min(alphas) < 0:
@@ -73,152 +73,143 @@ def solve(
     if width > MAX_WIDTH:
         raise ValueError(f"A linear model has at most {MAX_WIDTH} features, not {width}.")
     if width <= int(products.sparkSession.conf.get(DENSE_WIDTH_SETTING, str(DEFAULT_DENSE_WIDTH))):
-        centre, weights = _solve_dense(products, width, alphas)
+        margins, weights = _solve_dense(products, width, alphas)
     else:
-        centre, weights = _solve_distributed(products, width, alphas, one_hot_sizes)
-    return LinearFits(alphas, weights, centre.target_mean - centre.means @ weights, int(centre.rows))
+        margins, weights = _solve_distributed(products, width, alphas, one_hot_sizes)
+    return LinearFits(alphas, weights, margins.target_mean - margins.means @ weights, int(margins.rows))
 
 
-def _cells(table: pa.Table) -> _Cells:
-    return _Cells(*(vector(table[name]) for name in _Cells._fields))
+def _cells(table: pa.Table) -> tuple[np.ndarray, ...]:
+    return tuple(vector(table[name]) for name in ("row", "col", "value"))
 
 
-def _centre(cells: _Cells, width: int) -> _Centre:
-    margin = np.zeros((width + 2, 2))
-    outer = cells.col >= width
-    margin[cells.row[outer], cells.col[outer] - width] = cells.value[outer]
-    rows, target_sum = margin[width]
+def _margins(table: pa.Table, width: int) -> _Margins:
+    row, col, value = _cells(table)
+    edges = col == width, col > width, row == col
+    sums, products, squares = (np.bincount(row, value * edge, width + 2) for edge in edges)
+    rows, target_sum = sums[width], products[width]
     if not rows:
         raise ValueError("A linear model needs at least one training row.")
-    means = margin[:width, 0] / rows
-    return _Centre(rows, means, target_sum / rows, margin[:width, 1] - means * target_sum)
-
-
-def _solve_dense(products: DataFrame, width: int, alphas: Sequence[float]) -> tuple[_Centre, np.ndarray]:
-    cells = _cells(products.toArrow())
-    centre = _centre(cells, width)
-    row, col, value = (part[cells.col < width] for part in cells)
-    gram = np.outer(centre.means, -centre.rows * centre.means)
-    gram[row, col] += value
-    gram[col, row] = gram[row, col]
-
-    noise = _NOISE_LEVEL * gram.diagonal().max(initial=centre.rows)
-    damped_inverse = _shifted_inverse(gram, noise)
-
-    def without_noise(step: np.ndarray) -> np.ndarray:
-        # `noise * damped_inverse` keeps the directions that the rows leave open and all but erases the others.
-        for _ in range(3):
-            step = step - noise * damped_inverse(step)
-        return step
-
-    def refined(alpha: float) -> np.ndarray:
-        inverse = _shifted_inverse(gram, alpha) if alpha > noise else damped_inverse
-        weights = np.zeros(width)
-        for _ in range(_MOST_REFINEMENTS):
-            step = without_noise(inverse(centre.moments - gram @ weights - alpha * weights))
-            weights += step
-            if np.linalg.norm(step) <= _TOLERANCE * np.linalg.norm(weights):
-                break
-        return weights
-
-    return centre, np.column_stack([refined(alpha) for alpha in alphas])
-
-
-def _shifted_inverse(gram: np.ndarray, shift: float) -> _Operator:
-    """Multiplication by the inverse of ``gram + shift * I``, by panels since NumPy has no triangular solve."""
-    diagonal = gram.diagonal().copy()
-    np.fill_diagonal(gram, diagonal + shift)
-    lower = np.linalg.cholesky(gram)
-    np.fill_diagonal(gram, diagonal)
-    panels = [slice(start, start + _PANEL) for start in range(0, len(gram), _PANEL)]
-    inverses = [np.linalg.inv(lower[panel, panel]) for panel in panels]
-
-    def apply(right_side: np.ndarray) -> np.ndarray:
-        result = right_side.copy()
-        for panel, inverse in zip(panels, inverses):
-            result[panel] = inverse @ (result[panel] - lower[panel, : panel.start] @ result[: panel.start])
-        for panel, inverse in zip(panels[::-1], inverses[::-1]):
-            result[panel] = result[panel] @ inverse
-            result[: panel.start] -= result[panel] @ lower[panel, : panel.start]
-        return result
+    means, size = sums[:width] / rows, math.sqrt(products[-1] / rows)
+    return _Margins(rows, target_sum / rows, size, means, squares[:width], products[:width] - means * target_sum)
+
 
-    return apply
+def _solve_dense(products: DataFrame, width: int, alphas: Sequence[float]) -> tuple[_Margins, np.ndarray]:
+    """Noise is told from signal with all features scaled alike, so a rare category counts beside any number of rows."""
+    table = products.toArrow()
+    margins, (row, col, value) = _margins(table, width), _cells(table)
+    gram = np.zeros((width + 2, width + 2))
+    gram[row, col] = gram[col, row] = value
+    centred = gram[:width, :width] - np.outer(margins.means, margins.rows * margins.means)
+
+    scales = 1 / np.sqrt(np.where(margins.squares > 0, margins.squares, 1))[:, None]
+    strengths, directions = np.linalg.eigh(scales * centred * scales.T)
+    is_open = strengths < _NOISE_LEVEL
+    fitted, left_open = scales * directions[:, ~is_open], np.linalg.qr(scales * directions[:, is_open]).Q
+    shortest = fitted - left_open @ (left_open.T @ fitted)
+    curvature, norms, pulls = np.diag(strengths[~is_open]), shortest.T @ shortest, margins.moments @ fitted
+    return margins, shortest @ np.column_stack([np.linalg.solve(curvature + alpha * norms, pulls) for alpha in alphas])
 
 
 def _solve_distributed(
     products: DataFrame, width: int, alphas: Sequence[float], one_hot_sizes: Sequence[int]
-) -> tuple[_Centre, np.ndarray]:
-    products = materialize(products)
-    is_inner = (F.col("row") < F.col("col")) & (F.col("col") < width)
-    edges = _cells(products.where(~is_inner).toArrow())
-    centre = _centre(edges, width)
-    squares = np.bincount(edges.row, edges.value * (edges.row == edges.col), width + 2)[:width]
-    spreads = squares - centre.rows * centre.means**2
-    scale = np.where(spreads > _NOISE_LEVEL * squares, spreads, np.inf)[:, None]
-    # The cells of the row count ensure that there is a block even if no two features meet.
-    blocks = cached(pack_blocks(products.where(is_inner | (F.col("row") == width)), _cells, _CELLS_PER_BLOCK))
+) -> tuple[_Margins, np.ndarray]:
+    """Steps from zero stay in the span of the rows, and so end at the smallest norm.
+
+    Scaling the features would leave that span. Damping the strongest directions does not, and saves as many steps.
+    """
+    stored, row, col = measure(products), F.col("row"), F.col("col")
+    margins = _margins(stored.frame.where((row == col) | (col >= width)).toArrow(), width)
+    upper = stored.frame.where(col < width)
+    mirrored = upper.union(upper.where(row < col).select(col, row, "value"))
+    spark, cells = products.sparkSession, 2 * stored.rows
+    count = min(math.ceil(cells / _FEWEST_CELLS_PER_TASK), tasks_for(spark, cells, _MOST_CELLS_PER_TASK))
+    blocks = cached(pack_blocks(mirrored.repartition(count, "row"), _matrix_rows))
 
     def multiply(vectors: np.ndarray) -> np.ndarray:
-        inner = sum_blocks(blocks, partial(_inner_product, vectors=vectors))
-        return inner + squares[:, None] * vectors - np.outer(centre.rows * centre.means, centre.means @ vectors)
+        result = -np.outer(margins.rows * margins.means, margins.means @ vectors)
+        for rows, values in blocks.map(lambda block: (block[0], _times(*block[1:], vectors))).collect():
+            result[rows] += values
+        return result
 
     try:
-        right_sides = np.tile(centre.moments[:, None], len(alphas))
-        weights = _conjugate_gradients(lambda x: multiply(x) + x * alphas, right_sides, scale + alphas)
-        open_directions = _null_space(multiply, scale, one_hot_sizes)
+        penalties, moments = np.array(alphas), _balanced(margins, one_hot_sizes)
+        units = margins.target_size * np.where(margins.squares > 0, margins.squares, np.inf)
+        return margins, _conjugate_gradients(
+            lambda weights: multiply(weights) + weights * penalties,
+            _deflation(multiply, margins, penalties),
+            np.tile(moments[:, None], len(alphas)),
+            np.maximum(units, np.finfo(float).tiny)[:, None],
+        )
     finally:
         blocks.unpersist()
-    return centre, weights - open_directions @ (open_directions.T @ weights)
-
-
-def _inner_product(cells: _Cells, vectors: np.ndarray) -> np.ndarray:
-    """The vectors times the symmetric matrix that has these cells above its diagonal."""
-    width = len(vectors)
-    row, col, value = (part[cells.col < width] for part in cells)
-    return np.column_stack(
-        [np.bincount(row, value * one[col], width) + np.bincount(col, value * one[row], width) for one in vectors.T]
-    )
 
 
-def _conjugate_gradients(multiply: _Operator, right_sides: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """A solution per column of ``right_sides``, preconditioned by the matrix's diagonal, ``scale``."""
+def _balanced(margins: _Margins, one_hot_sizes: Sequence[int]) -> np.ndarray:
+    """The moments, with those of each one-hot column that covers all rows summing to zero despite rounding."""
+    moments, start = margins.moments.copy(), len(margins.moments) - sum(one_hot_sizes)
+    for size in one_hot_sizes:
+        own, start = slice(start, start + size), start + size
+        if abs(margins.squares[own].sum() - margins.rows) < 0.5:
+            moments[own] -= margins.means[own] * moments[own].sum()
+    return moments
+
+
+def _matrix_rows(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+    """Some whole rows of the matrix: their numbers, where each one's cells begin, and the cells' columns and values."""
+    row, col, value = _cells(pa.Table.from_batches(batches).sort_by([("row", "ascending"), ("col", "ascending")]))
+    return *np.unique(row, return_index=True), col, value
+
+
+def _times(starts: np.ndarray, col: np.ndarray, value: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Matrix rows times vectors. Many vectors repay spreading the rows out, a panel at a time."""
+    width, count = vectors.shape
+    if len(value) * count < 8 * len(starts) * width:
+        return np.column_stack([np.add.reduceat(value * one.take(col), starts) for one in vectors.T])
+    bounds, step, parts = np.append(starts, len(value)), max(1, _PANEL_VALUES // width), []
+    for first in range(0, len(starts), step):
+        own = bounds[first : first + step + 1]
+        panel, cells = np.zeros((len(own) - 1, width)), slice(own[0], own[-1])
+        panel[np.repeat(np.arange(len(panel)), np.diff(own)), col[cells]] = value[cells]
+        parts.append(panel @ vectors)
+    return np.concatenate(parts)
+
+
+def _deflation(multiply: _Operator, margins: _Margins, penalties: np.ndarray) -> _Operator:
+    """A preconditioner that lowers the strongest directions to the weakest of them (Frangella et al., 2023)."""
+    width = len(margins.means)
+    basis = np.random.default_rng(0).standard_normal((width, min(width, _MOST_DEFLATED, _DEFLATION_VALUES // width)))
+    for _ in range(2):
+        basis = np.linalg.qr(multiply(basis)).Q
+    strengths, turned = np.linalg.eigh(basis.T @ multiply(basis))
+    is_strong = strengths > math.sqrt(_NOISE_LEVEL) * margins.squares.max()
+    strengths, directions = strengths[is_strong, None], basis @ turned[:, is_strong]
+    changes = (strengths[:1] + penalties) / (strengths + penalties) - 1
+    return lambda residuals: residuals + directions @ (changes * (directions.T @ residuals))
+
+
+def _conjugate_gradients(
+    multiply: _Operator, precondition: _Operator, right_sides: np.ndarray, units: np.ndarray
+) -> np.ndarray:
+    """A solution per column of ``right_sides``. Each residual is judged in its feature's own ``units``."""
     solution, residual = np.zeros_like(right_sides), right_sides.copy()
-    direction = residual / scale
-    error = (residual * direction).sum(axis=0)
-    goal = _TOLERANCE**2 * np.maximum(error, 1.0)
-    for _ in range(_MOST_GRADIENT_STEPS):
-        unsolved = error > goal
-        if not unsolved.any():
-            return solution
+    best, least_error, stalled = solution.copy(), np.full(solution.shape[1], np.inf), np.zeros(solution.shape[1])
+    direction, progress = np.zeros_like(solution), np.ones(solution.shape[1])
+    for _ in range(_MOST_STEPS):
+        error = np.abs(residual / units).max(axis=0)
+        improved = error < least_error
+        best[:, improved], least_error[improved] = solution[:, improved], error[improved]
+        stalled = np.where(improved, 0, stalled + 1)
+        running = least_error > np.where(stalled < _STEPS_WITHOUT_PROGRESS, _AIM, _ACCEPTED)
+        if not running.any():
+            return best
+        if not np.isfinite(error[running]).all():
+            break
+        eased = precondition(residual)
+        progress, earlier = (residual * eased).sum(axis=0), progress
+        direction = eased + np.divide(progress, earlier, out=np.zeros_like(progress), where=running) * direction
         image = multiply(direction)
-        length = np.divide(error, (direction * image).sum(axis=0), out=np.zeros_like(error), where=unsolved)
+        length = np.divide(progress, (direction * image).sum(axis=0), out=np.zeros_like(progress), where=running)
         solution += length * direction
         residual -= length * image
-        error, earlier_error = (residual**2 / scale).sum(axis=0), error
-        carried = np.divide(error, earlier_error, out=np.zeros_like(error), where=unsolved)
-        direction = residual / scale + carried * direction
-    raise ArithmeticError(f"The linear fit did not converge in {_MOST_GRADIENT_STEPS} steps.")
-
-
-def _null_space(multiply: _Operator, scale: np.ndarray, one_hot_sizes: Sequence[int]) -> np.ndarray:
-    """An orthonormal basis of the weight changes that change no fitted value.
-
-    What solving fails to recover of any vector is such a change. Raising all weights of a one-hot column usually
-    is one, so those are tried first; random vectors follow until one of them finds nothing new.
-    """
-    width, random = len(scale), np.random.default_rng(0)
-
-    def extended(basis: np.ndarray, probes: np.ndarray) -> np.ndarray:
-        lost = probes - _conjugate_gradients(multiply, multiply(probes), scale)
-        directions, strengths, _ = np.linalg.svd(lost - basis @ (basis.T @ lost), full_matrices=False)
-        return np.hstack([basis, directions[:, strengths > 1e-3]])
-
-    basis, count = np.empty((width, 0)), 4
-    if one_hot_sizes:
-        columns = np.repeat(np.eye(len(one_hot_sizes)), one_hot_sizes, axis=0)
-        basis = extended(basis, np.pad(columns, [(width - len(columns), 0), (0, 0)]))
-    while True:
-        known, basis = basis.shape[1], extended(basis, random.standard_normal((width, count)))
-        if basis.shape[1] < known + count:
-            return basis
-        count = min(4 * count, _MOST_PROBES)
+    raise ArithmeticError(f"The linear fit did not converge; a weight is still off by {least_error.max():.1e}.")

@@ -4,29 +4,22 @@ Such a pass has nothing to optimise, and planning it would take longer than runn
 are held as an RDD. Lost blocks are recomputed from their lineage like any other partition.
 """
 
-import gc
-import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
-from fitloom.plans.batches import rebatch
 
-_BLOCK_BYTES = 64 << 20
-_FAN_IN = 8
+def pack_blocks(frame: DataFrame, pack: Callable[[Iterable[pa.RecordBatch]], Any]) -> RDD:
+    """Turn each partition that has rows into one block. The caller sizes the partitions."""
 
-
-def pack_blocks(frame: DataFrame, pack: Callable[[pa.Table], Any], max_rows: int) -> RDD:
-    """Turn each bounded run of a partition's rows into one block."""
-
-    def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in rebatch(batches, max_rows, _BLOCK_BYTES):
-            yield pa.record_batch({"block": [cloudpickle.dumps(pack(rows))]})
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            yield pa.record_batch({"block": [cloudpickle.dumps(pack(chain([first], batches)))]})
 
     return frame.mapInArrow(pack_partition, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
@@ -34,47 +27,3 @@ def pack_blocks(frame: DataFrame, pack: Callable[[pa.Table], Any], max_rows: int
 def cached(blocks: RDD) -> RDD:
     """Keep the blocks on the executors, on disk where memory runs out."""
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def sum_blocks(blocks: RDD, partial_sum: Callable[[Any], np.ndarray]) -> np.ndarray:
-    """Add up one array per block, in a tree, so that no process receives more than a few of them."""
-    return blocks.mapPartitions(_settled).map(partial_sum).treeReduce(np.add, _tree_depth(blocks))
-
-
-def reduce_buckets(
-    blocks: RDD,
-    buckets: int,
-    split: Callable[[Any], Iterable[Any]],
-    merge: Callable[[Any, Any], Any],
-    finish: Callable[[Any], Any],
-) -> list[Any]:
-    """Reduce a result that is too large for one process, and return what ``finish`` makes of each bucket.
-
-    ``split`` yields a block's part of every bucket in turn. Parts are merged in as many shuffles as it takes
-    for no task to receive more than a few partitions' worth.
-    """
-    blocks, lanes = blocks.mapPartitions(_settled), blocks.getNumPartitions()
-    if buckets == 1:
-        return [finish(blocks.flatMap(split).treeReduce(merge, _tree_depth(blocks)))]
-
-    def keyed(lane: int, own: Iterable[Any]) -> Iterator[tuple[int, Any]]:
-        return ((lane * buckets + bucket, part) for block in own for bucket, part in enumerate(split(block)))
-
-    parts = blocks.mapPartitionsWithIndex(keyed)
-    while True:
-        lanes = math.ceil(lanes / (_FAN_IN * buckets))
-        tasks = lanes * buckets
-        parts = parts.map(lambda pair, tasks=tasks: (pair[0] % tasks, pair[1])).reduceByKey(merge, tasks, int)
-        if lanes == 1:
-            return parts.values().map(finish).collect()
-
-
-def _settled(blocks: Iterable[Any]) -> Iterable[Any]:
-    """Exempt a worker's imported modules from the garbage collection after each task, which halves a short pass."""
-    if not gc.get_freeze_count():
-        gc.freeze()
-    return blocks
-
-
-def _tree_depth(blocks: RDD) -> int:
-    return max(1, math.ceil(math.log(blocks.getNumPartitions(), _FAN_IN)))

@@ -1,7 +1,6 @@
 from itertools import accumulate
 from types import SimpleNamespace
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,13 +89,7 @@ def test_actions_run_together_keep_their_order_and_errors(spark):
         together(spark, spark.range(3).count, lambda: 1 / 0)
 
 
-@pytest.mark.parametrize("buckets", [1, 2])
-def test_many_partitions_are_reduced_in_steps(spark, buckets):
-    packed = blocks.pack_blocks(spark.range(200, numPartitions=20), lambda rows: rows["id"].to_numpy(), max_rows=5)
-
-    def split(ids):
-        return (ids[ids % buckets == bucket].sum() for bucket in range(buckets))
-
-    expected = [sum(range(bucket, 200, buckets)) for bucket in range(buckets)]
-    assert blocks.reduce_buckets(packed, buckets, split, np.add, int) == expected
-    assert blocks.sum_blocks(packed, np.sum) == sum(expected)
+def test_each_partition_with_rows_becomes_one_block(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    rows = spark.range(15, numPartitions=3).where("id < 9")
+    assert blocks.pack_blocks(rows, lambda batches: sum(map(len, batches))).collect() == [5, 4]
