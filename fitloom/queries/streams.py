@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.jobs import house_linear, review_perceptron
-from fitloom.operators.perceptron import Perceptron, shards_for
+from fitloom.operators.perceptron import Perceptron
 from fitloom.plans.checkpoints import scratch_path
 from fitloom.queries.folders import split_paths, table_path
 from fitloom.sources.houses import read_houses
@@ -66,7 +66,7 @@ def review_scoring(spark: SparkSession, folder: str) -> DataFrame:
 def review_online_perceptron(spark: SparkSession, folder: str) -> DataFrame:
     """Dev scores of a perceptron that saw each streamed training sentence once."""
     (train, dev), output = split_paths(folder, "review", "train", "dev"), _output(spark)
-    reviews.learn_online(spark, train, output, shards_for(spark.read.parquet(train).count())).query.awaitTermination()
+    reviews.learn_online(spark, train, output).query.awaitTermination()
     model = Perceptron.load(spark, f"{output}/tables")
     scored = review_perceptron.label_sentences(model, read_reviews(spark, dev)).drop("sentence")
     return scored.withColumn("rows_seen", F.lit(model.visits).cast("bigint"))
