@@ -63,6 +63,7 @@ JOBS: dict[str, dict[str, Callable[..., JobResult | StreamJob]]] = {
         "predict-categorical": house_linear.predict_categorical,
         "explain-typed": house_linear.explain_typed,
         "predict-typed": house_linear.predict_typed,
+        "predict-from-files": house_linear.predict_from_files,
         "predict-ridge": house_linear.tune_ridge_and_predict,
         "trace-weights": house_linear.trace_weights,
         "rank-models": house_linear.rank_models,

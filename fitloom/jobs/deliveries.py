@@ -7,22 +7,22 @@ raw text and the reason, to ``records/status=rejected``.
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.jobs.results import JobResult
+from fitloom.jobs.results import JobResult, staged
 from fitloom.plans.checkpoints import measure
 from fitloom.sources import houses, income, reviews
 from fitloom.sources.deliveries import Checked, read_delivery
 from fitloom.sources.tables import Source
-from fitloom.sources.versions import Versions
 
 
 def _load(spark: SparkSession, checked: Checked, output: str) -> JobResult:
     records = checked.records.withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
-    with Versions(spark, output).publish() as version:
-        records.write.partitionBy("status").parquet(f"{version.path}/records")
-        written = spark.read.schema(records.schema).parquet(f"{version.path}/records")
-        report = {"rejected": dict(written.where("status = 'rejected'").groupBy("reason").count().collect())}
-        version.details["report"] = report
-    return JobResult(Checked(written.where("status = 'accepted'").drop("status")).accepted, report, version.path)
+    reader = spark.read.schema(records.schema)
+    with staged(spark, output, ["records"]) as run:
+        records.write.partitionBy("status").parquet(f"{run.path}/records")
+        rejected = reader.parquet(f"{run.path}/records").where("status = 'rejected'")
+        report = run.details["report"] = {"rejected": dict(rejected.groupBy("reason").count().collect())}
+    accepted = reader.parquet(f"{output}/records").where("status = 'accepted'").drop("status")
+    return JobResult(Checked(accepted).accepted, report, output)
 
 
 def load_income(spark: SparkSession, delivery: Source, output: str) -> JobResult:

@@ -23,7 +23,7 @@ from fitloom.operators.neighbours import (
 )
 from fitloom.operators.one_hot import UNSEEN
 from fitloom.operators.profile import cardinalities
-from fitloom.plans.checkpoints import materialize
+from fitloom.plans.checkpoints import materialize, scratch_path
 from fitloom.plans.partitioning import stack, together
 from fitloom.sources.income import FEATURES, HIGH, LOW, read_income
 from fitloom.sources.tables import Source
@@ -35,8 +35,6 @@ DEFAULT_RANGE = (0.0, 2.0)
 """Scaled to this range, a number's whole spread weighs as much as one differing category."""
 BOTH_NORMS = ("euclidean", "manhattan")
 
-_REPORTED_GROUPS = 1000
-
 
 @dataclass(frozen=True)
 class IncomeClassifier:
@@ -176,20 +174,27 @@ def sweep(
 
 
 def audit_groups(
-    spark: SparkSession, train: Source, dev: Source, attributes: Sequence[str] = ("sex", "race"), k: int = DEFAULT_K
+    spark: SparkSession,
+    train: Source,
+    dev: Source,
+    attributes: Sequence[str] = ("sex", "race"),
+    k: int = DEFAULT_K,
+    output: str | None = None,
 ) -> JobResult:
-    """Compare actual with predicted positive rates in each group of dev rows, to see whom the model favours."""
+    """Compare actual with predicted positive rates in each group of dev rows, to see whom the model favours.
+
+    All groups are written as CSV (``groups``), with two decimals and each attribute's largest first. Without an
+    ``output`` they go to the shared folder.
+    """
     training, held_out = read_income(spark, train), read_income(spark, dev, [*FEATURES, *attributes])
     model = IncomeClassifier.fit(training, k)
     classified = model.classify(stack("split", {"train": training, "dev": held_out}))
     scored = materialize(classified.select("split", "label", "predicted", *map(named, attributes)))
     groups = metrics.group_rates(scored.where(F.col("split") == "dev"), attributes, F.col("label"), F.col("predicted"))
-    largest = groups.orderBy(F.desc("n_rows"), "group_value").limit(_REPORTED_GROUPS)
-    shown = report_rows(
-        largest.withColumns({name: round_half_even(F.col(name), 2) for name in ("actual_pos_pct", "predicted_pos_pct")})
-    )
-    by_attribute = {f"by_{name}": [row for row in shown if row["attribute"] == name] for name in attributes}
-    return JobResult(groups, _split_rates(scored) | by_attribute)
+    rounded = {name: round_half_even(F.col(name), 2) for name in ("actual_pos_pct", "predicted_pos_pct")}
+    listed = groups.withColumns(rounded).orderBy("attribute", F.desc("n_rows"), "group_value")
+    report = _split_rates(scored)
+    return JobResult(groups, report, publish(output or scratch_path(spark, "audit"), report, csv={"groups": listed}))
 
 
 def ablate_features(spark: SparkSession, train: Source, dev: Source, k: int = DEFAULT_K) -> JobResult:

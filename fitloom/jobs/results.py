@@ -2,21 +2,24 @@
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.plans.partitioning import together
 from fitloom.sources.csv_files import write_csv
-from fitloom.sources.versions import Versions
+from fitloom.sources.versions import Folder, Version, Versions
 
 log = logging.getLogger(__name__)
 
 Report = dict[str, Any]
 
+_RUNS = "runs"
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -36,6 +39,27 @@ def report_rows(summary: DataFrame) -> list[Report]:
     return [row.asDict() for row in summary.collect()]
 
 
+@contextmanager
+def staged(spark: SparkSession, output: str, names: Collection[str]) -> Iterator[Version]:
+    """Yield a run in which to write these folders. Once all are complete, each moves to ``<output>/<name>``.
+
+    Runs and their reports lie under ``<output>/runs``. What an earlier run left at a folder's place is kept in this
+    run's ``replaced``. A folder of that name which no run has put there is an error.
+    """
+    folder, runs = Folder(spark, output), Versions(spark, f"{output}/{_RUNS}")
+    owned = earlier.details["folders"] if (earlier := runs.latest()) else []
+    if foreign := [name for name in names if name not in owned and folder.has(name)]:
+        raise FileExistsError(f"{folder.path} already has {foreign}, which no earlier run wrote.")
+    with runs.publish() as run:
+        run.details["folders"] = sorted({*owned, *names})
+        yield run
+    for name in names:
+        if folder.has(name):
+            folder.make(f"{_RUNS}/{run.name}/replaced")
+            folder.move(name, f"{_RUNS}/{run.name}/replaced/{name}")
+        folder.move(f"{_RUNS}/{run.name}/{name}", name)
+
+
 def publish(
     output: str,
     report: Report,
@@ -43,14 +67,14 @@ def publish(
     csv: Mapping[str, DataFrame] | None = None,
     tables: Mapping[str, DataFrame] | None = None,
 ) -> str:
-    """Write CSV and Parquet folders with the report as one new version of ``output``, and return its path."""
+    """Put each CSV or Parquet folder at ``<output>/<name>``, as `staged` does, and return ``output``."""
     csv, tables = csv or {}, tables or {}
     spark = next(iter({**csv, **tables}.values())).sparkSession
-    with Versions(spark, output).publish() as version:
+    with staged(spark, output, [*csv, *tables]) as run:
         together(
             spark,
-            *(partial(write_csv, frame, f"{version.path}/{name}") for name, frame in csv.items()),
-            *(partial(frame.write.parquet, f"{version.path}/{name}") for name, frame in tables.items()),
+            *(partial(write_csv, frame, f"{run.path}/{name}") for name, frame in csv.items()),
+            *(partial(frame.write.parquet, f"{run.path}/{name}") for name, frame in tables.items()),
         )
-        version.details["report"] = report
-    return version.path
+        run.details["report"] = report
+    return output

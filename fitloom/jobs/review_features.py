@@ -54,12 +54,10 @@ def _fit_tfidf(spark: SparkSession, train: Source, blocks: Sequence[str]) -> TfI
 
 
 def export_csv(spark: SparkSession, train: Source, output: str) -> JobResult:
-    """Write the labelled sentences as CSV sorted by id (``sentences``), and give the rows as read back.
-
-    A rerun publishes a new version, which replaces the earlier one as the output's current content.
-    """
+    """Write the labelled sentences as CSV sorted by id (``sentences``), and give the rows as read back."""
     path = publish(output, {}, csv={"sentences": sort_evenly(read_reviews(spark, train), "id")})
-    return JobResult(conform(read_csv(spark, f"{path}/sentences", line_end="\n"), REVIEW_TYPES), path=path)
+    written = read_csv(spark, f"{path}/sentences", multi_line=True, line_end="\n")
+    return JobResult(conform(written, REVIEW_TYPES), path=path)
 
 
 def balance_classes(spark: SparkSession, train: Source, dev: Source) -> JobResult:

@@ -1,8 +1,26 @@
 """Headed CSV files: quotes are doubled, backslashes are ordinary and nothing is trimmed."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from fitloom.functions.values import named
+from fitloom.plans.checkpoints import materialize, measure
+from fitloom.plans.joins import lookup
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "ignoreTrailingWhiteSpace": False}
+# Spark puts a record here, as written, if it has more or fewer fields than the schema.
+_RAW = "_raw_record"
+
+
+def split_record(text: Column, skip_spaces: bool = False, separator: str = ",") -> Column:
+    """The fields of a record, still wrapped in their quotes."""
+    # Possessive quantifiers keep long quoted fields off the regex stack.
+    field = '("(?:[^"]++|"")*+"|[^{0}]*+){0}'.format(re.escape(separator))
+    pattern = r"\G" + (" *+" if skip_spaces else "") + field
+    return F.regexp_extract_all(F.concat(text, F.lit(separator)), F.lit(pattern), 1)
 
 
 def read_csv(
@@ -11,17 +29,52 @@ def read_csv(
     *,
     separator: str = ",",
     skip_spaces: bool = False,
-    multi_line: bool = True,
+    multi_line: bool = False,
     line_end: str | None = None,
 ) -> DataFrame:
     """Read files that share a header, with every field as literal text: empty and absent fields give ''.
 
-    ``skip_spaces`` drops the spaces before a field. Turn ``multi_line`` off where no field holds a line
-    break, so that Spark can split large files. Line ends are detected unless ``line_end`` names them.
-    A file whose header differs from the others fails the read.
+    ``skip_spaces`` drops the spaces before a field. ``multi_line`` allows line breaks in fields, but then Spark
+    cannot split a large file. Line ends are detected unless ``line_end`` names them.
+
+    The read fails, naming the file, on a header that differs from the others, on a record with more fields than
+    its header, and on one that a line break has torn apart.
     """
     reader = spark.read.options(**_DIALECT, ignoreLeadingWhiteSpace=skip_spaces, enforceSchema=False)
-    return reader.csv(path, sep=separator, multiLine=multi_line, lineSep=line_end).na.fill("")
+    layout = {"sep": separator, "multiLine": multi_line, "lineSep": line_end, "columnNameOfCorruptRecord": _RAW}
+    names = reader.csv(path, **layout).columns
+    rows = reader.csv(path, StructType([StructField(name, StringType()) for name in (*names, _RAW)]), **layout)
+
+    # Spark counts the fields of a record only if all columns are read, so the test refers to all of them.
+    fields, raw = F.array(*map(named, names)), _as_written(F.col(_RAW))
+    is_overlong = F.size(split_record(raw, skip_spaces, separator)) > F.size(F.reverse(fields))
+    is_torn = F.lit(not multi_line) & (F.regexp_count(raw, F.lit('"')) % 2 == 1)
+    fault = F.when(is_torn, "an unclosed quote").when(is_overlong, "more fields than the header")
+    complaint = F.format_string("A record in %s has %s: %s", "_metadata.file_path", fault, F.left(raw, F.lit(200)))
+    return rows.where(F.when(fault.isNull(), True).otherwise(F.raise_error(complaint))).drop(_RAW).na.fill("")
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all files under ``path`` as they are written, for files that each have a header of their own.
+
+    Returns ``file``, ``record_no`` and ``raw_text``. The number is 0 for a header and rises, with gaps, after it.
+    Blank lines are no records. Fields may hold line breaks, so each file is read by one task.
+    """
+    reader = spark.read.options(**_DIALECT | {"header": False}, multiLine=True, recursiveFileLookup=True)
+    rows = reader.csv(path, f"only string, {_RAW} string", columnNameOfCorruptRecord=_RAW, lineSep="\n")
+    only = F.regexp_replace("only", r"\r\z", "")
+    quoted = F.concat(F.lit('"'), F.replace(only, F.lit('"'), F.lit('""')), F.lit('"'))
+    text = F.coalesce(_as_written(F.col(_RAW)), F.when(only.rlike('[",\r\n]'), quoted).otherwise(only))
+    placed = rows.select(F.col("_metadata.file_path").alias("file"), text.alias("raw_text"))
+    stored = materialize(placed.withColumn("place", F.monotonically_increasing_id())).where(F.col("raw_text") != "")
+    firsts = measure(stored.groupBy("file").agg(F.min("place").alias("first")))
+    record_no = (F.col("place") - F.col("first")).alias("record_no")
+    return lookup(stored, firsts, "file").select("file", record_no, "raw_text")
+
+
+def _as_written(raw: Column) -> Column:
+    """The parser's copy of a record, without the blank lines that it passed on the way there."""
+    return F.ltrim(raw, F.lit("\r\n"))
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

@@ -11,15 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.plans.checkpoints import Measured
-from fitloom.plans.codegen import allow_wide_projections
 from fitloom.plans.joins import lookup
-from fitloom.plans.partitioning import spread
+from fitloom.plans.partitioning import spread, stack
+from fitloom.sources.csv_files import read_records, split_record
 from fitloom.sources.tables import Source, conform, open_source
 
 DELIVERY_TYPES = {"file_id": "bigint", "record_no": "bigint", "split": "string", "raw_text": "string"}
 
-# One field and its comma. Possessive quantifiers keep long quoted fields off the regex stack.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+OVERLONG = "more fields than the header"
+
 _IS_HEADER = "record_no = 0"
 
 
@@ -44,10 +44,10 @@ def read_delivery(spark: SparkSession, source: Source, splits: Sequence[str] | N
     return spread(delivery if splits is None else delivery.where(F.col("split").isin(list(splits))))
 
 
-def split_record(text: Column, skip_spaces: bool = False) -> Column:
-    """The fields of a record, still wrapped in their quotes."""
-    pattern = r"\G" + (" *+" if skip_spaces else "") + _FIELD
-    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(pattern), 1)
+def delivery_of_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The headed CSV files under each split's path as a delivery table, in which a file's id is its path."""
+    files = stack("split", {split: read_records(spark, path) for split, path in paths.items()})
+    return files.withColumnRenamed("file", "file_id")
 
 
 def unquote(field: Column) -> Column:
@@ -100,7 +100,6 @@ def with_places(layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def with_named_fields(placed_records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the columns that `with_places` located, as text."""
-    allow_wide_projections(placed_records.sparkSession)
     picked = placed_records.withColumn("_picked", F.explode(F.array(F.transform("places", field_at))))
     return picked.withColumns({name: F.col("_picked")[at] for at, name in enumerate(columns)}).drop("_picked")
 
@@ -123,7 +122,7 @@ def check_records(parsed: DataFrame, faults: Mapping[str, Column], columns: Sequ
 def record_faults(*whole_number_columns: str) -> dict[str, Column]:
     """The usual faults: too many fields, or a parsed whole-number column that came out null."""
     unparsed = {f"{name} is not a whole number": F.col(name).isNull() for name in whole_number_columns}
-    return {"more fields than the header": F.col("overlong"), **unparsed}
+    return {OVERLONG: F.col("overlong"), **unparsed}
 
 
 def record_shapes(delivery: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """House sales: an id, any number of features and a price. Column names are read in lower case."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from fitloom.functions.values import named, parse_number, parse_whole_number, without_markers
-from fitloom.plans.checkpoints import measure
+from fitloom.plans.checkpoints import materialize, measure
 from fitloom.sources import deliveries
 from fitloom.sources.tables import (
     Source,
@@ -131,6 +132,47 @@ def parse_house_delivery(delivery: DataFrame, types: Mapping[str, str]) -> deliv
     return deliveries.check_records(parsed, deliveries.record_faults("id"), ["split", *map(named, types)])
 
 
+class InferredHouses(NamedTuple):
+    """The usable records of a delivery as ``split`` and typed ``house``, and the others with a reason."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+    def houses(self, split: str) -> DataFrame:
+        return self.accepted.where(F.col("split") == split).select("house.*")
+
+
+def infer_houses(delivery: DataFrame) -> InferredHouses:
+    """Type a delivery without a schema, by its usable training records. The case of names does not matter.
+
+    A record needs a whole-number id and, unless it is a test record, a price that is not negative. A column is
+    numeric if all its present training fields are numbers; a code column holds whole numbers; the rest is text.
+    """
+    headers = materialize(deliveries.headers(delivery, lower_case=True))
+    named_in_training = headers.where(F.col("split") == "train").select(F.explode("names")).distinct()
+    features = sorted({name for (name,) in named_in_training.collect()} - {"id", PRICE})
+    columns = ["id", PRICE, *features]
+    records = deliveries.records(delivery, measure(deliveries.with_places(headers, columns)))
+    records = records.withColumn("values", F.explode(F.array(F.transform("places", deliveries.field_at))))
+
+    def field(name: str) -> Column:
+        return F.col("values")[columns.index(name)]
+
+    has_price = F.coalesce(parse_number(field(PRICE)) >= 0, F.lit(False))
+    faults = {
+        deliveries.OVERLONG: F.col("overlong"),
+        "id is not a whole number": parse_whole_number(field("id")).isNull(),
+        "the price is negative or no number": (F.col("split") != "test") & ~has_price,
+    }
+    checked = deliveries.Checked(materialize(deliveries.check_records(records, faults, ["split", "values"]).records))
+    texts = checked.accepted.where(F.col("split") == "train").select(*(field(name).alias(name) for name in features))
+    is_text = {name: kind == "string" for name, kind in infer_types(texts, features).items()}
+    readers = {name: without_markers if is_text.get(name) else parse_number for name in columns}
+    readers |= dict.fromkeys({"id", *CODE_COLUMNS} & set(columns), parse_whole_number)
+    typed = F.struct(*(read(field(name)).alias(name) for name, read in readers.items()))
+    return InferredHouses(materialize(checked.accepted.select("split", typed.alias("house"))), checked.rejected)
+
+
 def delivered_schema(delivery: DataFrame) -> DataFrame:
     """Per header name as spelled: its present and missing fields, inferred type and role."""
     layouts = measure(deliveries.headers(delivery))

@@ -27,8 +27,10 @@ def is_csv(spark: SparkSession, source: Source) -> bool:
     return source.endswith(_CSV_SUFFIXES) or next(data_files, "").endswith(_CSV_SUFFIXES)
 
 
-def open_source(spark: SparkSession, source: Source, *, skip_spaces: bool = False) -> DataFrame:
-    """The rows of a source; CSV fields come as literal text."""
+def open_source(
+    spark: SparkSession, source: Source, *, skip_spaces: bool = False, multi_line: bool = False
+) -> DataFrame:
+    """The rows of a source. CSV fields come as literal text, and the session may overrule ``multi_line``."""
     if isinstance(source, DataFrame):
         return source
     if source.startswith(_TABLE_PREFIX):
@@ -36,7 +38,7 @@ def open_source(spark: SparkSession, source: Source, *, skip_spaces: bool = Fals
     if not is_csv(spark, source):
         return spark.read.parquet(source)
     separator = spark.conf.get(CSV_SEPARATOR_SETTING, ",")
-    multi_line = spark.conf.get(CSV_MULTI_LINE_SETTING, "true").lower() == "true"
+    multi_line = spark.conf.get(CSV_MULTI_LINE_SETTING, str(multi_line)).lower() == "true"
     return read_csv(spark, source, separator=separator, skip_spaces=skip_spaces, multi_line=multi_line)
 
 

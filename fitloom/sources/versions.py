@@ -45,6 +45,11 @@ class Folder:
     def make(self, name: str) -> None:
         self._files.mkdirs(self._child(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is free, in a folder that exists."""
+        if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not move {self.path}/{name} to {new_name}.")
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file, or None if there is none."""
         if not self.has(name):
@@ -88,8 +93,8 @@ class Versions:
         self.path = self._folder.path
         self._known: list[str] = []
 
-    def _names(self) -> list[str]:
-        """All version names. The folder is listed once, so a stream does not slow down as they add up."""
+    def names(self) -> list[str]:
+        """All version names, complete or not. The folder is listed only once, however long a stream runs."""
         if not self._known:
             self._known = sorted(filter(_VERSION_NAME.fullmatch, self._folder.names()))
         while self._folder.has(name := _name_after(self._known)):
@@ -102,13 +107,13 @@ class Versions:
             if details is not None:
                 yield Version(name, f"{self.path}/{name}", details)
 
-    def all(self, since: str = "") -> list[Version]:
-        """The complete versions, oldest first, from the one named ``since`` on."""
-        return list(self._complete([name for name in self._names() if name >= since]))
+    def all(self) -> list[Version]:
+        """The complete versions, oldest first."""
+        return list(self._complete(self.names()))
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
-        return next(self._complete(self._names()[::-1]), None)
+        return next(self._complete(self.names()[::-1]), None)
 
     def current(self) -> Version:
         """The newest complete version, which must exist."""
@@ -120,7 +125,7 @@ class Versions:
     @contextmanager
     def publish(self) -> Iterator[Version]:
         """Yield a new version to fill; it becomes current only if the block ends without an error."""
-        name = _name_after(self._names())
+        name = _name_after(self.names())
         self._folder.make(name)
         version = Version(name, f"{self.path}/{name}")
         yield version

@@ -2,6 +2,7 @@ import math
 from collections import defaultdict
 from dataclasses import replace
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from fitloom.jobs import house_boosting, house_features, house_linear
 from fitloom.jobs.house_linear import RIDGE_ALPHAS
 from fitloom.queries import deliveries, houses, streams
 from fitloom.queries.folders import split_paths
+from fitloom.sources.houses import HOUSE_TYPES, quantities
 from tests.by_hand import HouseModel, present
 from tests.support import assert_rows, read_csv_folder, read_rows
 
@@ -131,6 +133,54 @@ def test_csv_files_give_the_same_prices_which_are_written_and_summarised(spark,
     assert extremes == pytest.approx((min(expected.values()), max(expected.values())))
 
 
+def test_a_model_is_trained_from_files_that_each_have_their_own_header(spark, tmp_path):
+    files = {
+        "train/a.csv": "Id,Rooms,Street,SalePrice\n1,1,7,9\n2,3,7,999\n\nx,1,7,5\n3,1,7,-1\n",
+        "train/b.csv": 'saleprice,STREET,id,rooms\n999,"Main,\nNorth",4,NA\n1,710,7,5,2\n',
+        "dev/c.csv": "Id,Rooms,Street,SalePrice\n6,2,7,99\n",
+        "test/d.csv": 'Street,Id,Rooms\n7,7,4\n"Main,\nNorth",8\n',
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(content)
+    paths = [str(tmp_path / name) for name in ("train", "dev", "test", "out")]
+    with pytest.raises(ValueError, match="b.csv has more fields"):
+        house_linear.predict_from_files(spark, *paths)
+    assert not (tmp_path / "out").exists()
+
+    result = house_linear.predict_from_files(spark, *paths, overlong="set-aside")
+    assert_rows(result.table, [("dev", 6, 99.0), ("test", 7, 9999.0), ("test", 8, 999.0)], CLOSE)
+    assert (result.report["features"], result.report["dev_rmsle"]) == pytest.approx((3, 0), abs=CLOSE)
+    assert sorted(read_csv_folder(f"{tmp_path}/out/submission").Id) == ["7", "8"]
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected").select(F.right("file", F.lit(5)), "raw_text")
+    assert_rows(rejected, [("a.csv", "x,1,7,5"), ("a.csv", "3,1,7,-1"), ("b.csv", "1,710,7,5,2")])
+
+
+def test_cardinalities_are_estimated_over_train_and_dev_together(spark, rough, data):
+    found = houses.approx_cardinality(spark, rough).collect()
+    values = {name: {present(row[name]) for row in data.train + data.dev} for name in data.test[0] if name != "id"}
+    assert sorted(row.column_name for row in found) == sorted(values)
+    for row in found:
+        own = values[row.column_name]
+        assert row.has_missing == (None in own) and row.width_estimate == sum(other.estimate for other in found)
+        assert row.estimate >= 1 and abs(row.estimate - len(own)) <= math.ceil(0.05 * len(own))
+    gap = spark.read.parquet(data.paths[1]).limit(1).withColumn("sold_year", F.lit(None).cast("double"))
+    whole = spark.read.parquet(data.paths[0]).where("sold_year between 1 and 9999")
+    census = house_features.estimate_census(spark, [whole, gap]).table
+    assert census.where("column_name = 'sold_year'").first().has_missing
+
+
+def test_quantiles_are_estimated_over_train_and_dev_together(spark, small):
+    data, found = Houses(small), houses.approx_quantiles(spark, small).collect()
+    assert sorted((row.column_name, row.pct) for row in found) == sorted(product(quantities(HOUSE_TYPES), (50, 99)))
+    for row in found:
+        given = (present(house[row.column_name]) for house in data.train + data.dev)
+        values, share = np.array([value for value in given if value is not None]), row.pct / 100
+        assert row.n_present == len(values) and values.min() <= row.estimate <= values.max()
+        assert (values < row.estimate).sum() <= (share + 0.001) * len(values) + 1
+        assert (values <= row.estimate).sum() >= (share - 0.001) * len(values) - 1
+
+
 @pytest.mark.parametrize("spoiled", [0, 1])
 def test_a_negative_price_fails_the_job(spark, data, spoiled):
     inputs = [spark.read.parquet(path) for path in data.paths[:2]]
@@ -161,6 +211,15 @@ def test_boosting_halves_the_error_of_a_constant_on_held_out_houses(spark, small
     assert sorted(map(int, read_csv_folder(f"{result.path}/submission").Id)) == sorted(row["id"] for row in data.test)
 
 
+def test_boosting_halves_the_error_although_one_house_is_a_third_of_train_and_another_of_dev(spark, small, tmp_path):
+    data, inputs = Houses(small), []
+    for path, rows in zip(data.paths, (data.train, data.dev)):
+        sold, copies = spark.read.parquet(path), F.explode(F.sequence(F.lit(1), F.lit(len(rows) // 2)))
+        inputs.append(sold.union(sold.where(sold.id == rows[0]["id"]).limit(1).withColumn("copy", copies).drop("copy")))
+    best = house_boosting.trace_errors(spark, *inputs, str(tmp_path)).table.where("is_best").first()
+    assert best.dev_rmsle <= 0.5 * HouseModel.targets(data.dev + data.dev[:1] * (len(data.dev) // 2)).std()
+
+
 def test_the_exported_best_model_has_the_error_that_the_curve_shows(spark, data, tmp_path):
     first, again = (house_boosting.trace_errors(spark, *data.paths[:2], str(tmp_path), FEW_TREES) for _ in range(2))
     assert first.table.collect() == again.table.collect()

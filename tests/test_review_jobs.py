@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from fitloom.jobs import review_boosting, review_features, review_perceptron
+from fitloom.operators.perceptron import Perceptron
 from fitloom.queries import reviews, streams
 from fitloom.queries.folders import split_paths
-from fitloom.sources.versions import Versions
+from fitloom.sources.reviews import read_reviews
+from fitloom.streaming.reviews import learn_online
 from tests import by_hand
 from tests.by_hand import sign_of
 from tests.support import assert_rows, read_csv_folder, read_rows
@@ -37,6 +39,11 @@ def larger(small):
     return Reviews(small)
 
 
+@pytest.fixture(scope="module")
+def largest(medium):
+    return Reviews(medium)
+
+
 @pytest.fixture(scope="module")
 def models(data):
     return by_hand.perceptron(data.train, 10, 64)
@@ -51,7 +58,7 @@ def test_export_is_sorted_across_files_and_a_rerun_replaces_it(spark, data, conf
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     review_features.export_csv(spark, data.paths[1], str(tmp_path))
     result = review_features.export_csv(spark, data.paths[0], str(tmp_path))
-    assert Versions(spark, str(tmp_path)).current().path == result.path
+    assert result.path == str(tmp_path)
     expected = [
         [str(row["id"]), row["sentence"] or "", row["target"] or ""]
         for row in sorted(data.train, key=lambda r: r["id"])
@@ -149,6 +156,20 @@ def test_the_perceptron_beats_the_commoner_class(spark, small, larger, query):
     assert larger.error_share(dict(dev.collect())) <= 0.8
 
 
+@pytest.mark.parametrize(("min_count", "shards"), [(1, 8), (2, 8), (1, 64)])
+def test_with_more_sentences_the_perceptron_does_better_still(spark, largest, tmp_path, min_count, shards):
+    result = review_perceptron.predict(spark, *largest.paths, str(tmp_path), min_count=min_count, shards=shards)
+    assert largest.error_share(dict(result.table.where("split = 'dev'").select("id", "prediction").collect())) <= 0.6
+
+
+@pytest.mark.parametrize("shards", [8, 64])
+def test_one_online_pass_over_many_sentences_beats_the_commoner_class(spark, largest, tmp_path, shards):
+    learn_online(spark, largest.paths[0], str(tmp_path), shards).query.awaitTermination()
+    model, dev = Perceptron.load(spark, f"{tmp_path}/tables"), read_reviews(spark, largest.paths[1])
+    predictions = review_perceptron.label_sentences(model, dev).select("id", "prediction")
+    assert largest.error_share(dict(predictions.collect())) <= 0.75
+
+
 def test_trees_on_tfidf_beat_the_commoner_class_at_the_best_threshold(spark, larger, tmp_path):
     result = review_boosting.predict_from_tfidf(spark, *larger.paths, str(tmp_path))
     dev = result.table.where("split = 'dev'").collect()

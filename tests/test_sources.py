@@ -4,14 +4,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
+from fitloom.jobs.results import publish
 from fitloom.sources import houses
-from fitloom.sources.csv_files import read_csv, write_csv
+from fitloom.sources.csv_files import read_csv, read_records, write_csv
 from fitloom.sources.embeddings import read_embeddings
 from fitloom.sources.income import read_income
 from fitloom.sources.reviews import read_reviews
 from fitloom.sources.tables import CSV_MULTI_LINE_SETTING, CSV_SEPARATOR_SETTING, infer_types, open_source
 from fitloom.sources.versions import Versions
-from tests.support import assert_rows
+from tests.support import assert_rows, read_csv_folder
 
 INCOME_HEADER = "id, age, sector, edu, marriage, occupation, race, sex, hours, country, target\n"
 
@@ -45,7 +46,7 @@ def test_any_text_survives_being_written_and_read(spark, tmp_path):
         spark.createDataFrame([*rows, ("null", None, None)], "id string, a string, b string"), str(tmp_path / "out")
     )
     rows.append(("null", "", ""))
-    assert_rows(read_csv(spark, str(tmp_path / "out"), line_end="\n"), rows)
+    assert_rows(read_csv(spark, str(tmp_path / "out"), multi_line=True, line_end="\n"), rows)
 
     csv.field_size_limit(1 << 20)
     lines = []
@@ -66,13 +67,55 @@ def test_files_with_other_headers_are_not_mixed_up(spark, tmp_path):
 
 def test_files_without_line_breaks_in_fields_can_be_split(spark, tmp_path, configure):
     configure(CSV_SEPARATOR_SETTING, ";")
-    configure(CSV_MULTI_LINE_SETTING, False)
     configure("spark.sql.files.maxPartitionBytes", 100)
     frame = open_source(spark, csv_file(tmp_path, "a;b\n" + "1,5;x\n" * 50))
     assert frame.rdd.getNumPartitions() > 1
     assert_rows(frame, [("1,5", "x")] * 50)
 
 
+@pytest.mark.parametrize(
+    ("read", "content"),
+    [
+        (read_reviews, "id,sentence,target\n1,good, really good,+\n"),
+        (read_reviews, 'id,sentence,target\n\n1,"two\nlines",+,'),
+        (read_income, INCOME_HEADER + "1, 30, a, a, a, a, a, a, 40, Korea, South, >50K\n"),
+        (houses.read_houses, "Id,District,SalePrice\n1,Old Town,1,710\n"),
+    ],
+)
+def test_an_overlong_record_fails_whichever_columns_are_used(spark, tmp_path, read, content):
+    with pytest.raises(SparkRuntimeException, match="rows.csv has more fields than the header"):
+        read(spark, csv_file(tmp_path, content)).select("id").collect()
+
+
+def test_a_short_record_is_padded(spark, tmp_path):
+    assert_rows(read_reviews(spark, csv_file(tmp_path, 'id,sentence,target\n1,"a,b,c,d"\n')), [(1, "a,b,c,d", "")])
+
+
+def test_a_line_break_in_a_house_field_fails_unless_it_is_allowed(spark, tmp_path, configure):
+    path = csv_file(tmp_path, 'Id,SalePrice,District\n1,100,"Old\nTown"\n')
+    with pytest.raises(SparkRuntimeException, match="unclosed quote"):
+        houses.read_houses(spark, path).collect()
+    configure(CSV_MULTI_LINE_SETTING, True)
+    assert_rows(houses.read_houses(spark, path), [(1, 100.0, "Old\nTown")])
+
+
+@pytest.mark.parametrize(("line_end", "last"), [("\n", "\n"), ("\r\n", "\r\n"), ("\n", "")])
+def test_records_are_read_as_they_were_written(spark, tmp_path, line_end, last):
+    records = ["a,B", ' 1 ,"x\r\n""y"",z" ', "", "é" * 9000 + ",,,", "alone", '"one,field"', "", "", ",", "\\,#end"]
+    found = read_records(spark, csv_file(tmp_path, line_end.join(records) + last)).orderBy("record_no").collect()
+    assert [row.raw_text for row in found] == list(filter(None, records)) and found[0].record_no == 0
+
+
+def test_a_rerun_takes_the_place_of_the_last_output_and_loses_nothing(spark, tmp_path):
+    for rows in (3, 2):
+        assert publish(str(tmp_path), {}, csv={"ids": spark.range(rows)}) == str(tmp_path)
+    assert len(read_csv_folder(f"{tmp_path}/ids")) == 2
+    assert len(read_csv_folder(f"{tmp_path}/runs/v00000002/replaced/ids")) == 3
+    (tmp_path / "notes").mkdir()
+    with pytest.raises(FileExistsError, match="notes"):
+        publish(str(tmp_path), {}, csv={"notes": spark.range(1)})
+
+
 def test_a_catalog_table_is_a_source(spark):
     spark.range(3).createOrReplaceTempView("three_rows")
     assert open_source(spark, "table:three_rows").count() == 3
