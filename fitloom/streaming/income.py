@@ -47,10 +47,10 @@ def monitor_groups(
             F.col("predicted").alias("predicted_positives"),
             (F.col("label") != F.col("predicted")).cast("int").alias("errors"),
         )
-        commit.merge("groups", counts, _sum_groups)
+        commit.merge("groups", counts, _MONITORED, _sum_groups)
 
     query = tables.follow(read_stream(spark, arrivals, INCOME_TYPES, pace), update, pace)
-    return StreamJob(query, lambda: _sum_groups(tables.read("groups")))
+    return StreamJob(query, lambda: tables.read("groups"))
 
 
 def _latest_deliveries(records: DataFrame) -> DataFrame:
@@ -73,10 +73,10 @@ def merge_deliveries(spark: SparkSession, arrivals: Source, output: str, pace: P
         layouts = measure(commit.with_earlier("layouts", new_layouts).distinct())
         records = commit.with_earlier("waiting", deliveries.body(delivery))
         checked = deliveries.Checked(materialize(parse_income_delivery(records, layouts).records))
-        commit.merge("layouts", new_layouts, lambda rows: rows.distinct())
+        commit.merge("layouts", new_layouts, ["file_id"], lambda rows: rows.distinct())
         commit.replace("waiting", lookup(records, layouts.select("file_id"), "file_id", "left_anti"))
         commit.append("rejected", checked.rejected)
-        commit.merge("current", checked.accepted, _latest_deliveries)
+        commit.merge("current", checked.accepted, ["split", "id"], _latest_deliveries)
 
     query = tables.follow(read_stream(spark, arrivals, deliveries.DELIVERY_TYPES, pace), update, pace)
-    return StreamJob(query, lambda: _latest_deliveries(tables.read("current")))
+    return StreamJob(query, lambda: tables.read("current"))

@@ -25,10 +25,6 @@ def label_arrivals(
     return StreamJob(query, lambda: tables.read("predictions"))
 
 
-def _sum_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("token").agg(F.sum("occurrences").alias("occurrences"), F.sum("n_rows").alias("n_rows"))
-
-
 def track_vocabulary(
     spark: SparkSession, arrivals: Source, output: str, min_count: int = 2, pace: Pace = Pace()
 ) -> StreamJob:
@@ -38,12 +34,16 @@ def track_vocabulary(
     """
     tables = StreamTables(spark, output)
 
+    def add_up(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("occurrences", "n_rows"))
+        return counts.groupBy("token").agg(*sums).withColumn("kept", is_kept(min_count))
+
     def update(batch: DataFrame, commit: Commit) -> None:
         documents = tokenized(read_reviews(spark, batch, labelled=False))
-        commit.merge("vocabulary", token_and_row_counts(documents), _sum_counts)
+        commit.merge("vocabulary", token_and_row_counts(documents), ["token"], add_up)
 
     query = tables.follow(read_stream(spark, arrivals, BLIND_REVIEW_TYPES, pace), update, pace)
-    return StreamJob(query, lambda: _sum_counts(tables.read("vocabulary")).withColumn("kept", is_kept(min_count)))
+    return StreamJob(query, lambda: tables.read("vocabulary"))
 
 
 def learn_online(spark: SparkSession, arrivals: Source, output: str, shards: int = 8, pace: Pace = Pace()) -> StreamJob:

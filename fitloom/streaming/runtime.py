@@ -1,19 +1,25 @@
 """Starting streams, and committing their results exactly once.
 
 A stream job keeps its offsets under ``offsets`` and its results under ``tables`` in its output folder. Starting
-it again with the same folder continues where it stopped.
+it again with the same folder continues where it stopped. Any session can read the results, through
+`StreamTables.read`, whether or not the job is running.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from fitloom.plans.checkpoints import measure
+from fitloom.plans.partitioning import shuffle_width
 from fitloom.sources.tables import Source, conform
 from fitloom.sources.versions import Folder, Version, Versions
 
-_PARTS_BEFORE_COMPACTING = 16
+BUCKETS_SETTING = "spark.fitloom.streamBuckets"
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -69,9 +75,16 @@ class StreamTables:
         self.versions = Versions(spark, f"{output}/tables")
 
     def read(self, name: str) -> DataFrame:
-        """All committed parts of a table since it was last replaced."""
-        parts = self.versions.all(since=self.versions.current().details["since"][name])
-        return self.spark.read.parquet(*(f"{version.path}/{name}" for version in parts))
+        """A table as the last committed batch left it. Only that batch's manifest is opened."""
+        current = self.versions.current()
+        table = current.details["tables"][name]
+        if "buckets" in table:
+            parts = [f"{version}/{name}/bucket={bucket}" for bucket, version in table["buckets"].items()]
+        else:
+            written = set(self.versions.names()) - set(current.details["abandoned"])
+            parts = [f"{version}/{name}" for version in sorted(written) if table["since"] <= version <= current.name]
+        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+        return reader.parquet(*(f"{self.versions.path}/{part}" for part in parts))
 
     def commit(self, batch_id: int, update: Callable[["Commit"], None]) -> bool:
         """Publish what ``update`` writes, unless this batch is already published; say whether it ran."""
@@ -79,7 +92,9 @@ class StreamTables:
         if previous and previous.details["batch_id"] >= batch_id:
             return False
         with self.versions.publish() as version:
-            version.details.update(batch_id=batch_id, since={})
+            last, abandoned = (previous.name, previous.details["abandoned"]) if previous else ("", [])
+            half_written = [name for name in self.versions.names() if last < name < version.name]
+            version.details.update(batch_id=batch_id, tables={}, abandoned=abandoned + half_written)
             update(Commit(self, version, previous))
         return True
 
@@ -111,22 +126,32 @@ class Commit:
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         rows.write.parquet(f"{self.version.path}/{name}")
-        self.version.details["since"][name] = self.version.name
+        self._describe(name, rows, since=self.version.name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add these rows to the table."""
-        self.replace(name, rows)
-        if self.previous:
-            self.version.details["since"][name] = self.previous.details["since"][name]
+        rows.write.parquet(f"{self.version.path}/{name}")
+        self._describe(name, rows, since=self._earlier(name).get("since", self.version.name))
 
-    def merge(self, name: str, rows: DataFrame, combine: Combine) -> None:
-        """Merge rows into a table that readers also ``combine``.
+    def merge(self, name: str, rows: DataFrame, key: Sequence[str], combine: Combine) -> None:
+        """Merge rows into a table with one row per ``key``, which ``combine`` makes of any rows of the table.
 
-        Most batches write only their own rows, so their cost does not grow with the table. Every so often the
-        parts are combined into one.
+        The table is stored in buckets of keys, and only the buckets that these rows touch are read and written again.
+        Their number is fixed by the first batch.
         """
-        parts = self.tables.versions.all(self.previous.details["since"][name]) if self.previous else []
-        if len(parts) < _PARTS_BEFORE_COMPACTING:
-            self.append(name, combine(rows))
-        else:
-            self.replace(name, combine(self.with_earlier(name, rows)))
+        spark, earlier = self.tables.spark, self._earlier(name)
+        count = earlier.get("count") or int(spark.conf.get(BUCKETS_SETTING, str(shuffle_width(spark))))
+        bucket, places = F.pmod(F.xxhash64(*key), F.lit(count)), earlier.get("buckets", {})
+        new = measure(combine(rows), touched=F.collect_set(bucket.cast("string")))
+        touched = new.totals["touched"]
+        paths = (f"{self.tables.versions.path}/{places[own]}/{name}/bucket={own}" for own in touched if own in places)
+        merged = combine(new.frame.unionByName(spark.read.schema(new.frame.schema).parquet(*paths)))
+        by_bucket = merged.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        by_bucket.write.partitionBy("bucket").parquet(f"{self.version.path}/{name}")
+        self._describe(name, merged, count=count, buckets=places | dict.fromkeys(touched, self.version.name))
+
+    def _earlier(self, name: str) -> dict[str, Any]:
+        return self.previous.details["tables"][name] if self.previous else {}
+
+    def _describe(self, name: str, rows: DataFrame, **whereabouts: Any) -> None:
+        self.version.details["tables"][name] = {"schema": rows.schema.jsonValue(), **whereabouts}

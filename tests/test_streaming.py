@@ -1,6 +1,7 @@
 """Streams that are cut into pieces, crash after a commit and start again must end like one unbroken batch."""
 
 import random
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
@@ -16,7 +17,8 @@ from fitloom.operators.perceptron import Perceptron
 from fitloom.queries import deliveries_sql, streams, streams_sql
 from fitloom.queries.folders import table_path
 from fitloom.sources.houses import read_houses, read_unsold_like
-from fitloom.streaming import houses, income, reviews, runtime
+from fitloom.sources.versions import Folder
+from fitloom.streaming import houses, income, reviews
 from fitloom.streaming.runtime import Pace, StreamTables
 from tests import by_hand
 from tests.support import assert_matches_sql, assert_rows, read_rows
@@ -124,22 +126,26 @@ def test_one_batch_of_online_learning_is_one_epoch(spark, rough):
     assert_rows(streams.review_online_perceptron(spark, rough).drop("prediction"), expected)
 
 
-def test_merged_parts_are_compacted_and_a_failed_batch_leaves_no_trace(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(runtime, "_PARTS_BEFORE_COMPACTING", 2)
+def test_a_failed_batch_leaves_no_trace_and_a_merge_rewrites_only_what_it_touches(spark, tmp_path, monkeypatch):
     tables = StreamTables(spark, str(tmp_path))
 
-    def combine(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
     def update(commit):
-        commit.merge("counts", spark.range(2).withColumn("n", F.lit(1)), combine)
+        rows = spark.range(1 if commit.previous else 50).withColumn("n", F.lit(1))
+        commit.merge("counts", rows, ["id"], lambda own: own.groupBy("id").agg(F.sum("n").alias("n")))
+        commit.append("log", rows)
 
-    for batch_id in (0, 1, 1, 2, 3):
+    for batch_id in (0, 1, 1, 2):
         with pytest.raises(ZeroDivisionError):
             tables.commit(batch_id + 1, lambda commit: (update(commit), 1 / 0))
         tables.commit(batch_id, update)
-    assert_rows(combine(tables.read("counts")), [(0, 4), (1, 4)])
-    assert len({Path(file).parent for file in tables.read("counts").inputFiles()}) == 2
+    first, _, last = (version.name for version in tables.versions.all())
+
+    opened, read_json, reader = set(), Folder.read_json, StreamTables(spark, str(tmp_path))
+    monkeypatch.setattr(Folder, "read_json", lambda folder, name: opened.add(name) or read_json(folder, name))
+    assert_rows(reader.read("counts"), [(0, 3), *((key, 1) for key in range(1, 50))])
+    assert reader.read("log").count() == 52 and len(opened) == 1
+    origins = Counter(Path(file).parents[2].name for file in reader.read("counts").inputFiles())
+    assert set(origins) == {first, last} and origins[last] == 1
 
 
 def test_a_stream_with_an_interval_keeps_its_table_current(spark, tmp_path):
