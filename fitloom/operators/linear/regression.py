@@ -15,7 +15,7 @@ from fitloom.operators.encoding import TableEncoder
 from fitloom.operators.linear.products import cross_products
 from fitloom.operators.linear.solvers import LinearFits, solve
 from fitloom.operators.metrics import rmse, top_rows
-from fitloom.plans.batches import list_column, matrix, vector
+from fitloom.plans.batches import vector
 from fitloom.plans.partitioning import spread, stack
 from fitloom.sources.versions import Version
 
@@ -62,30 +62,27 @@ class LogTargetRegression:
         """The prediction for a row whose features are all zero."""
         return float(np.expm1(self.fits.intercepts[0]))
 
-    def _scores(self) -> Column:
-        first_code, intercepts = len(self.encoder.numeric), self.fits.intercepts
-        number_weights = self.fits.weights[:first_code]
-        # The unseen code, -1, picks the row of zeros at the end.
-        code_weights = np.vstack([self.fits.weights[first_code:], np.zeros_like(intercepts)])
-
-        @F.arrow_udf("array<double>")
-        def linear_scores(numbers: pa.Array, codes: pa.Array) -> pa.Array:
-            scores = intercepts + matrix(numbers) @ number_weights + code_weights[matrix(codes)].sum(axis=1)
-            return list_column(scores.ravel(), np.full(len(scores), len(intercepts)))
-
-        return linear_scores("numbers", "codes")
+    def _scores(self, frame: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """The imputed frame with its categories' weights, and the score under each fit."""
+        numeric, weights = self.encoder.numeric, self.fits.weights
+        weighted, picks = self.encoder.one_hot.with_weights(self.encoder.impute(frame), weights[len(numeric) :])
+        scores = []
+        for fit, intercept in enumerate(self.fits.intercepts.tolist()):
+            terms = [column.scaled() * weight for column, weight in zip(numeric, weights[:, fit].tolist())]
+            scores.append(_balanced_sum([F.lit(intercept), *terms, *(pick[fit] for pick in picks)]))
+        return weighted, scores
 
     def predict(self, frame: DataFrame, floor: float | None = None) -> DataFrame:
-        """The encoded frame with its ``score`` in log space and its ``prediction`` in the target's units."""
-        scored = self.encoder.transform(frame).withColumn("score", self._scores()[0])
+        """The imputed frame with its ``score`` in log space and its ``prediction`` in the target's units."""
+        weighted, (score,) = self.only(self.fits.alphas[0])._scores(frame)
+        scored = weighted.withColumn("score", score).drop(*set(weighted.columns) - set(frame.columns))
         return scored.withColumn("prediction", from_log_space(F.col("score"), floor))
 
     def evaluate(self, frame: DataFrame, target: str) -> Evaluation:
         """The error of every fit on these rows, from one pass."""
-        scored = self.encoder.transform(frame).select(
-            to_log_space(named(target)).alias("target"), self._scores().alias("scores")
-        )
-        errors = (rmse(F.col("target"), F.col("scores")[at]) for at in range(len(self.fits.alphas)))
+        weighted, scores = self._scores(frame)
+        scored = weighted.select(to_log_space(named(target)).alias("target"), F.array(*scores).alias("scores"))
+        errors = (rmse(F.col("target"), F.col("scores")[at]) for at in range(len(scores)))
         return Evaluation(*scored.agg(F.count("*"), F.array(*errors)).first())
 
     def _numbered_weights(self, spark: SparkSession) -> DataFrame:
@@ -126,6 +123,12 @@ class LogTargetRegression:
         return cls(encoder, fits)
 
 
+def _balanced_sum(terms: Sequence[Column]) -> Column:
+    """A sum whose expression stays shallow, however many terms it has."""
+    half = len(terms) // 2
+    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]
+
+
 def extreme_weights(weights: DataFrame, count: int = 10) -> DataFrame:
     """The largest (``side`` 'high') and smallest ('low') weights; those equal at six decimals go by feature."""
     size = rounded_key(F.col("weight"), 6)

@@ -4,19 +4,21 @@ An encoded row holds the position of each indicator it sets, never the indicator
 does not depend on the number of categories.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from fitloom.functions.values import constant, named
 from fitloom.operators.profile import category_counts
+from fitloom.plans.batches import list_column
 from fitloom.plans.checkpoints import Measured, measure
-from fitloom.plans.codegen import allow_wide_projections
 from fitloom.plans.joins import chained_lookup
 from fitloom.plans.ranking import number_rows
 
@@ -89,27 +91,44 @@ class OneHot:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add ``codes``: one per fitted column, `UNSEEN` where the value has no indicator."""
-        allow_wide_projections(frame.sparkSession)
-        encoded, types, codes = frame, dict(frame.dtypes), []
+        encoded, codes = self._look_up(frame, self.entries, "code", lambda code: code)
+        return encoded.select(*map(named, frame.columns), F.array(*codes).cast("array<int>").alias("codes"))
+
+    def with_weights(self, frame: DataFrame, weights: np.ndarray) -> tuple[DataFrame, list[Column]]:
+        """The frame with an array per fitted column: the row of ``weights`` at its code, or zeros if it is unseen."""
+        padded = np.vstack([weights, np.zeros(weights.shape[1])])
+        lists = list_column(weights.ravel(), np.full(len(weights), weights.shape[1]))
+        table = frame.sparkSession.createDataFrame(pa.table({"code": np.arange(len(weights)), "weights": lists}))
+        weighted = measure(self.entries.frame.join(table, "code"))
+        found, picks = self._look_up(frame, weighted, "weights", lambda code: padded[code].tolist())
+        names = [f"_weights{at}" for at in range(len(picks))]
+        kept = (pick.alias(name) for pick, name in zip(picks, names))
+        return found.select(*map(named, frame.columns), *kept), list(map(F.col, names))
+
+    def _look_up(
+        self, frame: DataFrame, entries: Measured, field: str, of_code: Callable[[int], Any]
+    ) -> tuple[DataFrame, list[Column]]:
+        """Per fitted column, the ``field`` of the entry for its value. ``of_code`` gives the same from a code."""
+        types, field_type, picks = dict(frame.dtypes), dict(entries.frame.dtypes)[field], []
         for at, column in enumerate(self.columns):
             # Categories are cast to the column's type, so that no row has to be turned into text.
             value, kind = named(column.name), types[column.name]
-            if known := self._inline_codes.get(column.name):
+            known = self._inline_codes.get(column.name, {})
+            codes = [column.missing_code, UNSEEN, *known.values()]
+            listed = constant(list(map(of_code, codes)), f"array<{field_type}>")
+            if known:
                 place = F.array_position(constant(list(known), "array<string>").try_cast(f"array<{kind}>"), value)
-                code = F.get(constant([UNSEEN, *known.values()], "array<int>"), place.cast("int"))
+                pick = F.get(listed, place.cast("int") + 1)
             else:
-                key, found = f"_value{at}", f"_code{at}"
-                table = self._table_of(column, kind, key, found)
-                encoded = chained_lookup(encoded.withColumn(key, value), table, key, "left")
-                code = F.coalesce(found, F.lit(UNSEEN))
-            codes.append(F.nvl2(value, code, F.lit(column.missing_code)))
-        return encoded.select(*map(named, frame.columns), F.array(*codes).cast("array<int>").alias("codes"))
-
-    def _table_of(self, column: CategoricalColumn, kind: str, key: str, code: str) -> Measured:
-        own = self.entries.where(F.col("column_name") == column.name)
-        own = own.select(F.col("category").try_cast(kind).alias(key), F.col("code").alias(code))
-        # One huge column must not force the narrower ones through a shuffle.
-        return own if own.fits_broadcast else measure(own.frame)
+                key, found = f"_value{at}", f"_found{at}"
+                own = entries.where(F.col("column_name") == column.name)
+                own = own.select(F.col("category").try_cast(kind).alias(key), F.col(field).alias(found))
+                # One huge column must not force the narrower ones through a shuffle.
+                table = own if own.fits_broadcast else measure(own.frame)
+                frame = chained_lookup(frame.withColumn(key, value), table, key, "left")
+                pick = F.coalesce(found, listed[1])
+            picks.append(F.nvl2(value, pick, listed[0]))
+        return frame, picks
 
     def save(self, path: str) -> dict[str, Any]:
         """Write the entries to ``path`` and return the remaining details, for a manifest."""

@@ -12,6 +12,12 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column takes longer than running many of the small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over TCP, a task and its Python worker often wait 40 ms for a delayed acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # A container's own temporary folder is often too deep for the name of a socket.
+    "spark.python.unix.domain.socket.dir": "/tmp",
+    # The JVM compiles no larger method, and a stage that cleans and encodes thirty columns would fuse into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
