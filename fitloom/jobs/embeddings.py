@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.jobs.results import JobResult
 from fitloom.operators.neighbours import Metric, NeighbourIndex, plurality_vote
-from fitloom.plans.partitioning import small_table
+from fitloom.operators.neighbours.projections import close_vectors
+from fitloom.plans.partitioning import small_table, stack
 from fitloom.sources.embeddings import read_embeddings
 from fitloom.sources.tables import Source
 
@@ -15,13 +16,6 @@ _NEIGHBOUR_SCHEMA = "vec_id bigint, metric string, place int, neighbour_id bigin
 _VOTE_SCHEMA = "vec_id bigint, label int, predicted int, votes int"
 
 
-def _others(points: DataFrame, k: int, under: Sequence[Metric], recall: float | None) -> DataFrame:
-    index = NeighbourIndex.build(points, k + 1, allow_fewer=True, approximate=recall is not None)
-    # Each vector finds itself for free, which must not count towards the recall.
-    recall_with_self = None if recall is None else (recall * k + 1) / (k + 1)
-    return index.search(points, under, recall=recall_with_self).pairs(without_self=True)
-
-
 def list_neighbours(
     spark: SparkSession,
     vectors: Source,
@@ -33,8 +27,14 @@ def list_neighbours(
     under, points = [Metric(norm) for norm in norms], read_embeddings(spark, vectors)
     if points.isEmpty():
         return JobResult(small_table(spark, [], _NEIGHBOUR_SCHEMA))
-    pairs = _others(points, k, under, recall)
-    return JobResult(pairs.select(F.col("id").alias("vec_id"), "metric", "place", "neighbour_id", "distance"))
+    if recall is None:
+        index = NeighbourIndex.build(points, k + 1, allow_fewer=True)
+        pairs, report = index.search(points, under).pairs(without_self=True), {}
+    else:
+        found = {metric.norm: close_vectors(points, k, metric.power, recall) for metric in under}
+        pairs = stack("metric", {norm: own.pairs for norm, own in found.items()})
+        report = {norm: own.findings for norm, own in found.items()}
+    return JobResult(pairs.select(F.col("id").alias("vec_id"), "metric", "place", "neighbour_id", "distance"), report)
 
 
 def classify(spark: SparkSession, vectors: Source, k: int = 41, norm: str = "manhattan") -> JobResult:

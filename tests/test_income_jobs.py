@@ -1,10 +1,13 @@
 import json
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from fitloom.jobs import embeddings, income
+from fitloom.plans.partitioning import small_table
 from fitloom.queries import embeddings as embedding_queries
 from fitloom.queries import income as income_queries
 from fitloom.queries.folders import split_paths, table_path
@@ -85,13 +88,22 @@ def test_tuning_reports_every_k_and_writes_the_best(spark, tables, tmp_path):
 
 
 def test_the_audit_reports_overall_rates_and_rounded_groups_by_size(spark, tables, swept):
-    report = income.audit_groups(spark, *tables[:2], attributes=["edu", "hours"], k=7).report
+    audit = income.audit_groups(spark, *tables[:2], attributes=["edu", "hours"], k=7)
     names = ["train_err_pct", "train_pos_pct", "dev_err_pct", "dev_pos_pct"]
-    assert [report[name] for name in names] == pytest.approx([rates_at(swept, 7)[name] for name in names])
-    for groups in (report["by_edu"], report["by_hours"]):
-        sizes = [group["n_rows"] for group in groups]
+    assert [audit.report[name] for name in names] == pytest.approx([rates_at(swept, 7)[name] for name in names])
+    written = read_csv_folder(f"{audit.path}/groups")
+    for groups in (written[written.attribute == name] for name in ("edu", "hours")):
+        sizes = list(map(int, groups.n_rows))
         assert sizes == sorted(sizes, reverse=True) and sum(sizes) == swept.report["dev_shape"][0]
-        assert all(group["actual_pos_pct"] == round(group["actual_pos_pct"], 2) for group in groups)
+        assert all(rate == round(rate, 2) for rate in map(float, groups.actual_pos_pct))
+
+
+def test_the_audit_writes_all_of_very_many_groups(spark, tables, tmp_path):
+    copies = spark.read.parquet(tables[1]).limit(1).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(2000))))
+    dev = copies.withColumn("village", F.col("id") % 1500)
+    income.audit_groups(spark, tables[0], dev, ["village", "sex"], k=3, output=str(tmp_path))
+    sizes = read_csv_folder(f"{tmp_path}/groups").astype({"n_rows": int}).groupby("attribute").n_rows
+    assert sizes.agg(["size", "sum"]).values.tolist() == [[1, 2000], [1500, 2000]]
 
 
 def test_approximate_income_neighbours_are_mostly_the_true_ones(spark, small):
@@ -117,10 +129,23 @@ def test_approximate_vector_neighbours_are_mostly_as_near_as_the_true_ones(spark
     assert sum(row.distance <= limits[row.vec_id] for row in rows) >= 0.8 * len(rows)
 
 
+def test_approximate_search_compares_a_falling_share_of_the_pairs(spark):
+    shares = []
+    for count in (500, 4000):
+        vectors = np.random.default_rng(count).normal(size=(count, 32))
+        table = small_table(spark, list(enumerate(vectors)), "vec_id long, embedding array<double>, label int")
+        found = embeddings.list_neighbours(spark, table, norms=["euclidean"], recall=0.85)
+        third = [np.partition(np.linalg.norm(vectors - own, axis=1), 3)[3] for own in vectors]
+        assert sum(row.distance <= third[row.vec_id] + 1e-9 for row in found.table.collect()) >= 0.8 * 3 * count
+        shares.append(found.report["euclidean"]["compared_share"])
+    assert shares[1] < shares[0] / 2 < 1 / 4
+
+
+@pytest.mark.parametrize("recall", [None, 0.9])
 @pytest.mark.parametrize(("vectors", "pairs"), [(0, 0), (1, 0), (3, 12)])
-def test_few_vectors_list_all_the_others(spark, tiny, vectors, pairs):
+def test_few_vectors_list_all_the_others(spark, tiny, vectors, pairs, recall):
     few = spark.read.parquet(table_path(tiny, "embeddings")).limit(vectors)
-    assert embeddings.list_neighbours(spark, few).table.count() == pairs
+    assert embeddings.list_neighbours(spark, few, recall=recall).table.count() == pairs
 
 
 def test_a_vector_cannot_make_up_its_voters_with_itself(spark, tiny):
