@@ -1,14 +1,16 @@
 """Comparing results, and reading and writing the tables that tests use."""
 
 import math
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pandas as pd
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _order(row: Sequence[Any]) -> tuple:
@@ -50,5 +52,24 @@ def read_csv_folder(path: str) -> pd.DataFrame:
     return pd.concat([pd.read_csv(part, dtype=str, na_filter=False) for part in parts], ignore_index=True)
 
 
+@contextmanager
+def plan_nodes(spark: SparkSession, folder: Path) -> Iterator[set[str]]:
+    """Gives a set that afterwards names every node of every plan run meanwhile, from an event log in ``folder``."""
+    context, java, nodes = spark.sparkContext._jsc.sc(), spark._jvm, set()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "events", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield nodes
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    nodes.update(re.findall(r'"nodeName":"(\w+)', (folder / "events").read_text()))
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -16,7 +16,7 @@ from fitloom.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_nodes
 
 SQL_OF = {
     income.knn_submission: income_sql.KNN_SUBMISSION,
@@ -90,11 +90,10 @@ def name_of(query):
 
 
 @pytest.mark.parametrize("query", SQL_OF, ids=name_of)
-def test_on_dirty_and_skewed_tables(spark, rough, query):
-    result = query(spark, rough)
-    assert_matches_sql(result, SQL_OF[query], rough)
-    plan = plan_of(result)
-    assert not any(slow in plan for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+def test_on_dirty_and_skewed_tables(spark, rough, tmp_path, query):
+    with plan_nodes(spark, tmp_path) as nodes:
+        assert_matches_sql(query(spark, rough), SQL_OF[query], rough)
+    assert "Scan" in nodes and not nodes & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
 @pytest.mark.parametrize("query", USE_LOOKUPS_OR_RANKS, ids=name_of)
