@@ -74,8 +74,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return packing_manifest(read_table(spark, folder, "documents"))
+    """The place of every piece of every document in the training sequences, with a checksum of its ids."""
+    pieces = standard_pieces(read_table(spark, folder, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,10 +84,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, folder, "documents"), Similarity(shingle_words=4, percent=80))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The documents' pieces in standard sequences, each with a checksum in place of its ids."""
-    pieces = cut_into_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def standard_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids, in pieces that fit a standard sequence."""
+    return cut_into_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
 
 
 def training_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -45,10 +45,11 @@ def count_valid_sequences(rows, capacity):
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, monkeypatch, name):
-    monkeypatch.setattr(tokens, "_BYTES_AT_ONCE", 40)
+    monkeypatch.setattr(tokens, "_BYTES_AT_ONCE", 8)
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 9)
     texts = [*ODD_TEXTS, "It's 2024, we'll seé ́a ΟΔΟΣ Σ", "one<|endoftext|>b <|endoftext|> 's", "one " * 63]
     rows = [*enumerate(texts), (3, "one"), (None, "one " * 64)]
+    monkeypatch.setattr(tokens, "share_out", lambda docs: docs.coalesce(1))
     found = cut_into_pieces(documents(spark, rows), tokenizer_file(name), capacity=64, end_id=1)
     assert Counter(map(tuple, found.collect())) == Counter(pieces_by_hand(rows, name, 64))
 
@@ -93,7 +94,7 @@ def test_a_piece_that_cannot_fit_is_an_error(spark, length):
 
 
 def test_no_documents_give_no_rows(spark):
-    assert queries.packing_manifest(documents(spark, [])).collect() == []
+    assert pack_pieces(queries.standard_pieces(documents(spark, [])), 4096).collect() == []
 
 
 def test_the_standard_packing_wastes_almost_nothing(spark, tiny):
