@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom.llm import queries
 from fitloom.llm.mixing import mix_sources
 from fitloom.llm.near_dedup import Similarity, drop_near_duplicates
+from fitloom.llm.packing import pack_pieces
 from fitloom.llm.substring_dedup import remove_repeated_words
 from fitloom.llm.toxicity import ToxicityModel
 from fitloom.plans.checkpoints import scratch_path
@@ -36,8 +37,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every copy its place in a training sequence."""
-    return queries.packing_manifest(docs)
+    """Tokenise every copy, and give each piece of ids its place in a training sequence."""
+    return pack_pieces(queries.standard_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
