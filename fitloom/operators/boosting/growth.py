@@ -41,7 +41,11 @@ class ManyBlocks:
 
     def descend(self, shape: Shape, families: Sequence[Family]) -> Findings:
         """Search the children of the nodes that were split last."""
-        return self._search(partial(Level.lighter_children, shape=shape, families=families), families)
+
+        def lighter(block: Block, derivatives: np.ndarray) -> Level:
+            return Level.lighter(block, derivatives, block.rows_by_leaf(shape), families)
+
+        return self._search(lighter, families)
 
     def _search(self, summarise: Callable[[Block, np.ndarray], Level], families: Sequence[Family]) -> Findings:
         settings, added, number, reducers = self._settings, self._added, self._tree_number, self._reducers
@@ -68,15 +72,16 @@ class OneBlock:
 
     def __init__(self, block: Block, settings: BoostSettings):
         self._block, self._settings = block, settings
-        self._derivatives, self._level = np.zeros(0, complex), Level({})
+        self._derivatives, self._level, self._reached = np.zeros(0, complex), Level({}), None
 
     def begin_tree(self, number: int, after: Sequence[Tree]) -> Findings:
-        self._block = self._block.after(after)
+        self._block, self._reached = self._block.after(after, self._reached), None
         self._derivatives = self._block.derivatives(self._settings, number)
         return self._search(Level.root(self._block, self._derivatives, self._settings, number), [])
 
     def descend(self, shape: Shape, families: Sequence[Family]) -> Findings:
-        lighter = Level.lighter_children(self._block, self._derivatives, shape, families)
+        self._reached = self._block.rows_by_leaf(shape, self._reached)
+        lighter = Level.lighter(self._block, self._derivatives, self._reached, families)
         return self._search(self._level + lighter, families)
 
     def _search(self, summed: Level, families: Sequence[Family]) -> Findings:
