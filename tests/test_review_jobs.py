@@ -140,7 +140,8 @@ def test_the_error_report_uses_the_last_epoch_and_the_file_the_best(spark, data,
 
 
 def test_a_pruned_perceptron_predicts_with_its_best_epoch(spark, data, tmp_path):
-    result = review_perceptron.predict(spark, *data.paths, str(tmp_path), epochs=4, min_count=2, shards=3)
+    options = {"epochs": 4, "min_count": 2, "shards": 3, "shard_by": "id"}
+    result = review_perceptron.predict(spark, *data.paths, str(tmp_path), **options)
     best = min(by_hand.perceptron(data.train, 4, 3, min_count=2), key=lambda model: model.errors(data.dev))
     assert_rows(
         result.table, [(split, *labelled(best, row)) for split in ("dev", "test") for row in getattr(data, split)]
