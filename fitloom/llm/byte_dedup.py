@@ -27,7 +27,6 @@ from fitloom.llm.arrays import (
     Texts,
     hash_pairs,
     hash_windows,
-    is_single,
     marked_runs,
     run_heads,
     small_batches,
@@ -35,7 +34,7 @@ from fitloom.llm.arrays import (
 )
 from fitloom.llm.corpus import Corpus, join_by_id
 from fitloom.llm.run_length_index import RunLengthIndex
-from fitloom.llm.spans import covered_runs, new_spans, runs_by_text, settle_spans, settled_as
+from fitloom.llm.spans import covered_runs, mark_copies, new_spans, runs_by_text, settle_spans, settled_as
 from fitloom.plans.batches import vector
 from fitloom.plans.checkpoints import Measured, materialize, measure
 from fitloom.plans.joins import lookup
@@ -109,7 +108,7 @@ def _mark_passages(places: DataFrame, length: int, max_shard_bytes: int) -> Meas
     )
     if crowded.rows:
         rest = lookup(passages.frame, crowded, "shard", "left_semi")
-        settled = settle_spans(rest, partial(_every_window, length), _mark_copies, crowded.totals["load"])
+        settled = settle_spans(rest, partial(_every_window, length), mark_copies, crowded.totals["load"])
         windows = F.arrays_zip("starts", "ends").cast(_RANGES).alias("windows")
         marks = marks.unionByName(rest.drop("text").join(settled, "owner").select("shard", "digest", windows))
     return measure(marks)
@@ -193,14 +192,6 @@ def _every_window(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[np
             yield spans[inside]
 
 
-def _mark_copies(spans: np.ndarray, _final: bool) -> tuple[np.ndarray, np.ndarray]:
-    heads = run_heads(spans["key"], spans["value"])
-    copied = ~is_single(heads)
-    firsts = spans[heads]
-    firsts["length"][copied[heads]] = 0
-    return firsts, settled_as(spans[copied], 0)
-
-
 def _cut(text: pa.Array, starts: pa.Array, ends: pa.Array, length: int) -> pa.StructArray:
     texts = Texts.of(text)
     removed = covered_runs(starts, ends, length, texts.bounds)

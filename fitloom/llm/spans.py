@@ -11,7 +11,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.llm.arrays import is_single, marked_runs, mix, run_heads
 from fitloom.plans.batches import ArrowColumn, list_column, vector
@@ -41,6 +42,21 @@ def settled_as(spans: np.ndarray, verdict: np.ndarray | int) -> np.ndarray:
     return marked[marked["length"] > 0]
 
 
+def mark_copies(spans: np.ndarray, _final: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The rule that settles every span whose key and value another one has too."""
+    heads = run_heads(spans["key"], spans["value"])
+    copied = ~is_single(heads)
+    firsts = spans[heads]
+    firsts["length"][copied[heads]] = 0
+    return firsts, settled_as(spans[copied], 0)
+
+
+def total_length() -> Column:
+    """The summed length of a row's spans."""
+    lengths = F.zip_with("starts", "ends", lambda start, end: end - start)
+    return F.aggregate(lengths, F.lit(0), lambda so_far, length: so_far + length)
+
+
 def settle_spans(
     texts: DataFrame, find: Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]], rule: Rule, expected: float
 ) -> DataFrame:

@@ -7,7 +7,8 @@
 3. Where stretches share an anchor but differ, as at the edges of a repeat, their windows are verified one by one
    on 128-bit fingerprints.
 
-Equal stretches are settled within a task first, so a passage that fills the corpus does not crowd a reducer.
+Equal stretches, and those of an anchor with many different ones, are settled within a task first. So neither a
+passage nor a phrase that fills the corpus crowds a reducer.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,15 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.arrays import Texts, hash_pairs, hash_windows, is_single, ranges, run_heads, small_batches, text_slices
+from fitloom.llm.arrays import Texts, hash_pairs, hash_windows, ranges, run_heads, small_batches, text_slices
 from fitloom.llm.corpus import Corpus, join_by_id
 from fitloom.llm.recompression import window_anchors
-from fitloom.llm.spans import covered_runs, new_spans, runs_by_text, settle_spans, settled_as
+from fitloom.llm.spans import covered_runs, new_spans, runs_by_text, settle_spans, settled_as, total_length
 from fitloom.plans.batches import ragged, vector
 from fitloom.plans.checkpoints import Measured, materialize, measure
 
 _REPEATED, _UNSURE = 1, 2
 _WINDOWS_AT_ONCE = 1 << 16
+_COMMON_ANCHOR = 64
 _BYTES_PER_STRETCH = 24
 _CUT = "n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>, text binary"
 
@@ -73,8 +75,7 @@ def _repeated_windows(corpus: Corpus, window: int) -> Measured:
     expected = corpus.text_bytes / _BYTES_PER_STRETCH
     stretches = materialize(settle_spans(corpus.texts, partial(_stretches, window), _judge_stretches, expected))
 
-    n_windows = F.aggregate(F.zip_with("starts", "ends", lambda start, end: end - start), F.lit(0), lambda a, b: a + b)
-    unsure = measure(_ranges(stretches, _UNSURE), windows=F.sum(n_windows))
+    unsure = measure(_ranges(stretches, _UNSURE), windows=F.sum(total_length()))
     texts = join_by_id(corpus.texts, unsure, "doc_id")
     verified = settle_spans(texts, partial(_windows, window), _judge_copies, unsure.totals["windows"] or 0)
 
@@ -132,11 +133,15 @@ def _judge_copies(spans: np.ndarray, _final: bool) -> tuple[np.ndarray, np.ndarr
 
 
 def _judge_stretches(spans: np.ndarray, final: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Differing stretches wait for their copies, unless there are many: then an empty one stands in for them all."""
     distinct, repeated = _judge_copies(spans, final)
-    if not final:
-        return distinct, repeated
-    alone = is_single(run_heads(distinct["key"]))
-    return distinct[alone], np.concatenate([repeated, settled_as(distinct[~alone], _UNSURE)])
+    heads = run_heads(distinct["key"])
+    anchors = np.cumsum(heads) - 1
+    unsure = np.bincount(anchors)[anchors] > (1 if final else _COMMON_ANCHOR)
+    stand_ins = distinct[heads & unsure]
+    stand_ins["value"] = stand_ins["length"] = 0
+    waiting = np.concatenate([distinct[~unsure], stand_ins])
+    return waiting, np.concatenate([repeated, settled_as(distinct[unsure], _UNSURE)])
 
 
 def _cut(text: pa.Array, starts: pa.Array, ends: pa.Array, window: int) -> pa.StructArray:

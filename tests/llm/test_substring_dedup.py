@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fitloom.llm import queries, queries_sql, spans
+from fitloom.llm import queries, queries_sql, spans, substring_dedup
 from fitloom.llm.arrays import mix
 from fitloom.llm.recompression import levels, window_anchors
 from fitloom.llm.substring_dedup import find_repeated_words, remove_repeated_words
@@ -41,6 +41,7 @@ def repetitive_rows():
 @pytest.mark.parametrize("window", [2, 20])
 def test_agrees_with_brute_force(spark, monkeypatch, window):
     monkeypatch.setattr(spans, "_SPANS_AT_ONCE", 2000)
+    monkeypatch.setattr(substring_dedup, "_COMMON_ANCHOR", 4)
     rows = repetitive_rows()
     found = find_repeated_words(documents(spark, rows), window).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, words_of(r.text)) for r in found} == kept_by_brute_force(rows, window)
@@ -58,6 +59,12 @@ def test_a_window_has_the_same_anchor_in_any_surroundings(data, alphabet, width)
     assert window_anchors(mix(np.array(before + window + after, np.uint64)), width)[0][len(before)] == alone[0]
 
 
+def test_a_task_sends_one_span_for_a_phrase_in_many_surroundings():
+    stretches = spans.new_spans(key=7, value=np.arange(1, 1001), owner=np.arange(1000), start=np.zeros(1000), length=3)
+    waiting, settled = substring_dedup._judge_stretches(stretches, final=False)
+    assert (len(waiting), len(settled)) == (1, 1000)
+
+
 def test_each_round_shortens_the_text_by_about_a_quarter():
     sizes = [len(level.names) for level in islice(levels(mix(np.arange(1, 10_001, dtype=np.uint64))), 5)]
     assert np.divide(sizes[1:], sizes[:-1]) == pytest.approx(0.75, abs=0.02)
