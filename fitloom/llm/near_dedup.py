@@ -6,8 +6,9 @@
    that cannot reach the threshold. The others are verified on their full sets.
 
 No task emits pairs, only the members of groups and one link per member. The members of a crowded bucket first meet
-just its leader, which joins a large family of near copies in linear work. Tiles then cover every pair that is still
-in two components, so no bucket is capped.
+just its leader, which joins a large family of near copies in linear work. If a bucket still needs many tiles, as when
+boilerplate fills it, the documents with too many shingles of their own for any link leave it. Tiles then cover every
+pair that is still in two components, so no bucket is capped.
 """
 
 import hashlib
@@ -28,12 +29,14 @@ from fitloom.llm.components import connected_components, local_roots, with_compo
 from fitloom.llm.corpus import Corpus, join_by_id
 from fitloom.llm.set_sketch import SetSketch
 from fitloom.llm.shingles import ShingleSets
+from fitloom.llm.spans import mark_copies, new_spans, settle_spans, total_length
 from fitloom.plans.batches import vector
 from fitloom.plans.checkpoints import Measured, materialize, measure
 from fitloom.plans.joins import lookup
 from fitloom.plans.partitioning import tasks_for
 
 _CROWD = 8
+_MANY_TILES = 8
 _PAIRS_AT_ONCE = 1 << 14
 _DOCUMENTS_PER_TASK = 20_000
 
@@ -94,16 +97,18 @@ class _Search:
 
     def components(self) -> Measured:
         components = self._equal_sets()
-        members, crowd = self._bucket_members(components), math.inf
+        members, crowd, is_thinned = self._bucket_members(components), math.inf, False
         for attempt in count():
             buckets = self._open_buckets(members, attempt)
             seats = lookup(members, buckets, "bucket")
-            if not 0 < 2 * (buckets.totals["crowd"] or 0) <= crowd:
-                break
-            crowd = buckets.totals["crowd"]
-            components = self._connect(components, _leader_meetings(seats.where("crowded")))
-            members = with_component(members.drop("component_id"), components, "doc_id")
-        return self._connect(components, _tile_meetings(seats)) if buckets.rows else components
+            if 0 < 2 * (buckets.totals["crowd"] or 0) <= crowd:
+                crowd = buckets.totals["crowd"]
+                components = self._connect(components, _leader_meetings(seats.where("crowded")))
+                members = with_component(members.drop("component_id"), components, "doc_id")
+            elif buckets.totals["costly"] and not is_thinned:
+                members, crowd, is_thinned = self._thin_out(seats).select(*members.columns), math.inf, True
+            else:
+                return self._connect(components, _tile_meetings(seats)) if buckets.rows else components
 
     def _narrowed(self, frame: DataFrame) -> DataFrame:
         """Tables of ids need far fewer tasks than a session sized for the texts would give them."""
@@ -128,11 +133,12 @@ class _Search:
         )
         shared = banded.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
         members = materialize(lookup(banded, measure(self._narrowed(shared)), "bucket", "left_semi"))
-        return self._narrowed(members).withColumn("component_id", F.col("doc_id"))
+        return self._narrowed(members).withColumns({"component_id": F.col("doc_id"), "n_own": F.lit(0)})
 
     def _open_buckets(self, members: DataFrame, attempt: int) -> Measured:
         """The buckets that span several components, each with its ``main`` one and a ``leader`` from that."""
-        draw = F.xxhash64("doc_id", F.lit(attempt))
+        # The fewer shingles of its own a document has, the more it links; ties are drawn anew in each attempt.
+        draw = F.hash("doc_id", F.lit(attempt)) - F.col("n_own") * 2**32
         parts = members.groupBy("bucket", "component_id").agg(
             F.count("*").alias("size"),
             F.sum("load").alias("load"),
@@ -153,8 +159,30 @@ class _Search:
             F.col("main.load").alias("main_load"),
             outsiders.alias("outsiders"),
             (outsiders >= _CROWD).alias("crowded"),
+            (F.col("load") - F.col("main.load") > _MANY_TILES).alias("costly"),
         )
-        return measure(self._narrowed(described), crowd=F.sum(F.when(F.col("crowded"), F.col("outsiders"))))
+        crowd = F.sum(F.when(F.col("crowded"), F.col("outsiders")))
+        return measure(self._narrowed(described), crowd=crowd, costly=F.max("costly"))
+
+    def _thin_out(self, seats: DataFrame) -> DataFrame:
+        """Count ``n_own``, the shingles that no other document of the costly buckets has, and drop hopeless seats.
+
+        Own shingles are in no intersection, while those of both documents are in the union.
+        """
+        ids = measure(self._narrowed(seats.where("costly").select("doc_id").distinct()))
+        sizes = join_by_id(self.sketches.select("doc_id", "n_shingles"), ids, "doc_id")
+        sizes = measure(sizes, shingles=F.sum("n_shingles"))
+        texts, find = join_by_id(self.corpus.texts, ids, "doc_id"), partial(_shingle_spans, self.similarity)
+        shared = settle_spans(texts, find, mark_copies, sizes.totals["shingles"]).withColumnRenamed("owner", "doc_id")
+        n_own = (F.col("n_shingles") - F.coalesce(total_length(), F.lit(0))).alias("n_own")
+        own = measure(self._narrowed(sizes.frame.join(shared, "doc_id", "left").select("doc_id", "n_shingles", n_own)))
+
+        counted = join_by_id(seats.drop("n_own"), own, "doc_id", "left")
+        fewest = counted.where("costly").groupBy("bucket").agg(F.min("n_own").alias("fewest"))
+        judged = lookup(counted, measure(self._narrowed(fewest)), "bucket", "left")
+        common, union = F.col("n_shingles") - F.col("n_own"), F.col("n_shingles") + F.col("fewest")
+        hopeful = judged.where(~F.col("costly") | (100 * common >= self.similarity.percent * union))
+        return materialize(hopeful.fillna({"n_own": 0}))
 
     def _connect(self, components: Measured, meetings: DataFrame) -> Measured:
         """Add the links among the documents of each meeting: estimate first, then verify."""
@@ -224,6 +252,13 @@ def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterat
         )
 
 
+def _shingle_spans(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in small_batches(batches):
+        sets = ShingleSets.of(batch["text"], similarity.shingle_words)
+        owners = np.repeat(vector(batch["doc_id"]), sets.sizes)
+        yield new_spans(key=sets.elements, owner=owners, start=ranges(0, sets.sizes), length=1)
+
+
 def _estimate(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents of each meeting that may have a near copy in it, grouped under the ``first`` of their kind."""
     for batch in batches:
