@@ -1,25 +1,27 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
-import json
 import os
 from collections.abc import Iterable, Iterator
+from functools import cached_property
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fitloom.llm.arrays import bounds_of, ranges, slices, small_batches
+from fitloom.llm.arrays import Texts, bounds_of, ranges, slices, small_batches
 from fitloom.llm.corpus import share_out
-from fitloom.plans.batches import list_column, ragged, vector
+from fitloom.plans.batches import ragged
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_BYTES_AT_ONCE = 8 << 20
-_REMEMBERED_WORDS = 1_000_000
-_WORD_BYTES_PER_CALL = 1 << 12
+_PLACE = np.dtype([("start", np.int32), ("count", np.int32)])
+_BYTES_AT_ONCE = 2 << 20
+_REMEMBERED_TOKENS = 6_000_000
+_CHARACTERS_PER_CALL = 1 << 12
 # Texts that differ only in their white space.
 _PROBE = ("it's a test, 12", " it's\n\na \t test,\r\n12 ")
 
@@ -41,53 +43,83 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     """
     if capacity < 1:
         raise ValueError("A sequence must hold one token or more.")
-    settings = json.loads(Path(tokenizer_path).read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
-    definition = json.dumps(settings)
+    # A worker keeps a broadcast value from task to task, so the encoder that it adds there keeps its words.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in small_batches(batches, _BYTES_AT_ONCE):
-            encoder = encoder or _Encoder(Tokenizer.from_str(definition))
-            yield _pieces(batch["doc_id"], *encoder.encode(batch["text"]), capacity, end_id)
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = _Encoder(shared.value["definition"])
+            yield _pieces(batch["doc_id"], *shared.value["encoder"].encode(batch["text"]), capacity, end_id)
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     return share_out(docs).select(F.col("doc_id").cast("bigint"), text).mapInArrow(cut, _PIECES)
 
 
 class _Encoder:
-    """Encodes each distinct word once if the tokenizer drops white space, and whole texts otherwise."""
+    """Encodes each distinct word once if the tokenizer drops white space, and whole texts otherwise.
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+    Known words are sorted hashes, each with the start and the count of its ids in a pool of a fixed size.
+    """
+
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, _PLACE)
+        self._pool, self._used = np.empty(_REMEMBERED_TOKENS, np.uint32), 0
+
+    @cached_property
+    def _drops_space(self) -> bool:
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         by_word = [token for word in _PROBE[0].split() for token in self._ids_of(word)]
-        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        spans_words = any(content.split() != [content] for content in added)
-        self._drops_space = not spans_words and all(self._ids_of(text) == by_word for text in _PROBE)
+        return all(own.split() == [own] for own in added) and all(self._ids_of(text) == by_word for text in _PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and the bounds of each text among them."""
         if not self._drops_space:
-            ids, counts = ragged(pa.array(map(self._ids_of, texts.to_pylist()), self._ids.type))
+            ids, counts = ragged(pa.array(map(self._ids_of, texts.to_pylist()), pa.list_(pa.uint32())))
             return ids, bounds_of(counts)
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        all_ids = pa.concat_arrays([self._ids, *self._encode_words(coded.dictionary[known:])])
-        self._words, self._ids = coded.dictionary[:_REMEMBERED_WORDS], all_ids[:_REMEMBERED_WORDS]
-        ids, counts = ragged(all_ids.take(coded.indices[known:]))
-        return ids, bounds_of(counts)[bounds_of(vector(split.value_lengths()))]
+        words = Texts.of(texts).words()
+        codes, hashes = pd.factorize(words.hashes(), sort=True)
+        examples = np.empty(len(hashes), np.int64)
+        examples[codes] = np.arange(len(codes))
+        places = self._look_up(hashes, words.data.tobytes(), words.starts[examples], words.ends[examples]).take(codes)
+        return self._pool.take(ranges(places["start"], places["count"])), bounds_of(places["count"])[words.bounds]
+
+    def _look_up(self, hashes: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where the ids of these words are in the pool. Once it is full, new ids last only until the next call."""
+        at = self._hashes.searchsorted(hashes)
+        is_new = self._hashes.searchsorted(hashes, "right") == at
+        new_words = [data[start:end].decode() for start, end in zip(starts[is_new].tolist(), ends[is_new].tolist())]
+        ids, counts = self._encode_words(new_words)
+        end = self._used + len(ids)
+        if end > len(self._pool):
+            self._pool = np.pad(self._pool, (0, 2 * len(ids)))
+        self._pool[self._used : end] = ids
+
+        places = np.empty(len(hashes), _PLACE)
+        places[~is_new] = self._places[at[~is_new]]
+        places["start"][is_new], places["count"][is_new] = self._used + bounds_of(counts)[:-1], counts
+        if end <= _REMEMBERED_TOKENS:
+            self._hashes = np.insert(self._hashes, at[is_new], hashes[is_new])
+            self._places, self._used = np.insert(self._places, at[is_new], places[is_new]), end
+        return places
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Their ids end to end, and how many each has. Many words make one call; offsets tell whose a token is."""
+        widths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        ids, counts = [], np.empty(len(words), np.int64)
+        for some in slices(widths, _CHARACTERS_PER_CALL):
+            encoding = self._tokenizer.encode(" ".join(words[some]), add_special_tokens=False)
+            starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding))
+            counts[some] = np.diff(starts.searchsorted(bounds_of(widths[some])))
+            ids += encoding.ids
+        return np.array(ids, np.uint32), counts
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        for rows in slices(vector(pc.binary_length(words)), _WORD_BYTES_PER_CALL):
-            some = words[rows].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            yield list_column(np.array(encoding.ids, np.uint32), counts)
-
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int, end_id: int) -> pa.RecordBatch:
     tokens, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1

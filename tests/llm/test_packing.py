@@ -46,7 +46,7 @@ def count_valid_sequences(rows, capacity):
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "_BYTES_AT_ONCE", 8)
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 9)
+    monkeypatch.setattr(tokens, "_REMEMBERED_TOKENS", 30)
     texts = [*ODD_TEXTS, "It's 2024, we'll seé ́a ΟΔΟΣ Σ", "one<|endoftext|>b <|endoftext|> 's", "one " * 63]
     rows = [*enumerate(texts), (3, "one"), (None, "one " * 64)]
     monkeypatch.setattr(tokens, "share_out", lambda docs: docs.coalesce(1))
