@@ -16,6 +16,7 @@ from fitloom.functions.values import named
 BROADCAST_LIMIT_SETTING = "spark.fitloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 _FIELD_BYTES = 8
+_MOST_ESTIMATE_DIGITS = 150
 _FIXED_WIDTH = (NumericType, BooleanType)
 
 
@@ -42,8 +43,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once into the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    shared_folder(spark)
+    stored = frame.checkpoint()
+    # A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop their digits would grow
+    # until planning took minutes, so a frame with an absurd one starts afresh from its rows.
+    if len(str(stored._jdf.queryExecution().analyzed().stats().sizeInBytes())) > _MOST_ESTIMATE_DIGITS:
+        return DataFrame(spark._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema()), spark)
+    return stored
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.plans import blocks
-from fitloom.plans.checkpoints import BROADCAST_LIMIT_SETTING, measure, shared_folder
+from fitloom.plans.checkpoints import BROADCAST_LIMIT_SETTING, materialize, measure, shared_folder
 from fitloom.plans.joins import lookup
 from fitloom.plans.partitioning import cores, spread, together
 from fitloom.plans.ranking import number_rows, running_total
@@ -22,6 +22,13 @@ def test_measuring_counts_rows_bytes_and_totals(spark):
     assert measure(frame.where("id < 0")).bytes == 0
 
 
+def test_size_estimates_stay_short_in_a_loop_of_joins(spark):
+    frame = spark.range(3, numPartitions=1)
+    for _ in range(8):
+        frame = materialize(frame.join(frame, "id").join(frame, "id"))
+    assert frame.count() == 3 and len(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= 150
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
