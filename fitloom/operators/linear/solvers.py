@@ -7,10 +7,13 @@ and the predictions for unseen categories; MLlib's solver makes another.
 
 import math
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,9 @@ _NOISE_LEVEL = 1e-11
 _AIM, _ACCEPTED = 1e-11, 1e-9
 _MOST_STEPS = 20_000
 _STEPS_WITHOUT_PROGRESS = 20
+# A feature is undetermined if a fit misses one of its random weights by more than this share of their size.
+_DRAWS, _MISSED = 2, 1e-5
+_MOST_UNDETERMINED = 1_500
 _MOST_DEFLATED = 1024
 _DEFLATION_VALUES = 8_000_000
 _FEWEST_CELLS_PER_TASK, _MOST_CELLS_PER_TASK = 400_000, 4_000_000
@@ -94,18 +100,27 @@ def _margins(table: pa.Table, width: int) -> _Margins:
     return _Margins(rows, target_sum / rows, size, means, squares[:width], products[:width] - means * target_sum)
 
 
+def _decompose(table: pa.Table, margins: _Margins, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The strengths and directions of the centred products among these ascending features.
+
+    All features are scaled alike first, so a rare category stands out from the noise beside any number of rows.
+    """
+    row, col, value = _cells(table)
+    among = np.isin(row, features) & np.isin(col, features)
+    row, col = features.searchsorted(row[among]), features.searchsorted(col[among])
+    gram, means, squares = np.zeros((len(features),) * 2), margins.means[features], margins.squares[features]
+    gram[row, col] = gram[col, row] = value[among]
+    scales = 1 / np.sqrt(np.where(squares > 0, squares, 1))[:, None]
+    strengths, directions = np.linalg.eigh(scales * (gram - np.outer(means, margins.rows * means)) * scales.T)
+    return strengths, scales * directions
+
+
 def _solve_dense(products: DataFrame, width: int, alphas: Sequence[float]) -> tuple[_Margins, np.ndarray]:
-    """Noise is told from signal with all features scaled alike, so a rare category counts beside any number of rows."""
     table = products.toArrow()
-    margins, (row, col, value) = _margins(table, width), _cells(table)
-    gram = np.zeros((width + 2, width + 2))
-    gram[row, col] = gram[col, row] = value
-    centred = gram[:width, :width] - np.outer(margins.means, margins.rows * margins.means)
-
-    scales = 1 / np.sqrt(np.where(margins.squares > 0, margins.squares, 1))[:, None]
-    strengths, directions = np.linalg.eigh(scales * centred * scales.T)
+    margins = _margins(table, width)
+    strengths, directions = _decompose(table, margins, np.arange(width))
     is_open = strengths < _NOISE_LEVEL
-    fitted, left_open = scales * directions[:, ~is_open], np.linalg.qr(scales * directions[:, is_open]).Q
+    fitted, left_open = directions[:, ~is_open], np.linalg.qr(directions[:, is_open]).Q
     shortest = fitted - left_open @ (left_open.T @ fitted)
     curvature, norms, pulls = np.diag(strengths[~is_open]), shortest.T @ shortest, margins.moments @ fitted
     return margins, shortest @ np.column_stack([np.linalg.solve(curvature + alpha * norms, pulls) for alpha in alphas])
@@ -114,10 +129,7 @@ def _solve_dense(products: DataFrame, width: int, alphas: Sequence[float]) -> tu
 def _solve_distributed(
     products: DataFrame, width: int, alphas: Sequence[float], one_hot_sizes: Sequence[int]
 ) -> tuple[_Margins, np.ndarray]:
-    """Steps from zero stay in the span of the rows, and so end at the smallest norm.
-
-    Scaling the features would leave that span. Damping the strongest directions does not, and saves as many steps.
-    """
+    """Take the few steps of a scaled search and then shorten its result, unless too many weights are undetermined."""
     stored, row, col = measure(products), F.col("row"), F.col("col")
     margins = _margins(stored.frame.where((row == col) | (col >= width)).toArrow(), width)
     upper = stored.frame.where(col < width)
@@ -125,39 +137,102 @@ def _solve_distributed(
     spark, cells = products.sparkSession, 2 * stored.rows
     count = min(math.ceil(cells / _FEWEST_CELLS_PER_TASK), tasks_for(spark, cells, _MOST_CELLS_PER_TASK))
     blocks = cached(pack_blocks(mirrored.repartition(count, "row"), _matrix_rows))
-
-    def multiply(vectors: np.ndarray) -> np.ndarray:
-        result = -np.outer(margins.rows * margins.means, margins.means @ vectors)
-        for rows, values in blocks.map(lambda block: (block[0], _times(*block[1:], vectors))).collect():
-            result[rows] += values
-        return result
-
+    equations = _Equations(blocks, margins, _full_columns(margins, one_hot_sizes), np.array(alphas))
     try:
-        penalties, moments = np.array(alphas), _balanced(margins, one_hot_sizes)
-        units = margins.target_size * np.where(margins.squares > 0, margins.squares, np.inf)
-        return margins, _conjugate_gradients(
-            lambda weights: multiply(weights) + weights * penalties,
-            _deflation(multiply, margins, penalties),
-            np.tile(moments[:, None], len(alphas)),
-            np.maximum(units, np.finfo(float).tiny)[:, None],
-        )
+        if margins.rows > width:
+            weights, undetermined = equations.solve_scaled()
+            if len(undetermined) <= _MOST_UNDETERMINED:
+                listed = ", ".join(map(str, [width, *undetermined]))
+                own = upper.where(f"`row` IN ({listed}) AND `col` IN ({listed})").toArrow()
+                strengths, directions = _decompose(own, margins, undetermined)
+                return margins, equations.shorten(weights, undetermined, directions[:, strengths < _NOISE_LEVEL])
+        return margins, equations.solve_unscaled()
     finally:
         blocks.unpersist()
 
 
-def _balanced(margins: _Margins, one_hot_sizes: Sequence[int]) -> np.ndarray:
-    """The moments, with those of each one-hot column that covers all rows summing to zero despite rounding."""
-    moments, start = margins.moments.copy(), len(margins.moments) - sum(one_hot_sizes)
-    for size in one_hot_sizes:
-        own, start = slice(start, start + size), start + size
-        if abs(margins.squares[own].sum() - margins.rows) < 0.5:
-            moments[own] -= margins.means[own] * moments[own].sum()
-    return moments
+def _full_columns(margins: _Margins, one_hot_sizes: Sequence[int]) -> list[slice]:
+    """The features of each one-hot column that sets an indicator in every row."""
+    bounds = accumulate(one_hot_sizes, initial=len(margins.means) - sum(one_hot_sizes))
+    return [own for own in starmap(slice, pairwise(bounds)) if abs(margins.squares[own].sum() - margins.rows) < 0.5]
+
+
+@dataclass(frozen=True)
+class _Equations:
+    """The normal equations under each penalty, with their matrix in ``blocks`` on the executors.
+
+    An *open* direction changes weights but no prediction. Raising all weights of a full column alike is one. The
+    features that further open directions involve, such as two categories of the same single row, are *undetermined*.
+    """
+
+    blocks: RDD
+    margins: _Margins
+    full_columns: list[slice]
+    penalties: np.ndarray
+
+    def multiply(self, vectors: np.ndarray) -> np.ndarray:
+        """The centred products times the vectors, in one Spark job."""
+        result = -np.outer(self.margins.rows * self.margins.means, self.margins.means @ vectors)
+        for rows, values in self.blocks.map(lambda block: (block[0], _times(*block[1:], vectors))).collect():
+            result[rows] += values
+        return result
+
+    def solve_scaled(self) -> tuple[np.ndarray, np.ndarray]:
+        """Best fits that need not be the shortest, and the undetermined features.
+
+        The same passes also fit the predictions of random weights. What they miss of those is a random open direction.
+        """
+        squares = self.margins.squares[:, None]
+        drawn = np.random.default_rng(0).standard_normal((len(squares), _DRAWS)) * self.margins.target_size
+        penalties = np.append(np.zeros(_DRAWS), self.penalties)
+        diagonal = np.where(squares > 0, squares, 1) + penalties
+        right_sides = np.hstack([self.multiply(drawn), self._moments()])
+        found = self._search(right_sides, penalties, lambda residuals: residuals / diagonal)
+        missed = drawn - found[:, :_DRAWS]
+        for own in self.full_columns:
+            typical = np.argsort(missed[own, 0])[(own.stop - own.start) // 2]
+            missed[own] = missed[own] - missed[own][typical]
+        return found[:, _DRAWS:], np.flatnonzero(np.abs(missed).max(axis=1) > _MISSED * self.margins.target_size)
+
+    def shorten(self, weights: np.ndarray, features: np.ndarray, open_directions: np.ndarray) -> np.ndarray:
+        """The weights without their parts along the full columns and along these directions among the ``features``."""
+        basis, shortest = np.linalg.qr(open_directions).Q, self._levelled(weights)
+        overlaps = np.eye(basis.shape[1])
+        for own in self.full_columns:
+            along = basis[(own.start <= features) & (features < own.stop)].sum(axis=0)
+            overlaps -= np.outer(along, along) / (own.stop - own.start)
+        shortest[features] -= basis @ np.linalg.solve(overlaps, basis.T @ shortest[features])
+        return self._levelled(shortest)
+
+    def solve_unscaled(self) -> np.ndarray:
+        """The shortest fits, in many more steps: these start from zero and never take an open direction."""
+        return self._search(self._moments(), self.penalties, _deflation(self.multiply, self.margins, self.penalties))
+
+    def _levelled(self, weights: np.ndarray) -> np.ndarray:
+        levelled = weights.copy()
+        for own in self.full_columns:
+            levelled[own] -= levelled[own].mean(axis=0)
+        return levelled
+
+    def _moments(self) -> np.ndarray:
+        """The moments once per penalty, with those of each full column summing to zero despite rounding."""
+        moments = self.margins.moments.copy()
+        for own in self.full_columns:
+            moments[own] -= self.margins.means[own] * moments[own].sum()
+        return np.tile(moments[:, None], len(self.penalties))
+
+    def _search(self, right_sides: np.ndarray, penalties: np.ndarray, precondition: _Operator) -> np.ndarray:
+        squares = self.margins.squares[:, None]
+        units = np.where(squares > 0, np.maximum(self.margins.target_size * squares, np.finfo(float).tiny), np.inf)
+        return _conjugate_gradients(lambda own: self.multiply(own) + own * penalties, precondition, right_sides, units)
 
 
 def _matrix_rows(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
     """Some whole rows of the matrix: their numbers, where each one's cells begin, and the cells' columns and values."""
     row, col, value = _cells(pa.Table.from_batches(batches).sort_by([("row", "ascending"), ("col", "ascending")]))
+    # Every step reads its block anew, and the counts of one-hot columns fit in half the bytes.
+    halved = value.astype(np.float32)
+    col, value = col.astype(np.min_scalar_type(col.max())), halved if np.array_equal(halved, value) else value
     return *np.unique(row, return_index=True), col, value
 
 
