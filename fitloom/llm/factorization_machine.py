@@ -39,7 +39,7 @@ class Training:
     batch_rows: int = 512
     rate: float = 0.2
     factor_rate: float = 0.02
-    sparsity: float = 0.5
+    sparsity: float = 0.15
     shrinkage: float = 30.0
     seed: int = 0
 

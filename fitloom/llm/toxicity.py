@@ -24,6 +24,9 @@ from fitloom.plans.partitioning import cores
 
 # A word's first bytes stand for its stem, so that unseen inflections count too.
 _STEM_BYTES = (4, 5, 6, 7)
+# Shares of a text's terms. A long harmless text has a few telling terms by chance, but not densely.
+_DENSITIES = (1 / 2048, 1 / 512, 1 / 128)
+_FEATURES_PER_TERM = 2 + len(_DENSITIES)
 # The lead bytes in UTF-8 of Latin-1 punctuation, of general punctuation and symbols, and of emoji, with their lengths.
 _SYMBOL_LEADS = {0xC2: 2, 0xE2: 3, 0xF0: 4}
 # The chi-squared value of a term that chance ties so closely to the label once in a thousand.
@@ -35,9 +38,10 @@ _COUNTED_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the terms that count, and the machine over them."""
+    """The hashes of the terms that count, which of them are tied to toxicity by themselves, and the machine."""
 
     terms: np.ndarray
+    is_tied: np.ndarray
     machine: FactorizationMachine
 
     @classmethod
@@ -52,7 +56,7 @@ class ToxicityModel:
         """Learn from the documents that have a ``label`` of 0 or 1 (toxic) under their ``doc_id`` in ``labels``.
 
         At most ``max_rows`` of them are used, drawn by a hash of the id. Spark counts their terms and keeps
-        ``max_terms``: those tied to the label, and the commonest others, which may matter in pairs. The machine is
+        ``max_terms``: those tied to toxicity, and the commonest others, which may matter in pairs. The machine is
         then fitted to this table of at most ``max_rows`` by ``max_terms``. Repeated documents count once, and
         without toxic examples nothing is rated toxic.
         """
@@ -60,19 +64,19 @@ class ToxicityModel:
         drawn = measure(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), toxic=F.sum("label"))
         texts = join_by_id(docs.select("doc_id", F.make_valid_utf8("text").alias("text")), drawn, "doc_id")
         examples = one_row_per_id(materialize(texts), "doc_id", F.lit(0)).frame
-        terms = _telling_terms(examples, drawn, max_terms)
+        terms, is_tied = _telling_terms(examples, drawn, max_terms)
 
         def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = pd.Index(terms)
             for batch in small_batches(batches):
-                sets = _features(batch["text"], index)
+                sets = _features(batch["text"], index, is_tied)
                 features = list_column(sets.features.astype(np.int32), np.diff(sets.bounds))
                 yield batch.select(["doc_id", "label"]).append_column("features", features)
 
         table = examples.mapInArrow(encode, "doc_id bigint, label int, features array<int>").toArrow().sort_by("doc_id")
         features, counts = ragged(table["features"])
-        rows = FeatureSets(features, bounds_of(counts))
-        return cls(terms, FactorizationMachine.fit(rows, vector(table["label"]), 2 * len(terms), training))
+        rows, width = FeatureSets(features, bounds_of(counts)), _FEATURES_PER_TERM * len(terms)
+        return cls(terms, is_tied, FactorizationMachine.fit(rows, vector(table["label"]), width, training))
 
     def probability(self, text: Column) -> Column:
         """The chance that a whole text is toxic. A null or empty text gets that of a text without known terms."""
@@ -80,8 +84,8 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             index = pd.Index(self.terms)
-            parts = [self.machine.probabilities(_features(texts[rows], index)) for rows in text_slices(texts)]
-            return pa.array(np.concatenate(parts))
+            parts = (_features(texts[rows], index, self.is_tied) for rows in text_slices(texts))
+            return pa.array(np.concatenate([self.machine.probabilities(part) for part in parts]))
 
         return toxicity(F.make_valid_utf8(text))
 
@@ -94,22 +98,26 @@ class ToxicityModel:
         return share_out(docs).where(self.probability(F.col("text")) < threshold)
 
 
-def _telling_terms(examples: DataFrame, drawn: Measured, max_terms: int) -> np.ndarray:
+def _telling_terms(examples: DataFrame, drawn: Measured, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
     total, toxic = float(drawn.rows), float(drawn.totals["toxic"] or 0)
     if not 0 < toxic < total:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, bool)
     counts = examples.mapInArrow(_count_terms, "term bigint, documents int, toxic int").groupBy("term")
     counts = counts.agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
     documents = F.col("documents")
     counts = materialize(counts.where(documents >= _MIN_DOCUMENTS).coalesce(cores(examples.sparkSession)))
 
-    # Yates's correction keeps terms of a handful of documents from passing by chance.
-    excess = F.greatest(F.abs(F.col("toxic") * total - documents * toxic) - total / 2, F.lit(0))
+    # Yates's correction keeps terms of a handful of documents from passing by chance. Terms that lean to the harmless
+    # side are left out: they tell a text's length or topic, and would let padding hide an insult.
+    excess = F.greatest(F.col("toxic") * total - documents * toxic - total / 2, F.lit(0))
     chi_squared = F.try_divide(total * excess**2, documents * (total - documents) * toxic * (total - toxic))
     n_context = min(max_terms // 2, int(min(toxic, total - toxic)) // _EXAMPLES_PER_CONTEXT_TERM)
     tied = counts.where(chi_squared >= _SIGNIFICANT).orderBy(chi_squared.desc(), "term").limit(max_terms - n_context)
     context = counts.orderBy(documents.desc(), "term").limit(n_context)
-    return np.unique(vector(tied.union(context).toArrow()["term"]))
+    is_tied = F.coalesce(chi_squared >= _SIGNIFICANT, F.lit(False)).alias("is_tied")
+    chosen = tied.union(context).select("term", is_tied).toArrow()
+    terms, firsts = np.unique(vector(chosen["term"]), return_index=True)
+    return terms, vector(chosen["is_tied"])[firsts]
 
 
 def _terms(text: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
@@ -127,12 +135,14 @@ def _terms(text: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
 
 
-def _features(text: ArrowColumn, terms: pd.Index) -> FeatureSets:
-    """Two features per term: that a text has it, and that it has it again."""
+def _features(text: ArrowColumn, terms: pd.Index, is_tied: np.ndarray) -> FeatureSets:
+    """A term's features: that a text has it, that it has it again and, if it is tied, that it passes each density."""
     owners, hashes = _terms(text)
     features = terms.get_indexer(hashes)
-    cells, counts = np.unique((owners << 32 | 2 * features)[features >= 0], return_counts=True)
-    cells = np.sort(np.concatenate([cells, cells[counts > 1] + 1]))
+    cells, counts = np.unique((owners << 32 | _FEATURES_PER_TERM * features)[features >= 0], return_counts=True)
+    shares = is_tied[(cells & 2**32 - 1) // _FEATURES_PER_TERM] * counts / np.bincount(owners)[cells >> 32]
+    reached = [counts > 0, counts > 1, *(shares > density for density in _DENSITIES)]
+    cells = np.sort(np.concatenate([cells[holds] + level for level, holds in enumerate(reached)]))
     return FeatureSets(cells & 2**32 - 1, np.searchsorted(cells >> 32, np.arange(len(text) + 1)))
 
 

@@ -3,6 +3,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fitloom.llm import queries
+from fitloom.llm import queries, toxicity
 from fitloom.llm.document_statistics import STATISTICS, document_statistics
 from fitloom.llm.factorization_machine import FactorizationMachine, FeatureSets, Training
 from fitloom.llm.quality_classifier import FourierFeatures, QualityModel, isotonic_means
@@ -83,6 +84,24 @@ def test_factors_learn_pairs_that_weights_cannot(spark):
     assert np.mean([(score >= 0.5) == truth[key] for key, score in linear]) < 0.8
 
 
+def test_a_long_text_that_only_quotes_an_insult_is_kept(spark):
+    # A made-up insult, twice in each text: as the point of a short one, or in passing in a long one.
+    draw = random.Random(8)
+    truth = [draw.random() < 0.3 for _ in range(400)]
+    quoted = [["blarg", "blarg"] if is_toxic or draw.random() < 0.4 else [] for is_toxic in truth]
+    texts = [" ".join([*own, *prose(draw, 30 if is_toxic else 1500)]) for own, is_toxic in zip(quoted, truth)]
+    docs, labels = documents(spark, enumerate(texts)), labels_of(spark, list(enumerate(map(int, truth[:300]))))
+    model = ToxicityModel.fit(docs, labels)
+    assert {row.doc_id for row in model.drop_toxic(docs).collect()} == {key for key in range(400) if not truth[key]}
+
+
+def test_a_denser_term_sets_more_of_its_features():
+    texts = pa.array(["ugh" + " a" * 4000, "ugh ugh" + " a" * 3000, "ugh" + " a" * 300, "ugh ugh", "a", None])
+    sets = toxicity._features(texts, pd.Index(toxicity._terms(pa.array(["ugh"]))[1]), np.array([True]))
+    found = [own.tolist() for own in np.split(sets.features, sets.bounds[1:-1])]
+    assert found == [[0], [0, 1, 2], [0, 2, 3], [0, 1, 2, 3, 4], [], []]
+
+
 def test_the_machine_sums_all_pairs_and_its_gradient_is_the_slope_of_the_loss():
     values, labels = np.random.default_rng(0).normal(size=13), np.array([1, 0, 0])
     rows = FeatureSets(np.array([0, 1, 3, 1, 2]), np.array([0, 3, 3, 5]))
