@@ -7,6 +7,9 @@ import numpy as np
 
 from fitloom.llm.arrays import bounds_of, ranges
 
+# Few enough for the working arrays of an update to stay in the processor's cache.
+_VALUES_AT_ONCE = 1 << 13
+
 
 @dataclass(frozen=True)
 class FeatureSets:
@@ -32,6 +35,9 @@ class Training:
 
     ``sparsity`` is an L1 penalty on the weights, without which the many harmless words of a long text would add up
     to noise. ``shrinkage`` is an L2 penalty on the factors. A ``rank`` of 0 gives a linear model.
+
+    Buckets have ``bucket_sparsity`` instead of both, an L1 penalty on weights and factors alike. Under an L2 penalty,
+    learning each text by heart from its hundreds of buckets would cost less than learning the pair that they share.
     """
 
     rank: int = 4
@@ -42,6 +48,7 @@ class Training:
     sparsity: float = 0.15
     shrinkage: float = 30.0
     seed: int = 0
+    bucket_sparsity: float = 5.0
 
 
 @dataclass(frozen=True)
@@ -53,8 +60,13 @@ class FactorizationMachine:
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, rows: FeatureSets, labels: np.ndarray, width: int, training: Training = Training()) -> Self:
-        """Learn from rows with labels of 0 and 1. Without both classes only the bias is learned."""
+    def fit(
+        cls, rows: FeatureSets, labels: np.ndarray, width: int, training: Training = Training(), buckets: int = 0
+    ) -> Self:
+        """Learn from rows with labels of 0 and 1. Without both classes only the bias is learned.
+
+        The last ``buckets`` of the ``width`` features are hash buckets, of which only a few are expected to matter.
+        """
         bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
         if not 0 < labels.sum() < len(labels):
             return cls(bias, np.zeros(width), np.zeros((training.rank, width)))
@@ -62,21 +74,26 @@ class FactorizationMachine:
         values = np.concatenate([[bias], np.zeros(width), random.normal(0, 0.01, training.rank * width)])
         parts = [1, width, training.rank * width]
         rates = np.repeat([training.rate, training.rate, training.factor_rate], parts)
+        is_bucket = np.append(False, np.tile(np.arange(width) >= width - buckets, 1 + training.rank))
         sparsity = np.repeat([0, training.sparsity, 0], parts) / len(rows)
         shrinkage = np.repeat([0, 0, training.shrinkage], parts) / len(rows)
+        sparsity[is_bucket], shrinkage[is_bucket] = training.bucket_sparsity / len(rows), 0
 
         def current() -> Self:
             return cls(float(values[0]), values[1 : 1 + width], values[1 + width :].reshape(training.rank, width))
 
-        mean, square = np.zeros((2, len(values)))
+        means, squares = np.zeros((2, len(values)))
+        pieces = [slice(start, start + _VALUES_AT_ONCE) for start in range(0, len(values), _VALUES_AT_ONCE)]
         for step in range(1, training.steps + 1):
             drawn = random.choice(len(rows), min(len(rows), training.batch_rows), replace=False)
             gradient = current().gradient(rows.take(drawn), labels[drawn])
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            pace = rates * (1 - (step - 1) / training.steps) / (np.sqrt(square / (1 - 0.99**step)) + 1e-5)
-            values = (values - pace * mean) / (1 + pace * shrinkage)
-            values = np.sign(values) * np.maximum(np.abs(values) - pace * sparsity, 0)
+            for some in pieces:
+                mean, square = means[some], squares[some]
+                mean += 0.1 * (gradient[some] - mean)
+                square += 0.01 * (gradient[some] ** 2 - square)
+                pace = rates[some] * (1 - (step - 1) / training.steps) / (np.sqrt(square / (1 - 0.99**step)) + 1e-5)
+                moved = (values[some] - pace * mean) / (1 + pace * shrinkage[some])
+                values[some] = np.copysign(np.maximum(np.abs(moved) - pace * sparsity[some], 0), moved)
         return current()
 
     def probabilities(self, rows: FeatureSets) -> np.ndarray:
@@ -84,18 +101,20 @@ class FactorizationMachine:
 
     def gradient(self, rows: FeatureSets, labels: np.ndarray) -> np.ndarray:
         """Of the mean log loss: by the bias, the weights and the factors, end to end."""
-        (chances, sums), owners, width = self._forward(rows), rows.owners(), len(self.weights)
-        errors = (chances - labels) / len(rows)
-        by_weight = np.bincount(rows.features, errors[owners], width)
+        (chances, sums), counts, width = self._forward(rows), np.diff(rows.bounds), len(self.weights)
+        errors, features = (chances - labels) / len(rows), rows.features.astype(np.intp)
+        by_weight = np.bincount(features, np.repeat(errors, counts), width)
         by_factor = [
-            np.bincount(rows.features, (errors * total)[owners], width) - factor * by_weight
+            np.bincount(features, np.repeat(errors * total, counts), width) - factor * by_weight
             for factor, total in zip(self.factors, sums)
         ]
         return np.concatenate([[errors.sum()], by_weight, *by_factor])
 
     def _forward(self, rows: FeatureSets) -> tuple[np.ndarray, list[np.ndarray]]:
         """All pairs take linear time: half the square of the summed factors, less half the summed squares."""
-        owners, singles = rows.owners(), self.weights - (self.factors**2).sum(axis=0) / 2
-        sums = [np.bincount(owners, factor[rows.features], len(rows)) for factor in self.factors]
-        margins = self.bias + np.bincount(owners, singles[rows.features], len(rows)) + sum(s**2 for s in sums) / 2
+        counted = np.flatnonzero(((self.weights != 0) | self.factors.any(axis=0))[rows.features])
+        features, owners = rows.features[counted], rows.owners()[counted]
+        singles = self.weights - (self.factors**2).sum(axis=0) / 2
+        sums = [np.bincount(owners, factor[features], len(rows)) for factor in self.factors]
+        margins = self.bias + np.bincount(owners, singles[features], len(rows)) + sum(s**2 for s in sums) / 2
         return (1 + np.tanh(margins / 2)) / 2, sums

@@ -4,9 +4,10 @@ A word can be harmless alone and abusive beside the name of a group. Factors lea
 weights per word can express.
 """
 
+import tempfile
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import BinaryIO, Self
 
 import numpy as np
 import pandas as pd
@@ -15,10 +16,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.arrays import Texts, bounds_of, distinct_within, hash_slices, mix, small_batches, text_slices
+from fitloom.llm.arrays import (
+    Texts,
+    bounds_of,
+    distinct_within,
+    hash_slices,
+    mix,
+    run_heads,
+    small_batches,
+    text_slices,
+)
 from fitloom.llm.corpus import binary_labels, join_by_id, one_row_per_id, share_out
 from fitloom.llm.factorization_machine import FactorizationMachine, FeatureSets, Training
-from fitloom.plans.batches import ArrowColumn, list_column, ragged, vector
+from fitloom.plans.batches import ArrowColumn, vector
 from fitloom.plans.checkpoints import Measured, materialize, measure
 from fitloom.plans.partitioning import cores
 
@@ -27,6 +37,8 @@ _STEM_BYTES = (4, 5, 6, 7)
 # Shares of a text's terms. A long harmless text has a few telling terms by chance, but not densely.
 _DENSITIES = (1 / 2048, 1 / 512, 1 / 128)
 _FEATURES_PER_TERM = 2 + len(_DENSITIES)
+# Terms without features of their own share so many by hash, since any of them may matter in a pair.
+_BUCKETS = 1 << 16
 # The lead bytes in UTF-8 of Latin-1 punctuation, of general punctuation and symbols, and of emoji, with their lengths.
 _SYMBOL_LEADS = {0xC2: 2, 0xE2: 3, 0xF0: 4}
 # The chi-squared value of a term that chance ties so closely to the label once in a thousand.
@@ -38,7 +50,7 @@ _COUNTED_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the terms that count, which of them are tied to toxicity by themselves, and the machine."""
+    """The hashes of the terms with features of their own, which of them are tied to toxicity, and the machine."""
 
     terms: np.ndarray
     is_tied: np.ndarray
@@ -55,10 +67,10 @@ class ToxicityModel:
     ) -> Self:
         """Learn from the documents that have a ``label`` of 0 or 1 (toxic) under their ``doc_id`` in ``labels``.
 
-        At most ``max_rows`` of them are used, drawn by a hash of the id. Spark counts their terms and keeps
-        ``max_terms``: those tied to toxicity, and the commonest others, which may matter in pairs. The machine is
-        then fitted to this table of at most ``max_rows`` by ``max_terms``. Repeated documents count once, and
-        without toxic examples nothing is rated toxic.
+        At most ``max_rows`` of them are used, drawn by a hash of the id. Every term reaches the machine. Up to
+        ``max_terms`` get features of their own: those tied to toxicity, and the commonest others. All the rest are
+        hashed into shared buckets, each with a weight and factors. Repeated documents count once, and without toxic
+        examples nothing is rated toxic.
         """
         present = binary_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
         drawn = measure(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), toxic=F.sum("label"))
@@ -70,16 +82,17 @@ class ToxicityModel:
             index = pd.Index(terms)
             for batch in small_batches(batches):
                 sets = _features(batch["text"], index, is_tied)
-                features = list_column(sets.features.astype(np.int32), np.diff(sets.bounds))
-                yield batch.select(["doc_id", "label"]).append_column("features", features)
+                packed = [own.tobytes() for own in np.split(sets.features.astype("<i4"), sets.bounds[1:-1])]
+                yield batch.select(["doc_id", "label"]).append_column("features", pa.array(packed, pa.binary()))
 
-        table = examples.mapInArrow(encode, "doc_id bigint, label int, features array<int>").toArrow().sort_by("doc_id")
-        features, counts = ragged(table["features"])
-        rows, width = FeatureSets(features, bounds_of(counts)), _FEATURES_PER_TERM * len(terms)
-        return cls(terms, is_tied, FactorizationMachine.fit(rows, vector(table["label"]), width, training))
+        encoded = materialize(examples.mapInArrow(encode, "doc_id bigint, label int, features binary"))
+        width = _FEATURES_PER_TERM * len(terms) + _BUCKETS
+        with tempfile.TemporaryFile() as file:
+            machine = FactorizationMachine.fit(*_spool(encoded, file), width, training, _BUCKETS)
+        return cls(terms, is_tied, machine)
 
     def probability(self, text: Column) -> Column:
-        """The chance that a whole text is toxic. A null or empty text gets that of a text without known terms."""
+        """The chance that a whole text is toxic. A null or empty text gets that of a text without terms."""
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -98,6 +111,17 @@ class ToxicityModel:
         return share_out(docs).where(self.probability(F.col("text")) < threshold)
 
 
+def _spool(encoded: DataFrame, file: BinaryIO) -> tuple[FeatureSets, np.ndarray]:
+    """The rows and their labels in id order. The rows are mapped from ``file``, so they need not fit in memory."""
+    sizes, labels = [], []
+    for row in encoded.orderBy("doc_id").toLocalIterator():
+        sizes.append(file.write(row.features))
+        labels.append(row.label)
+    file.flush()
+    features = np.memmap(file, "<i4", "r") if any(sizes) else np.zeros(0, "<i4")
+    return FeatureSets(features, bounds_of(np.array(sizes)) // features.itemsize), np.array(labels, np.int32)
+
+
 def _telling_terms(examples: DataFrame, drawn: Measured, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
     total, toxic = float(drawn.rows), float(drawn.totals["toxic"] or 0)
     if not 0 < toxic < total:
@@ -108,7 +132,7 @@ def _telling_terms(examples: DataFrame, drawn: Measured, max_terms: int) -> tupl
     counts = materialize(counts.where(documents >= _MIN_DOCUMENTS).coalesce(cores(examples.sparkSession)))
 
     # Yates's correction keeps terms of a handful of documents from passing by chance. Terms that lean to the harmless
-    # side are left out: they tell a text's length or topic, and would let padding hide an insult.
+    # side are not tied: they tell a text's length or topic, and would let padding hide an insult.
     excess = F.greatest(F.col("toxic") * total - documents * toxic - total / 2, F.lit(0))
     chi_squared = F.try_divide(total * excess**2, documents * (total - documents) * toxic * (total - toxic))
     n_context = min(max_terms // 2, int(min(toxic, total - toxic)) // _EXAMPLES_PER_CONTEXT_TERM)
@@ -136,13 +160,19 @@ def _terms(text: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features(text: ArrowColumn, terms: pd.Index, is_tied: np.ndarray) -> FeatureSets:
-    """A term's features: that a text has it, that it has it again and, if it is tied, that it passes each density."""
+    """The features of each text.
+
+    One of ``terms`` sets these: that a text has it, that it has it again and, if it is tied, that it passes each
+    density. Any other term sets its bucket.
+    """
     owners, hashes = _terms(text)
     features = terms.get_indexer(hashes)
     cells, counts = np.unique((owners << 32 | _FEATURES_PER_TERM * features)[features >= 0], return_counts=True)
     shares = is_tied[(cells & 2**32 - 1) // _FEATURES_PER_TERM] * counts / np.bincount(owners)[cells >> 32]
     reached = [counts > 0, counts > 1, *(shares > density for density in _DENSITIES)]
-    cells = np.sort(np.concatenate([cells[holds] + level for level, holds in enumerate(reached)]))
+    buckets = (owners << 32 | _FEATURES_PER_TERM * len(terms) + hashes % _BUCKETS)[features < 0]
+    cells = np.sort(np.concatenate([buckets, *(cells[holds] + level for level, holds in enumerate(reached))]))
+    cells = cells[run_heads(cells)]
     return FeatureSets(cells & 2**32 - 1, np.searchsorted(cells >> 32, np.arange(len(text) + 1)))
 
 

@@ -84,6 +84,21 @@ def test_factors_learn_pairs_that_weights_cannot(spark):
     assert np.mean([(score >= 0.5) == truth[key] for key, score in linear]) < 0.8
 
 
+def test_rare_words_that_are_neutral_alone_are_learned_as_a_pair_within_prose(spark):
+    # Made-up words: "blarg" offends by itself, "snorf" only beside the group "quuxes". A tenth of all texts are toxic,
+    # as are a tenth of those with either word of the pair, and some fifty function words are commoner than both.
+    draw = random.Random(7)
+    kinds = {"blarg": 500, "snorf quuxes": 100, "snorf": 900, "quuxes": 900, "": 3600}
+    marks = [mark for mark, count in kinds.items() for _ in range(count)] + [*kinds] * 40
+    texts = [" ".join([*prose(draw, 40, vocabulary=50), mark, *prose(draw, 20)]) for mark in marks]
+    docs, truth = documents(spark, enumerate(texts)), [int(mark in ("blarg", "snorf quuxes")) for mark in marks]
+
+    model = ToxicityModel.fit(docs, labels_of(spark, list(enumerate(truth[:6000]))))
+    assert not np.isin(toxicity._terms(pa.array(["snorf quuxes"]))[1], model.terms).any()
+    kept = model.drop_toxic(docs.where("doc_id >= 6000"))
+    assert {row.doc_id for row in kept.collect()} == {key for key in range(6000, 6200) if not truth[key]}
+
+
 def test_a_long_text_that_only_quotes_an_insult_is_kept(spark):
     # A made-up insult, twice in each text: as the point of a short one, or in passing in a long one.
     draw = random.Random(8)
@@ -99,7 +114,8 @@ def test_a_denser_term_sets_more_of_its_features():
     texts = pa.array(["ugh" + " a" * 4000, "ugh ugh" + " a" * 3000, "ugh" + " a" * 300, "ugh ugh", "a", None])
     sets = toxicity._features(texts, pd.Index(toxicity._terms(pa.array(["ugh"]))[1]), np.array([True]))
     found = [own.tolist() for own in np.split(sets.features, sets.bounds[1:-1])]
-    assert found == [[0], [0, 1, 2], [0, 2, 3], [0, 1, 2, 3, 4], [], []]
+    (bucket,) = 5 + toxicity._terms(pa.array(["a"]))[1] % toxicity._BUCKETS
+    assert found == [[0, bucket], [0, 1, 2, bucket], [0, 2, 3, bucket], [0, 1, 2, 3, 4], [bucket], []]
 
 
 def test_the_machine_sums_all_pairs_and_its_gradient_is_the_slope_of_the_loss():
