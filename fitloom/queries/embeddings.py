@@ -12,9 +12,9 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """Three Euclidean neighbours of each vector, of which at least four in five are its true nearest."""
-    # The trial that measures the recall can be off by a few hundredths.
-    found = embeddings.list_neighbours(spark, table_path(folder, "embeddings"), norms=["euclidean"], recall=0.85)
+    """Three Euclidean neighbours of each vector, of which at least nine in ten are its true nearest."""
+    # The trial that measures the recall can be off by a few hundredths, so it aims higher.
+    found = embeddings.list_neighbours(spark, table_path(folder, "embeddings"), norms=["euclidean"], recall=0.93)
     return found.table.drop("metric")
 
 

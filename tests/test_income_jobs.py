@@ -129,6 +129,15 @@ def test_approximate_vector_neighbours_are_mostly_as_near_as_the_true_ones(spark
     assert sum(row.distance <= limits[row.vec_id] for row in rows) >= 0.8 * len(rows)
 
 
+def test_nine_in_ten_true_neighbours_are_found_among_vectors_without_clusters(spark, tmp_path):
+    vectors = np.random.default_rng(5).normal(size=(1500, 32))
+    table = small_table(spark, list(enumerate(vectors)), "vec_id long, embedding array<double>, label int")
+    table.write.parquet(table_path(str(tmp_path), "embeddings"))
+    third = [np.partition(np.linalg.norm(vectors - own, axis=1), 3)[3] for own in vectors]
+    rows = embedding_queries.approx_neighbours(spark, str(tmp_path)).collect()
+    assert sum(row.distance <= third[row.vec_id] + 1e-9 for row in rows) >= 0.9 * 3 * len(vectors)
+
+
 def test_approximate_search_compares_a_falling_share_of_the_pairs(spark):
     shares = []
     for count in (500, 4000):
