@@ -25,6 +25,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def _child(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
 
