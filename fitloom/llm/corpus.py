@@ -60,10 +60,11 @@ class Corpus:
     columns: tuple[str, ...]
 
     @classmethod
-    def of(cls, docs: DataFrame) -> Self:
+    def of(cls, docs: DataFrame, sized: bool = True) -> Self:
+        """Unless the corpus is ``sized``, only its ids are read here, and ``text_bytes`` is 0."""
         rest = F.struct(*(named(name) for name in docs.columns if name != "text"))
         rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), rest.alias("rest"))
-        unique = one_row_per_id(rows, "doc_id", F.octet_length("text"))
+        unique = one_row_per_id(rows, "doc_id", F.octet_length("text") if sized else F.lit(0))
         return cls(unique.frame, unique.rows, unique.bytes, tuple(docs.columns))
 
     @property

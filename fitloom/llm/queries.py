@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.byte_dedup import find_repeated_bytes
 from fitloom.llm.corpus import words
+from fitloom.llm.digest_index import DigestIndex, IndexLayout
 from fitloom.llm.embedding_dedup import find_similar_embeddings
+from fitloom.llm.importance import Draw, HashedNgrams, ImportanceModel
 from fitloom.llm.mixing import Mixture, cycling_weights, plan_mixture
 from fitloom.llm.near_dedup import Similarity, find_near_duplicates
 from fitloom.llm.packing import pack_pieces
@@ -14,6 +16,8 @@ from fitloom.llm.quality_rules import judge_quality
 from fitloom.llm.substring_dedup import find_repeated_words
 from fitloom.llm.tokens import cut_into_pieces, tokenizer_file
 from fitloom.llm.toxicity import ToxicityModel
+from fitloom.plans.checkpoints import scratch_path
+from fitloom.plans.partitioning import shuffle_width
 from fitloom.queries.folders import table_path
 
 MIXTURE = Mixture(cycling_weights([5, 2, 1]), total_share=1.5, max_epochs=2)
@@ -84,6 +88,22 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, folder, "documents"), Similarity(shingle_words=4, percent=80))
 
 
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of identical texts, as the first batch of a new index. The highest id stays."""
+    index = DigestIndex.create(spark, scratch_path(spark, "digests"), IndexLayout(buckets=shuffle_width(spark)))
+    judged = index.admit(read_table(spark, folder, "documents"), batch="documents", keep="highest_id")
+    digest = F.lower(F.hex("digest")).alias("text_sha256")
+    return judged.select("doc_id", "keep_id", F.col("copies").alias("group_size"), "kept", digest)
+
+
+def importance_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's weight towards the benchmark texts, and its rank if it is among the 5% that are drawn."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    model = ImportanceModel.fit(docs, target, HashedNgrams(longest=3, buckets=10_000))
+    ranked = model.rank(docs, Draw(percent=5, min_words=20, seed=42))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
 def standard_pieces(docs: DataFrame) -> DataFrame:
     """The documents' token ids, in pieces that fit a standard sequence."""
     return cut_into_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
