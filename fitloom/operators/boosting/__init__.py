@@ -1,25 +1,28 @@
 """Regularised gradient-boosted trees (Chen and Guestrin, 2016) on sparse vectors.
 
 Every tree draws its own rows and features, and takes its splits and leaf values from the gradients that all trees
-before it leave. Rows lie on the executors in blocks of a bounded size (`columns`). For each level of a tree:
+before it leave. One aggregate first removes the features that are too light to fill a leaf (`layout`). The rest is
+binned and dealt over all cores, in whichever way makes a pass exchange the least:
 
-1. Every block sums its gradients per node, feature and bin, for the lighter child of each split only.
-2. Spark reduces these sums by feature. Each reducer derives the heavier children from their parents, and finds
-   each node's best split among its features (`histograms`).
-3. One split per node returns, and the tree grows by a level (`growth`).
+- Blocks of rows sum their gradients into histograms. Spark adds narrow ones up in a tree, and shuffles wide ones by
+  feature to tasks that each search their own features (`by_rows`).
+- Slices of features search without any histogram leaving its task. This suits wide data whose rows are few enough
+  to broadcast a number for each (`by_features`).
 
-The pass for a root also measures the tree before it, so a tree costs as many passes as it has levels. Where the rows
-make just one block there is nothing to reduce, and its task goes on from tree to tree. All sums are exact, so the
-number of blocks does not change the model.
+Starting a pass can take longer than running it, so a pass checks guesses of further levels and trees too (`drafts`).
+A guess counts only once exact gradients have confirmed it. All sums are exact, so the model is that of plain greedy
+boosting, whatever the layout and the number of tasks.
 """
 
-from fitloom.operators.boosting.columns import MAX_BINS, Binning
+from fitloom.operators.boosting.binning import MAX_BINS, Binning
+from fitloom.operators.boosting.layout import BLOCK_SETTING, HISTOGRAM_SETTING
 from fitloom.operators.boosting.settings import LOGISTIC, SQUARED, BoostSettings
-from fitloom.operators.boosting.training import BLOCK_SETTING, Boosted, boost
-from fitloom.operators.boosting.trees import Ensemble
+from fitloom.operators.boosting.training import Boosted, boost
+from fitloom.operators.boosting.trees import Ensemble, probability
 
 __all__ = [
     "BLOCK_SETTING",
+    "HISTOGRAM_SETTING",
     "LOGISTIC",
     "MAX_BINS",
     "SQUARED",
@@ -28,4 +31,5 @@ __all__ = [
     "Boosted",
     "Ensemble",
     "boost",
+    "probability",
 ]

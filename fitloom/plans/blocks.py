@@ -4,15 +4,18 @@ Such a pass has nothing to optimise, and planning it would take longer than runn
 are held as an RDD. Lost blocks are recomputed from their lineage like any other partition.
 """
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
-from typing import Any
+from typing import Any, Self
 
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import RDD, SparkContext, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
+_UPDATES_PER_CHECKPOINT = 12
+
 
 def pack_blocks(frame: DataFrame, pack: Callable[[Iterable[pa.RecordBatch]], Any]) -> RDD:
     """Turn each partition that has rows into one block. The caller sizes the partitions."""
@@ -26,4 +29,66 @@ def pack_blocks(frame: DataFrame, pack: Callable[[Iterable[pa.RecordBatch]], Any
 
 def cached(blocks: RDD) -> RDD:
     """Keep the blocks on the executors, on disk where memory runs out."""
-    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+
+class Evolving:
+    """Cached blocks that carry state from pass to pass. Their lineage is cut now and then in the shared folder."""
+
+    def __init__(self, blocks: RDD) -> None:
+        self._held, self._updates = [], 0
+        self._hold(blocks)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for blocks in self._held:
+            blocks.unpersist()
+
+    @property
+    def blocks(self) -> RDD:
+        return self._held[-1]
+
+    def advance(self, update: Callable[[Any], Any]) -> None:
+        """Change every block, as part of the next pass."""
+        self._updates += 1
+        self._hold(self.blocks.map(update))
+
+    def _hold(self, blocks: RDD) -> None:
+        self._held.append(cached(blocks))
+        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+            blocks.checkpoint()
+        # The next pass computes the new blocks from the last ones, so only those before them can go.
+        if len(self._held) > 2:
+            self._held.pop(0).unpersist()
+
+
+def resident(context: SparkContext, task: Callable[..., Any]) -> Callable[..., Callable[[Any], Any]]:
+    """Broadcast the code of a task that runs thousands of times. ``resident(...)(a, b)`` maps ``task(block, a, b)``.
+
+    Otherwise each pass would pickle all functions and classes behind the task anew.
+    """
+    code = context.broadcast(_ByValue(task))
+
+    def bind(*arguments: Any) -> Callable[[Any], Any]:
+        def run(block: Any) -> Any:
+            loaded = code.value
+            # A worker collects its garbage after every task, and would spend longer on its modules than on the task.
+            if not gc.get_freeze_count():
+                gc.freeze()
+            return loaded(block, *arguments)
+
+        return run
+
+    return bind
+
+
+class _ByValue:
+    """Unpickles to the wrapped value even where this package is not installed."""
+
+    def __init__(self, value: Any) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
