@@ -93,15 +93,20 @@ def _leading_bytes(chunks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return chunks & masks[np.minimum(lengths, 8)]
 
 
-def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each ``data[start:end]``."""
-    chunks, lengths = eight_bytes(data), ends - starts
-    hashes = hash_pairs(lengths.astype(np.uint64), _leading_bytes(chunks[starts], lengths))
+def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of the bytes of each ``data[start:end]``.
+
+    Seed 0 is the quickest, and good enough for the features of a model. Under it a difference in the first bytes can
+    cancel one in length, so wherever equal hashes are taken for equal bytes, use other seeds. These are independent.
+    """
+    chunks, lengths, salt = eight_bytes(data), ends - starts, seed * GOLDEN % 2**64
+    heads = _leading_bytes(chunks[starts], lengths)
+    hashes = hash_pairs(lengths.astype(np.uint64), mix(heads + salt) if seed else heads)
     long = np.flatnonzero(lengths > 8)
     further = (lengths[long] - 1) // 8
     owners, steps = np.repeat(long, further), 8 * ranges(1, further)
     tails = _leading_bytes(chunks[starts[owners] + steps], lengths[owners] - steps)
-    np.add.at(hashes, owners, hash_pairs(steps.astype(np.uint64), mix(tails)))
+    np.add.at(hashes, owners, hash_pairs(steps.astype(np.uint64), mix(tails + salt)))
     return hashes
 
 
@@ -121,8 +126,14 @@ class Words:
     def owners(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
-    def hashes(self) -> np.ndarray:
-        return hash_slices(self.data, self.starts, self.ends)
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        return hash_slices(self.data, self.starts, self.ends, seed)
+
+    def as_column(self) -> pa.LargeBinaryArray:
+        """The bytes of each word: every second of the pieces between all starts and ends."""
+        edges = np.append(0, np.column_stack([self.starts, self.ends]))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).take(np.arange(1, len(edges), 2))
 
 
 @dataclass(frozen=True)

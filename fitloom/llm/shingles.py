@@ -25,7 +25,7 @@ class ShingleSets:
         words = Texts.of(text).lower_ascii().words()
         firsts = bounds_of(words.counts + width - 1)
         padded = np.zeros(firsts[-1], np.uint64)
-        padded[ranges(firsts[:-1], words.counts)] = words.hashes()
+        padded[ranges(firsts[:-1], words.counts)] = words.hashes(seed=1)
         counts = np.maximum(words.counts - width + 1, words.counts > 0)
         return cls(*distinct_within(hash_windows(padded, width)[ranges(firsts[:-1], counts)], counts))
 

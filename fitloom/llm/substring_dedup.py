@@ -96,17 +96,16 @@ def _stretches(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[np.nd
     """One span of window starts per stretch, keyed by its anchor, with a fingerprint of its words as value."""
     for batch in small_batches(batches):
         words, ids = Texts.of(batch["text"]).words(), vector(batch["doc_id"])
-        all_hashes, all_owners = words.hashes(), words.owners()
-        for offset in range(0, len(all_hashes) - window + 1, _WINDOWS_AT_ONCE):
+        symbols, hashes, all_owners = words.hashes(seed=1), words.hashes(seed=2), words.owners()
+        for offset in range(0, len(hashes) - window + 1, _WINDOWS_AT_ONCE):
             part = slice(offset, offset + _WINDOWS_AT_ONCE + window - 1)
-            hashes = all_hashes[part]
             owners, last_owners = all_owners[part][: 1 - window], all_owners[part][window - 1 :]
-            anchors, occurrences = window_anchors(hashes, window)
+            anchors, occurrences = window_anchors(symbols[part], window)
             cuts = np.flatnonzero(np.append(run_heads(occurrences, owners, last_owners), True))
             inside = owners[cuts[:-1]] == last_owners[cuts[:-1]]
             firsts, lengths = cuts[:-1][inside], np.diff(cuts)[inside]
             # The first and the last window of a stretch overlap in the anchor, so together they cover it.
-            prints = hash_windows(hashes, window)
+            prints = hash_windows(hashes[part], window)
             yield new_spans(
                 key=anchors[firsts],
                 value=hash_pairs(prints[firsts] + lengths.astype(np.uint64), prints[firsts + lengths - 1]),
@@ -122,8 +121,8 @@ def _windows(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndar
         words = Texts.of(batch["text"]).words()
         (starts, counts), (ends, _) = ragged(batch["starts"]), ragged(batch["ends"])
         owners = np.repeat(np.repeat(np.arange(len(batch)), counts), ends - starts)
-        places, hashes = ranges(starts, ends - starts), words.hashes()
-        key, value = (hash_windows(hashes, window, seed)[words.bounds[owners] + places] for seed in (0, 1))
+        places = ranges(starts, ends - starts)
+        key, value = (hash_windows(words.hashes(seed), window, seed)[words.bounds[owners] + places] for seed in (1, 2))
         yield new_spans(key=key, value=value, owner=vector(batch["doc_id"])[owners], start=places, length=1)
 
 

@@ -7,15 +7,14 @@ from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from fitloom.llm.arrays import Texts, bounds_of, ranges, slices, small_batches
 from fitloom.llm.corpus import share_out
-from fitloom.plans.batches import ragged
+from fitloom.plans.batches import ragged, vector
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACE = np.dtype([("start", np.int32), ("count", np.int32)])
@@ -59,14 +58,17 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 class _Encoder:
     """Encodes each distinct word once if the tokenizer drops white space, and whole texts otherwise.
 
-    Known words are sorted hashes, each with the start and the count of its ids in a pool of a fixed size.
+    Known words are kept as their bytes, each with the start and the count of its ids in a pool of a fixed size.
     """
 
     def __init__(self, definition: str) -> None:
+        # Only packing needs this package, so the other operators work without it.
+        from tokenizers import Tokenizer
+
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, _PLACE)
+        self._words, self._places = pa.chunked_array([], pa.large_binary()), np.zeros(0, _PLACE)
         self._pool, self._used = np.empty(_REMEMBERED_TOKENS, np.uint32), 0
 
     @cached_property
@@ -81,29 +83,28 @@ class _Encoder:
             ids, counts = ragged(pa.array(map(self._ids_of, texts.to_pylist()), pa.list_(pa.uint32())))
             return ids, bounds_of(counts)
         words = Texts.of(texts).words()
-        codes, hashes = pd.factorize(words.hashes(), sort=True)
-        examples = np.empty(len(hashes), np.int64)
-        examples[codes] = np.arange(len(codes))
-        places = self._look_up(hashes, words.data.tobytes(), words.starts[examples], words.ends[examples]).take(codes)
+        coded = words.as_column().dictionary_encode()
+        places = self._look_up(coded.dictionary).take(vector(coded.indices))
         return self._pool.take(ranges(places["start"], places["count"])), bounds_of(places["count"])[words.bounds]
 
-    def _look_up(self, hashes: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def _look_up(self, words: pa.Array) -> np.ndarray:
         """Where the ids of these words are in the pool. Once it is full, new ids last only until the next call."""
-        at = self._hashes.searchsorted(hashes)
-        is_new = self._hashes.searchsorted(hashes, "right") == at
-        new_words = [data[start:end].decode() for start, end in zip(starts[is_new].tolist(), ends[is_new].tolist())]
-        ids, counts = self._encode_words(new_words)
+        found, is_new = pc.index_in(self._words, words), np.ones(len(words), bool)
+        known = vector(found.drop_null())
+        is_new[known] = False
+        new_words = words.filter(is_new)
+        ids, counts = self._encode_words(vector(new_words.cast(pa.large_string())).tolist())
         end = self._used + len(ids)
         if end > len(self._pool):
             self._pool = np.pad(self._pool, (0, 2 * len(ids)))
         self._pool[self._used : end] = ids
 
-        places = np.empty(len(hashes), _PLACE)
-        places[~is_new] = self._places[at[~is_new]]
+        places = np.empty(len(words), _PLACE)
+        places[known] = self._places[vector(found.is_valid())]
         places["start"][is_new], places["count"][is_new] = self._used + bounds_of(counts)[:-1], counts
         if end <= _REMEMBERED_TOKENS:
-            self._hashes = np.insert(self._hashes, at[is_new], hashes[is_new])
-            self._places, self._used = np.insert(self._places, at[is_new], places[is_new]), end
+            self._words = pa.chunked_array([*self._words.chunks, new_words]) if len(new_words) else self._words
+            self._places, self._used = np.append(self._places, places[is_new]), end
         return places
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:

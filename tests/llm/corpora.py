@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from fitloom.plans.partitioning import small_table
 
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "Two  WORDS", "a b c\x1cd \x00 é😀 ß\r\nİ", "x" * 70_000]
+# Two words whose quickest hashes are equal.
+TWINS = ("qåAdè", "\\G[ªIqb")
 # Names that the operators also use for their own columns.
 CLASHING = ("rest", "row", "size", "count", "copies", "label", "score", "key", "node", "root", "starts", "words", "a.b")
 

@@ -37,7 +37,8 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, medium, scores
     assert all(0 <= row.score <= 1 and row.held_out == is_held_out(key) for key, row in found.items())
     held_out = [row for row in read_rows(medium, "labels") if is_held_out(row["doc_id"])]
     if label == "toxic":
-        # Some junk is labelled toxic although it has lost all its insults, so no text model can recognise it.
+        assert np.mean([found[row["doc_id"]].predicted for row in held_out if row["toxic"]]) > 0.9
+        # Toxic junk has few insults left. Without it the bound is higher.
         held_out = [row for row in held_out if row["quality"] or not row["toxic"]]
     for truth in (0, 1):
         assert np.mean([found[row["doc_id"]].predicted == truth for row in held_out if row[label] == truth]) > 0.93

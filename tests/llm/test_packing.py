@@ -11,7 +11,7 @@ from fitloom.llm.packing import assemble_sequences, pack_pieces, sequences_neede
 from fitloom.llm.tokens import cut_into_pieces, tokenizer_file
 from fitloom.plans.partitioning import small_table
 from fitloom.plans.ranking import SLICE_SETTING
-from tests.llm.corpora import ODD_TEXTS, documents
+from tests.llm.corpora import ODD_TEXTS, TWINS, documents
 from tests.support import read_rows
 
 LAYOUT = "doc_id bigint, piece int, length bigint, id string, size string, offset string"
@@ -48,7 +48,7 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "_BYTES_AT_ONCE", 8)
     monkeypatch.setattr(tokens, "_REMEMBERED_TOKENS", 30)
     texts = [*ODD_TEXTS, "It's 2024, we'll seé ́a ΟΔΟΣ Σ", "one<|endoftext|>b <|endoftext|> 's", "one " * 63]
-    rows = [*enumerate(texts), (3, "one"), (None, "one " * 64)]
+    rows = [*enumerate([*TWINS, " ".join(TWINS), *texts]), (3, "one"), (None, "one " * 64)]
     monkeypatch.setattr(tokens, "share_out", lambda docs: docs.coalesce(1))
     found = cut_into_pieces(documents(spark, rows), tokenizer_file(name), capacity=64, end_id=1)
     assert Counter(map(tuple, found.collect())) == Counter(pieces_by_hand(rows, name, 64))

@@ -10,7 +10,7 @@ from fitloom.llm import queries, queries_sql, spans, substring_dedup
 from fitloom.llm.arrays import mix
 from fitloom.llm.recompression import levels, window_anchors
 from fitloom.llm.substring_dedup import find_repeated_words, remove_repeated_words
-from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, edited, prose, words_of
+from tests.llm.corpora import CLASHING, ODD_TEXTS, TWINS, documents, edited, prose, words_of
 from tests.support import assert_matches_sql
 
 
@@ -34,6 +34,7 @@ def repetitive_rows():
     texts += [edited(draw, original, edits) for edits in (0, 0, 1, 5, 20)]
     texts += [["la"] * count for count in (19, 20, 21, 300)] + [["a", "b", "b"] * 40, original[:19], original[:20]]
     texts += [prose(draw, 3000, vocabulary=2), long + long[65_500:65_600]]
+    texts += [["ho"] * 10 + [twin] + ["hum"] * 9 for twin in TWINS]
     texts = [draw.choice([" ", "\n", " \t"]).join(words) for words in texts] + ODD_TEXTS
     return list(zip(draw.sample(range(-(2**40), 2**40), len(texts)), texts))
 
