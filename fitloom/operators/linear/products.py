@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from fitloom.operators.one_hot import UNSEEN
 from fitloom.plans.batches import matrix, rebatch, vector
 
+NOISE_LEVEL = 1e-11
+"""With every feature scaled to length 1, directions weaker than this are rounding noise, and get no weight."""
+
 _SCHEMA = "row int, col int, value double"
 _CHUNK_ROWS = 200_000
 _CHUNK_BYTES = 32 << 20
@@ -33,6 +36,11 @@ def add_products(products: DataFrame) -> DataFrame:
     return products.groupBy("row", "col").agg(F.sum("value").alias("value"))
 
 
+def cells_of(table: pa.Table) -> _Cells:
+    """The rows, columns and values of a part of a product table."""
+    return tuple(vector(table[name]) for name in ("row", "col", "value"))
+
+
 def _partition_products(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for chunk in rebatch(batches, _CHUNK_ROWS, _CHUNK_BYTES):
         for first, second, value in _chunk_products(chunk, width):

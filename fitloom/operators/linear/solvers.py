@@ -1,6 +1,6 @@
 """Solving a product table for weights.
 
-A full one-hot design is singular, so many weight vectors fit equally well. Both solvers return the one of
+A full one-hot design is singular, so many weight vectors fit equally well. All solvers return the one of
 smallest norm, with the intercept outside the norm and the penalty. That choice fixes the reported weights
 and the predictions for unseen categories; MLlib's solver makes another.
 """
@@ -17,17 +17,18 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.plans.batches import vector
-from fitloom.plans.blocks import cached, pack_blocks
-from fitloom.plans.checkpoints import measure
+from fitloom.operators.linear.elimination import Elimination
+from fitloom.operators.linear.products import NOISE_LEVEL, cells_of
+from fitloom.plans.blocks import cached, pack_blocks, resident
+from fitloom.plans.checkpoints import Measured, measure
 from fitloom.plans.partitioning import tasks_for
 
 DENSE_WIDTH_SETTING = "spark.fitloom.denseSolverWidth"
 DEFAULT_DENSE_WIDTH = 1_500
+REMAINDER_SETTING = "spark.fitloom.eliminationRemainder"
+DEFAULT_REMAINDER = 4_096
 MAX_WIDTH = 2_000_000
 
-# With every feature scaled to length 1, directions weaker than this are rounding noise, and get no weight.
-_NOISE_LEVEL = 1e-11
 # How far any one weight may be from its best value given the others, as a share of the targets' size: the aim, and
 # what is accepted once rounding stops all progress.
 _AIM, _ACCEPTED = 1e-11, 1e-9
@@ -69,9 +70,10 @@ def solve(
 ) -> LinearFits:
     """Minimise the summed squared error plus ``alpha`` times the summed squared weights, for each alpha.
 
-    The table of a narrow model is collected and decomposed. A wider one stays on the executors and is solved by
-    conjugate gradients, which raise an `ArithmeticError` unless every weight settles. Neither way reads the rows
-    again. ``one_hot_sizes``, the categories of each one-hot column, is optional and sharpens the second way.
+    The table of a narrow model is collected and decomposed. A wider one stays on the executors. They eliminate its
+    widest one-hot column if that leaves few enough features; ``one_hot_sizes`` has the categories of each such column.
+    Otherwise they run conjugate gradients, which raise an `ArithmeticError` unless every weight settles. No way reads
+    the rows again.
     """
     alphas = tuple(map(float, alphas))
     if not alphas or min(alphas) < 0:
@@ -85,12 +87,8 @@ def solve(
     return LinearFits(alphas, weights, margins.target_mean - margins.means @ weights, int(margins.rows))
 
 
-def _cells(table: pa.Table) -> tuple[np.ndarray, ...]:
-    return tuple(vector(table[name]) for name in ("row", "col", "value"))
-
-
 def _margins(table: pa.Table, width: int) -> _Margins:
-    row, col, value = _cells(table)
+    row, col, value = cells_of(table)
     edges = col == width, col > width, row == col
     sums, products, squares = (np.bincount(row, value * edge, width + 2) for edge in edges)
     rows, target_sum = sums[width], products[width]
@@ -105,7 +103,7 @@ def _decompose(table: pa.Table, margins: _Margins, features: np.ndarray) -> tupl
 
     All features are scaled alike first, so a rare category stands out from the noise beside any number of rows.
     """
-    row, col, value = _cells(table)
+    row, col, value = cells_of(table)
     among = np.isin(row, features) & np.isin(col, features)
     row, col = features.searchsorted(row[among]), features.searchsorted(col[among])
     gram, means, squares = np.zeros((len(features),) * 2), margins.means[features], margins.squares[features]
@@ -119,7 +117,7 @@ def _solve_dense(products: DataFrame, width: int, alphas: Sequence[float]) -> tu
     table = products.toArrow()
     margins = _margins(table, width)
     strengths, directions = _decompose(table, margins, np.arange(width))
-    is_open = strengths < _NOISE_LEVEL
+    is_open = strengths < NOISE_LEVEL
     fitted, left_open = directions[:, ~is_open], np.linalg.qr(directions[:, is_open]).Q
     shortest = fitted - left_open @ (left_open.T @ fitted)
     curvature, norms, pulls = np.diag(strengths[~is_open]), shortest.T @ shortest, margins.moments @ fitted
@@ -129,15 +127,29 @@ def _solve_dense(products: DataFrame, width: int, alphas: Sequence[float]) -> tu
 def _solve_distributed(
     products: DataFrame, width: int, alphas: Sequence[float], one_hot_sizes: Sequence[int]
 ) -> tuple[_Margins, np.ndarray]:
-    """Take the few steps of a scaled search and then shorten its result, unless too many weights are undetermined."""
     stored, row, col = measure(products), F.col("row"), F.col("col")
     margins = _margins(stored.frame.where((row == col) | (col >= width)).toArrow(), width)
+    columns = list(starmap(slice, pairwise(accumulate(one_hot_sizes, initial=width - sum(one_hot_sizes)))))
+    most_remaining = int(products.sparkSession.conf.get(REMAINDER_SETTING, str(DEFAULT_REMAINDER)))
+    if columns and width - max(one_hot_sizes) <= most_remaining:
+        elimination = Elimination.of(stored, width, columns[np.argmax(one_hot_sizes)])
+        fits = list(map(elimination.weights, alphas))
+        if all(fit is not None for fit in fits):
+            return margins, np.column_stack(fits)
+    return margins, _search_weights(stored, margins, alphas, columns)
+
+
+def _search_weights(stored: Measured, margins: _Margins, alphas: Sequence[float], columns: list[slice]) -> np.ndarray:
+    """Take the few steps of a scaled search and then shorten its result, unless too many weights are undetermined."""
+    width, row, col = len(margins.means), F.col("row"), F.col("col")
     upper = stored.frame.where(col < width)
     mirrored = upper.union(upper.where(row < col).select(col, row, "value"))
-    spark, cells = products.sparkSession, 2 * stored.rows
+    spark, cells = upper.sparkSession, 2 * stored.rows
     count = min(math.ceil(cells / _FEWEST_CELLS_PER_TASK), tasks_for(spark, cells, _MOST_CELLS_PER_TASK))
     blocks = cached(pack_blocks(mirrored.repartition(count, "row"), _matrix_rows))
-    equations = _Equations(blocks, margins, _full_columns(margins, one_hot_sizes), np.array(alphas))
+    full_columns = [own for own in columns if abs(margins.squares[own].sum() - margins.rows) < 0.5]
+    times = resident(blocks.context, lambda block, vectors: (block[0], _times(*block[1:], vectors)))
+    equations = _Equations(lambda vectors: blocks.map(times(vectors)), margins, full_columns, np.array(alphas))
     try:
         if margins.rows > width:
             weights, undetermined = equations.solve_scaled()
@@ -145,27 +157,22 @@ def _solve_distributed(
                 listed = ", ".join(map(str, [width, *undetermined]))
                 own = upper.where(f"`row` IN ({listed}) AND `col` IN ({listed})").toArrow()
                 strengths, directions = _decompose(own, margins, undetermined)
-                return margins, equations.shorten(weights, undetermined, directions[:, strengths < _NOISE_LEVEL])
-        return margins, equations.solve_unscaled()
+                return equations.shorten(weights, undetermined, directions[:, strengths < NOISE_LEVEL])
+        return equations.solve_unscaled()
     finally:
         blocks.unpersist()
 
 
-def _full_columns(margins: _Margins, one_hot_sizes: Sequence[int]) -> list[slice]:
-    """The features of each one-hot column that sets an indicator in every row."""
-    bounds = accumulate(one_hot_sizes, initial=len(margins.means) - sum(one_hot_sizes))
-    return [own for own in starmap(slice, pairwise(bounds)) if abs(margins.squares[own].sum() - margins.rows) < 0.5]
-
-
 @dataclass(frozen=True)
 class _Equations:
-    """The normal equations under each penalty, with their matrix in ``blocks`` on the executors.
+    """The normal equations under each penalty, whose matrix the executors multiply by vectors (``times``).
 
-    An *open* direction changes weights but no prediction. Raising all weights of a full column alike is one. The
-    features that further open directions involve, such as two categories of the same single row, are *undetermined*.
+    An *open* direction changes weights but no prediction. Raising all weights of a *full* column alike, one that sets
+    an indicator in every row, is such a direction. The features that further ones involve, such as two categories of
+    the same single row, are *undetermined*.
     """
 
-    blocks: RDD
+    times: Callable[[np.ndarray], RDD]
     margins: _Margins
     full_columns: list[slice]
     penalties: np.ndarray
@@ -173,7 +180,7 @@ class _Equations:
     def multiply(self, vectors: np.ndarray) -> np.ndarray:
         """The centred products times the vectors, in one Spark job."""
         result = -np.outer(self.margins.rows * self.margins.means, self.margins.means @ vectors)
-        for rows, values in self.blocks.map(lambda block: (block[0], _times(*block[1:], vectors))).collect():
+        for rows, values in self.times(vectors).collect():
             result[rows] += values
         return result
 
@@ -229,7 +236,7 @@ class _Equations:
 
 def _matrix_rows(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
     """Some whole rows of the matrix: their numbers, where each one's cells begin, and the cells' columns and values."""
-    row, col, value = _cells(pa.Table.from_batches(batches).sort_by([("row", "ascending"), ("col", "ascending")]))
+    row, col, value = cells_of(pa.Table.from_batches(batches).sort_by([("row", "ascending"), ("col", "ascending")]))
     # Every step reads its block anew, and the counts of one-hot columns fit in half the bytes.
     halved = value.astype(np.float32)
     col, value = col.astype(np.min_scalar_type(col.max())), halved if np.array_equal(halved, value) else value
@@ -257,7 +264,7 @@ def _deflation(multiply: _Operator, margins: _Margins, penalties: np.ndarray) ->
     for _ in range(2):
         basis = np.linalg.qr(multiply(basis)).Q
     strengths, turned = np.linalg.eigh(basis.T @ multiply(basis))
-    is_strong = strengths > math.sqrt(_NOISE_LEVEL) * margins.squares.max()
+    is_strong = strengths > math.sqrt(NOISE_LEVEL) * margins.squares.max()
     strengths, directions = strengths[is_strong, None], basis @ turned[:, is_strong]
     changes = (strengths[:1] + penalties) / (strengths + penalties) - 1
     return lambda residuals: residuals + directions @ (changes * (directions.T @ residuals))

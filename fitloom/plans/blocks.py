@@ -5,33 +5,46 @@ are held as an RDD. Lost blocks are recomputed from their lineage like any other
 """
 
 import gc
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 from typing import Any, Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark import RDD, SparkContext, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
 _UPDATES_PER_CHECKPOINT = 12
+_ARRAYS_PER_SUM = 32
 
 
-def pack_blocks(frame: DataFrame, pack: Callable[[Iterable[pa.RecordBatch]], Any]) -> RDD:
-    """Turn each partition that has rows into one block. The caller sizes the partitions."""
+def stream_blocks(frame: DataFrame, pack: Callable[[Iterator[pa.RecordBatch]], Iterable[Any]]) -> RDD:
+    """Turn the batches of each partition into any number of blocks."""
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            yield pa.record_batch({"block": [cloudpickle.dumps(pack(chain([first], batches)))]})
+        return (pa.record_batch({"block": [cloudpickle.dumps(block)]}) for block in pack(batches))
 
     return frame.mapInArrow(pack_partition, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
+def pack_blocks(frame: DataFrame, pack: Callable[[Iterable[pa.RecordBatch]], Any]) -> RDD:
+    """Turn each partition that has rows into one block. The caller sizes the partitions."""
+    return stream_blocks(frame, lambda batches: (pack(chain([first], batches)) for first in islice(batches, 1)))
+
+
 def cached(blocks: RDD) -> RDD:
     """Keep the blocks on the executors, on disk where memory runs out."""
     return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
+def add_up(arrays: RDD) -> np.ndarray | int:
+    """The sum of arrays of one shape, or 0 if there are none. No task, nor the driver, receives more than a few."""
+    depth = math.ceil(math.log(max(2, arrays.getNumPartitions()), _ARRAYS_PER_SUM))
+    return arrays.treeAggregate(0, np.add, np.add, depth)
+
+
 class Evolving:
     """Cached blocks that carry state from pass to pass. Their lineage is cut now and then in the shared folder."""
 
