@@ -57,7 +57,7 @@ def learn_online(spark: SparkSession, arrivals: Source, output: str, shards: int
     def update(batch: DataFrame, commit: Commit) -> None:
         model = Perceptron.read(spark, commit.previous) if commit.previous else Perceptron.untrained(spark, shards)
         examples = Shards.of(tokenized(read_reviews(spark, batch), sign()), model.shards, scatter=True)
-        model.train_epoch(examples).write(commit.version)
+        model.train(examples, epochs=1)[0].write(commit.version)
 
     query = tables.follow(read_stream(spark, arrivals, REVIEW_TYPES, pace), update, pace)
     return StreamJob(query, lambda: Perceptron.load(spark, tables.versions.path).weights())
