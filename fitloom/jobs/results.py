@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 Report = dict[str, Any]
 
 _RUNS = "runs"
+_REPORT = "report.json"
 
 
 @dataclass(frozen=True)
@@ -43,23 +44,32 @@ def report_rows(summary: DataFrame) -> list[Report]:
 def staged(spark: SparkSession, output: str, names: Collection[str]) -> Iterator[Version]:
     """Yield a run in which to write these folders. Once all are complete, each moves to ``<output>/<name>``.
 
-    Runs and their reports lie under ``<output>/runs``. What an earlier run left at a folder's place is kept in this
-    run's ``replaced``. A folder of that name which no run has put there is an error.
+    The run's ``report`` detail becomes ``<output>/report.json``. That file goes first and comes last, so if a crash
+    falls between the moves, there is no report until the next run. What an earlier run left is kept in this run's
+    ``replaced``, under ``<output>/runs``. An entry of one of these names which no run has put there is an error.
     """
-    folder, runs = Folder(spark, output), Versions(spark, f"{output}/{_RUNS}")
+    folder, runs, names = Folder(spark, output), Versions(spark, f"{output}/{_RUNS}"), [*names, _REPORT]
     owned = earlier.details["folders"] if (earlier := runs.latest()) else []
     if foreign := [name for name in names if name not in owned and folder.has(name)]:
         raise FileExistsError(f"{folder.path} already has {foreign}, which no earlier run wrote.")
     with runs.publish() as run:
-        run.details["folders"] = sorted({*owned, *names})
+        run.details.update(folders=sorted({*owned, *names}), report={})
         yield run
+        Folder(spark, run.path).write_json(_REPORT, run.details["report"])
+    for name in filter(folder.has, reversed(names)):
+        folder.make(f"{_RUNS}/{run.name}/replaced")
+        folder.move(name, f"{_RUNS}/{run.name}/replaced/{name}")
     for name in names:
-        if folder.has(name):
-            folder.make(f"{_RUNS}/{run.name}/replaced")
-            folder.move(name, f"{_RUNS}/{run.name}/replaced/{name}")
         folder.move(f"{_RUNS}/{run.name}/{name}", name)
 
 
+def read_report(spark: SparkSession, output: str) -> Report:
+    """The report of the run whose files lie in ``output``."""
+    if (report := Folder(spark, output).read_json(_REPORT)) is None:
+        raise FileNotFoundError(f"No run has been completed in {output}.")
+    return report
+
+
 def publish(
     output: str,
     report: Report,

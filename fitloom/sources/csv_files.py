@@ -1,18 +1,25 @@
-"""Headed CSV files: quotes are doubled, backslashes are ordinary and nothing is trimmed."""
+"""Headed CSV files: quotes are doubled, backslashes are ordinary and nothing is trimmed.
+
+Spark's reader splits a file among tasks only if none of its fields holds a line break. Such a break shows as a line
+with an odd number of quotes, so a first pass over the lines, which splits every file, finds the files that have one.
+"""
 
 import re
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fitloom.functions.values import named
-from fitloom.plans.checkpoints import materialize, measure
+from fitloom.functions.values import constant, named
+from fitloom.plans.checkpoints import Measured, measure
 from fitloom.plans.joins import lookup
+from fitloom.plans.ranking import running_total
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "ignoreTrailingWhiteSpace": False}
 # Spark puts a record here, as written, if it has more or fewer fields than the schema.
 _RAW = "_raw_record"
+_FILE = "_metadata.file_path"
 
 
 def split_record(text: Column, skip_spaces: bool = False, separator: str = ",") -> Column:
@@ -29,47 +36,80 @@ def read_csv(
     *,
     separator: str = ",",
     skip_spaces: bool = False,
-    multi_line: bool = False,
+    multi_line: bool | None = False,
     line_end: str | None = None,
 ) -> DataFrame:
     """Read files that share a header, with every field as literal text: empty and absent fields give ''.
 
-    ``skip_spaces`` drops the spaces before a field. ``multi_line`` allows line breaks in fields, but then Spark
-    cannot split a large file. Line ends are detected unless ``line_end`` names them.
+    ``skip_spaces`` drops the spaces before a field. ``multi_line`` says whether fields hold line breaks, so that
+    one task must read a file; None finds that out for each file. Line ends are detected unless ``line_end`` names them.
 
     The read fails, naming the file, on a header that differs from the others, on a record with more fields than
     its header, and on one that a line break has torn apart.
     """
-    reader = spark.read.options(**_DIALECT, ignoreLeadingWhiteSpace=skip_spaces, enforceSchema=False)
-    layout = {"sep": separator, "multiLine": multi_line, "lineSep": line_end, "columnNameOfCorruptRecord": _RAW}
-    names = reader.csv(path, **layout).columns
-    rows = reader.csv(path, StructType([StructField(name, StringType()) for name in (*names, _RAW)]), **layout)
-
-    # Spark counts the fields of a record only if all columns are read, so the test refers to all of them.
-    fields, raw = F.array(*map(named, names)), _as_written(F.col(_RAW))
-    is_overlong = F.size(split_record(raw, skip_spaces, separator)) > F.size(F.reverse(fields))
-    is_torn = F.lit(not multi_line) & (F.regexp_count(raw, F.lit('"')) % 2 == 1)
-    fault = F.when(is_torn, "an unclosed quote").when(is_overlong, "more fields than the header")
-    complaint = F.format_string("A record in %s has %s: %s", "_metadata.file_path", fault, F.left(raw, F.lit(200)))
-    return rows.where(F.when(fault.isNull(), True).otherwise(F.raise_error(complaint))).drop(_RAW).na.fill("")
+    layout = _DIALECT | {"ignoreLeadingWhiteSpace": skip_spaces, "sep": separator, "lineSep": line_end}
+    names = spark.read.csv(path, multiLine=multi_line is not False, **layout).columns
+    schema = StructType([StructField(name, StringType()) for name in (*names, _RAW)])
+
+    def read(whole: bool, is_wanted: Column) -> DataFrame:
+        checks = {"enforceSchema": False, "columnNameOfCorruptRecord": _RAW}
+        rows = spark.read.csv(path, schema, multiLine=whole, **layout, **checks).where(is_wanted)
+        # Spark counts the fields of a record only if all columns are read, so the test refers to all of them.
+        fields, raw = F.array(*map(named, names)), _as_written(F.col(_RAW))
+        is_overlong = F.size(split_record(raw, skip_spaces, separator)) > F.size(F.reverse(fields))
+        is_torn = F.lit(not multi_line) & _has_open_quote(raw)
+        fault = F.when(is_torn, "an unclosed quote").when(is_overlong, "more fields than the header")
+        complaint = F.format_string("A record in %s has %s: %s", _FILE, fault, F.left(raw, F.lit(200)))
+        return rows.where(F.when(fault.isNull(), True).otherwise(F.raise_error(complaint))).drop(_RAW).na.fill("")
+
+    if multi_line is not None:
+        return read(multi_line, F.lit(True))
+    open_lines = spark.read.text(path, lineSep=line_end).where(_has_open_quote(F.col("value")))
+    broken = [file for (file,) in open_lines.select(_FILE).distinct().collect()]
+    is_broken = F.array_contains(constant(broken, "array<string>"), F.col(_FILE))
+    return read(False, ~is_broken).union(read(True, is_broken)) if broken else read(False, F.lit(True))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of all files under ``path`` as they are written, for files that each have a header of their own.
 
     Returns ``file``, ``record_no`` and ``raw_text``. The number is 0 for a header and rises, with gaps, after it.
-    Blank lines are no records. Fields may hold line breaks, so each file is read by one task.
+    Blank lines are no records. Every file is split among tasks, and the lines between two that have an odd number of
+    quotes are joined afterwards.
     """
-    reader = spark.read.options(**_DIALECT | {"header": False}, multiLine=True, recursiveFileLookup=True)
-    rows = reader.csv(path, f"only string, {_RAW} string", columnNameOfCorruptRecord=_RAW, lineSep="\n")
-    only = F.regexp_replace("only", r"\r\z", "")
-    quoted = F.concat(F.lit('"'), F.replace(only, F.lit('"'), F.lit('""')), F.lit('"'))
-    text = F.coalesce(_as_written(F.col(_RAW)), F.when(only.rlike('[",\r\n]'), quoted).otherwise(only))
-    placed = rows.select(F.col("_metadata.file_path").alias("file"), text.alias("raw_text"))
-    stored = materialize(placed.withColumn("place", F.monotonically_increasing_id())).where(F.col("raw_text") != "")
-    firsts = measure(stored.groupBy("file").agg(F.min("place").alias("first")))
-    record_no = (F.col("place") - F.col("first")).alias("record_no")
-    return lookup(stored, firsts, "file").select("file", record_no, "raw_text")
+    lines, text, is_open = _numbered_lines(spark, path), F.col("raw_text"), F.col("is_open")
+    records = lines.frame.where(~F.col("is_broken")).select("file", "record_no", text)
+    if lines.totals["open_lines"]:
+        counted = running_total(lines.where(F.col("is_broken")), ["record_no"], is_open.cast("int"), "before", ["file"])
+        is_part = is_open | (F.col("before") % 2 == 1)
+        parts = counted.where(is_part).groupBy("file", F.floor(F.col("before") / 2).alias("number"))
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("record_no", text)))["raw_text"], "\n")
+        records = records.union(counted.where(~is_part).select(records.columns))
+        records = records.union(parts.agg(F.min("record_no"), joined).drop("number"))
+    return records.withColumn("raw_text", F.regexp_replace(text, r"\r\z", "")).where(text != "")
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> Measured:
+    """All lines as records, each with whether it ``is_open`` and whether its file ``is_broken`` by any such line."""
+    text, place, whole_file = F.col("raw_text"), F.col("place"), Window.partitionBy("file")
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = lines.select(_FILE, "_metadata.file_block_start", "value").toDF("file", "offset", "raw_text")
+    placed = lines.withColumns({"place": F.monotonically_increasing_id(), "is_open": _has_open_quote(text)})
+    stored = measure(placed, open_lines=F.count_if("is_open"))
+    # A split has fewer lines than twice its bytes, so numbers that start at twice its offset stay apart.
+    splits = stored.frame.groupBy("file", "offset").agg(
+        (2 * F.col("offset") - F.min(place)).alias("shift"),
+        F.min(F.when(~text.isin("", "\r"), place)).alias("first"),
+        F.bool_or("is_open").alias("is_broken"),
+    )
+    shift = F.col("shift") - F.min(F.col("first") + F.col("shift")).over(whole_file)
+    splits = splits.withColumns({"shift": shift, "is_broken": F.bool_or("is_broken").over(whole_file)})
+    numbered = lookup(stored.frame, measure(splits), ["file", "offset"]).withColumn("record_no", place + F.col("shift"))
+    return replace(stored, frame=numbered.select("file", "record_no", text, "is_open", "is_broken"))
+
+
+def _has_open_quote(text: Column) -> Column:
+    return F.regexp_count(text, F.lit('"')) % 2 == 1
 
 
 def _as_written(raw: Column) -> Column:

@@ -38,7 +38,7 @@ def read_reviews(spark: SparkSession, source: Source, *, labelled: bool = True,
     The text is ``sentence``, else ``words``, else the second column; the label is ``label``, else ``target``,
     else the third. With ``strict`` the input must have exactly the names of the result.
     """
-    frame, types = open_source(spark, source, multi_line=True), REVIEW_TYPES if labelled else BLIND_REVIEW_TYPES
+    frame, types = open_source(spark, source, multi_line=None), REVIEW_TYPES if labelled else BLIND_REVIEW_TYPES
     found = {name: name if strict else _find_column(frame.columns, name) for name in types}
     require_columns(frame, found.values())
     renamed = frame.select(*(named(own).alias(name) for name, own in found.items()))

@@ -28,7 +28,7 @@ def is_csv(spark: SparkSession, source: Source) -> bool:
 
 
 def open_source(
-    spark: SparkSession, source: Source, *, skip_spaces: bool = False, multi_line: bool = False
+    spark: SparkSession, source: Source, *, skip_spaces: bool = False, multi_line: bool | None = False
 ) -> DataFrame:
     """The rows of a source. CSV fields come as literal text, and the session may overrule ``multi_line``."""
     if isinstance(source, DataFrame):
@@ -38,7 +38,8 @@ def open_source(
     if not is_csv(spark, source):
         return spark.read.parquet(source)
     separator = spark.conf.get(CSV_SEPARATOR_SETTING, ",")
-    multi_line = spark.conf.get(CSV_MULTI_LINE_SETTING, str(multi_line)).lower() == "true"
+    if overruled := spark.conf.get(CSV_MULTI_LINE_SETTING, "").lower():
+        multi_line = None if overruled == "detect" else overruled == "true"
     return read_csv(spark, source, separator=separator, skip_spaces=skip_spaces, multi_line=multi_line)
 
 

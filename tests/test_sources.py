@@ -3,15 +3,16 @@ import csv
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from fitloom.jobs.results import publish
+from fitloom.jobs.results import publish, read_report
 from fitloom.sources import houses
 from fitloom.sources.csv_files import read_csv, read_records, write_csv
 from fitloom.sources.embeddings import read_embeddings
 from fitloom.sources.income import read_income
 from fitloom.sources.reviews import read_reviews
 from fitloom.sources.tables import CSV_MULTI_LINE_SETTING, CSV_SEPARATOR_SETTING, infer_types, open_source
-from fitloom.sources.versions import Versions
+from fitloom.sources.versions import Folder, Versions
 from tests.support import assert_rows, read_csv_folder
 
 INCOME_HEADER = "id, age, sector, edu, marriage, occupation, race, sex, hours, country, target\n"
@@ -73,6 +74,21 @@ def test_files_without_line_breaks_in_fields_can_be_split(spark, tmp_path, confi
     assert_rows(frame, [("1,5", "x")] * 50)
 
 
+def test_only_the_files_with_line_breaks_in_fields_are_read_whole(spark, either_plan, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    records = {"plain 1%.csv": [f'{at},"a,""b"""' for at in range(60)], "broken 2%.csv": ['7,"two\nlines"'] * 60}
+    for name, own in records.items():
+        csv_file(tmp_path, "\n".join(["id,text", *own]), name)
+    rows = read_csv(spark, str(tmp_path), multi_line=None).withColumn("task", F.spark_partition_id())
+    tasks = rows.groupBy("text").agg(F.count("*"), F.count_distinct("task") > 1)
+    assert_rows(tasks, [('a,"b"', 60, True), ("two\nlines", 60, False)])
+
+    found = read_records(spark, str(tmp_path)).toPandas()
+    for name, own in records.items():
+        file = found[found.file.str.contains(f"/{name[:5]}")].sort_values("record_no")
+        assert list(file.raw_text) == ["id,text", *own] and file.record_no.is_unique and file.record_no.min() == 0
+
+
 @pytest.mark.parametrize(
     ("read", "content"),
     [
@@ -116,6 +132,25 @@ def test_a_rerun_takes_the_place_of_the_last_output_and_loses_nothing(spark, tmp
         publish(str(tmp_path), {}, csv={"notes": spark.range(1)})
 
 
+@pytest.mark.parametrize("moves", [1, 2, 3])
+def test_a_crash_between_the_moves_leaves_no_report_until_a_rerun(spark, tmp_path, monkeypatch, moves):
+    output, move, allowed = str(tmp_path), Folder.move, iter(range(moves))
+    publish(output, {"rows": 3}, csv={"ids": spark.range(3)})
+
+    def move_until_the_crash(*arguments):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        move(*arguments)
+
+    with monkeypatch.context() as crashing, pytest.raises(KeyboardInterrupt):
+        crashing.setattr(Folder, "move", move_until_the_crash)
+        publish(output, {"rows": 2}, csv={"ids": spark.range(2)})
+    with pytest.raises(FileNotFoundError):
+        read_report(spark, output)
+    publish(output, {"rows": 1}, csv={"ids": spark.range(1)})
+    assert read_report(spark, output) == {"rows": len(read_csv_folder(f"{output}/ids"))} == {"rows": 1}
+
+
 def test_a_catalog_table_is_a_source(spark):
     spark.range(3).createOrReplaceTempView("three_rows")
     assert open_source(spark, "table:three_rows").count() == 3
