@@ -8,13 +8,13 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from fitloom.functions.values import constant, named
 from fitloom.operators.one_hot import UNSEEN, OneHot
-from fitloom.operators.profile import NumberProfile, moments
+from fitloom.operators.profile import NumberProfile, counts_and_ranges
 from fitloom.plans.checkpoints import measure
 from fitloom.plans.joins import lookup
 from fitloom.plans.partitioning import small_table, together
@@ -50,23 +50,29 @@ class NumericColumn:
     unit: float = 1.0
     low: float = 0.0
 
+    @classmethod
+    def ranged(cls, statistics: Row, low: float, high: float, fill: float | None = None) -> Self:
+        """Map a column's range onto ``[low, high]``, without clipping; a zero range counts as 1."""
+        if not low < high:
+            raise ValueError(f"A scaling range must rise, unlike [{low}, {high}].")
+        unit = ((statistics.max_value - statistics.min_value) or 1.0) / (high - low)
+        return cls(statistics.column_name, statistics.n_present, fill, statistics.min_value, unit, low)
+
+    def filled(self) -> Column:
+        return F.coalesce(named(self.name), F.lit(self.fill))
+
     def scaled(self) -> Column:
         """The feature, from the column after filling."""
         return (named(self.name) - self.centre) / self.unit + self.low
 
 
-def fit_min_max(train: DataFrame, columns: Sequence[str], low: float, high: float) -> tuple[NumericColumn, ...]:
-    """Map each training range onto ``[low, high]``, without clipping; a zero range counts as 1."""
-    if not low < high:
-        raise ValueError(f"A scaling range must rise, unlike [{low}, {high}].")
-    found = {row.column_name: row for row in moments(train, columns).collect() if row.n_present}
-
-    def fitted(name: str) -> NumericColumn:
-        row = found[name]
-        spread = (row.max_value - row.min_value) or 1.0
-        return NumericColumn(name, row.n_present, centre=row.min_value, unit=spread / (high - low), low=low)
-
-    return tuple(fitted(name) for name in columns if name in found)
+def fit_filled_ranges(
+    profile: NumberProfile, columns: Sequence[str], low: float, high: float
+) -> tuple[NumericColumn, ...]:
+    """Fill with the median and scale to ``[low, high]``; wholly missing columns are left out."""
+    found = {row.column_name: row for row in profile.statistics().collect() if row.n_present}
+    present = [found[name] for name in columns if name in found]
+    return tuple(NumericColumn.ranged(row, low, high, row.median_value) for row in present)
 
 
 def fit_medians(profile: NumberProfile, columns: Sequence[str], standardise: bool) -> tuple[NumericColumn, ...]:
@@ -154,13 +160,15 @@ class TableEncoder:
 
 
 def fit_distance_encoder(train: DataFrame, roles: ColumnRoles, low: float = 0.0, high: float = 2.0) -> TableEncoder:
-    """For neighbour search: numbers scaled to a range, and null read as the empty category."""
-    fitted = together(
-        train.sparkSession,
-        lambda: fit_min_max(train, roles.numeric, low, high),
-        lambda: OneHot.fit(train, roles.categorical, missing=""),
-    )
-    return TableEncoder(*fitted)
+    """For neighbour search: numbers scaled to a range, and null read as the empty category. One pass fits both."""
+    if not any(roles):
+        raise ValueError("Neighbour search needs at least one feature.")
+    statistics = F.when(F.col("n_present") > 0, F.struct("column_name", "n_present", "min_value", "max_value"))
+    summary = measure(counts_and_ranges(train, roles.categorical, roles.numeric, ""), ranges=F.collect_list(statistics))
+    found = {row.column_name: row for row in summary.totals["ranges"]}
+    numeric = tuple(NumericColumn.ranged(found[name], low, high) for name in roles.numeric if name in found)
+    counts = summary.where(F.col("category").isNotNull()).select("column_name", "category", "n_rows")
+    return TableEncoder(numeric, OneHot.of_counts(counts, [train.schema[name] for name in roles.categorical], ""))
 
 
 def fit_filling_encoder(

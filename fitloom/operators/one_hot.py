@@ -13,12 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
 from fitloom.functions.values import constant, named
 from fitloom.operators.profile import category_counts
 from fitloom.plans.batches import list_column
-from fitloom.plans.checkpoints import Measured, measure
+from fitloom.plans.checkpoints import Measured, hold, measure
 from fitloom.plans.joins import chained_lookup
 from fitloom.plans.ranking import number_rows
 
@@ -60,21 +60,26 @@ class OneHot:
         else:
             counts = counts.fillna({"category": missing}).groupBy("column_name", "category")
             counts = counts.agg(F.sum("n_rows").alias("n_rows"))
+        return cls.of_counts(measure(counts), [train.schema[column] for column in columns], missing)
 
-        name = F.col("column_name")
-        numeric = [column for column in columns if isinstance(train.schema[column].dataType, NumericType)]
+    @classmethod
+    def of_counts(cls, counts: Measured, columns: Sequence[StructField], missing: str | None) -> Self:
+        """Number the categories of these columns, given the ``n_rows`` of each."""
+        name, names = F.col("column_name"), [column.name for column in columns]
+        numeric = [column.name for column in columns if isinstance(column.dataType, NumericType)]
         order = [
-            F.array_position(constant(list(columns), "array<string>"), name),
+            F.array_position(constant(names, "array<string>"), name),
             F.when(name.isin(numeric), F.col("category").try_cast("double")),
             "category",
         ]
-        numbered = number_rows(measure(counts), order, "code")
-        entries = measure(numbered.withColumn("code", F.col("code").cast("int")))
+        numbered = number_rows(counts, order, "code").withColumn("code", F.col("code").cast("int"))
+        entries = hold(numbered, like=counts.select("*", F.lit(0)))
 
         mode = F.min_by("category", F.struct(-F.col("n_rows"), "code"))
         missing_code = F.max(F.when(F.col("category") == missing, F.col("code")).otherwise(UNSEEN))
-        found = {row[0]: row for row in entries.frame.groupBy(name).agg(F.count("*"), mode, missing_code).collect()}
-        return cls(tuple(CategoricalColumn(*found[column]) for column in columns if column in found), entries, missing)
+        summed = (entries.frame.coalesce(1) if entries.frame.isLocal() else entries.frame).groupBy(name)
+        found = {row[0]: row for row in summed.agg(F.count("*"), mode, missing_code).collect()}
+        return cls(tuple(CategoricalColumn(*found[column]) for column in names if column in found), entries, missing)
 
     @property
     def width(self) -> int:

@@ -5,6 +5,7 @@ running total instead of an aggregate that would hold a whole column in one task
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +52,25 @@ def category_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str]
     return counts.unionByName(numbers.drop("value"))
 
 
+def counts_and_ranges(frame: DataFrame, categorical: Sequence[str], numeric: Sequence[str], missing: str) -> DataFrame:
+    """`category_counts` and the ranges of numeric columns, from one aggregate. Null is the category ``missing``.
+
+    A numeric column has one row, with a null category, its ``n_present``, its ``min_value`` and its ``max_value``.
+    """
+    texts = {name: named(name).cast("string") for name in categorical}
+    texts |= {name: plain_number(finite(named(name).cast("double"))) for name in _by_kind(frame, categorical)[0]}
+    no_text, no_value = F.lit(None).cast("string"), F.lit(None).cast("double")
+    cells = [(F.lit(name), F.coalesce(text, F.lit(missing)), no_value) for name, text in texts.items()]
+    cells += [(F.lit(name), no_text, finite(named(name).cast("double"))) for name in numeric]
+    stacked = frame.select(F.stack(F.lit(len(cells)), *chain(*cells)).alias("column_name", "category", "value"))
+    return stacked.groupBy("column_name", "category").agg(
+        F.count("*").alias("n_rows"),
+        F.count("value").alias("n_present"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+
+
 def _over_all_columns(total: Column) -> Column:
     """A total over a table that has one row per profiled column."""
     return total.over(Window.partitionBy())

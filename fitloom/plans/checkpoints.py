@@ -16,6 +16,7 @@ from fitloom.functions.values import named
 BROADCAST_LIMIT_SETTING = "spark.fitloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 _FIELD_BYTES = 8
+_MOST_HELD_BYTES = 1 << 17
 _MOST_ESTIMATE_DIGITS = 150
 _FIXED_WIDTH = (NumericType, BooleanType)
 
@@ -98,6 +99,14 @@ def measure(frame: DataFrame, **totals: Column) -> Measured:
     return Measured(stored, seen.pop("_rows"), seen.pop("_bytes") or 0, seen)
 
 
+def hold(frame: DataFrame, like: Measured) -> Measured:
+    """`measure` a frame that is no larger than ``like``. A tiny one is kept in the plan, where it needs no task."""
+    if like.bytes > _MOST_HELD_BYTES or not like.fits_broadcast:
+        return measure(frame)
+    table = frame.toArrow()
+    return Measured(frame.sparkSession.createDataFrame(table), len(table), like.bytes)
+
+
 def _variable_bytes(value: Column, data_type: DataType) -> Column | None:
     """What a value takes beyond its slot in the row; None for types of a fixed width."""
     if isinstance(data_type, _FIXED_WIDTH):
