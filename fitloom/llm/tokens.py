@@ -18,8 +18,8 @@ from fitloom.plans.batches import ragged, vector
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACE = np.dtype([("start", np.int32), ("count", np.int32)])
-_BYTES_AT_ONCE = 2 << 20
-_REMEMBERED_TOKENS = 6_000_000
+_BYTES_AT_ONCE = 1 << 20
+_REMEMBERED_TOKENS = 2_500_000
 _CHARACTERS_PER_CALL = 1 << 12
 # Texts that differ only in their white space.
 _PROBE = ("it's a test, 12", " it's\n\na \t test,\r\n12 ")
