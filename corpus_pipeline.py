@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
-return documents in their own columns.
+return documents in their own columns, whatever these are called. Texts of any length are read whole, and no documents
+give no rows.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.llm import queries
@@ -14,30 +18,70 @@ from fitloom.llm.substring_dedup import remove_repeated_words
 from fitloom.llm.toxicity import ToxicityModel
 from fitloom.plans.checkpoints import scratch_path
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Make a stage lower the session's Arrow batch size, unless the user has chosen one.
+
+    An executor holds each batch several times outside its heap, and keeps that memory through all later stages.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_BATCH_SETTING, None) is None:
+            spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return limited
 
+
+@_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop those rated toxic."""
+    """Learn toxicity from the labelled documents, and drop those rated toxic.
+
+    Every row is judged, also if its id is null or repeated. A null text is scored as empty, and a score at the
+    threshold is toxic. Without toxic examples all rows stay.
+    """
     model = ToxicityModel.fit(docs, queries.training_labels(spark, sf_dir, "toxic"))
     return model.drop_toxic(docs, queries.TOXIC_FROM)
 
 
+@_in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its shingles of five words."""
+    """Keep the document with the lowest id of each group that shares 80% of its shingles of five words.
+
+    Rows without an id go here, and of rows that share an id one stays. Null and empty texts are nobody's copy.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
+@_in_small_batches
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that an earlier place in the corpus already has."""
+    """Cut out the passages that an earlier place in the corpus already has.
+
+    A document that loses all its words goes, while null and empty texts stay. Ids are treated as in the stage before.
+    """
     return remove_repeated_words(docs, queries.REPEAT_WORDS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat documents until each source has its share. Copies keep their ``doc_id``."""
+    """Thin out or repeat documents until each source has its share. Copies keep their ``doc_id``.
+
+    Texts without words go, a null source is a source of its own, and a hash of the id orders texts of one size. Rows
+    without an id go, and rows that share one count once.
+    """
     return mix_sources(docs, queries.MIXTURE)
 
 
+@_in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every copy, and give each piece of ids its place in a training sequence."""
+    """Tokenise every copy, and give each piece of ids its place in a training sequence.
+
+    Every row is packed, whatever its id. A null text is only the end token, and a long one fills several sequences.
+    """
     return pack_pieces(queries.standard_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
