@@ -2,14 +2,15 @@
 
 Sizes are words. Within a source the documents line up by size, each as long as its expected copies. One random
 offset shifts the line, and a document is taken once for each whole number that it covers. So a source's words miss
-its target by less than its longest document, where independent draws would miss it by many.
+its target by less than its longest document, where independent draws would miss it by many. As even that can be much,
+the few documents that are long beside the target are sampled first, and the rate of the others makes up for their luck.
 
 Sources are ranked and documents summed with range-partitioned running totals, so neither a source that holds
 most of the corpus nor millions of sources burden one task.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ Weights = Callable[[Column, Column], Column]
 
 # Expected copies are summed as whole multiples of one over this, so the sums are exact in any order.
 _ONE_COPY = 1 << 24
+_LONG_SHARE_OF_TARGET = 0.02
 
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Weights:
@@ -71,15 +73,26 @@ def _plan(corpus: Corpus, mixture: Mixture) -> DataFrame:
     # As an array, a null source can be joined on like any other.
     source = F.array(F.col("rest.source").cast("string")).alias("key")
     sizes = measure(corpus.frame.select("doc_id", source, F.size(words(F.col("text"))).cast("bigint").alias("size")))
-    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
-    expecting = lookup(sizes.frame, _targets(sizes.frame, mixture), "key").withColumns(
-        {"source": F.col("key")[0], "expected": F.round(rate * _ONE_COPY).cast("bigint")}
-    )
-    order = ["size", F.xxhash64("doc_id", F.lit(mixture.seed)), "doc_id"]
-    lined_up = running_total(measure(expecting.drop("key")), order, F.col("expected"), "before", within=["place"])
-    start = F.col("before") + F.pmod(F.xxhash64("source", F.lit(mixture.seed)), F.lit(_ONE_COPY))
-    crossed = F.floor((start % _ONE_COPY + F.col("expected")) / _ONE_COPY)
-    return lined_up.select("doc_id", "source", "size", "source_size", "target", crossed.alias("copies"))
+    aimed = measure(lookup(sizes.frame, _targets(sizes.frame, mixture), "key").withColumn("source", F.col("key")[0]))
+    size, target, source_size = F.col("size"), F.col("target"), F.col("source_size")
+    rate, is_long = F.try_divide(target, source_size), size > _LONG_SHARE_OF_TARGET * target
+    long = _sample(aimed.where(is_long), rate, mixture.seed)
+
+    spent = long.groupBy("place").agg(F.sum(size).alias("long_size"), F.sum(size * F.col("copies")).alias("long_taken"))
+    others = replace(aimed, frame=lookup(aimed.frame.where(~is_long), measure(spent), "place", "left"))
+    making_up = F.coalesce(F.try_divide(target - F.col("long_taken"), source_size - F.col("long_size")), rate)
+    short = _sample(others, F.least(F.greatest(making_up, F.floor(rate)), F.ceil(rate)), mixture.seed)
+    return long.union(short).drop("place")
+
+
+def _sample(documents: Measured, rate: Column, seed: int) -> DataFrame:
+    """The documents with their ``copies``, of which each with words expects ``rate``."""
+    expected = F.when(F.col("size") > 0, F.round(rate * _ONE_COPY)).otherwise(0).cast("bigint")
+    order = ["size", F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
+    lined_up = running_total(documents, order, expected, "before", within=["place"])
+    start = F.col("before") + F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(_ONE_COPY))
+    crossed = F.floor((start % _ONE_COPY + expected) / _ONE_COPY)
+    return lined_up.select("doc_id", "source", "size", "source_size", "target", crossed.alias("copies"), "place")
 
 
 def _targets(sizes: DataFrame, mixture: Mixture) -> Measured:

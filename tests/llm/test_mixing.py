@@ -50,6 +50,16 @@ def test_sources_meet_their_targets_alike_under_any_partitioning(spark, configur
     assert sorted(plan_mixture(shuffled, queries.MIXTURE).collect()) == sorted(plan)
 
 
+def test_short_documents_make_up_for_the_luck_of_very_long_ones(spark, either_plan):
+    draw, sources = random.Random(3), "abcdef"
+    rows = [(key, "w " * draw.randrange(1, 80), sources[key % 6]) for key in range(900)]
+    rows += [(-1 - at, "w " * 2500, source) for at, source in enumerate(sources)]
+    mixture = Mixture(named_weights(dict.fromkeys(sources, 1)), total_share=1.5)
+    plan = plan_mixture(documents(spark, rows, "source string"), mixture).toPandas()
+    taken = (plan["size"] * plan.copies).groupby(plan.source).sum()
+    assert list(taken) == pytest.approx(list(plan.groupby("source").target.first()), rel=0.01)
+
+
 def test_mixing_emits_the_copies_in_their_own_columns(spark):
     docs = documents(spark, [(key, "a b", ("books", "web", "spam")[key % 3]) for key in range(12)], "source string")
     mixed = mix_sources(docs, Mixture(named_weights({"books": 4, "web": 1}), total_share=10 / 12))
