@@ -49,13 +49,14 @@ def grow_trees(
     lowest, highest = (binning.cells(features, vector(listed[end])) for end in ("lowest", "highest"))
     blocks = _blocks(examples.frame, count, binning, features)
     histogram_bytes = _SUM_BYTES * int((highest - lowest + 1).sum() + 1) << settings.depth - 1
-    if fitting := int(spark.conf.get(HISTOGRAM_SETTING, str(DEFAULT_HISTOGRAM_BYTES))) // histogram_bytes:
-        search = by_rows.NarrowSearch(blocks, np.hstack([lowest[:0], *map(np.arange, lowest, highest + 1)]), settings)
-        return by_rows.grow(blocks, search, min(window, fitting), settings, first)
+    fitting = int(spark.conf.get(HISTOGRAM_SETTING, str(DEFAULT_HISTOGRAM_BYTES))) // histogram_bytes
     columns_of_a_tree = _ENTRY_BYTES * (usable.totals["commonest"] or 0) << settings.depth
-    if _ROW_BYTES * examples.rows + columns_of_a_tree <= broadcast_limit(spark):
+    if fitting < window and _ROW_BYTES * examples.rows + columns_of_a_tree <= broadcast_limit(spark):
         return by_features.grow(by_features.slices_of(blocks), settings, first)
-    return by_rows.grow(blocks, by_rows.WideSearch(blocks, settings), window, settings, first)
+    if not fitting:
+        return by_rows.grow(blocks, by_rows.WideSearch(blocks, settings), window, settings, first)
+    search = by_rows.NarrowSearch(blocks, np.hstack([lowest[:0], *map(np.arange, lowest, highest + 1)]), settings)
+    return by_rows.grow(blocks, search, min(window, fitting), settings, first)
 
 
 def usable_features(examples: DataFrame, settings: BoostSettings) -> Measured:
