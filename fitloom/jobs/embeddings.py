@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.jobs.results import JobResult
 from fitloom.operators.neighbours import Metric, NeighbourIndex, plurality_vote
-from fitloom.operators.neighbours.projections import close_vectors
+from fitloom.operators.neighbours.descent import close_vectors
 from fitloom.plans.partitioning import small_table, stack
 from fitloom.sources.embeddings import read_embeddings
 from fitloom.sources.tables import Source

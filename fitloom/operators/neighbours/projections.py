@@ -1,81 +1,34 @@
-"""Approximate neighbours of dense vectors among themselves, by sorting them on random projections.
+"""Pairs of probably close vectors, by sorting all vectors on random projections.
 
-An *ordering* sorts all vectors by a code whose digits name the random direction that a vector follows most
+An *ordering* sorts the vectors by a code whose digits name the random direction that a vector follows most
 (cross-polytope hashing; Andoni et al., 2015). Close vectors tend to share the first digits, so each vector is
 compared only with the next few. Unlike a bucket, such a window cannot grow, however many vectors are alike.
-Orderings are added until a trial of exact searches shows the wanted recall.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.values import rounded_key
 from fitloom.plans.batches import list_column, matrix, vector
-from fitloom.plans.checkpoints import Measured, materialize, measure
-from fitloom.plans.joins import lookup
+from fitloom.plans.checkpoints import Measured, materialize
 from fitloom.plans.partitioning import tasks_for
 
-_TRIAL_QUERIES = 256
-_FIRST_ORDERINGS = 24
-_MOST_ORDERINGS_AT_ONCE = 64
-_MOST_ORDERINGS = 8192
-_BYTES_PER_TASK = 64 << 20
-_PAIRS = "id bigint, neighbour_id bigint, distance double"
-
-
-class CloseVectors(NamedTuple):
-    """``pairs`` has ``id``, ``place``, ``neighbour_id`` and their true ``distance``.
-
-    ``findings`` has the ``trial_recall``, and the distances computed in the orderings as a ``compared_share`` of all.
-    """
-
-    pairs: DataFrame
-    findings: dict[str, float]
-
+PAIRS = "id bigint, neighbour_id bigint, distance double"
 
-def close_vectors(points: DataFrame, k: int, power: int, recall: float) -> CloseVectors:
-    """For each point of ``id`` and ``numbers``, k others of which the share ``recall`` are among its k nearest.
-
-    ``power`` is 1 for Manhattan and 2 for Euclidean distance. Fails if the recall cannot be reached.
-    """
-    if not 0 < recall < 1:
-        raise ValueError(f"A recall lies between 0 and 1, unlike {recall}.")
-    stored = measure(points.select("id", "numbers"))
-    trial = stored.frame.orderBy(F.xxhash64("id")).limit(_TRIAL_QUERIES).toArrow()
-    exact = _nearest(stored.frame.mapInArrow(partial(_trial_pairs, trial, k, power), _PAIRS), k)
-    reach = exact.groupBy("id").agg(F.max("distance").alias("reach"), F.count("*").alias("wanted"))
-    reach = measure(reach, wanted=F.sum("wanted"))
-    centre, window = matrix(trial["numbers"]).mean(axis=0), k + 1
-
-    found, done, more = exact.limit(0), 0, _FIRST_ORDERINGS
-    while done < _MOST_ORDERINGS:
-        ordered = _orderings(stored, range(done, done + more), centre, window)
-        new = ordered.mapInArrow(partial(_window_pairs, window, power), _PAIRS)
-        found, done = materialize(_nearest(new.unionByName(found.drop("place")), k)), done + more
-        hits = lookup(found, reach, "id").where(F.col("distance") <= F.col("reach") + 1e-9).count()
-        reached = hits / reach.totals["wanted"] if reach.rows else 1.0
-        if reached >= recall:
-            share = 2 * done * window / max(1, stored.rows - 1)
-            return CloseVectors(found, {"trial_recall": reached, "compared_share": share})
-        # Each ordering finds about the same share of the neighbours that are still missing.
-        needed = done * math.log1p(-recall) / math.log1p(-max(reached, 0.01))
-        more = min(math.ceil(1.05 * needed - done), _MOST_ORDERINGS_AT_ONCE)
-    raise ArithmeticError(f"{done} orderings give a recall of {reached:.2f}, not {recall}; search exactly instead.")
+_BYTES_PER_TASK = 64 << 20
 
 
-def _nearest(pairs: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("id").orderBy(rounded_key(F.col("distance"), 9), "neighbour_id")
-    return pairs.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= k).distinct()
+def window_pairs(points: Measured, orderings: range, centre: np.ndarray, window: int, power: int) -> DataFrame:
+    """Each point with the ``window`` points before and after it in each of these orderings, and their distance."""
+    return _sorted(points, orderings, centre, window).mapInArrow(partial(_successors, window, power), PAIRS)
 
 
-def _orderings(points: Measured, numbers: range, centre: np.ndarray, window: int) -> DataFrame:
+def _sorted(points: Measured, numbers: range, centre: np.ndarray, window: int) -> DataFrame:
     """The points once per ordering, sorted. Digits are sized so that some prefix holds about one window of points."""
     prefixes = max(2.0, points.rows / (2 * window))
     base = 2 * math.ceil(prefixes ** (1 / math.ceil(math.log(prefixes, 128))) / 2)
@@ -85,7 +38,9 @@ def _orderings(points: Measured, numbers: range, centre: np.ndarray, window: int
     def codes(vectors: pa.Array) -> pa.Array:
         centred, columns = matrix(vectors) - centre, []
         for number in numbers:
-            directions = np.random.default_rng(number).normal(size=(len(centre), digits * base // 2))
+            frames = np.random.default_rng(number).normal(size=(digits, len(centre), base // 2))
+            # Directions at right angles part the vectors most evenly, if there are dimensions enough.
+            directions = np.hstack(np.linalg.qr(frames).Q if len(centre) >= base // 2 else frames)
             along = (centred @ (directions / np.linalg.norm(directions, axis=0))).reshape(len(centred), digits, -1)
             columns.append(np.concatenate([along, -along], axis=2).argmax(axis=2) @ base ** np.arange(digits))
         return list_column(np.column_stack(columns).ravel(), np.full(len(centred), len(numbers)))
@@ -97,7 +52,7 @@ def _orderings(points: Measured, numbers: range, centre: np.ndarray, window: int
     return copies.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("id", "numbers")
 
 
-def _window_pairs(window: int, power: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _successors(window: int, power: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each point with the next ``window`` ones, in both directions."""
     carried = []
     for batch in batches:
@@ -107,15 +62,3 @@ def _window_pairs(window: int, power: int, batches: Iterable[pa.RecordBatch]) ->
             distances = np.linalg.norm(vectors[step:] - vectors[:-step], power, axis=1)
             for one, other in ((ids[step:], ids[:-step]), (ids[:-step], ids[step:])):
                 yield pa.record_batch({"id": one, "neighbour_id": other, "distance": distances}).filter(one != other)
-
-
-def _trial_pairs(trial: pa.Table, k: int, power: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each trial point with its nearest others in each batch."""
-    queries = vector(trial["id"])
-    for batch in batches:
-        ids, vectors = vector(batch["id"]), matrix(batch["numbers"])
-        distances = np.stack([np.linalg.norm(vectors - query, power, axis=1) for query in matrix(trial["numbers"])])
-        closest = np.argsort(distances, axis=1)[:, : k + 1]
-        one, other = np.repeat(queries, closest.shape[1]), ids[closest].ravel()
-        own = np.take_along_axis(distances, closest, axis=1).ravel()
-        yield pa.record_batch({"id": one, "neighbour_id": other, "distance": own}).filter(one != other)

@@ -1,11 +1,12 @@
 """Dividing points into compact regions, so that a query can rule out most of them unseen.
 
 The division is fitted on a bounded sample and only affects speed. The summaries that rule regions out are
-taken over all points, so they are always safe.
+taken over all points, so they are always safe. They are a box, which is tight in few dimensions, and for dense
+vectors a ball around the mean, which is tight for a cluster in many.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.neighbours.metric import Metric, Points
 from fitloom.operators.one_hot import UNSEEN
-from fitloom.plans.batches import matrix, vector
+from fitloom.plans.batches import list_column, matrix, vector
 from fitloom.plans.checkpoints import Measured
 
 _MOST_REGIONS = 4096
@@ -26,6 +27,7 @@ _CENTROID_STEPS = 8
 _CHUNK_ROWS = 1024
 # A set of categories is kept as one word, with the bit `code % 64` for each.
 _MASK_BITS = 64
+_ROUNDING = 1e-12
 
 _Locator = Callable[[Points], np.ndarray]
 
@@ -34,6 +36,10 @@ def _bits(codes: np.ndarray) -> np.ndarray:
     return np.int64(1) << (codes % _MASK_BITS).astype(np.int64)
 
 
+def _lengths(offsets: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.linalg.norm(offsets, power, axis=1) for power in (1, 2)])
+
+
 def region_column(points: Measured, wanted: int, numbers: int, codes: int) -> Column:
     """An expression for each point's region, of about ``wanted`` in all.
 
@@ -133,7 +139,10 @@ def _apply_cuts(points: Points, cuts: list[tuple[int, _Cut]]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Regions:
-    """What each occupied region holds: its point count, the box and mean of its numbers, and its category masks."""
+    """What each occupied region holds: its point count, the box and mean of its numbers, and its category masks.
+
+    ``radii`` has the Manhattan and the Euclidean distance of the point farthest from the mean, or no column at all.
+    """
 
     labels: np.ndarray
     sizes: np.ndarray
@@ -141,6 +150,7 @@ class Regions:
     high: np.ndarray
     mean: np.ndarray
     masks: np.ndarray
+    radii: np.ndarray
 
     @classmethod
     def summarise(cls, points: DataFrame, numbers: int, codes: int) -> Self:
@@ -156,7 +166,27 @@ class Regions:
         table = summary.toArrow().sort_by([("region", "ascending"), ("at", "ascending")])
         grid = {name: vector(table[name]).reshape(-1, max(numbers, codes)) for name in table.column_names}
         boxes = (grid[name][:, :numbers] for name in ("low", "high", "mean"))
-        return cls(grid["region"][:, 0], grid["size"][:, 0], *boxes, grid["mask"][:, :codes])
+        boxed = cls(grid["region"][:, 0], grid["size"][:, 0], *boxes, grid["mask"][:, :codes], grid["mean"][:, :0])
+        return boxed if codes or boxed.count == 1 else boxed._with_radii(points)
+
+    @classmethod
+    def of_runs(cls, numbers: np.ndarray, bounds: np.ndarray) -> Self:
+        """Summarise the runs of dense vectors between these bounds."""
+        starts, sizes = bounds[:-1], np.diff(bounds)
+        low, high, total = (ufunc.reduceat(numbers, starts) for ufunc in (np.minimum, np.maximum, np.add))
+        mean = total / sizes[:, None]
+        radii = np.maximum.reduceat(_lengths(numbers - mean.repeat(sizes, axis=0)), starts)
+        return cls(np.arange(len(sizes)), sizes, low, high, mean, np.zeros((len(sizes), 0), int), radii)
+
+    def _with_radii(self, points: DataFrame) -> Self:
+        @F.arrow_udf("array<double>")
+        def from_mean(numbers: pa.Array, region: pa.Array) -> pa.Array:
+            lengths = _lengths(matrix(numbers) - self.mean[self.labels.searchsorted(vector(region))])
+            return list_column(lengths.ravel(), np.full(len(lengths), 2))
+
+        farthest = F.array(*(F.max(F.col("lengths")[at]) for at in range(2))).alias("radii")
+        radii = points.withColumn("lengths", from_mean("numbers", "region")).groupBy("region").agg(farthest)
+        return replace(self, radii=matrix(radii.toArrow().sort_by("region")["radii"]))
 
     @property
     def count(self) -> int:
@@ -170,7 +200,15 @@ class Regions:
             bounds += metric.term(np.clip(values[:, None], lowest, highest) - values[:, None])
         for codes, held in zip(queries.codes.T, masks.T):
             bounds += 2 * (((_bits(codes)[:, None] & held) == 0) & (codes != UNSEEN)[:, None])
-        return bounds
+        return np.maximum(bounds, self._to_balls(queries, metric)) if self.radii.size else bounds
+
+    def _to_balls(self, queries: Points, metric: Metric) -> np.ndarray:
+        """By the triangle inequality, no point is nearer than its region's mean less the radius."""
+        costs = np.zeros((queries.count, self.count))
+        for values, means in zip(queries.numbers.T, metric.view(Points(self.mean, self.masks)).numbers.T):
+            costs += metric.term(values[:, None] - means)
+        gaps = (1 - _ROUNDING) * costs ** (1 / metric.power) - (1 + _ROUNDING) * self.radii[:, metric.power - 1]
+        return np.maximum(gaps, 0) ** metric.power
 
     def remoteness(self, queries: Points, metric: Metric) -> np.ndarray:
         """Per query, values that put the regions most likely to hold its neighbours first."""

@@ -3,7 +3,7 @@
 Training rows are divided into regions. An exact search shuffles each query twice: first to its closest
 region, whose k-th nearest row bounds how far it has to look, and then to just the regions that reach within
 that bound (after Lu, Shen, Chen and Ooi, 2012). Each visit yields a list of at most k candidates, and the
-lists of a query are merged.
+lists of a query are merged. Dense vectors are divided once more, into balls that a visit opens only if it must.
 
 Copies cost little: equal queries are searched once, and equal training rows become one point that keeps only the
 k rows that can ever be chosen.
@@ -13,13 +13,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from typing import Any, Self
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fitloom.functions.values import constant, named
+from fitloom.operators.neighbours.balls import BALL_POINTS, with_balls
 from fitloom.operators.neighbours.metric import MANHATTAN, Metric, Points
 from fitloom.operators.neighbours.regions import Regions, region_column
 from fitloom.operators.neighbours.tasks import LIST_SCHEMA, PROBE_KEY, ROUTE_SCHEMA, SearchTasks
@@ -33,6 +36,8 @@ TILE_POINTS = 32_768
 
 _REGION_POINTS = 6144
 _CALIBRATION_QUERIES = 160
+# Dividing costs more than it saves if the points fill fewer balls.
+_FEWEST_BALLS = 8
 
 
 @dataclass(frozen=True)
@@ -40,13 +45,14 @@ class Neighbours:
     """The result of a search, per distinct query point.
 
     ``lists`` has ``point_id``, ``metric`` and the arrays ``neighbour_ids``, ``labels`` and ``distances``, nearest
-    first.
+    first. ``compared`` counts the pairs of points that tasks have compared so far, repeated tasks included.
     """
 
     queries: DataFrame
     points: Measured
     lists: DataFrame
     k: int
+    compared: Accumulator
 
     def query_rows(self) -> DataFrame:
         """The query rows with their ``point_id``."""
@@ -79,8 +85,8 @@ class Neighbours:
 class NeighbourIndex:
     """Distinct training points for searches of up to ``k`` neighbours.
 
-    Each has its ``region``, its ``tile`` in that region, and its ``members``: the id and label of its first k rows.
-    ``tiles`` counts the tiles of each region.
+    Each has its ``region``, its ``tile`` in that region, its ``ball`` in that tile, and its ``members``: the id and
+    label of its first k rows. ``tiles`` counts the tiles of each region.
     """
 
     points: DataFrame
@@ -98,6 +104,7 @@ class NeighbourIndex:
         approximate: bool = False,
         region_points: int | None = None,
         tile_points: int = TILE_POINTS,
+        ball_points: int = BALL_POINTS,
     ) -> Self:
         """Index rows of ``id``, an integer ``label``, ``numbers`` and ``codes``; repeated rows each count.
 
@@ -122,7 +129,23 @@ class NeighbourIndex:
         places = np.searchsorted(regions.labels, np.arange(regions.labels.max() + 1))
         tiles = np.ceil(regions.sizes / tile_points)
         tiled = located.withColumn("region", per_region(places)).withColumn("tile", F.pmod("hash", per_region(tiles)))
-        return cls(tiled, regions, tiles, k)
+        if codes or points.rows < _FEWEST_BALLS * ball_points:
+            return cls(tiled.withColumn("ball", F.lit(0)), regions, tiles, k)
+        schema = StructType([*tiled.schema, StructField("ball", IntegerType())])
+        dealt = tiled.repartition(int(tiles.sum()), "region", "tile").groupBy("region", "tile")
+        return cls(materialize(dealt.applyInArrow(lambda own: with_balls(own, ball_points), schema)), regions, tiles, k)
+
+    def save(self, path: str) -> dict[str, Any]:
+        """Write the points to ``path`` and return the remaining details, for a manifest."""
+        self.points.write.parquet(path)
+        regions = {name: summary.tolist() for name, summary in vars(self.regions).items()}
+        return {"regions": regions, "tiles": self.tiles.tolist(), "k": self.k}
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, details: dict[str, Any]) -> Self:
+        """The inverse of `save`."""
+        regions = Regions(**{name: np.array(summary) for name, summary in details["regions"].items()})
+        return cls(spark.read.parquet(path), regions, np.array(details["tiles"]), details["k"])
 
     @property
     def rows(self) -> DataFrame:
@@ -147,14 +170,14 @@ class NeighbourIndex:
         k = self.k if k is None else k
         if not 1 <= k <= self.k:
             raise ValueError(f"This index serves k from 1 to {self.k}, not {k}.")
-        tasks = SearchTasks(self.regions, tuple(metrics), k)
+        tasks = SearchTasks(self.regions, tuple(metrics), k, queries.sparkSession.sparkContext.accumulator(0))
         points = _numbered(queries.select(*POINT).distinct())
         if recall is None or self.regions.count == 1:
             routes = self._exact_routes(points, tasks)
         else:
             route = partial(tasks.route_to_closest, count=self._regions_for(recall, queries, tasks))
             routes = materialize(_probes(points, tasks).mapInArrow(route, ROUTE_SCHEMA))
-        return Neighbours(queries, points, self._lists(routes, tasks).drop("metric_no"), k)
+        return Neighbours(queries, points, self._lists(routes, tasks).drop("metric_no"), k, tasks.compared)
 
     def _exact_routes(self, points: Measured, tasks: SearchTasks) -> DataFrame:
         if self.regions.count == 1:

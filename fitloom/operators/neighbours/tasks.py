@@ -10,10 +10,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 
+from fitloom.operators.neighbours.balls import open_tile
 from fitloom.operators.neighbours.metric import Metric, Points
 from fitloom.operators.neighbours.regions import Regions
-from fitloom.operators.neighbours.tiles import Tile, chunks, nearest_first
+from fitloom.operators.neighbours.tiles import chunks, nearest_first
 from fitloom.plans.batches import ArrowColumn, list_column, vector
 
 PROBE_KEY = ["point_id", "metric_no"]
@@ -40,11 +42,12 @@ def _lists(probes: pa.Table, owners: np.ndarray, parts: Iterable[ArrowColumn]) -
 
 @dataclass(frozen=True)
 class SearchTasks:
-    """The task functions of one search for ``k`` neighbours."""
+    """The task functions of one search for ``k`` neighbours. They count the pairs that they have ``compared``."""
 
     regions: Regions
     metrics: Sequence[Metric]
     k: int
+    compared: Accumulator
 
     def _by_metric(self, probes: pa.Table) -> Iterator[tuple[Metric, pa.Table, Points]]:
         numbers = vector(probes["metric_no"])
@@ -85,17 +88,22 @@ class SearchTasks:
 
     def route_within_radius(self, visits: pa.Table, points: pa.Table) -> pa.Table:
         """Take each probe's radius from a tile, and route it to every region that reaches within that radius."""
-        routes = []
+        routes, points = [], points.sort_by("ball")
         for metric, probes, queries in self._by_metric(visits):
-            radius = Tile(points, metric).radius(queries, self.k)
+            tile = open_tile(points, metric)
+            radius = tile.radius(queries, self.k)
+            self.compared.add(tile.compared)
             routes.append(_routes(probes, radius, self._within(queries, metric, radius)))
         return pa.concat_tables(routes)
 
     def nearest_in_tile(self, visits: pa.Table, points: pa.Table) -> pa.Table:
         """Each probe's list of neighbours in a tile."""
+        points = points.sort_by("ball")
         found, ids, labels = [], pc.list_flatten(points["ids"]), pc.list_flatten(points["labels"])
         for metric, probes, queries in self._by_metric(visits):
-            pairs = Tile(points, metric).nearest(queries, self.k, vector(probes["radius"]))
+            tile = open_tile(points, metric)
+            pairs = tile.nearest(queries, self.k, vector(probes["radius"]))
+            self.compared.add(tile.compared)
             entries = [ids.take(pairs.other), labels.take(pairs.other), pa.array(pairs.distance)]
             found.append(_lists(probes, pairs.query, entries))
         return pa.concat_tables(found)

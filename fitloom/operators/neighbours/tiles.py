@@ -60,10 +60,13 @@ def nearest_first(owners: np.ndarray, distances: np.ndarray, ids: np.ndarray, k:
 
 
 class Tile:
-    """Distinct training points with the ``ids`` of their rows, laid out for scanning under one metric."""
+    """Distinct training points with the ``ids`` of their rows, laid out for scanning under one metric.
+
+    ``compared`` counts the pairs of a query and a point so far.
+    """
 
     def __init__(self, points: pa.Table, metric: Metric):
-        self._points, self._metric = metric.view(Points.of(points)), metric
+        self._points, self._metric, self.compared = metric.view(Points.of(points)), metric, 0
         self._ids, self._rows = ragged(points["ids"])
         self._first_row = np.cumsum(self._rows) - self._rows
 
@@ -120,7 +123,7 @@ class Tile:
     def _shortlist(self, queries: Points, k: int, radius: np.ndarray) -> Pairs:
         """The points that may be among a query's k nearest, with their exact distances."""
         costs, error = self._rough_costs(queries)
-        width = self._points.count
+        width, self.compared = self._points.count, self.compared + costs.size
         if width >= k:
             # The k-th smallest of the minima of disjoint groups bounds the k-th cost, and is much cheaper to select.
             groups = min(width, max(_FEWEST_GROUPS, _GROUPS_PER_NEIGHBOUR * k))

@@ -40,7 +40,7 @@ def visit(
 ) -> DataFrame:
     """Apply ``compare`` to every lane with each of the first ``tiles`` of its region.
 
-    ``points`` have a ``region`` and a ``tile``; ``tiles`` and ``tile_sizes`` have one entry per region.
+    ``points`` have a ``region``, a ``tile`` and a ``ball``; ``tiles`` and ``tile_sizes`` have one entry per region.
     """
     spark = routes.sparkSession
     visits = routes.withColumn("region", F.explode("regions"))
@@ -62,7 +62,8 @@ def visit(
     candidates = (
         points.where(F.col("tile") < per_region(tiles))
         .withColumn("lane", each_below(per_region(lanes)))
-        .select(group, F.col("members.id").alias("ids"), F.col("members.label").alias("labels"), "numbers", "codes")
+        .withColumns({"ids": F.col("members.id"), "labels": F.col("members.label")})
+        .select(group, "ids", "labels", "numbers", "codes", "ball")
     )
 
     def compare_if_both(lane: pa.Table, tile: pa.Table) -> pa.Table:

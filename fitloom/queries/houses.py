@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.jobs import house_boosting, house_features, house_linear
+from fitloom.jobs import house_boosting, house_features, house_linear, house_neighbours
 from fitloom.plans.checkpoints import scratch_path
 from fitloom.queries.folders import split_paths
 
@@ -119,6 +119,13 @@ def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return house_linear.price_delivery(spark, model_path, *_tables(folder, "csv"), _output(spark)).table
 
 
+def indexed_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each test house's three nearest training sales under both metrics, from an index that was saved and loaded."""
+    index_path = _output(spark)
+    house_neighbours.index_sales(spark, *_tables(folder, "train"), index_path)
+    return house_neighbours.find_comparables(spark, index_path, *_tables(folder, "test")).table
+
+
 def boost_submission(spark: SparkSession, folder: str) -> DataFrame:
     """Dev and test prices from boosted trees."""
     return house_boosting.predict(spark, *_tables(folder, "train", "dev", "test"), _output(spark)).table

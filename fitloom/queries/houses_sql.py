@@ -100,3 +100,26 @@ TREE_FEATURES = f"""
     SELECT DISTINCT id, copies, {", ".join(f"{_filled(name, 'kept')} AS {name}" for name in _NUMBERS)},
            list_sort(list_filter(named, lambda name: name IS NOT NULL)) AS indicators, ln(1 + saleprice) AS log_price
     FROM (SELECT *, {_indicators("kept")} AS named FROM kept)"""
+
+
+def _vectors(table: str) -> str:
+    def scaled(name: str) -> str:
+        low, high = (f"(SELECT {end}({_present(name)}) FROM house_train)" for end in ("min", "max"))
+        return f"2 * ({_filled(name, 'house_train')} - {low}) / coalesce(nullif({high} - {low}, 0), 1)"
+
+    return f"(SELECT * REPLACE ({', '.join(f'coalesce({scaled(n)}, 0) AS {n}' for n in _NUMBERS)}) FROM {table})"
+
+
+def _nearest_sales(metric: str, distance: str) -> str:
+    return f"""
+    SELECT id, '{metric}' AS metric, generate_subscripts(nearest, 1)::INT AS place, unnest(nearest, recursive := true)
+    FROM (SELECT id, min_by(struct_pack(neighbour_id, distance, neighbour_price), (round(distance, 9), neighbour_id), 3)
+                     AS nearest
+          FROM (SELECT q.id, t.id AS neighbour_id, {distance} AS distance, t.saleprice AS neighbour_price
+                FROM {_vectors("house_test")} q, {_vectors("house_train")} t)
+          GROUP BY id)"""
+
+
+INDEXED_NEIGHBOURS = f"""
+    {_nearest_sales("euclidean", f"sqrt({' + '.join(f'(q.{n} - t.{n}) * (q.{n} - t.{n})' for n in _NUMBERS)})")}
+    UNION ALL {_nearest_sales("manhattan", " + ".join(f"abs(q.{n} - t.{n})" for n in _NUMBERS))}"""

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.jobs import house_boosting, house_features, house_linear
+from fitloom.jobs import house_boosting, house_features, house_linear, house_neighbours
 from fitloom.jobs.house_linear import RIDGE_ALPHAS
 from fitloom.queries import deliveries, houses, streams
 from fitloom.queries.folders import split_paths
@@ -235,3 +235,15 @@ def test_exported_splits_name_their_feature(spark, data, tmp_path):
     assert {node.tree for node in nodes} == set(range(201))
     assert all((node.feature is None) != (node.leaf_value is None) for node in nodes)
     assert "num__grlivarea" in {node.feature for node in nodes}
+
+
+def test_comparable_sales_come_from_the_saved_index_alone(spark, tmp_path):
+    layout, index = "id long, area double, baths double, gone double, saleprice double", str(tmp_path / "index")
+    sold = [(1, 10.0, 1.0, None, 100.0)] * 2 + [(2, None, 5.0, None, 200.0), (3, 50.0, 1.0, math.nan, 300.0)]
+    house_neighbours.index_sales(spark, spark.createDataFrame(sold, layout), index, columns=["area", "gone"])
+    asked = spark.createDataFrame([(8, 70.0), (9, None)], "id long, area double")
+    found = house_neighbours.find_comparables(spark, index, asked, k=2, norms=["manhattan"]).table.drop("metric")
+    assert_rows(found, [(8, 1, 3, 1.0, 300.0), (8, 2, 1, 3.0, 100.0), (9, 1, 1, 0.0, 100.0), (9, 2, 1, 0.0, 100.0)])
+    for complaint, options in (("there are 4", {"k": 5}), ("cosine", {"norms": ["cosine"]})):
+        with pytest.raises(ValueError, match=complaint):
+            house_neighbours.find_comparables(spark, index, asked, **options)

@@ -1,3 +1,6 @@
+import json
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +10,9 @@ from pyspark.sql import functions as F
 
 from fitloom.operators import neighbours
 from fitloom.operators.neighbours import EUCLIDEAN, MANHATTAN, Metric, NeighbourIndex
+from fitloom.operators.neighbours.balls import BallTile, with_balls
 from fitloom.operators.neighbours.metric import Points
+from fitloom.operators.neighbours.regions import Regions
 from fitloom.operators.neighbours.tiles import Tile
 from fitloom.operators.one_hot import UNSEEN
 from fitloom.plans.batches import list_column
@@ -63,9 +68,10 @@ def test_mixed_search_equals_brute_force_with_ties_copies_and_a_hot_point(spark,
 
 
 @pytest.mark.parametrize("offset", [0.0, 1e7])
-def test_dense_search_equals_brute_force_even_far_from_the_origin(spark, offset):
+@pytest.mark.parametrize("layout", [{"region_points": 20}, {"region_points": 100, "tile_points": 60, "ball_points": 3}])
+def test_dense_search_equals_brute_force_even_far_from_the_origin(spark, offset, layout):
     train, queries = dense_rows(300, 1, offset), dense_rows(25, 2, offset)
-    index = NeighbourIndex.build(frame_of(spark, train), 4, region_points=20)
+    index = NeighbourIndex.build(frame_of(spark, train), 4, **layout)
     found = index.search(frame_of(spark, queries), [MANHATTAN, EUCLIDEAN])
     assert_rows(found.pairs().select(PAIR_COLUMNS), expected_pairs(train, queries, 4))
 
@@ -101,6 +107,42 @@ def test_most_regions_are_ruled_out_for_clustered_points(spark):
         assert 0 < regions.sizes[bounds <= radius].sum() < len(train) / 3
 
 
+@settings(max_examples=100, deadline=None, database=None)
+@given(
+    seed=st.integers(0, 1000),
+    shape=st.tuples(st.sampled_from([2, 40, 300]), st.sampled_from([2, 3, 12])),
+    scale=st.sampled_from([1e-11, 1 / 3, 1e30]),
+    k=st.sampled_from([1, 4, 50]),
+    metric=st.sampled_from([MANHATTAN, EUCLIDEAN, Metric("euclidean", "blind", skipped_numbers=(0,))]),
+)
+def test_unopened_balls_never_hide_a_neighbour_or_a_tie(seed, shape, scale, k, metric):
+    random = np.random.default_rng(seed)
+    queries = metric.view(Points(random.integers(-4, 5, (6, shape[1])) * scale, np.zeros((6, 0), int)))
+    copies, numbers = random.integers(1, 3, shape[0]), random.integers(-3, 4, shape) * scale
+    ids, codes = list_column(random.permutation(copies.sum()), copies), list_column(np.zeros(0, int), 0 * copies)
+    table = with_balls(pa.table({"numbers": list(numbers), "codes": codes, "ids": ids}), 5).sort_by("ball")
+    balls, whole = BallTile(table, metric), Tile(table, metric)
+    found, expected = balls.nearest(queries, k, balls.radius(queries, k)), whole.nearest(queries, k, np.full(6, np.inf))
+    assert np.array_equal(found, expected)
+
+
+def test_a_ball_rules_out_a_cluster_whose_box_holds_the_query():
+    random = np.random.default_rng(3)
+    cluster, query = random.normal(size=(300, 200)), Points(np.full((1, 200), 2.0), np.zeros((1, 0), int))
+    region = Regions.of_runs(cluster, np.array([0, 300]))
+    box_alone = replace(region, radii=np.zeros((1, 0))).lower_bounds(query, EUCLIDEAN)
+    assert box_alone < 1 and 100 < region.lower_bounds(query, EUCLIDEAN) < np.square(cluster - 2).sum(axis=1).min()
+
+
+def test_a_saved_index_of_clustered_vectors_is_searched_exactly_and_mostly_unseen(spark, tmp_path):
+    train, queries, path = dense_rows(2400, 1), dense_rows(12, 2), str(tmp_path / "points")
+    details = NeighbourIndex.build(frame_of(spark, train), 3, region_points=800, ball_points=50).save(path)
+    index = NeighbourIndex.load(spark, path, json.loads(json.dumps(details)))
+    found = index.search(frame_of(spark, queries), [MANHATTAN, EUCLIDEAN])
+    assert_rows(found.pairs().select(PAIR_COLUMNS), expected_pairs(train, queries, 3))
+    assert 0 < found.compared.value < 0.3 * 2 * len(train) * len(queries)
+
+
 def test_skipping_a_feature_equals_not_having_it(spark):
     train, queries = mixed_rows(200, 1), mixed_rows(20, 2)
     blind = Metric("manhattan", "blind", skipped_numbers=(0,), skipped_codes=(2,))

@@ -46,6 +46,7 @@ SQL_OF = {
     houses.feature_dictionary: houses_sql.FEATURE_DICTIONARY,
     houses.linear_features: houses_sql.LINEAR_FEATURES,
     houses.tree_features: houses_sql.TREE_FEATURES,
+    houses.indexed_neighbours: houses_sql.INDEXED_NEIGHBOURS,
     reviews.csv_export: reviews_sql.CSV_EXPORT,
     reviews.class_balance: reviews_sql.CLASS_BALANCE,
     reviews.bag_of_words: reviews_sql.BAG_OF_WORDS,
@@ -76,6 +77,7 @@ USE_LOOKUPS_OR_RANKS = [
     deliveries.labelled_reviews,
     houses.numeric_statistics,
     houses.linear_features,
+    houses.indexed_neighbours,
     reviews.capped_vocabulary,
     reviews.count_vectors,
     reviews.word_tfidf,
