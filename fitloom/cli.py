@@ -16,6 +16,7 @@ from fitloom.jobs import (
     house_boosting,
     house_features,
     house_linear,
+    house_neighbours,
     income,
     review_boosting,
     review_features,
@@ -33,6 +34,7 @@ _SHOWN_ROWS = 100
 JOBS: dict[str, dict[str, Callable[..., JobResult | StreamJob]]] = {
     "income": {
         "predict": income.predict,
+        "predict-from-files": income.predict_from_files,
         "tune-and-predict": income.tune_and_predict,
         "predict-approximately": income.predict_approximately,
         "sweep": income.sweep,
@@ -74,6 +76,8 @@ JOBS: dict[str, dict[str, Callable[..., JobResult | StreamJob]]] = {
         "trace-trees": house_boosting.trace_errors,
         "export-trees": house_boosting.export_model,
         "price-from-trees": house_boosting.price_from_export,
+        "index-sales": house_neighbours.index_sales,
+        "find-comparables": house_neighbours.find_comparables,
     },
     "reviews": {
         "export": review_features.export_csv,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.targets import decode_label, encode_label
 from fitloom.functions.values import named, round_half_even
-from fitloom.jobs.results import JobResult, Report, publish, report_rows
+from fitloom.jobs.results import JobResult, Report, publish, read_report, report_rows
 from fitloom.operators import metrics
 from fitloom.operators.encoding import TableEncoder, column_roles, fit_categorical_encoder, fit_distance_encoder
 from fitloom.operators.neighbours import (
@@ -23,9 +23,10 @@ from fitloom.operators.neighbours import (
 )
 from fitloom.operators.one_hot import UNSEEN
 from fitloom.operators.profile import cardinalities
-from fitloom.plans.checkpoints import materialize, scratch_path
-from fitloom.plans.partitioning import stack, together
-from fitloom.sources.income import FEATURES, HIGH, LOW, read_income
+from fitloom.plans.checkpoints import materialize, measure, scratch_path
+from fitloom.plans.partitioning import small_table, stack, together
+from fitloom.sources.deliveries import Checked, delivery_of_files
+from fitloom.sources.income import FEATURES, HIGH, LOW, income_layouts, parse_income_delivery, read_income
 from fitloom.sources.tables import Source
 
 # The tuned number of neighbours, and the odd numbers that a sweep tries, which cannot tie.
@@ -35,6 +36,8 @@ DEFAULT_RANGE = (0.0, 2.0)
 """Scaled to this range, a number's whole spread weighs as much as one differing category."""
 BOTH_NORMS = ("euclidean", "manhattan")
 
+_RUN_FIGURES = {"n_scored": "bigint", "n_rejected": "bigint", "pos_pct": "double", "err_pct": "double"}
+
 
 @dataclass(frozen=True)
 class IncomeClassifier:
@@ -130,6 +133,35 @@ def predict(
     return JobResult(table, report, publish(output, report, csv=files))
 
 
+def predict_from_files(
+    spark: SparkSession, train: str, dev: str, test: str, output: str, k: int = DEFAULT_K
+) -> JobResult:
+    """Classify the records of delivered CSV files, and write the files of `predict` beside the run's figures.
+
+    Each input is a file or a folder of files, and each file has its own header. Overlong records and those whose id,
+    age or hours is no whole number are written to ``rejected``. Ids may repeat; among equally near records of one id
+    the negative ones vote first. The table has the figures of dev and test, as read back from ``report.json``.
+    """
+    delivery = delivery_of_files(spark, {"train": train, "dev": dev, "test": test})
+    checked = Checked(materialize(parse_income_delivery(delivery, measure(income_layouts(delivery))).records))
+    split, is_rejected = F.col("split"), F.col("reason").isNotNull()
+    training = _labelled(checked.accepted.where(split == "train")).withColumn("id", 2 * F.col("id") + F.col("label"))
+    scored = materialize(IncomeClassifier.fit(training, k).classify(checked.accepted.where(split != "train")))
+
+    rates = _split_rates(scored, blind=["test"])
+    counts = checked.records.groupBy(split).agg(F.count_if(~is_rejected), F.count_if(is_rejected))
+    sizes, report = {name: own for name, *own in counts.collect()}, {}
+    for name in ("dev", "test"):
+        figures = *sizes.get(name, (0, 0)), rates.get(f"{name}_pos_pct"), rates.get(f"{name}_err_pct")
+        report[name] = dict(zip(_RUN_FIGURES, figures))
+    predicted = scored.where(split == "test").select("id", *FEATURES, predicted_target())
+    files = {"predicted": predicted, "submission": predicted.select("id", "target")}
+    rejected = checked.rejected.select(F.col("file_id").alias("file"), "reason", "raw_text")
+    saved = read_report(spark, publish(output, report, csv=files, tables={"rejected": rejected}))
+    layout = ", ".join(["split string", *map(" ".join, _RUN_FIGURES.items())])
+    return JobResult(small_table(spark, [(name, *own.values()) for name, own in saved.items()], layout), saved, output)
+
+
 def tune_and_predict(
     spark: SparkSession, train: Source, dev: Source, test: Source, output: str, ks: Sequence[int] = SWEPT_KS
 ) -> JobResult:
@@ -186,7 +218,9 @@ def audit_groups(
     All groups are written as CSV (``groups``), with two decimals and each attribute's largest first. Without an
     ``output`` they go to the shared folder.
     """
-    training, held_out = read_income(spark, train), read_income(spark, dev, [*FEATURES, *attributes])
+    training, held_out = together(
+        spark, lambda: read_income(spark, train), lambda: read_income(spark, dev, [*FEATURES, *attributes])
+    )
     model = IncomeClassifier.fit(training, k)
     classified = model.classify(stack("split", {"train": training, "dev": held_out}))
     scored = materialize(classified.select("split", "label", "predicted", *map(named, attributes)))

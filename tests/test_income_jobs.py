@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.jobs import embeddings, income
+from fitloom.plans.checkpoints import BROADCAST_LIMIT_SETTING
 from fitloom.plans.partitioning import small_table
 from fitloom.queries import embeddings as embedding_queries
 from fitloom.queries import income as income_queries
@@ -43,7 +44,33 @@ def test_predictions_are_written_twice_and_reported(spark, tables, swept, tmp_pa
         "test_pos_pct": 100 * (short.target == ">50K").mean(),
     }
     assert result.report == pytest.approx(expected)
-    assert json.loads(Path(result.path, "_manifest.json").read_text()) == {"report": result.report}
+    assert json.loads(Path(result.path, "report.json").read_text()) == result.report
+
+
+def test_a_run_from_delivered_files_leaves_only_its_own_figures_and_predictions(spark, tmp_path):
+    # Made-up records: one id with both targets, and records that are overlong, short, blank or have a bad age.
+    files = {
+        "train": 'id,age,hours,sex,target\n1,30,40, "m,\nx",>50K\n1,30,40, "m,\nx",<=50K\n2,60,40,f,>50K\n3,x,40,f,?\n',
+        "dev": "target, sex, hours, age, id\n>50K, f, 40, 59, 7\n\n>50K, g, 40, 31, 7\n>50K, f, 40, 59, 8, more\n \n",
+        "test": 'id,age,hours,sex\n5,60,40\n6,30,40,"m,\nx"\n \n',
+        "nothing": "id,age,hours\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    train, dev, test, nothing, output = (str(tmp_path / name) for name in (*files, "output"))
+
+    first = income.predict_from_files(spark, train, dev, test, output, k=1)
+    assert_rows(first.table, [("dev", 2, 2, 50.0, 50.0), ("test", 2, 1, 50.0, None)])
+    written = read_csv_folder(f"{output}/predicted")
+    assert list(written.columns) == list(INCOME_TYPES)
+    assert sorted(written[["id", "sex", "target"]].values.tolist()) == [["5", "", ">50K"], ["6", "m,\nx", "<=50K"]]
+
+    second = income.predict_from_files(spark, train, dev, nothing, output, k=1)
+    assert_rows(second.table.where("split = 'test'"), [("test", 0, 0, None, None)])
+    assert json.loads(Path(output, "report.json").read_text()) == second.report
+    assert len(read_csv_folder(f"{output}/submission")) == 0
+    with pytest.raises(ValueError, match="41 neighbours"):
+        income.predict_from_files(spark, train, dev, test, output)
 
 
 def test_csv_inputs_and_feature_order_change_no_prediction(spark, tables, tmp_path):
@@ -150,6 +177,20 @@ def test_approximate_search_compares_a_falling_share_of_the_pairs(spark):
     assert shares[1] < shares[0] / 2 < 1 / 4
 
 
+@pytest.mark.parametrize("clustered", [False, True], ids=["spread evenly", "clustered with a hot vector"])
+def test_nine_in_ten_neighbours_take_under_half_of_all_distances(spark, configure, medium, clustered):
+    vectors = np.array([row["embedding"] for row in read_rows(medium, "embeddings")])
+    if clustered:
+        configure(BROADCAST_LIMIT_SETTING, 100_000)
+        vectors = (vectors + 3 * vectors[np.arange(len(vectors)) % 4]) * (np.arange(len(vectors)) % 3 > 0)[:, None]
+    table = small_table(spark, list(enumerate(vectors)), "vec_id long, embedding array<double>, label int")
+    found = embeddings.list_neighbours(spark, table, norms=["euclidean"], recall=0.93)
+    third = [np.partition(np.linalg.norm(vectors - own, axis=1), 3)[3] for own in vectors]
+    recall = sum(row.distance <= third[row.vec_id] + 1e-9 for row in found.table.collect()) / (3 * len(vectors))
+    report = found.report["euclidean"]
+    assert recall >= 0.9 and report["compared_share"] + report["trial_share"] < 0.5
+
+
 @pytest.mark.parametrize("recall", [None, 0.9])
 @pytest.mark.parametrize(("vectors", "pairs"), [(0, 0), (1, 0), (3, 12)])
 def test_few_vectors_list_all_the_others(spark, tiny, vectors, pairs, recall):
