@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.one_hot import UNSEEN
-from fitloom.plans.batches import matrix, rebatch, vector
+from fitloom.plans.batches import list_column, matrix, ragged, rebatch, vector
+from fitloom.plans.partitioning import shuffle_width
 
 NOISE_LEVEL = 1e-11
 """With every feature scaled to length 1, directions weaker than this are rounding noise, and get no weight."""
 
 _SCHEMA = "row int, col int, value double"
+_PACKED_SCHEMA = "part int, cells array<bigint>, values array<double>"
 _CHUNK_ROWS = 200_000
 _CHUNK_BYTES = 32 << 20
 
@@ -26,9 +28,14 @@ _Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def cross_products(encoded: DataFrame, target: Column, width: int) -> DataFrame:
-    """The product table of rows with ``numbers`` and ``codes``, which make ``width`` features together."""
+    """The product table of rows with ``numbers`` and ``codes``, which make ``width`` features together.
+
+    Every chunk of rows has a sum for most cells, so its sums are shuffled as a few arrays instead of a row each.
+    """
     rows = encoded.select("numbers", "codes", target.cast("double").alias("target"))
-    return add_products(rows.mapInArrow(partial(_partition_products, width=width), _SCHEMA))
+    parts = shuffle_width(rows.sparkSession)
+    packed = rows.mapInArrow(partial(_partition_products, width=width, parts=parts), _PACKED_SCHEMA)
+    return packed.repartitionById(parts, "part").mapInArrow(_add_packed, _SCHEMA)
 
 
 def add_products(products: DataFrame) -> DataFrame:
@@ -41,12 +48,22 @@ def cells_of(table: pa.Table) -> _Cells:
     return tuple(vector(table[name]) for name in ("row", "col", "value"))
 
 
-def _partition_products(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _partition_products(batches: Iterable[pa.RecordBatch], width: int, parts: int) -> Iterator[pa.RecordBatch]:
+    for chunk in rebatch(batches, _CHUNK_ROWS, _CHUNK_BYTES):
+        first, second, values = map(np.concatenate, zip(*_chunk_products(chunk, width)))
+        row, col = np.minimum(first, second), np.maximum(first, second)
+        seen, owners = np.flatnonzero(row != UNSEEN), ((row + col) % parts).astype(np.min_scalar_type(parts))
+        order, counts = seen[np.argsort(owners[seen], kind="stable")], np.bincount(owners[seen], minlength=parts)
+        lists = {"cells": list_column((row << 32 | col)[order], counts), "values": list_column(values[order], counts)}
+        yield pa.record_batch({"part": np.arange(parts, dtype=np.int32)} | lists)
+
+
+def _add_packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cells, values = np.zeros(0, np.int64), np.zeros(0)
     for chunk in rebatch(batches, _CHUNK_ROWS, _CHUNK_BYTES):
-        for first, second, value in _chunk_products(chunk, width):
-            row, col = np.minimum(first, second).astype(np.int32), np.maximum(first, second).astype(np.int32)
-            seen = row != UNSEEN
-            yield pa.record_batch({"row": row[seen], "col": col[seen], "value": value[seen].astype(float)})
+        cells, places = np.unique(np.append(cells, ragged(chunk["cells"])[0]), return_inverse=True)
+        values = np.bincount(places, np.append(values, ragged(chunk["values"])[0])).astype(float)
+    yield pa.record_batch({"row": (cells >> 32).astype(np.int32), "col": cells.astype(np.int32), "value": values})
 
 
 def _chunk_products(chunk: pa.Table, width: int) -> Iterator[_Cells]:
