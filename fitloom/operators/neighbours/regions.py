@@ -167,7 +167,13 @@ class Regions:
         grid = {name: vector(table[name]).reshape(-1, max(numbers, codes)) for name in table.column_names}
         boxes = (grid[name][:, :numbers] for name in ("low", "high", "mean"))
         boxed = cls(grid["region"][:, 0], grid["size"][:, 0], *boxes, grid["mask"][:, :codes], grid["mean"][:, :0])
-        return boxed if codes or boxed.count == 1 else boxed._with_radii(points)
+        return boxed if codes else boxed._with_radii(points)
+
+    @classmethod
+    def single(cls, size: int, numbers: int, codes: int) -> Self:
+        """One region without bounds, which takes no pass over the points."""
+        zeros, masks = np.zeros((1, numbers)), np.full((1, codes), ~0)
+        return cls(np.zeros(1, int), np.array([size]), zeros - np.inf, zeros + np.inf, zeros, masks, zeros[:, :0])
 
     @classmethod
     def of_runs(cls, numbers: np.ndarray, bounds: np.ndarray) -> Self:

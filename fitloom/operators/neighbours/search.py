@@ -122,10 +122,10 @@ class NeighbourIndex:
 
         region_points = max(region_points or _region_points(points, approximate, tile_points), 2 * k)
         region = region_column(points, math.ceil(points.rows / region_points), numbers, codes)
-        located = points.frame.withColumn("region", region)
+        located, regions = points.frame.withColumn("region", region), Regions.single(points.rows, numbers, codes)
         if points.rows > region_points:
             located = materialize(located)
-        regions = Regions.summarise(located, numbers, codes)
+            regions = Regions.summarise(located, numbers, codes)
         places = np.searchsorted(regions.labels, np.arange(regions.labels.max() + 1))
         tiles = np.ceil(regions.sizes / tile_points)
         tiled = located.withColumn("region", per_region(places)).withColumn("tile", F.pmod("hash", per_region(tiles)))

@@ -184,7 +184,7 @@ def test_nine_in_ten_neighbours_take_under_half_of_all_distances(spark, configur
         configure(BROADCAST_LIMIT_SETTING, 100_000)
         vectors = (vectors + 3 * vectors[np.arange(len(vectors)) % 4]) * (np.arange(len(vectors)) % 3 > 0)[:, None]
     table = small_table(spark, list(enumerate(vectors)), "vec_id long, embedding array<double>, label int")
-    found = embeddings.list_neighbours(spark, table, norms=["euclidean"], recall=0.93)
+    found = embeddings.list_neighbours(spark, table, norms=["euclidean"], recall=0.9)
     third = [np.partition(np.linalg.norm(vectors - own, axis=1), 3)[3] for own in vectors]
     recall = sum(row.distance <= third[row.vec_id] + 1e-9 for row in found.table.collect()) / (3 * len(vectors))
     report = found.report["euclidean"]
