@@ -4,9 +4,10 @@ An encoded row holds the position of each indicator it sets, never the indicator
 does not depend on the number of categories.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Any, Self
 
 import numpy as np
@@ -25,8 +26,13 @@ from fitloom.plans.ranking import number_rows
 UNSEEN = -1
 """The code of a value that training never showed; it sets no indicator."""
 
-# Spark scans a literal from its start, so beyond this many categories a join is faster.
-_MOST_INLINE_CATEGORIES = 64
+# Dictionaries of up to this size in all travel in the plan. Of larger ones, only the columns of one bucket do.
+_MOST_INLINE_BYTES = 4 << 20
+# Spark scans a literal from its start, so a column has a hash bucket for every so many categories.
+_BUCKET_CATEGORIES = 64
+
+_Buckets = list[dict[str, int]]
+"""The codes of a column's categories, dealt by the hash of their value, the most frequent first."""
 
 
 @dataclass(frozen=True)
@@ -86,53 +92,77 @@ class OneHot:
         return self.entries.rows
 
     @cached_property
-    def _inline_codes(self) -> dict[str, dict[str, int]]:
-        """The codes of the columns with few categories, most frequent first."""
-        codes = {column.name: {} for column in self.columns if column.size <= _MOST_INLINE_CATEGORIES}
-        entries = self.entries.frame.where(F.col("column_name").isin(list(codes))).collect()
-        for entry in sorted(entries, key=lambda entry: -entry.n_rows):
-            codes[entry.column_name][entry.category] = entry.code
-        return codes
+    def _inline_columns(self) -> list[CategoricalColumn]:
+        """The columns that are looked up without a join, each of which would copy the whole row."""
+        is_small = self.entries.fits_broadcast and self.entries.bytes <= _MOST_INLINE_BYTES
+        return [column for column in self.columns if is_small or column.size <= _BUCKET_CATEGORIES]
+
+    @cached_property
+    def _buckets(self) -> Callable[..., dict[str, _Buckets]]:
+        return cache(self._deal_categories)
+
+    def _deal_categories(self, *kinds: str) -> dict[str, _Buckets]:
+        """The hash tables of the inline columns, for values of these types."""
+        columns, distinct = self._inline_columns, sorted(set(kinds))
+        tables = {column.name: [{} for _ in range(math.ceil(column.size / _BUCKET_CATEGORIES))] for column in columns}
+        own_hash = dict(zip(tables, map(distinct.index, kinds)))
+        hashes = F.array(*(F.hash(F.col("category").try_cast(kind)) for kind in distinct))
+        entries = self.entries.frame.where(F.col("column_name").isin(list(tables)))
+        listed = entries.select(-F.col("n_rows"), "code", "column_name", "category", hashes).collect()
+        for _, code, name, category, hashed in sorted(listed):
+            tables[name][hashed[own_hash[name]] % len(tables[name])][category] = code
+        return tables
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add ``codes``: one per fitted column, `UNSEEN` where the value has no indicator."""
-        encoded, codes = self._look_up(frame, self.entries, "code", lambda code: code)
+        encoded, codes = self._look_up(frame, lambda: self.entries, "code", "int", lambda code: code)
         return encoded.select(*map(named, frame.columns), F.array(*codes).cast("array<int>").alias("codes"))
 
     def with_weights(self, frame: DataFrame, weights: np.ndarray) -> tuple[DataFrame, list[Column]]:
         """The frame with an array per fitted column: the row of ``weights`` at its code, or zeros if it is unseen."""
+
+        @cache
+        def weighted() -> Measured:
+            lists = list_column(weights.ravel(), np.full(len(weights), weights.shape[1]))
+            table = frame.sparkSession.createDataFrame(pa.table({"code": np.arange(len(weights)), "weights": lists}))
+            return measure(self.entries.frame.join(table, "code"))
+
         padded = np.vstack([weights, np.zeros(weights.shape[1])])
-        lists = list_column(weights.ravel(), np.full(len(weights), weights.shape[1]))
-        table = frame.sparkSession.createDataFrame(pa.table({"code": np.arange(len(weights)), "weights": lists}))
-        weighted = measure(self.entries.frame.join(table, "code"))
-        found, picks = self._look_up(frame, weighted, "weights", lambda code: padded[code].tolist())
+        found, picks = self._look_up(frame, weighted, "weights", "array<double>", lambda code: padded[code].tolist())
         names = [f"_weights{at}" for at in range(len(picks))]
         kept = (pick.alias(name) for pick, name in zip(picks, names))
         return found.select(*map(named, frame.columns), *kept), list(map(F.col, names))
 
     def _look_up(
-        self, frame: DataFrame, entries: Measured, field: str, of_code: Callable[[int], Any]
+        self,
+        frame: DataFrame,
+        entries: Callable[[], Measured],
+        field: str,
+        field_type: str,
+        of_code: Callable[[int], Any],
     ) -> tuple[DataFrame, list[Column]]:
         """Per fitted column, the ``field`` of the entry for its value. ``of_code`` gives the same from a code."""
-        types, field_type, picks = dict(frame.dtypes), dict(entries.frame.dtypes)[field], []
+        types, picks = dict(frame.dtypes), []
+        inline = self._buckets(*(types[column.name] for column in self._inline_columns))
         for at, column in enumerate(self.columns):
             # Categories are cast to the column's type, so that no row has to be turned into text.
             value, kind = named(column.name), types[column.name]
-            known = self._inline_codes.get(column.name, {})
-            codes = [column.missing_code, UNSEEN, *known.values()]
-            listed = constant(list(map(of_code, codes)), f"array<{field_type}>")
-            if known:
-                place = F.array_position(constant(list(known), "array<string>").try_cast(f"array<{kind}>"), value)
-                pick = F.get(listed, place.cast("int") + 1)
+            defaults = constant([of_code(column.missing_code), of_code(UNSEEN)], f"array<{field_type}>")
+            if buckets := inline.get(column.name):
+                keys = constant(list(map(list, buckets)), "array<array<string>>").try_cast(f"array<array<{kind}>>")
+                fields = [list(map(of_code, [UNSEEN, *own.values()])) for own in buckets]
+                bucket = F.pmod(F.hash(value), F.lit(len(buckets))) if len(buckets) > 1 else 0
+                place = F.array_position(F.get(keys, bucket), value).cast("int")
+                pick = F.get(F.get(constant(fields, f"array<array<{field_type}>>"), bucket), place)
             else:
                 key, found = f"_value{at}", f"_found{at}"
-                own = entries.where(F.col("column_name") == column.name)
+                own = entries().where(F.col("column_name") == column.name)
                 own = own.select(F.col("category").try_cast(kind).alias(key), F.col(field).alias(found))
                 # One huge column must not force the narrower ones through a shuffle.
                 table = own if own.fits_broadcast else measure(own.frame)
                 frame = chained_lookup(frame.withColumn(key, value), table, key, "left")
-                pick = F.coalesce(found, listed[1])
-            picks.append(F.nvl2(value, pick, listed[0]))
+                pick = F.coalesce(found, defaults[1])
+            picks.append(F.nvl2(value, pick, defaults[0]))
         return frame, picks
 
     def save(self, path: str) -> dict[str, Any]:
