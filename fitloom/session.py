@@ -18,6 +18,11 @@ _SETTINGS = {
     "spark.python.unix.domain.socket.dir": "/tmp",
     # The JVM compiles no larger method, and a stage that cleans and encodes thirty columns would fuse into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A streamed vocabulary outgrows the heap. RocksDB keeps it on disk, and checkpoints only what a batch changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -1,17 +1,25 @@
 """Streams of income rows: scoring them, watching error by group, and merging raw deliveries."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.jobs.income import DEFAULT_K, IncomeClassifier, predicted_target
 from fitloom.plans.checkpoints import materialize, measure
 from fitloom.plans.joins import lookup
+from fitloom.plans.partitioning import together
 from fitloom.sources import deliveries
 from fitloom.sources.income import FEATURES, INCOME_TYPES, income_layouts, parse_income_delivery, read_income
 from fitloom.sources.tables import Source
-from fitloom.streaming.runtime import Commit, Pace, StreamJob, StreamTables, read_stream
+from fitloom.streaming.runtime import BATCH, ChangeLog, Commit, Pace, StreamJob, StreamTables, read_stream
 
 _MONITORED = ("sex", "race")
+_RECORD = ("file_id", "record_no")
+
+GROUP_COUNTS = ChangeLog("groups", key=(BATCH, *_MONITORED))
+CURRENT = ChangeLog("current", key=("split", "id"), order=_RECORD)
+REJECTED = ChangeLog("rejected", key=_RECORD)
+LAYOUTS = ChangeLog("layouts", key=("file_id",))
+EARLY = ChangeLog("early", key=_RECORD)
 
 
 def score(
@@ -36,10 +44,13 @@ def _sum_groups(counts: DataFrame) -> DataFrame:
 def monitor_groups(
     spark: SparkSession, train: Source, arrivals: Source, output: str, k: int = DEFAULT_K, pace: Pace = Pace()
 ) -> StreamJob:
-    """Keep counts of actual positives, predicted positives and errors per sex and race as labelled rows arrive."""
-    model, tables = IncomeClassifier.fit(read_income(spark, train), k), StreamTables(spark, output)
+    """Keep counts of actual positives, predicted positives and errors per sex and race as labelled rows arrive.
 
-    def update(batch: DataFrame, commit: Commit) -> None:
+    `GROUP_COUNTS` has the counts of each batch, which show drift. The job's table is their sum.
+    """
+    model = IncomeClassifier.fit(read_income(spark, train), k)
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
         counts = model.classify(read_income(spark, batch)).fillna("", list(_MONITORED)).select(
             *_MONITORED,
             F.lit(1).alias("n_rows"),
@@ -47,36 +58,43 @@ def monitor_groups(
             F.col("predicted").alias("predicted_positives"),
             (F.col("label") != F.col("predicted")).cast("int").alias("errors"),
         )
-        commit.merge("groups", counts, _MONITORED, _sum_groups)
-
-    query = tables.follow(read_stream(spark, arrivals, INCOME_TYPES, pace), update, pace)
-    return StreamJob(query, lambda: tables.read("groups"))
+        GROUP_COUNTS.append(_sum_groups(counts), batch_id, output)
 
-
-def _latest_deliveries(records: DataFrame) -> DataFrame:
-    recency = F.row_number().over(Window.partitionBy("id", "split").orderBy(F.desc("file_id"), F.desc("record_no")))
-    latest = records.withColumn("_recency", recency).where(F.col("_recency") == 1)
-    return latest.select("split", "id", "file_id", "record_no", *FEATURES, "target")
+    query = pace.start(read_stream(spark, arrivals, INCOME_TYPES, pace), count_batch, output)
+    return StreamJob(query, lambda: _sum_groups(GROUP_COUNTS.read(spark, output)))
 
 
 def merge_deliveries(spark: SparkSession, arrivals: Source, output: str, pace: Pace = Pace()) -> StreamJob:
-    """Merge arriving raw records into the table ``current``, where the latest delivery of a split's id wins.
+    """Merge arriving raw records into `CURRENT`, where the latest delivery of a split's id wins.
 
-    A record that comes before its file's header waits in the table ``waiting``, for as long as it takes.
-    Unusable records go to ``rejected``.
+    Unusable records go to `REJECTED`. A record that comes before its file's header is put in `EARLY`, and is parsed
+    by the batch that brings the header, however late. A join of two streams would do that too, but without a bound on
+    lateness its state would keep every record for ever.
     """
-    tables = StreamTables(spark, output)
 
-    def update(batch: DataFrame, commit: Commit) -> None:
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
         delivery = deliveries.read_delivery(spark, batch)
-        new_layouts = income_layouts(delivery)
-        layouts = measure(commit.with_earlier("layouts", new_layouts).distinct())
-        records = commit.with_earlier("waiting", deliveries.body(delivery))
+        new_layouts, records = measure(income_layouts(delivery).distinct()), deliveries.body(delivery)
+        LAYOUTS.append(new_layouts.frame, batch_id, output)
+        layouts = measure(LAYOUTS.read(spark, output)) if batch_id else new_layouts
+        early = lookup(records, layouts.select("file_id"), "file_id", "left_anti")
+        if batch_id and new_layouts.rows:
+            earlier = EARLY.changes(spark, output).drop(BATCH)
+            records = records.unionByName(lookup(earlier, new_layouts.select("file_id"), "file_id", "left_semi"))
         checked = deliveries.Checked(materialize(parse_income_delivery(records, layouts).records))
-        commit.merge("layouts", new_layouts, ["file_id"], lambda rows: rows.distinct())
-        commit.replace("waiting", lookup(records, layouts.select("file_id"), "file_id", "left_anti"))
-        commit.append("rejected", checked.rejected)
-        commit.merge("current", checked.accepted, ["split", "id"], _latest_deliveries)
+        accepted = checked.accepted.select(*CURRENT.key, *_RECORD, *FEATURES, "target")
+        together(
+            spark,
+            lambda: EARLY.append(early, batch_id, output),
+            lambda: REJECTED.append(checked.rejected, batch_id, output),
+            lambda: CURRENT.append(accepted, batch_id, output),
+        )
+
+    query = pace.start(read_stream(spark, arrivals, deliveries.DELIVERY_TYPES, pace), merge_batch, output)
+    return StreamJob(query, lambda: CURRENT.read(spark, output))
+
 
-    query = tables.follow(read_stream(spark, arrivals, deliveries.DELIVERY_TYPES, pace), update, pace)
-    return StreamJob(query, lambda: tables.read("current"))
+def waiting_records(spark: SparkSession, output: str) -> DataFrame:
+    """The raw records whose header `merge_deliveries` has not seen yet."""
+    known = measure(LAYOUTS.read(spark, output).select("file_id"))
+    return lookup(EARLY.read(spark, output), known, "file_id", "left_anti")

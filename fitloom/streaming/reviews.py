@@ -1,7 +1,8 @@
 """Streams of review sentences: labelling them, and keeping a vocabulary and a perceptron current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fitloom.jobs.review_features import sign, tokenized
 from fitloom.jobs.review_perceptron import label_sentences
@@ -9,7 +10,9 @@ from fitloom.operators.perceptron import Perceptron, Shards
 from fitloom.operators.vocabulary import is_kept, token_and_row_counts
 from fitloom.sources.reviews import BLIND_REVIEW_TYPES, REVIEW_TYPES, read_reviews
 from fitloom.sources.tables import Source
-from fitloom.streaming.runtime import Commit, Pace, StreamJob, StreamTables, read_stream
+from fitloom.streaming.runtime import ChangeLog, Commit, Pace, StreamJob, StreamTables, read_stream
+
+VOCABULARY = ChangeLog("vocabulary", key=("token",))
 
 
 def label_arrivals(
@@ -28,22 +31,14 @@ def label_arrivals(
 def track_vocabulary(
     spark: SparkSession, arrivals: Source, output: str, min_count: int = 2, pace: Pace = Pace()
 ) -> StreamJob:
-    """Keep every token's counts current in the table ``vocabulary``, and mark those that survive pruning.
+    """Keep every token's counts current in `VOCABULARY`, and mark those that survive pruning.
 
-    No token ever expires, so the counts live in the table and not in the executors' streaming state.
+    The counts are Spark's streaming state, from which no token expires. A batch writes only the tokens that it holds.
     """
-    tables = StreamTables(spark, output)
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("occurrences", "n_rows"))
-        return counts.groupBy("token").agg(*sums).withColumn("kept", is_kept(min_count))
-
-    def update(batch: DataFrame, commit: Commit) -> None:
-        documents = tokenized(read_reviews(spark, batch, labelled=False))
-        commit.merge("vocabulary", token_and_row_counts(documents), ["token"], add_up)
-
-    query = tables.follow(read_stream(spark, arrivals, BLIND_REVIEW_TYPES, pace), update, pace)
-    return StreamJob(query, lambda: tables.read("vocabulary"))
+    counts = token_and_row_counts(tokenized(read_stream(spark, arrivals, BLIND_REVIEW_TYPES, pace)))
+    marked = counts.withColumn("kept", is_kept(min_count))
+    query = pace.start(marked, partial(VOCABULARY.append, output=output), output, "update")
+    return StreamJob(query, lambda: VOCABULARY.read(spark, output))
 
 
 def learn_online(spark: SparkSession, arrivals: Source, output: str, shards: int = 8, pace: Pace = Pace()) -> StreamJob:

@@ -1,27 +1,22 @@
-"""Starting streams, and committing their results exactly once.
+"""Starting streams, and keeping their results so that no batch counts twice.
 
-A stream job keeps its offsets under ``offsets`` and its results under ``tables`` in its output folder. Starting
-it again with the same folder continues where it stopped. Any session can read the results, through
-`StreamTables.read`, whether or not the job is running.
+A stream job keeps its offsets and state under ``offsets`` and its results under ``tables`` in its output folder.
+Starting it again with the same folder continues where it stopped. Tables with a key are a `ChangeLog`; predictions and
+models are `StreamTables`. Any session can read either, whether or not the job is running.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from fitloom.plans.checkpoints import measure
-from fitloom.plans.partitioning import shuffle_width
 from fitloom.sources.tables import Source, conform
 from fitloom.sources.versions import Folder, Version, Versions
 
-BUCKETS_SETTING = "spark.fitloom.streamBuckets"
-
-Combine = Callable[[DataFrame], DataFrame]
+BATCH = "batch_id"
 
 
 @dataclass(frozen=True)
@@ -31,10 +26,13 @@ class Pace:
     interval: str | None = None
     files_per_batch: int | None = None
 
-    def start(self, writer: DataStreamWriter, output: str) -> StreamingQuery:
-        """Start the query at this pace, with its offsets under ``output``."""
+    def start(
+        self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], output: str, mode: str = "append"
+    ) -> StreamingQuery:
+        """Start handing each micro-batch and its id to ``on_batch``, with the offsets under ``output``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).option("checkpointLocation", f"{output}/offsets").start()
+        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{output}/offsets").start()
 
 
 @dataclass(frozen=True)
@@ -63,6 +61,38 @@ def read_stream(spark: SparkSession, source: Source, types: Mapping[str, str], p
     return reader.parquet(source)
 
 
+@dataclass(frozen=True)
+class ChangeLog:
+    """A keyed table as one plain Parquet folder, to which each micro-batch appends only its own rows.
+
+    Of the rows with one ``key`` the last by ``order`` holds; both may name the ``batch_id`` that every row is given.
+    A batch that Spark hands over again after a failure appends the same rows again, which changes nothing. While a
+    batch is being written, a reader may see some of its keys ahead of the others.
+    """
+
+    name: str
+    key: Sequence[str]
+    order: Sequence[str] = (BATCH,)
+
+    def append(self, rows: DataFrame, batch_id: int, output: str) -> None:
+        """Add the rows of a batch to the log in a stream's ``output``."""
+        rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self._path(output))
+
+    def changes(self, spark: SparkSession, output: str) -> DataFrame:
+        """Every row that was appended, with its ``batch_id``."""
+        return spark.read.parquet(self._path(output))
+
+    def read(self, spark: SparkSession, output: str) -> DataFrame:
+        """The row that holds for each key."""
+        # Spark applies this limit before the shuffle too, so a key that every batch changes is not hot.
+        recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(*map(F.desc, self.order)))
+        latest = self.changes(spark, output).withColumn("_recency", recency).where(F.col("_recency") == 1)
+        return latest.drop("_recency", BATCH)
+
+    def _path(self, output: str) -> str:
+        return f"{output}/tables/{self.name}"
+
+
 class StreamTables:
     """Tables that change together, in one published version per micro-batch.
 
@@ -78,11 +108,8 @@ class StreamTables:
         """A table as the last committed batch left it. Only that batch's manifest is opened."""
         current = self.versions.current()
         table = current.details["tables"][name]
-        if "buckets" in table:
-            parts = [f"{version}/{name}/bucket={bucket}" for bucket, version in table["buckets"].items()]
-        else:
-            written = set(self.versions.names()) - set(current.details["abandoned"])
-            parts = [f"{version}/{name}" for version in sorted(written) if table["since"] <= version <= current.name]
+        written = set(self.versions.names()) - set(current.details["abandoned"])
+        parts = [f"{version}/{name}" for version in sorted(written) if table["since"] <= version <= current.name]
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
         return reader.parquet(*(f"{self.versions.path}/{part}" for part in parts))
 
@@ -108,7 +135,7 @@ class StreamTables:
                 # Streaming state advances only when a batch is computed, so a skipped one must still run.
                 batch.write.format("noop").mode("append").save()
 
-        return pace.start(stream.writeStream.outputMode(mode).foreachBatch(on_batch), self.output)
+        return pace.start(stream, on_batch, self.output, mode)
 
 
 @dataclass(frozen=True)
@@ -125,33 +152,12 @@ class Commit:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        rows.write.parquet(f"{self.version.path}/{name}")
-        self._describe(name, rows, since=self.version.name)
+        self._write(name, rows, since=self.version.name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add these rows to the table."""
+        self._write(name, rows, self.previous.details["tables"][name]["since"] if self.previous else self.version.name)
+
+    def _write(self, name: str, rows: DataFrame, since: str) -> None:
         rows.write.parquet(f"{self.version.path}/{name}")
-        self._describe(name, rows, since=self._earlier(name).get("since", self.version.name))
-
-    def merge(self, name: str, rows: DataFrame, key: Sequence[str], combine: Combine) -> None:
-        """Merge rows into a table with one row per ``key``, which ``combine`` makes of any rows of the table.
-
-        The table is stored in buckets of keys, and only the buckets that these rows touch are read and written again.
-        Their number is fixed by the first batch.
-        """
-        spark, earlier = self.tables.spark, self._earlier(name)
-        count = earlier.get("count") or int(spark.conf.get(BUCKETS_SETTING, str(shuffle_width(spark))))
-        bucket, places = F.pmod(F.xxhash64(*key), F.lit(count)), earlier.get("buckets", {})
-        new = measure(combine(rows), touched=F.collect_set(bucket.cast("string")))
-        touched = new.totals["touched"]
-        paths = (f"{self.tables.versions.path}/{places[own]}/{name}/bucket={own}" for own in touched if own in places)
-        merged = combine(new.frame.unionByName(spark.read.schema(new.frame.schema).parquet(*paths)))
-        by_bucket = merged.withColumn("bucket", bucket).hint("rebalance", "bucket")
-        by_bucket.write.partitionBy("bucket").parquet(f"{self.version.path}/{name}")
-        self._describe(name, merged, count=count, buckets=places | dict.fromkeys(touched, self.version.name))
-
-    def _earlier(self, name: str) -> dict[str, Any]:
-        return self.previous.details["tables"][name] if self.previous else {}
-
-    def _describe(self, name: str, rows: DataFrame, **whereabouts: Any) -> None:
-        self.version.details["tables"][name] = {"schema": rows.schema.jsonValue(), **whereabouts}
+        self.version.details["tables"][name] = {"schema": rows.schema.jsonValue(), "since": since}

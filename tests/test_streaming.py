@@ -1,10 +1,9 @@
 """Streams that are cut into pieces, crash after a commit and start again must end like one unbroken batch."""
 
 import random
-from collections import Counter
 from functools import partial
-from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +18,7 @@ from fitloom.queries.folders import table_path
 from fitloom.sources.houses import read_houses, read_unsold_like
 from fitloom.sources.versions import Folder
 from fitloom.streaming import houses, income, reviews
-from fitloom.streaming.runtime import Pace, StreamTables
+from fitloom.streaming.runtime import ChangeLog, Pace, StreamTables
 from tests import by_hand
 from tests.support import assert_matches_sql, assert_rows, read_rows
 
@@ -27,13 +26,15 @@ from tests.support import assert_matches_sql, assert_rows, read_rows
 @pytest.fixture
 def interrupted(rough, tmp_path, monkeypatch):
     """Feeds a shuffled table to a job in three files, with a crash just after the second one is committed."""
-    arrivals, commit = tmp_path / "arrivals", StreamTables.commit
+    arrivals, start_query = tmp_path / "arrivals", Pace.start
 
-    def commit_and_crash(tables, batch_id, update):
-        committed = commit(tables, batch_id, update)
-        if batch_id == 1:
-            raise RuntimeError("made-up crash")
-        return committed
+    def start_and_crash(pace, stream, on_batch, *options):
+        def commit_and_crash(batch, batch_id):
+            on_batch(batch, batch_id)
+            if batch_id == 1:
+                raise RuntimeError("made-up crash")
+
+        return start_query(pace, stream, commit_and_crash, *options)
 
     def run(job, table):
         rows = pq.read_table(table_path(rough, table))
@@ -43,7 +44,7 @@ def interrupted(rough, tmp_path, monkeypatch):
         for piece in (0, 1):
             pq.write_table(rows.take(order[piece::3]), arrivals / f"{piece}.parquet")
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            patch.setattr(StreamTables, "commit", commit_and_crash)
+            patch.setattr(Pace, "start", start_and_crash)
             start().finish()
         pq.write_table(rows.take(order[2::3]), arrivals / "2.parquet")
         return start().finish()
@@ -67,13 +68,42 @@ def test_records_wait_for_their_header_and_none_goes_astray(spark, rough, interr
     assert_matches_sql(
         interrupted(partial(income.merge_deliveries, spark), "income_csv"), streams_sql.INCOME_DELIVERY_MERGE, rough
     )
-    tables = StreamTables(spark, str(tmp_path / "out"))
-    assert not spark.read.parquet(f"{tables.versions.all()[0].path}/waiting").isEmpty()
-    assert tables.read("waiting").isEmpty()
+    output = str(tmp_path / "out")
+    assert not income.EARLY.changes(spark, output).where("batch_id = 0").isEmpty()
+    assert income.waiting_records(spark, output).isEmpty()
     unusable = f"""
         SELECT file_id, record_no FROM income_csv WHERE record_no > 0 AND raw_text <> ''
         EXCEPT SELECT file_id, record_no FROM ({deliveries_sql.INCOME_RECORDS})"""
-    assert_matches_sql(tables.read("rejected").select("file_id", "record_no"), unusable, rough)
+    assert_matches_sql(income.REJECTED.read(spark, output).select("file_id", "record_no"), unusable, rough)
+
+
+def test_a_crash_between_the_tables_of_a_batch_loses_no_waiting_record(spark, tmp_path, monkeypatch):
+    # Made-up records. The header of file 2 comes late, in one batch with an older delivery of the same id.
+    arrivals, output, append = tmp_path / "in", str(tmp_path / "out"), ChangeLog.append
+    arrivals.mkdir()
+
+    def deliver(name, *records):
+        rows = [{"file_id": file, "record_no": at, "split": "dev", "raw_text": text} for file, at, text in records]
+        pq.write_table(pa.Table.from_pylist(rows), arrivals / f"{name}.parquet")
+
+    def merged():
+        return income.merge_deliveries(spark, str(arrivals), output).finish().select("id", "file_id", "age")
+
+    def append_or_crash(log, *arguments):
+        if log is income.CURRENT:
+            raise RuntimeError("made-up crash")
+        append(log, *arguments)
+
+    deliver("first", (2, 1, "7,31,40"), (2, 2, "8,old,40"))
+    assert_rows(merged(), [])
+    assert_rows(income.waiting_records(spark, output).select("record_no"), [(1,), (2,)])
+    deliver("second", (2, 0, "id,age,hours"), (1, 0, "age,id,hours"), (1, 1, "30,7,40"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(ChangeLog, "append", append_or_crash)
+        merged()
+    assert_rows(merged(), [(7, 2, 31)])
+    assert_rows(income.REJECTED.read(spark, output), [(2, 2, "age is not a whole number", "8,old,40")])
+    assert income.waiting_records(spark, output).isEmpty()
 
 
 def test_scaling_statistics(spark, rough, interrupted):
@@ -88,6 +118,17 @@ def test_vocabulary(spark, rough, interrupted):
     )
 
 
+def test_a_batch_of_a_hundred_sentences_writes_only_its_own_tokens(spark, tmp_path):
+    arrivals, output = str(tmp_path / "in"), str(tmp_path / "out")
+    for count in (5000, 100):
+        sentences = spark.range(count).withColumn("sentence", F.format_string("the w%d the", "id"))
+        sentences.write.mode("append").parquet(arrivals)
+        table = reviews.track_vocabulary(spark, arrivals, output).finish()
+    changed = [("the", 10_200, 5100, True), *((f"w{at}", 2, 2, True) for at in range(100))]
+    assert_rows(reviews.VOCABULARY.changes(spark, output).where("batch_id = 1").drop("batch_id"), changed)
+    assert_rows(table, [*changed, *((f"w{at}", 1, 1, False) for at in range(100, 5000))])
+
+
 def test_house_pricing(spark, rough, interrupted, tmp_path):
     house_linear.save_model(spark, table_path(rough, "house_train"), str(tmp_path / "model"))
     prices = interrupted(partial(houses.price_arrivals, spark, str(tmp_path / "model")), "house_test")
@@ -126,26 +167,23 @@ def test_one_batch_of_online_learning_is_one_epoch(spark, rough):
     assert_rows(streams.review_online_perceptron(spark, rough).drop("prediction"), expected)
 
 
-def test_a_failed_batch_leaves_no_trace_and_a_merge_rewrites_only_what_it_touches(spark, tmp_path, monkeypatch):
+def test_a_failed_batch_leaves_no_trace(spark, tmp_path, monkeypatch):
     tables = StreamTables(spark, str(tmp_path))
 
     def update(commit):
         rows = spark.range(1 if commit.previous else 50).withColumn("n", F.lit(1))
-        commit.merge("counts", rows, ["id"], lambda own: own.groupBy("id").agg(F.sum("n").alias("n")))
+        commit.replace("counts", commit.with_earlier("counts", rows).groupBy("id").agg(F.sum("n").alias("n")))
         commit.append("log", rows)
 
     for batch_id in (0, 1, 1, 2):
         with pytest.raises(ZeroDivisionError):
             tables.commit(batch_id + 1, lambda commit: (update(commit), 1 / 0))
         tables.commit(batch_id, update)
-    first, _, last = (version.name for version in tables.versions.all())
 
     opened, read_json, reader = set(), Folder.read_json, StreamTables(spark, str(tmp_path))
     monkeypatch.setattr(Folder, "read_json", lambda folder, name: opened.add(name) or read_json(folder, name))
     assert_rows(reader.read("counts"), [(0, 3), *((key, 1) for key in range(1, 50))])
     assert reader.read("log").count() == 52 and len(opened) == 1
-    origins = Counter(Path(file).parents[2].name for file in reader.read("counts").inputFiles())
-    assert set(origins) == {first, last} and origins[last] == 1
 
 
 def test_a_stream_with_an_interval_keeps_its_table_current(spark, tmp_path):
