@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitloom.functions.values import constant
 from fitloom.llm.corpus import share_out, words
 from fitloom.llm.text_measures import jensen_shannon_distance, once, repeated_line_count, repeated_word_count, total
 from fitloom.plans.checkpoints import Measured, materialize, measure
@@ -27,10 +28,11 @@ class QualityRules:
     """The limits that a document must keep.
 
     It needs ``min_words``, of which at most ``max_repeat_percent`` lie in repeated runs of three. A distance is
-    judged only from ``min_characters`` or ``min_words`` on, and only against a language with
-    ``min_reference_documents``. The word histogram has a bin for each of the language's ``common_words`` commonest
-    words of up to ``common_word_length`` characters, and one for all others. As a short text misses some of them
-    by chance, its limit is wider by ``word_noise`` over the root of its words.
+    judged only from ``min_characters`` or ``min_words`` on. A reference needs ``min_reference_documents``; a rarer
+    language is held against the character classes of all languages together, and its words are not judged. The word
+    histogram has a bin for each of the language's ``common_words`` commonest words of up to ``common_word_length``
+    characters, and one for all others. As a short text misses some of them by chance, its limit is wider by
+    ``word_noise`` over the root of its words.
     """
 
     min_words: int = 50
@@ -47,11 +49,13 @@ class QualityRules:
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> Measured:
     """Per ``language``, the histograms of all its documents: ``class_shares``, ``common_words`` and ``word_counts``.
 
-    Class shares are medians over the documents, so junk in the corpus does not become the norm.
+    Class shares are medians over the documents, so junk in the corpus does not become the norm. Those of all
+    languages together are under the null language, and are also the total ``pooled_shares``.
     """
     counts = materialize(_reference_counts(docs, rules))
     medians = (
         counts.where(F.col("share").isNotNull())
+        .withColumn("language", F.explode(F.array("language", F.lit(None))))
         .groupBy("language", "kind")
         .agg(F.percentile("share", 0.5, F.col("count")).alias("share"), F.sum("count").alias("documents"))
         .where(F.col("documents") >= rules.min_reference_documents)
@@ -71,7 +75,8 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
             F.col("median.share").alias("class_shares"),
             F.col("top.word").alias("common_words"),
             F.array_append("top.count", other_words).alias("word_counts"),
-        )
+        ),
+        pooled_shares=F.max(F.when(F.col("language").isNull(), F.col("class_shares"))),
     )
 
 
@@ -84,12 +89,14 @@ def judge_quality(
     ``base_failed`` (too short or too repetitive), ``kept``, ``character_distance`` and ``word_distance``.
 
     A distance that a guard withholds is null and rejects nothing. A null text is empty and so too short. Rows
-    without a language form a language of their own. Every row gets a verdict, also if its id is null or repeated.
+    without a language form a language of their own. Every row gets a verdict, also if its id is null or repeated,
+    and no rows give none.
     """
     references = references or language_references(docs, rules)
     own, n_words, size = F.col("words"), F.col("n_words"), F.col("word_chars")
     listed = _prepared(lookup(_texts(docs), references, "language", "left"), rules)
-    character_distance = jensen_shannon_distance(F.col("classes"), F.col("class_shares"))
+    class_shares = F.coalesce("class_shares", constant(references.totals["pooled_shares"], "array<double>"))
+    character_distance = jensen_shannon_distance(F.col("classes"), class_shares)
     word_distance = jensen_shannon_distance(_word_counts(), F.col("word_counts"))
     measures = F.struct(
         F.size(own).cast("bigint").alias("n_words"),

@@ -44,15 +44,50 @@ def test_each_histogram_rejects_its_own_kind_of_junk_and_the_guards_hold(spark,
     odd = {
         -1: (made_up_prose(draw, first).upper(), "en"),
         -2: (made_up_prose(draw, second), "en"),
-        -3: (made_up_prose(draw, first).upper(), "too rare to judge"),
+        -3: (made_up_prose(draw, first).upper(), "rare"),
         -4: ("SHORT!!", "en"),
+        -5: (made_up_prose(draw, ["le", "la", "et"]), "rare"),
     }
     rows = [(key, *row) for key, row in (dict(enumerate(clean)) | odd).items()]
     found = {row.doc_id: row for row in judge_quality(documents(spark, rows, "lang string")).collect()}
-    assert {key for key, row in found.items() if not row.kept} == {-1, -2, -4}
+    assert {key for key, row in found.items() if not row.kept} == {-1, -2, -3, -4}
     assert found[-1].character_distance > 0.9 and found[-1].word_distance < 0.2
     assert found[-2].character_distance < 0.1 and found[-2].word_distance > 0.5
-    assert {found[key][name] for key in (-3, -4) for name in ("character_distance", "word_distance")} == {None}
+    assert found[-3].character_distance > 0.9 and found[-5].character_distance < 0.1
+    assert {found[-4].character_distance, *(found[key].word_distance for key in (-3, -4, -5))} == {None}
+
+
+def distance_by_hand(counts, reference):
+    p, q = (np.array(own) / sum(own) for own in (counts, reference))
+    return float(abs(sum(a * np.log2(2 * a / (a + b)) for a, b in [*zip(p, q), *zip(q, p)] if a)) / 2) ** 0.5
+
+
+def classes_by_hand(text):
+    characters = "".join(words_of(text))
+    counts = [sum(map(test, characters)) for test in (str.islower, str.isupper, str.isdigit, ".,".__contains__)]
+    return np.array([*counts, len(characters) - sum(counts)])
+
+
+def test_references_distances_and_verdicts_agree_with_counting_by_hand(spark):
+    draw, rows = random.Random(9), []
+    for key, lang in enumerate(["en"] * 16 + ["de"] * 15 + ["rare"] * 4):
+        text = made_up_prose(draw, [f"{lang[0]}{letter}" for letter in "abcdefghijklmnopqrstuvwxyzAB"])
+        rows.append((key, text + draw.choice([" 12,5", " <#>", " LOUD"]) * draw.choice([0, 3, 30, 250]), lang))
+
+    def by_hand(key, text, lang):
+        peers = [other for _, other, own in rows if lang in (own, "rare")]
+        shares = np.median([np.rint(1000 * own / own.sum()) for own in map(classes_by_hand, peers)], axis=0)
+        by_class, by_word = distance_by_hand(classes_by_hand(text), shares), None
+        own, corpus = (Counter(words_of(" ".join(texts).lower())) for texts in ([text], peers))
+        if lang != "rare":
+            common = sorted((word for word in corpus if len(word) <= 4), key=lambda word: (-corpus[word], word))[:24]
+            bins = [([counts[word] for word in common], counts.total()) for counts in (own, corpus)]
+            by_word = distance_by_hand(*([*listed, size - sum(listed)] for listed, size in bins))
+        diverges = by_class > 0.33 or (by_word or 0) > 0.25 + 1.2 / own.total() ** 0.5
+        return key, not (diverges or measures_by_hand(key, text)[-1]), by_class, by_word
+
+    found = judge_quality(documents(spark, rows, "lang string"))
+    assert_rows(found.select("doc_id", "kept", "character_distance", "word_distance"), [by_hand(*row) for row in rows])
 
 
 def test_the_distance_of_known_histograms(spark):
