@@ -6,12 +6,13 @@ part in. Full vectors are fetched only where a bound reaches the threshold. Task
 vector, never the pairs, and equal vectors are compared once.
 
 The number of tile products grows with the square of the distinct vectors; the memory of a task does not grow.
+A task multiplies two blocks of many tiles, so a code is shuffled once per block and not once per tile.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import combinations_with_replacement
 from typing import Self
 
 import numpy as np
@@ -24,10 +25,10 @@ from fitloom.llm.corpus import join_by_id, one_row_per_id
 from fitloom.plans.batches import matrix, vector
 from fitloom.plans.checkpoints import Measured, materialize, measure
 from fitloom.plans.joins import lookup
-from fitloom.plans.partitioning import tasks_for
+from fitloom.plans.partitioning import cores, tasks_for
 
 _CELLS_AT_ONCE = 1 << 19
-_PRODUCTS_PER_TASK = 64
+_BLOCK_BYTES = 16 << 20
 # Covers the rounding of the scales, the errors and the bound itself in single precision.
 _SLACK = 1e-5
 # Up to here, sums of products of int8 values are whole numbers that single precision holds exactly.
@@ -113,18 +114,19 @@ def _possible_members(distinct: Measured, threshold: float, tile_vectors: int) -
     places = {"dimensions": F.array_size("v"), "tile": F.pmod(F.xxhash64("first"), F.lit(count))}
     dealt = distinct.frame.withColumns(places).groupBy(*places)
     layout = "dimensions int, tile bigint, ids array<bigint>, codes binary, scales array<float>, errors array<float>"
-    tiles = materialize(dealt.applyInArrow(_pack_tile, layout).coalesce(tasks_for(spark, count, 16)))
-
-    visits = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    products = (
-        visits.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .repartition(tasks_for(spark, count * (count + 1) / 2, _PRODUCTS_PER_TASK), "low", "high")
-        .groupBy("low", "high", "dimensions")
-        .agg(F.collect_list(F.struct("tile", "ids", "codes", "scales", "errors")).alias("tiles"))
-        .where((F.col("low") == F.col("high")) | (F.array_size("tiles") == 2))
-    )
-    members = products.mapInArrow(partial(_screen, threshold), "low bigint, high bigint, tile bigint, first bigint")
-    return measure(members)
+    tiles = measure(dealt.applyInArrow(_pack_tile, layout).coalesce(tasks_for(spark, count, 16)))
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _screen(pa.Table.from_batches(batches), threshold)
+
+    # Enough blocks to give each core two of their pairs.
+    blocks = min(count, max(math.ceil(2 * math.sqrt(cores(spark))), math.ceil(tiles.bytes / _BLOCK_BYTES)))
+    partners = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("partner")
+    visits = tiles.frame.select("*", (F.col("tile") % blocks).alias("block"), partners)
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    numbered = visits.withColumn("pair", (F.shiftright(high * (high + 1), 1) + low).cast("int"))
+    pairs = numbered.repartitionById(blocks * (blocks + 1) // 2, "pair").groupBy("pair", "dimensions")
+    return measure(pairs.applyInArrow(screen, "low bigint, high bigint, tile bigint, first bigint"))
 
 
 def _confirmed_links(distinct: Measured, members: Measured, threshold: float) -> DataFrame:
@@ -153,18 +155,21 @@ def _unpack_tile(tile: pa.StructScalar) -> Quantised:
     return Quantised(np.frombuffer(tile["codes"].as_buffer(), np.int8).reshape(len(scales), -1), scales, errors)
 
 
-def _screen(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for low, high, tiles in zip(vector(batch["low"]), vector(batch["high"]), batch["tiles"]):
-            sides = [_unpack_tile(tile) for tile in tiles]
-            flags = [np.zeros(len(side.codes), bool) for side in sides]
-            for left, right in sides[0].possible_pairs(sides[-1], threshold):
-                is_pair = (left != right) | (low != high)
-                flags[0][left[is_pair]] = flags[-1][right[is_pair]] = True
-            for tile, flagged in zip(tiles, flags):
-                ids = vector(tile["ids"].values)[flagged]
-                keys = {"low": low, "high": high, "tile": tile["tile"].as_py()}
-                yield pa.record_batch({name: np.full(len(ids), key) for name, key in keys.items()} | {"first": ids})
+def _screen(rows: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
+    """Multiply each tile of one block with each of its partner, which may be the same block."""
+    tiles = rows.to_struct_array()
+    numbers, blocks, partners = (vector(rows[name]) for name in ("tile", "block", "partner"))
+    unpacked = [_unpack_tile(tile) for tile in tiles]
+    for low, high in combinations_with_replacement(np.argsort(numbers).tolist(), 2):
+        if partners[low] != blocks[high]:
+            continue
+        flags = {side: np.zeros(len(unpacked[side].codes), bool) for side in (low, high)}
+        for left, right in unpacked[low].possible_pairs(unpacked[high], threshold):
+            is_pair = (left != right) | (low != high)
+            flags[low][left[is_pair]] = flags[high][right[is_pair]] = True
+        for side, flagged in flags.items():
+            ids, keys = vector(tiles[side]["ids"].values)[flagged], {"low": low, "high": high, "tile": side}
+            yield pa.record_batch({name: np.full(len(ids), numbers[at]) for name, at in keys.items()} | {"first": ids})
 
 
 def _confirm(rows: pa.Table, threshold: float) -> pa.Table:

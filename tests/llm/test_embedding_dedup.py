@@ -22,7 +22,7 @@ def clustered_vectors():
     return np.concatenate([around * random.uniform(0.01, 100, (200, 1)), np.tile(around[0], (100, 1))])
 
 
-@pytest.mark.parametrize("tile_vectors", [4096, 40])
+@pytest.mark.parametrize("tile_vectors", [4096, 40, 9])
 def test_agrees_with_brute_force(spark, tile_vectors):
     vectors = clustered_vectors()
     linked = (cosines(vectors) >= 0.95) & ~np.eye(len(vectors), dtype=bool)
