@@ -1,14 +1,25 @@
 """A second-order factorization machine (Rendle, 2010) for rows that are sets of features."""
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
+from pyspark import RDD, Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fitloom.llm.arrays import bounds_of, ranges
+from fitloom.llm.arrays import Texts
+from fitloom.plans.batches import vector
+from fitloom.plans.blocks import cached, pack_blocks, resident
+from fitloom.plans.checkpoints import measure
 
-# Few enough for the working arrays of an update to stay in the processor's cache.
-_VALUES_AT_ONCE = 1 << 13
+FEATURE = np.dtype("<i4")
+
+_ROWS_PER_TASK = 512
 
 
 @dataclass(frozen=True)
@@ -24,10 +35,6 @@ class FeatureSets:
     def owners(self) -> np.ndarray:
         return np.repeat(np.arange(len(self)), np.diff(self.bounds))
 
-    def take(self, rows: np.ndarray) -> Self:
-        counts = self.bounds[rows + 1] - self.bounds[rows]
-        return FeatureSets(self.features[ranges(self.bounds[rows], counts)], bounds_of(counts))
-
 
 @dataclass(frozen=True)
 class Training:
@@ -41,10 +48,10 @@ class Training:
     """
 
     rank: int = 4
-    steps: int = 600
-    batch_rows: int = 512
-    rate: float = 0.2
-    factor_rate: float = 0.02
+    steps: int = 150
+    batch_rows: int = 2048
+    rate: float = 0.4
+    factor_rate: float = 0.04
     sparsity: float = 0.15
     shrinkage: float = 30.0
     seed: int = 0
@@ -60,41 +67,32 @@ class FactorizationMachine:
     factors: np.ndarray
 
     @classmethod
-    def fit(
-        cls, rows: FeatureSets, labels: np.ndarray, width: int, training: Training = Training(), buckets: int = 0
-    ) -> Self:
-        """Learn from rows with labels of 0 and 1. Without both classes only the bias is learned.
+    def of(cls, values: np.ndarray, width: int) -> Self:
+        """From the bias, the weights and the factors, end to end."""
+        return cls(float(values[0]), values[1 : 1 + width], values[1 + width :].reshape(-1, width))
+
+    @classmethod
+    def fit(cls, rows: DataFrame, width: int, training: Training = Training(), buckets: int = 0) -> Self:
+        """Learn from rows of an ``id``, a ``label`` of 0 or 1, and ``features`` as the bytes of `FEATURE` numbers.
+
+        The rows stay on the executors, dealt into batches by a hash of the id. A step is one Spark job, whose tasks
+        each return the gradient of their part of a batch, so the model does not depend on the cluster.
 
         The last ``buckets`` of the ``width`` features are hash buckets, of which only a few are expected to matter.
+        Without both classes only the bias is learned.
         """
-        bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
-        if not 0 < labels.sum() < len(labels):
+        examples = measure(rows, positives=F.sum("label"))
+        count, positives = examples.rows, examples.totals["positives"] or 0
+        bias = math.log((positives + 0.5) / (count - positives + 1))
+        if not 0 < positives < count:
             return cls(bias, np.zeros(width), np.zeros((training.rank, width)))
-        random = np.random.default_rng(training.seed)
-        values = np.concatenate([[bias], np.zeros(width), random.normal(0, 0.01, training.rank * width)])
-        parts = [1, width, training.rank * width]
-        rates = np.repeat([training.rate, training.rate, training.factor_rate], parts)
-        is_bucket = np.append(False, np.tile(np.arange(width) >= width - buckets, 1 + training.rank))
-        sparsity = np.repeat([0, training.sparsity, 0], parts) / len(rows)
-        shrinkage = np.repeat([0, 0, training.shrinkage], parts) / len(rows)
-        sparsity[is_bucket], shrinkage[is_bucket] = training.bucket_sparsity / len(rows), 0
-
-        def current() -> Self:
-            return cls(float(values[0]), values[1 : 1 + width], values[1 + width :].reshape(training.rank, width))
-
-        means, squares = np.zeros((2, len(values)))
-        pieces = [slice(start, start + _VALUES_AT_ONCE) for start in range(0, len(values), _VALUES_AT_ONCE)]
-        for step in range(1, training.steps + 1):
-            drawn = random.choice(len(rows), min(len(rows), training.batch_rows), replace=False)
-            gradient = current().gradient(rows.take(drawn), labels[drawn])
-            for some in pieces:
-                mean, square = means[some], squares[some]
-                mean += 0.1 * (gradient[some] - mean)
-                square += 0.01 * (gradient[some] ** 2 - square)
-                pace = rates[some] * (1 - (step - 1) / training.steps) / (np.sqrt(square / (1 - 0.99**step)) + 1e-5)
-                moved = (values[some] - pace * mean) / (1 + pace * shrinkage[some])
-                values[some] = np.copysign(np.maximum(np.abs(moved) - pace * sparsity[some], 0), moved)
-        return current()
+        tasks = math.ceil(min(count, training.batch_rows) / _ROWS_PER_TASK)
+        dealt = examples.frame.repartition(tasks * math.ceil(count / training.batch_rows), "id")
+        blocks = cached(pack_blocks(dealt.sortWithinPartitions("id"), _pack))
+        try:
+            return cls.of(_descend(blocks, tasks, _Adam(bias, count, width, buckets, training)), width)
+        finally:
+            blocks.unpersist()
 
     def probabilities(self, rows: FeatureSets) -> np.ndarray:
         return self._forward(rows)[0]
@@ -118,3 +116,57 @@ class FactorizationMachine:
         sums = [np.bincount(owners, factor[features], len(rows)) for factor in self.factors]
         margins = self.bias + np.bincount(owners, singles[features], len(rows)) + sum(s**2 for s in sums) / 2
         return (1 + np.tanh(margins / 2)) / 2, sums
+
+
+class _Adam:
+    """The ``values`` of a machine in training, with the running moments of their gradients."""
+
+    def __init__(self, bias: float, rows: int, width: int, buckets: int, training: Training) -> None:
+        self.width, self.training = width, training
+        factors = np.random.default_rng(training.seed).normal(0, 0.01, training.rank * width)
+        self.values = np.concatenate([[bias], np.zeros(width), factors], dtype=np.float32)
+        self._means, self._squares = np.zeros((2, len(self.values)), np.float32)
+
+        def by_part(*amounts: float) -> np.ndarray:
+            return np.repeat(np.float32(amounts), [1, width, len(factors)])
+
+        self._rates = by_part(training.rate, training.rate, training.factor_rate)
+        self._sparsity = by_part(0, training.sparsity / rows, 0)
+        self._shrinkage = by_part(0, 0, training.shrinkage / rows)
+        is_bucket = np.append(False, np.tile(np.arange(width) >= width - buckets, 1 + training.rank))
+        self._sparsity[is_bucket], self._shrinkage[is_bucket] = training.bucket_sparsity / rows, 0
+
+    def update(self, gradient: np.ndarray, step: int) -> None:
+        """Take the step of this number, from 0, at a pace that falls evenly to nothing."""
+        self._means += 0.1 * (gradient - self._means)
+        self._squares += 0.01 * (gradient**2 - self._squares)
+        spread = np.sqrt(self._squares / (1 - 0.99 ** (step + 1))) + 1e-5
+        pace = self._rates * (1 - step / self.training.steps) / spread
+        moved = (self.values - pace * self._means) / (1 + pace * self._shrinkage)
+        self.values = np.copysign(np.maximum(np.abs(moved) - pace * self._sparsity, 0), moved)
+
+
+def _descend(blocks: RDD, tasks: int, adam: _Adam) -> np.ndarray:
+    """Go round the batches, each of which is ``tasks`` successive partitions of ``blocks``."""
+    context = blocks.context
+    gradients = resident(context, partial(_summed_gradient, adam.width))
+    for step in range(adam.training.steps):
+        first, values = step * tasks % blocks.getNumPartitions(), context.broadcast(adam.values)
+        parts = context.runJob(blocks, partial(map, gradients(values)), list(range(first, first + tasks)))
+        values.destroy()
+        if parts:
+            total, rows = map(sum, zip(*parts))
+            adam.update(total / rows, step)
+    return adam.values.astype(float)
+
+
+def _pack(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+    rows = pa.Table.from_batches(batches)
+    packed = Texts.of(rows["features"])
+    return packed.data.view(FEATURE), packed.bounds // FEATURE.itemsize, vector(rows["label"])
+
+
+def _summed_gradient(width: int, block: tuple[np.ndarray, ...], values: Broadcast) -> tuple[np.ndarray, int]:
+    features, bounds, labels = block
+    mean = FactorizationMachine.of(values.value, width).gradient(FeatureSets(features, bounds), labels)
+    return mean.astype(np.float32) * len(labels), len(labels)

@@ -4,10 +4,9 @@ A word can be harmless alone and abusive beside the name of a group. Factors lea
 weights per word can express.
 """
 
-import tempfile
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import BinaryIO, Self
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -16,18 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.arrays import (
-    Texts,
-    bounds_of,
-    distinct_within,
-    hash_slices,
-    mix,
-    run_heads,
-    small_batches,
-    text_slices,
-)
+from fitloom.llm.arrays import Texts, distinct_within, hash_slices, mix, run_heads, small_batches, text_slices
 from fitloom.llm.corpus import binary_labels, join_by_id, one_row_per_id, share_out
-from fitloom.llm.factorization_machine import FactorizationMachine, FeatureSets, Training
+from fitloom.llm.factorization_machine import FEATURE, FactorizationMachine, FeatureSets, Training
 from fitloom.plans.batches import ArrowColumn, vector
 from fitloom.plans.checkpoints import Measured, materialize, measure
 from fitloom.plans.partitioning import cores
@@ -82,13 +72,12 @@ class ToxicityModel:
             index = pd.Index(terms)
             for batch in small_batches(batches):
                 sets = _features(batch["text"], index, is_tied)
-                packed = [own.tobytes() for own in np.split(sets.features.astype("<i4"), sets.bounds[1:-1])]
+                packed = [own.tobytes() for own in np.split(sets.features.astype(FEATURE), sets.bounds[1:-1])]
                 yield batch.select(["doc_id", "label"]).append_column("features", pa.array(packed, pa.binary()))
 
-        encoded = materialize(examples.mapInArrow(encode, "doc_id bigint, label int, features binary"))
+        encoded = examples.mapInArrow(encode, "doc_id bigint, label int, features binary")
         width = _FEATURES_PER_TERM * len(terms) + _BUCKETS
-        with tempfile.TemporaryFile() as file:
-            machine = FactorizationMachine.fit(*_spool(encoded, file), width, training, _BUCKETS)
+        machine = FactorizationMachine.fit(encoded.withColumnRenamed("doc_id", "id"), width, training, _BUCKETS)
         return cls(terms, is_tied, machine)
 
     def probability(self, text: Column) -> Column:
@@ -103,7 +92,7 @@ class ToxicityModel:
         return toxicity(F.make_valid_utf8(text))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score`` for every row, also one whose id is null or repeated."""
+        """``doc_id`` and ``score`` for every row, also one whose id is null or repeated. No rows give none."""
         return share_out(docs).select("doc_id", self.probability(F.col("text")).alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -111,17 +100,6 @@ class ToxicityModel:
         return share_out(docs).where(self.probability(F.col("text")) < threshold)
 
 
-def _spool(encoded: DataFrame, file: BinaryIO) -> tuple[FeatureSets, np.ndarray]:
-    """The rows and their labels in id order. The rows are mapped from ``file``, so they need not fit in memory."""
-    sizes, labels = [], []
-    for row in encoded.orderBy("doc_id").toLocalIterator():
-        sizes.append(file.write(row.features))
-        labels.append(row.label)
-    file.flush()
-    features = np.memmap(file, "<i4", "r") if any(sizes) else np.zeros(0, "<i4")
-    return FeatureSets(features, bounds_of(np.array(sizes)) // features.itemsize), np.array(labels, np.int32)
-
-
 def _telling_terms(examples: DataFrame, drawn: Measured, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
     total, toxic = float(drawn.rows), float(drawn.totals["toxic"] or 0)
     if not 0 < toxic < total:

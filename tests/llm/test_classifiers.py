@@ -1,5 +1,8 @@
 import random
+import re
 import zlib
+from collections import Counter
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +19,7 @@ from fitloom.llm.document_statistics import STATISTICS, document_statistics
 from fitloom.llm.factorization_machine import FactorizationMachine, FeatureSets, Training
 from fitloom.llm.quality_classifier import FourierFeatures, QualityModel, isotonic_means
 from fitloom.llm.toxicity import ToxicityModel
+from fitloom.plans.checkpoints import BROADCAST_LIMIT_SETTING
 from fitloom.plans.partitioning import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, read_rows
@@ -111,6 +115,38 @@ def test_a_long_text_that_only_quotes_an_insult_is_kept(spark):
     assert {row.doc_id for row in model.drop_toxic(docs).collect()} == {key for key in range(400) if not truth[key]}
 
 
+def toxicity_by_hand(model, text):
+    """From the terms of one word at a time, and from every pair of features."""
+    words = re.findall(r"\w+", text or "")
+    counts = Counter(term for word in words for term in toxicity._terms(pa.array([word]))[1].tolist())
+    places, features, machine = {term: at for at, term in enumerate(model.terms.tolist())}, set(), model.machine
+    for term, count in counts.items():
+        if term not in places:
+            features.add(5 * len(places) + term % 2**16)
+            continue
+        share = count / counts.total() * model.is_tied[places[term]]
+        reached = [True, count > 1, share > 1 / 2048, share > 1 / 512, share > 1 / 128]
+        features |= {5 * places[term] + level for level, holds in enumerate(reached) if holds}
+    pairs = sum(machine.factors[:, one] @ machine.factors[:, other] for one, other in combinations(features, 2))
+    return float(1 / (1 + np.exp(-machine.bias - sum(machine.weights[list(features)]) - pairs)))
+
+
+def test_toxicity_scores_follow_from_the_texts_and_not_from_the_plan(spark, configure):
+    # A made-up insult in every third text.
+    draw, training = random.Random(9), Training(steps=12, batch_rows=600)
+    rows = [(key, " ".join(prose(draw, 12, 60) + ["Blargish!"] * (key % 3 == 0))) for key in range(900)]
+    docs, labels = documents(spark, rows), labels_of(spark, [(key, int(key % 3 == 0)) for key, _ in rows])
+    model = ToxicityModel.fit(docs, labels, training=training)
+    later = [*rows[:30], (-1, None), (-2, "blargish blargish " + "w1 " * 900), (-3, "never seen before")]
+    expected = [(key, toxicity_by_hand(model, text)) for key, text in later]
+    assert_rows(model.score(documents(spark, later)), expected)
+
+    configure(BROADCAST_LIMIT_SETTING, -1)
+    shuffled = ToxicityModel.fit(docs.repartition(5), labels, training=training)
+    assert_rows(shuffled.score(documents(spark, later)), expected)
+    assert 0 <= shuffled.score(documents(spark, [(1, "w1 w2 " * 500_000)])).first().score < 0.5
+
+
 def test_a_denser_term_sets_more_of_its_features():
     texts = pa.array(["ugh" + " a" * 4000, "ugh ugh" + " a" * 3000, "ugh" + " a" * 300, "ugh ugh", "a", None])
     sets = toxicity._features(texts, pd.Index(toxicity._terms(pa.array(["ugh"]))[1]), np.array([True]))
