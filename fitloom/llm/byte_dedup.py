@@ -9,8 +9,9 @@ One index of a whole corpus would fit no task, so the corpus is dealt into shard
 3. Equal passages are indexed twice at most. Each shard gets a `RunLengthIndex`, whose matching statistics mark
    the windows that repeat.
 
-A shard too large to index, such as the surroundings of a notice on a third of all pages, is split by the 128-bit
-fingerprints of its windows instead, with the same result.
+A shard too large for one index, such as the surroundings of a notice on a third of all pages, is dealt over many. A
+window needs to meet only one of its equals, so each passage takes along a few *witnesses*: for each of its windows,
+one passage with the same 128-bit fingerprint. Hashes thus only choose the company; every mark comes from an index.
 """
 
 import math
@@ -19,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.arrays import (
@@ -27,6 +28,7 @@ from fitloom.llm.arrays import (
     Texts,
     hash_pairs,
     hash_windows,
+    is_single,
     marked_runs,
     run_heads,
     small_batches,
@@ -34,7 +36,7 @@ from fitloom.llm.arrays import (
 )
 from fitloom.llm.corpus import Corpus, join_by_id
 from fitloom.llm.run_length_index import RunLengthIndex
-from fitloom.llm.spans import covered_runs, mark_copies, new_spans, runs_by_text, settle_spans, settled_as
+from fitloom.llm.spans import covered_runs, new_spans, runs_by_text, settle_spans, settled_as
 from fitloom.plans.batches import vector
 from fitloom.plans.checkpoints import Measured, materialize, measure
 from fitloom.plans.joins import lookup
@@ -42,10 +44,13 @@ from fitloom.plans.partitioning import tasks_for
 
 _COMMON_ANCHOR = 16
 _SHARD_STRIDE = 2048
+# This bounds both the witnesses of a passage and the size of each.
+_PIECE_WINDOWS = 512
 _WINDOWS_AT_ONCE = 1 << 16
 _INDEX_BYTES = 1 << 17
 _TASK_BYTES = 8 << 20
 _RANGES = "array<struct<start: int, end: int>>"
+_INDEXED = ("shard", "digest", "first", "text", "twice", "index", "is_witness")
 
 
 def find_repeated_bytes(docs: DataFrame, length: int = 400, max_shard_bytes: int = 1 << 20) -> DataFrame:
@@ -56,7 +61,8 @@ def find_repeated_bytes(docs: DataFrame, length: int = 400, max_shard_bytes: int
     ranges and the ``remaining`` bytes, which may begin or end inside a character. ``max_shard_bytes`` bounds the
     memory of a task and does not change the result.
 
-    A null text is empty. Null and repeated ids are treated as `Corpus` says, and no documents give no rows.
+    A null text is empty, and texts of any length are read whole. Null and repeated ids are treated as `Corpus` says,
+    other columns are ignored, and no documents give no rows.
     """
     if length < 1:
         raise ValueError("A repeat must have one byte or more.")
@@ -68,7 +74,8 @@ def find_repeated_bytes(docs: DataFrame, length: int = 400, max_shard_bytes: int
     corpus = Corpus.of(docs)
     places = _deal_passages(corpus, length)
     marks = _mark_passages(places, length, max_shard_bytes)
-    found = lookup(places.drop("text"), marks, ["shard", "digest"]).select("doc_id", "offset", F.inline("windows"))
+    found = lookup(places.drop("text"), marks, ["shard", "digest"])
+    found = found.select("doc_id", (F.col("offset") + F.col("first")).alias("offset"), F.inline("windows"))
     shifted = F.struct(*((F.col(edge) + F.col("offset")).alias(edge) for edge in ("start", "end")))
     windows = measure(found.groupBy("doc_id").agg(F.collect_list(shifted).alias("windows")))
     marked = join_by_id(corpus.texts, windows, "doc_id", "left")
@@ -91,27 +98,50 @@ def _deal_passages(corpus: Corpus, length: int) -> DataFrame:
 
 
 def _mark_passages(places: DataFrame, length: int, max_shard_bytes: int) -> Measured:
-    """For each distinct passage of a shard, the ranges of its ``windows`` that repeat within the shard."""
+    """For the distinct passages of each shard, the ranges of ``windows`` that repeat, counted from a ``first`` one."""
     distinct = places.groupBy("shard", "digest", "text").agg((F.count("*") > 1).alias("twice"))
-    load = F.octet_length("text") * (1 + F.col("twice").cast("bigint"))
-    passages = measure(distinct.withColumn("owner", F.monotonically_increasing_id()), load=F.sum(load))
-    loads = passages.frame.groupBy("shard").agg(F.sum(load).alias("load"))
-    crowded = measure(loads.where(F.col("load") > max_shard_bytes), load=F.sum("load"))
+    passages = measure(distinct, load=F.sum(_load()))
+    loads = passages.frame.groupBy("shard").agg(F.sum(_load()).alias("load"))
+    crowded = measure(loads.where(F.col("load") > max_shard_bytes))
 
     total = passages.totals["load"] or 1
-    marks = (
-        lookup(passages.frame, crowded, "shard", "left_anti")
-        .withColumn("index", F.pmod(F.xxhash64("shard"), F.lit(math.ceil(total / _INDEX_BYTES))))
-        .repartition(tasks_for(places.sparkSession, total, _TASK_BYTES), "index")
-        .groupBy("index")
-        .applyInArrow(lambda rows: _match(rows, length), f"shard bigint, digest bigint, windows {_RANGES}")
-    )
+    whole = {"first": F.lit(0), "index": _index_of("shard", total), "is_witness": F.lit(False)}
+    indexed = lookup(passages.frame, crowded, "shard", "left_anti").withColumns(whole).select(*_INDEXED)
     if crowded.rows:
-        rest = lookup(passages.frame, crowded, "shard", "left_semi")
-        settled = settle_spans(rest, partial(_every_window, length), mark_copies, crowded.totals["load"])
-        windows = F.arrays_zip("starts", "ends").cast(_RANGES).alias("windows")
-        marks = marks.unionByName(rest.drop("text").join(settled, "owner").select("shard", "digest", windows))
-    return measure(marks)
+        parts, added = _split_shards(lookup(passages.frame, crowded, "shard", "left_semi"), length, max_shard_bytes)
+        indexed, total = indexed.union(parts.withColumn("index", -1 - F.col("index"))), total + added
+    dealt = indexed.repartition(tasks_for(places.sparkSession, total, _TASK_BYTES), "index")
+    layout = f"shard bigint, digest bigint, first int, windows {_RANGES}"
+    return measure(dealt.groupBy("index").applyInArrow(lambda rows: _match(rows, length), layout))
+
+
+def _split_shards(passages: DataFrame, length: int, max_bytes: int) -> tuple[DataFrame, float]:
+    """Deal short pieces of the passages over indexes, each with its witnesses. Also estimates their bytes.
+
+    No index has a piece more than once, or it would pass for its own repeat.
+    """
+    first = F.explode(F.sequence(F.lit(0), F.octet_length("text") - length, F.lit(_PIECE_WINDOWS)))
+    piece = F.substring("text", F.col("first") + 1, _PIECE_WINDOWS + length - 1)
+    cut = passages.withColumn("first", first).withColumns({"text": piece, "owner": F.monotonically_increasing_id()})
+    pieces = measure(cut, load=F.sum(_load()))
+    settled = settle_spans(pieces.frame, partial(_every_window, length), _choose_witnesses, pieces.totals["load"])
+    links = measure(settled.select("owner", F.explode(F.array_distinct("verdicts")).alias("witness")))
+
+    total = pieces.totals["load"] * (1 + links.rows / pieces.rows)
+    home, witness_home = (_index_of(name, total, min(max_bytes, _INDEX_BYTES)) for name in ("owner", "witness"))
+    called = links.frame.where(home != witness_home).select(home.alias("index"), F.col("witness").alias("owner"))
+    witnesses = lookup(called.distinct(), pieces, "owner").withColumn("is_witness", F.lit(True))
+    judged = pieces.frame.withColumns({"index": home, "is_witness": F.lit(False)})
+    return judged.select(*_INDEXED).union(witnesses.withColumn("twice", F.lit(False)).select(*_INDEXED)), total
+
+
+def _load() -> Column:
+    """The bytes that a passage adds to its index."""
+    return F.octet_length("text") * (1 + F.col("twice").cast("bigint"))
+
+
+def _index_of(key: str, total: float, size: int = _INDEX_BYTES) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(math.ceil(total / size)))
 
 
 def _match(passages: pa.Table, length: int) -> pa.Table:
@@ -120,7 +150,8 @@ def _match(passages: pa.Table, length: int) -> pa.Table:
     bounds = indexed.bounds[: len(passages) + 1]
     repeats = RunLengthIndex.build(indexed).matching_statistics(length)[: bounds[-1]] == length
     windows = runs_by_text(*marked_runs(repeats, bounds), bounds)
-    return passages.select(["shard", "digest"]).append_column("windows", windows)
+    marks = passages.select(["shard", "digest", "first"]).append_column("windows", windows)
+    return marks.filter(~vector(passages["is_witness"]))
 
 
 def _window_blocks(texts: Texts, length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -178,7 +209,7 @@ def _choose_shards(spans: np.ndarray, final: bool) -> tuple[np.ndarray, np.ndarr
 
 
 def _every_window(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """One span per window of the passages, and an empty second one if the passage occurs twice."""
+    """One span per window. Those of a passage that occurs twice need no witness, and are empty."""
     for batch in small_batches(batches):
         texts, ids, twice = Texts.of(batch["text"]), vector(batch["owner"]), vector(batch["twice"])
         for offset, data in _window_blocks(texts, length):
@@ -186,10 +217,20 @@ def _every_window(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[np
             places = offset + np.arange(len(key))
             owners = np.searchsorted(texts.bounds, places, "right") - 1
             spans = new_spans(key=key, value=value, owner=ids[owners], start=places - texts.bounds[owners])
-            inside = places + length <= texts.bounds[owners + 1]
-            yield spans[inside & twice[owners]]
-            spans["length"] = 1
-            yield spans[inside]
+            spans["length"] = ~twice[owners]
+            yield spans[places + length <= texts.bounds[owners + 1]]
+
+
+def _choose_witnesses(spans: np.ndarray, _final: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The first of equal windows is the witness of the others, and the second that of the first.
+
+    Any equal will do, so a common window is settled at once. An empty span stays behind as a witness for later ones.
+    """
+    heads = run_heads(spans["key"], spans["value"])
+    copied, firsts = ~is_single(heads), spans[heads]
+    witnesses = np.where(heads, np.roll(spans["owner"], -1), firsts["owner"][np.cumsum(heads) - 1])
+    firsts["length"][copied[heads]] = 0
+    return firsts, settled_as(spans[copied], witnesses[copied])
 
 
 def _cut(text: pa.Array, starts: pa.Array, ends: pa.Array, length: int) -> pa.StructArray:

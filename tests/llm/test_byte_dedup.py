@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fitloom.llm import queries
+from fitloom.llm import byte_dedup, queries
 from fitloom.llm.arrays import Texts
 from fitloom.llm.byte_dedup import find_repeated_bytes
 from fitloom.llm.run_length_index import RunLengthIndex, suffix_array
@@ -50,6 +50,35 @@ def test_agrees_with_brute_force(spark, length, max_shard_bytes):
     assert cut(documents(spark, rows), length, max_shard_bytes) == cut_by_brute_force(rows, length)
 
 
+def pages_with_a_notice(count):
+    """A third of the pages have one notice amid a few words, so its surroundings often agree by chance."""
+    draw = random.Random(5)
+    notice = prose(draw, 20)
+    pages = (prose(draw, 12, 6) + (prose(draw, 20) if key % 3 else notice) + prose(draw, 12, 6) for key in range(count))
+    return list(enumerate(map(" ".join, pages)))
+
+
+def test_a_notice_on_a_third_of_the_pages_is_found_across_many_indexes(spark, either_plan):
+    rows = pages_with_a_notice(900)
+    rows += [(-1, rows[0][1]), (-2, "ab" * 3000), (-3, "ab" * 700)]
+    assert cut(documents(spark, rows).repartition(5), 90, 4000) == cut_by_brute_force(rows, 90)
+
+
+def test_equal_fingerprints_alone_remove_nothing(spark, monkeypatch):
+    monkeypatch.setattr(byte_dedup, "hash_windows", lambda data, width, _: np.zeros(len(data) - width + 1, np.uint64))
+    rows = pages_with_a_notice(300)
+    found, expected = cut(documents(spark, rows), 90, 4000), cut_by_brute_force(rows, 90)
+    assert any(runs for _, runs, _ in found.values())
+    assert all(sum(found[key][1]) <= sum(runs) for key, (_, runs, _) in expected.items())
+
+
+def test_a_text_of_very_many_words_is_read_to_its_end(spark):
+    draw = random.Random(6)
+    ending = " ".join(prose(draw, 100))
+    rows = [(1, " ".join(prose(draw, 40_000)) + " la" * 400_000 + ending), (2, ending)]
+    assert cut(documents(spark, rows)) == cut_by_brute_force(rows, 400)
+
+
 def test_a_repeated_row_is_one_document_and_a_row_without_id_is_none(spark, either_plan):
     docs = documents(spark, [(1, "abcdef"), (1, "abcdef"), (None, "abcdef"), (2, "xxdefé")])
     assert cut(docs, 3) == {1: (6, [3], b"abc"), 2: (7, [3], "xxé".encode())}
