@@ -66,8 +66,8 @@ class QualityModel:
     ) -> Self:
         """Learn from all documents that have a ``label`` of 0 or 1 (good) under their ``doc_id`` in ``labels``.
 
-        ``bandwidth`` is the kernel's length scale in standard deviations of each statistic. Repeated documents
-        count once. Without any example, every score is 0.5.
+        ``bandwidth`` is the kernel's length scale in standard deviations of each statistic. Repeated rows
+        count once, while different texts under one id each count. Without any example, every score is 0.5.
         """
         labelled = measure(binary_labels(labels))
         described = join_by_id(share_out(docs.select("doc_id", "text")), labelled, "doc_id").select(
@@ -101,7 +101,7 @@ class QualityModel:
         return quality(document_statistics(text))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score`` for every row, also one whose id is null or repeated."""
+        """``doc_id`` and ``score`` for every row, also one whose id is null or repeated. No rows give none."""
         return share_out(docs).select("doc_id", self.probability(F.col("text")).alias("score"))
 
 

@@ -34,7 +34,6 @@ _SYMBOL_LEADS = {0xC2: 2, 0xE2: 3, 0xF0: 4}
 # The chi-squared value of a term that chance ties so closely to the label once in a thousand.
 _SIGNIFICANT = 10.8
 _MIN_DOCUMENTS = 3
-_EXAMPLES_PER_CONTEXT_TERM = 25
 _COUNTED_BYTES = 4 << 20
 
 
@@ -54,19 +53,20 @@ class ToxicityModel:
         max_rows: int = 40_000,
         max_terms: int = 8192,
         training: Training = Training(),
+        examples_per_common_term: int = 25,
     ) -> Self:
         """Learn from the documents that have a ``label`` of 0 or 1 (toxic) under their ``doc_id`` in ``labels``.
 
         At most ``max_rows`` of them are used, drawn by a hash of the id. Every term reaches the machine. Up to
-        ``max_terms`` get features of their own: those tied to toxicity, and the commonest others. All the rest are
-        hashed into shared buckets, each with a weight and factors. Repeated documents count once, and without toxic
-        examples nothing is rated toxic.
+        ``max_terms`` get features of their own: those tied to toxicity, and one of the commonest others for every
+        ``examples_per_common_term`` examples of the rarer class. All the rest are hashed into shared buckets, each with
+        a weight and factors. Repeated documents count once, and without toxic examples nothing is rated toxic.
         """
         present = binary_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
         drawn = measure(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), toxic=F.sum("label"))
         texts = join_by_id(docs.select("doc_id", F.make_valid_utf8("text").alias("text")), drawn, "doc_id")
         examples = one_row_per_id(materialize(texts), "doc_id", F.lit(0)).frame
-        terms, is_tied = _telling_terms(examples, drawn, max_terms)
+        terms, is_tied = _telling_terms(examples, drawn, max_terms, examples_per_common_term)
 
         def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = pd.Index(terms)
@@ -100,7 +100,9 @@ class ToxicityModel:
         return share_out(docs).where(self.probability(F.col("text")) < threshold)
 
 
-def _telling_terms(examples: DataFrame, drawn: Measured, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_terms(
+    examples: DataFrame, drawn: Measured, max_terms: int, examples_per_common_term: int
+) -> tuple[np.ndarray, np.ndarray]:
     total, toxic = float(drawn.rows), float(drawn.totals["toxic"] or 0)
     if not 0 < toxic < total:
         return np.zeros(0, np.int64), np.zeros(0, bool)
@@ -113,7 +115,7 @@ def _telling_terms(examples: DataFrame, drawn: Measured, max_terms: int) -> tupl
     # side are not tied: they tell a text's length or topic, and would let padding hide an insult.
     excess = F.greatest(F.col("toxic") * total - documents * toxic - total / 2, F.lit(0))
     chi_squared = F.try_divide(total * excess**2, documents * (total - documents) * toxic * (total - toxic))
-    n_context = min(max_terms // 2, int(min(toxic, total - toxic)) // _EXAMPLES_PER_CONTEXT_TERM)
+    n_context = min(max_terms // 2, int(min(toxic, total - toxic)) // examples_per_common_term)
     tied = counts.where(chi_squared >= _SIGNIFICANT).orderBy(chi_squared.desc(), "term").limit(max_terms - n_context)
     context = counts.orderBy(documents.desc(), "term").limit(n_context)
     is_tied = F.coalesce(chi_squared >= _SIGNIFICANT, F.lit(False)).alias("is_tied")

@@ -172,6 +172,30 @@ def test_the_machine_sums_all_pairs_and_its_gradient_is_the_slope_of_the_loss():
     assert machine(values).gradient(rows, labels) == pytest.approx(slopes, abs=1e-6)
 
 
+def test_quality_scores_are_those_of_one_plain_fit(spark, either_plan):
+    draw = random.Random(8)
+    widths = [draw.choice([3, 10, 40, 5000]) for _ in range(240)]
+    rows = [(key, " ".join(prose(draw, draw.randrange(20, 90), width))) for key, width in enumerate(widths)]
+    labels = np.array([(width > 10) != (draw.random() < 0.15) for width in widths], int)
+    docs = documents(spark, rows + rows[:20]).repartition(5)
+    model = QualityModel.fit(docs, labels_of(spark, [(*row, "") for row in enumerate(labels.tolist())]), 48)
+
+    described = documents(spark, rows).select(document_statistics(F.col("text")), F.xxhash64("doc_id"), "doc_id")
+    statistics, hashes, _ = map(np.array, zip(*described.orderBy("doc_id").collect()))
+    design = model.features.of(statistics)
+
+    def ridge(seen):
+        stacked = np.vstack([design[seen], np.sqrt(0.1) * np.eye(49)])
+        return np.linalg.lstsq(stacked, np.append(labels[seen], np.zeros(49)))[0]
+
+    by_fold, weights = np.stack([ridge(hashes % 4 != fold) for fold in range(4)]), ridge(slice(None))
+    steps, held = np.unique(np.rint(512 * (design * by_fold[hashes % 4]).sum(axis=1)), return_inverse=True)
+    curve = isotonic_means(np.bincount(held, labels), np.bincount(held))
+    assert model.weights == pytest.approx(weights, abs=1e-8)
+    expected = dict(enumerate(np.interp(design @ weights, steps / 512, curve)))
+    assert dict(model.score(docs).collect()) == pytest.approx(expected, abs=1e-6)
+
+
 def test_statistics_of_a_known_text(spark):
     docs = documents(spark, [(1, "a b C\na b C\n#1"), (2, None)]).coalesce(1)
     known, null = (dict(zip(STATISTICS, row[0])) for row in docs.select(document_statistics(F.col("text"))).collect())

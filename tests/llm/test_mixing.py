@@ -1,8 +1,10 @@
+import math
 import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from fitloom.llm import queries
 from fitloom.llm.mixing import Mixture, mix_sources, named_weights, plan_mixture
@@ -50,6 +52,31 @@ def test_sources_meet_their_targets_alike_under_any_partitioning(spark, configur
     assert sorted(plan_mixture(shuffled, queries.MIXTURE).collect()) == sorted(plan)
 
 
+def walk(line, rate, offset):
+    """The copies of each document of a line, as the whole numbers that its stretch covers."""
+    return {row.doc_id: int(offset + (at + 1) * rate) - int(offset + at * rate) for at, row in enumerate(line)}
+
+
+def test_the_copies_are_those_of_a_walk_along_each_source(spark, either_plan):
+    draw = random.Random(4)
+    lengths = [draw.randrange(1, 30) if key % 50 else draw.randrange(300, 600) for key in range(700)]
+    rows = [(key, "w " * length, draw.choice(["hot"] * 4 + ["a", "b", None])) for key, length in enumerate(lengths)]
+    hashes = {name: F.xxhash64(key, F.lit(0)) for name, key in (("turn", "doc_id"), ("offset", "source"))}
+    plan = plan_mixture(documents(spark, rows, "source string"), queries.MIXTURE).withColumns(hashes).collect()
+
+    lines, expected = defaultdict(list), {}
+    for row in sorted(plan, key=lambda row: (lengths[row.doc_id], row.turn)):
+        lines[row.source].append(row)
+    sizes = {source: sum(lengths[row.doc_id] for row in line) for source, line in lines.items()}
+    for source, target in targets_by_resharing(sizes).items():
+        rate, offset = target / sizes[source], lines[source][0].offset % 2**24 / 2**24
+        long, short = ([row for row in lines[source] if (row.size > target / 50) == side] for side in (True, False))
+        expected |= walk(long, rate, offset)
+        left = (target - sum(row.size * expected[row.doc_id] for row in long)) / sum(row.size for row in short)
+        expected |= walk(short, min(max(left, math.floor(rate)), math.ceil(rate)), offset)
+    assert {row.doc_id: row.copies for row in plan} == expected and len(set(expected.values())) > 1
+
+
 def test_short_documents_make_up_for_the_luck_of_very_long_ones(spark, either_plan):
     draw, sources = random.Random(3), "abcdef"
     rows = [(key, "w " * draw.randrange(1, 80), sources[key % 6]) for key in range(900)]
