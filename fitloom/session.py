@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.python.unix.domain.socket.enabled": "true",
     # A container's own temporary folder is often too deep for the name of a socket.
     "spark.python.unix.domain.socket.dir": "/tmp",
+    # Otherwise a Python worker hands each freed array back to the system, and pays for fresh pages with the next one.
+    "spark.executorEnv.MALLOC_TOP_PAD_": str(64 << 20),
     # The JVM compiles no larger method, and a stage that cleans and encodes thirty columns would fuse into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A streamed vocabulary outgrows the heap. RocksDB keeps it on disk, and checkpoints only what a batch changes.
