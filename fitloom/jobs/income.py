@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from fitloom.operators.neighbours import (
     Metric,
     NeighbourIndex,
     Neighbours,
+    Queries,
     majority_vote,
     pair_distances,
     vote_rates,
@@ -25,6 +27,7 @@ from fitloom.operators.one_hot import UNSEEN
 from fitloom.operators.profile import cardinalities
 from fitloom.plans.checkpoints import materialize, measure, scratch_path
 from fitloom.plans.partitioning import small_table, stack, together
+from fitloom.plans.ranking import in_order
 from fitloom.sources.deliveries import Checked, delivery_of_files
 from fitloom.sources.income import FEATURES, HIGH, LOW, income_layouts, parse_income_delivery, read_income
 from fitloom.sources.tables import Source
@@ -67,7 +70,7 @@ class IncomeClassifier:
 
     def classify(self, rows: DataFrame, k: int | None = None) -> DataFrame:
         """The rows with their ``votes``, the ``predicted`` class (0 or 1) and, if they have a target, ``label``."""
-        return majority_vote(self.search(rows, k=k)).drop("numbers", "codes", "metric")
+        return _classified(self.search(rows, k=k))
 
 
 def predicted_target() -> Column:
@@ -84,6 +87,18 @@ def _labelled(rows: DataFrame) -> DataFrame:
     return rows.withColumn("label", encode_label(F.col("target"), HIGH)) if "target" in rows.columns else rows
 
 
+def _classified(found: Neighbours) -> DataFrame:
+    return majority_vote(found).drop("numbers", "codes", "metric")
+
+
+def _fit_and_classify(train: DataFrame, rows: DataFrame, k: int, features: Sequence[str] = FEATURES) -> DataFrame:
+    """What an `IncomeClassifier` would give, with the rows prepared while the training set is indexed."""
+    encoder = _fit_encoder(train, features, DEFAULT_RANGE)
+    build = partial(NeighbourIndex.build, _labelled(encoder.transform(train)), k)
+    index, queries = together(train.sparkSession, build, lambda: Queries.of(_labelled(encoder.transform(rows))))
+    return _classified(index.search(queries))
+
+
 def _split_rates(scored: DataFrame, blind: Sequence[str] = ()) -> Report:
     rates = scored.groupBy("split").agg(
         metrics.error_pct(F.col("label"), F.col("predicted")), metrics.positive_pct(F.col("predicted"))
@@ -123,10 +138,9 @@ def predict(
     """
     training, held_out = (read_income(spark, source, features) for source in (train, dev))
     blind = read_income(spark, test, features, labelled=False).drop("target")
-    model = IncomeClassifier.fit(training, k, features)
     whole_row = F.struct(*map(named, blind.columns)).alias("_row")
     splits = {"dev": held_out.select("id", *features, "target"), "test": blind.select("id", *features, whole_row)}
-    scored = materialize(model.classify(stack("split", splits)))
+    scored = materialize(_fit_and_classify(training, stack("split", splits), k, features))
     table = scored.where(F.col("split") == "test").select("_row.*", predicted_target())
     report = _split_rates(scored, blind=["test"])
     files = {"predicted": table, "submission": table.select("id", "target")}
@@ -146,7 +160,7 @@ def predict_from_files(
     checked = Checked(materialize(parse_income_delivery(delivery, measure(income_layouts(delivery))).records))
     split, is_rejected = F.col("split"), F.col("reason").isNotNull()
     training = _labelled(checked.accepted.where(split == "train")).withColumn("id", 2 * F.col("id") + F.col("label"))
-    scored = materialize(IncomeClassifier.fit(training, k).classify(checked.accepted.where(split != "train")))
+    scored = materialize(_fit_and_classify(training, checked.accepted.where(split != "train"), k))
 
     rates = _split_rates(scored, blind=["test"])
     counts = checked.records.groupBy(split).agg(F.count_if(~is_rejected), F.count_if(is_rejected))
@@ -221,14 +235,13 @@ def audit_groups(
     training, held_out = together(
         spark, lambda: read_income(spark, train), lambda: read_income(spark, dev, [*FEATURES, *attributes])
     )
-    model = IncomeClassifier.fit(training, k)
-    classified = model.classify(stack("split", {"train": training, "dev": held_out}))
+    classified = _fit_and_classify(training, stack("split", {"train": training, "dev": held_out}), k)
     scored = materialize(classified.select("split", "label", "predicted", *map(named, attributes)))
-    groups = metrics.group_rates(scored.where(F.col("split") == "dev"), attributes, F.col("label"), F.col("predicted"))
+    rates = metrics.group_rates(scored.where(F.col("split") == "dev"), attributes, F.col("label"), F.col("predicted"))
+    groups, report = together(spark, lambda: measure(rates), lambda: _split_rates(scored))
     rounded = {name: round_half_even(F.col(name), 2) for name in ("actual_pos_pct", "predicted_pos_pct")}
-    listed = groups.withColumns(rounded).orderBy("attribute", F.desc("n_rows"), "group_value")
-    report = _split_rates(scored)
-    return JobResult(groups, report, publish(output or scratch_path(spark, "audit"), report, csv={"groups": listed}))
+    files = {"groups": in_order(groups, ["attribute", F.desc("n_rows"), "group_value"]).withColumns(rounded)}
+    return JobResult(groups.frame, report, publish(output or scratch_path(spark, "audit"), report, csv=files))
 
 
 def ablate_features(spark: SparkSession, train: Source, dev: Source, k: int = DEFAULT_K) -> JobResult:

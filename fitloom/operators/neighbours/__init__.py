@@ -5,7 +5,7 @@ Either may be empty.
 """
 
 from fitloom.operators.neighbours.metric import EUCLIDEAN, MANHATTAN, Metric, pair_distances
-from fitloom.operators.neighbours.search import NeighbourIndex, Neighbours
+from fitloom.operators.neighbours.search import NeighbourIndex, Neighbours, Queries
 from fitloom.operators.neighbours.voting import majority_vote, plurality_vote, vote_rates
 
 __all__ = [
@@ -14,6 +14,7 @@ __all__ = [
     "Metric",
     "NeighbourIndex",
     "Neighbours",
+    "Queries",
     "majority_vote",
     "pair_distances",
     "plurality_vote",

@@ -13,7 +13,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 from pyspark import Accumulator
@@ -40,6 +40,17 @@ _CALIBRATION_QUERIES = 160
 _FEWEST_BALLS = 8
 
 
+class Queries(NamedTuple):
+    """Query rows with their distinct points. These need no index, and so can be found while one is built."""
+
+    rows: DataFrame
+    points: Measured
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        return cls(rows, _numbered(rows.select(*POINT).distinct()))
+
+
 @dataclass(frozen=True)
 class Neighbours:
     """The result of a search, per distinct query point.
@@ -154,7 +165,7 @@ class NeighbourIndex:
 
     def search(
         self,
-        queries: DataFrame,
+        queries: DataFrame | Queries,
         metrics: Sequence[Metric] = (MANHATTAN,),
         *,
         k: int | None = None,
@@ -170,14 +181,15 @@ class NeighbourIndex:
         k = self.k if k is None else k
         if not 1 <= k <= self.k:
             raise ValueError(f"This index serves k from 1 to {self.k}, not {k}.")
+        queries, points = queries if isinstance(queries, Queries) else Queries.of(queries)
         tasks = SearchTasks(self.regions, tuple(metrics), k, queries.sparkSession.sparkContext.accumulator(0))
-        points = _numbered(queries.select(*POINT).distinct())
         if recall is None or self.regions.count == 1:
             routes = self._exact_routes(points, tasks)
         else:
             route = partial(tasks.route_to_closest, count=self._regions_for(recall, queries, tasks))
             routes = materialize(_probes(points, tasks).mapInArrow(route, ROUTE_SCHEMA))
-        return Neighbours(queries, points, self._lists(routes, tasks).drop("metric_no"), k, tasks.compared)
+        visitors = np.array([points.rows * len(metrics)], float) if self.regions.count == 1 else None
+        return Neighbours(queries, points, self._lists(routes, tasks, visitors).drop("metric_no"), k, tasks.compared)
 
     def _exact_routes(self, points: Measured, tasks: SearchTasks) -> DataFrame:
         if self.regions.count == 1:
@@ -186,9 +198,9 @@ class NeighbourIndex:
         first_tiles, sizes = np.ones_like(self.tiles), self.regions.sizes / self.tiles
         return materialize(visit(homes, self.points, first_tiles, sizes, tasks.route_within_radius, ROUTE_SCHEMA))
 
-    def _lists(self, routes: DataFrame, tasks: SearchTasks) -> DataFrame:
+    def _lists(self, routes: DataFrame, tasks: SearchTasks, visitors: np.ndarray | None = None) -> DataFrame:
         sizes = self.regions.sizes / self.tiles
-        lists = visit(routes, self.points, self.tiles, sizes, tasks.nearest_in_tile, LIST_SCHEMA)
+        lists = visit(routes, self.points, self.tiles, sizes, tasks.nearest_in_tile, LIST_SCHEMA, visitors)
         if self.tiles.sum() > 1:
             by_probe = lists.repartition("point_id").sortWithinPartitions(*PROBE_KEY)
             lists = by_probe.mapInArrow(tasks.merge_lists, LIST_SCHEMA)

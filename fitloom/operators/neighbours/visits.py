@@ -37,16 +37,19 @@ def visit(
     tile_sizes: np.ndarray,
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    visitors: np.ndarray | None = None,
 ) -> DataFrame:
     """Apply ``compare`` to every lane with each of the first ``tiles`` of its region.
 
     ``points`` have a ``region``, a ``tile`` and a ``ball``; ``tiles`` and ``tile_sizes`` have one entry per region.
+    So have ``visitors``, which are counted unless given.
     """
     spark = routes.sparkSession
     visits = routes.withColumn("region", F.explode("regions"))
-    visitors = np.zeros(len(tiles))
-    for region, count in visits.groupBy("region").count().collect():
-        visitors[region] = count
+    if visitors is None:
+        visitors = np.zeros(len(tiles))
+        for region, count in visits.groupBy("region").count().collect():
+            visitors[region] = count
 
     work = visitors * tile_sizes
     all_work = max(1.0, work @ tiles)

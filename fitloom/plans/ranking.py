@@ -21,8 +21,7 @@ def running_total(
     ``order`` must be total. The sum restarts for each value of ``within``, which must not be null. The table
     is cut into ranges of a bounded size; each range sums its own rows and adds the totals of the ranges before it.
     """
-    slice_bytes = int(table.frame.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_BYTES)))
-    slices = math.ceil(table.bytes / slice_bytes)
+    slices = _slices(table)
     in_slice = Window.partitionBy("_slice", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = F.sum(weight).over(in_slice) - weight
     if slices <= 1:
@@ -45,3 +44,12 @@ def running_total(
 def number_rows(table: Measured, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name``: the row's place in ``order``, from 0 and without gaps."""
     return running_total(table, order, F.lit(1), name)
+
+
+def in_order(table: Measured, order: Sequence[Column | str]) -> DataFrame:
+    """The sorted table. One that fits a single range is neither sampled nor shuffled."""
+    return table.frame.orderBy(*order) if _slices(table) > 1 else table.frame.coalesce(1).sortWithinPartitions(*order)
+
+
+def _slices(table: Measured) -> int:
+    return math.ceil(table.bytes / int(table.frame.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_BYTES))))

@@ -8,7 +8,7 @@ from fitloom.plans import blocks
 from fitloom.plans.checkpoints import BROADCAST_LIMIT_SETTING, materialize, measure, shared_folder
 from fitloom.plans.joins import lookup
 from fitloom.plans.partitioning import cores, spread, together
-from fitloom.plans.ranking import number_rows, running_total
+from fitloom.plans.ranking import in_order, number_rows, running_total
 from tests.support import assert_rows, plan_of
 
 
@@ -100,3 +100,10 @@ def test_each_partition_with_rows_becomes_one_block(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     rows = spark.range(15, numPartitions=3).where("id < 9")
     assert blocks.pack_blocks(rows, lambda batches: sum(map(len, batches))).collect() == [5, 4]
+
+
+@pytest.mark.parametrize("count", [0, 500])
+def test_a_table_is_put_in_order_within_and_across_ranges(spark, either_plan, count):
+    table = measure(spark.range(count).withColumn("rest", F.col("id") % 7))
+    found = [row.id for row in in_order(table, ["rest", F.desc("id")]).collect()]
+    assert found == sorted(range(count), key=lambda key: (key % 7, -key))
