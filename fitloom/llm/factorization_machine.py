@@ -87,10 +87,12 @@ class FactorizationMachine:
         if not 0 < positives < count:
             return cls(bias, np.zeros(width), np.zeros((training.rank, width)))
         tasks = math.ceil(min(count, training.batch_rows) / _ROWS_PER_TASK)
-        dealt = examples.frame.repartition(tasks * math.ceil(count / training.batch_rows), "id")
+        batches = math.ceil(count / training.batch_rows)
+        # Every part returns a gradient of the model's full size, so their number follows from the batch size alone.
+        dealt = examples.frame.repartitionById(tasks * batches, F.pmod(F.hash("id"), F.lit(tasks * batches)))
         blocks = cached(pack_blocks(dealt.sortWithinPartitions("id"), _pack))
         try:
-            return cls.of(_descend(blocks, tasks, _Adam(bias, count, width, buckets, training)), width)
+            return cls.of(_descend(blocks, batches, _Adam(bias, count, width, buckets, training)), width)
         finally:
             blocks.unpersist()
 
@@ -146,13 +148,13 @@ class _Adam:
         self.values = np.copysign(np.maximum(np.abs(moved) - pace * self._sparsity, 0), moved)
 
 
-def _descend(blocks: RDD, tasks: int, adam: _Adam) -> np.ndarray:
-    """Go round the batches, each of which is ``tasks`` successive partitions of ``blocks``."""
-    context = blocks.context
+def _descend(blocks: RDD, batches: int, adam: _Adam) -> np.ndarray:
+    """Go round the batches, each of which is an even share of however many partitions ``blocks`` has."""
+    context, shares = blocks.context, np.array_split(np.arange(blocks.getNumPartitions()), batches)
     gradients = resident(context, partial(_summed_gradient, adam.width))
     for step in range(adam.training.steps):
-        first, values = step * tasks % blocks.getNumPartitions(), context.broadcast(adam.values)
-        parts = context.runJob(blocks, partial(map, gradients(values)), list(range(first, first + tasks)))
+        values = context.broadcast(adam.values)
+        parts = context.runJob(blocks, partial(map, gradients(values)), shares[step % batches].tolist())
         values.destroy()
         if parts:
             total, rows = map(sum, zip(*parts))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm import queries, toxicity
 from fitloom.llm.document_statistics import STATISTICS, document_statistics
-from fitloom.llm.factorization_machine import FactorizationMachine, FeatureSets, Training
+from fitloom.llm.factorization_machine import FEATURE, FactorizationMachine, FeatureSets, Training
 from fitloom.llm.quality_classifier import FourierFeatures, QualityModel, isotonic_means
 from fitloom.llm.toxicity import ToxicityModel
 from fitloom.plans.checkpoints import BROADCAST_LIMIT_SETTING
@@ -172,6 +172,16 @@ def test_the_machine_sums_all_pairs_and_its_gradient_is_the_slope_of_the_loss():
     assert machine(values).gradient(rows, labels) == pytest.approx(slopes, abs=1e-6)
 
 
+def test_a_machine_learns_from_partitions_that_do_not_divide_into_its_batches(spark, monkeypatch):
+    examples = [(key, key % 2, np.array([key % 2], FEATURE).tobytes()) for key in range(2000)]
+    rows = small_table(spark, examples, "id bigint, label int, features binary")
+    repartition = type(rows).repartitionById
+    monkeypatch.setattr(type(rows), "repartitionById", lambda frame, _, key: repartition(frame, 7, key))
+    machine = FactorizationMachine.fit(rows, 2, Training(steps=12, batch_rows=1000))
+    low, high = machine.probabilities(FeatureSets(np.arange(2), np.arange(3)))
+    assert low < 0.5 < high
+
+
 def test_quality_scores_are_those_of_one_plain_fit(spark, either_plan):
     draw = random.Random(8)
     widths = [draw.choice([3, 10, 40, 5000]) for _ in range(240)]
