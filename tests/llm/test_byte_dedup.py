@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fitloom.llm import byte_dedup, queries
+from fitloom.llm import byte_dedup, queries, run_length_index
 from fitloom.llm.arrays import Texts
 from fitloom.llm.byte_dedup import find_repeated_bytes
 from fitloom.llm.run_length_index import RunLengthIndex, suffix_array
@@ -120,3 +120,22 @@ def test_copies_add_rows_to_the_transform_but_hardly_any_runs():
     one, many = (RunLengthIndex.build(Texts.of(pa.array([passage] * copies))) for copies in (1, 30))
     assert many.lengths.sum() == 30 * one.lengths.sum()
     assert len(many.letters) <= len(one.letters) + 30
+
+
+def test_long_repeats_do_not_have_all_suffixes_sorted_over_and_over(monkeypatch):
+    draw, sorted_keys, sort = random.Random(7), [], run_length_index._sort
+    original = prose(draw, 400)
+    text = " ".join(word for edits in (0, 0, 4) for word in edited(draw, original, edits)).encode() + b"\0"
+    monkeypatch.setattr(run_length_index, "_sort", lambda keys, bits: sorted_keys.append(len(keys)) or sort(keys, bits))
+    assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == sorted(range(len(text)), key=lambda at: text[at:])
+    assert sum(sorted_keys) < 4 * len(text)
+
+
+@pytest.mark.parametrize("shared_bytes, most_dealt", [(250, 0.0), (6000, 1.5)])
+def test_many_copies_of_a_template_are_not_dealt_many_times_over(spark, monkeypatch, shared_bytes, most_dealt):
+    template, dealt, mark = " ".join(prose(random.Random(8), 2000))[:6000], [], byte_dedup._mark_passages
+    parts = [template[at : at + shared_bytes] for at in range(0, len(template), shared_bytes)]
+    rows = [(key, chr(ord("!") + key).join(parts)) for key in range(40)]
+    monkeypatch.setattr(byte_dedup, "_mark_passages", lambda places, *rest: dealt.append(places) or mark(places, *rest))
+    assert cut(documents(spark, rows)) == cut_by_brute_force(rows, 400)
+    assert sum(len(row.text) for row in dealt[0].collect()) <= most_dealt * sum(len(text.encode()) for _, text in rows)
