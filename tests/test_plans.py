@@ -1,7 +1,10 @@
+import pickle
 from itertools import accumulate
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from fitloom.plans import blocks
@@ -107,3 +110,14 @@ def test_a_table_is_put_in_order_within_and_across_ranges(spark, either_plan, co
     table = measure(spark.range(count).withColumn("rest", F.col("id") % 7))
     found = [row.id for row in in_order(table, ["rest", F.desc("id")]).collect()]
     assert found == sorted(range(count), key=lambda key: (key % 7, -key))
+
+
+def test_sparse_sums_are_exact_and_only_their_filled_columns_are_collected(spark, monkeypatch):
+    matrices, received, collect = np.zeros((6, 2, 200_000)), [], RDD.collect
+    matrices[:, :, ::1000] = np.random.default_rng(0).integers(-(2**40), 2**40, (6, 2, 200))
+    matrices[:, :, 50_000:100_000] = 0
+    monkeypatch.setattr(RDD, "collect", lambda rdd: received.append(collect(rdd)) or received[-1])
+    total = blocks.add_up_sparse(spark.sparkContext.parallelize(list(matrices), 3), 200_000)
+    assert np.array_equal(total, matrices.sum(axis=0))
+    assert len(pickle.dumps(received)) < total.nbytes / 50
+    assert blocks.add_up_sparse(spark.sparkContext.parallelize([], 2), 5) == 0
