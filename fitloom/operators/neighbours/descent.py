@@ -5,7 +5,10 @@ neighbour's neighbour is likely to be a neighbour, so in each round the *circle*
 lists or is listed by, is compared among itself. Pairs that met in an earlier round are skipped. Once a round changes
 little, the lists are lengthened and seeded further. All ends when a trial of exact searches shows the recall.
 
-Circles have a bounded size, so a vector that all others list burdens no task.
+Among many vectors the next few in an ordering are rarely the nearest, and seedings would multiply. Moving a vector
+costs as much as thousands of comparisons, so there a seeding searches whole runs of each ordering.
+
+Circles and runs have a bounded size, so a vector that all others list burdens no task.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.values import rounded_key
 from fitloom.operators.neighbours.metric import DECIMALS
-from fitloom.operators.neighbours.projections import PAIRS, window_pairs
+from fitloom.operators.neighbours.projections import PAIRS, run_pairs, window_pairs
 from fitloom.plans.batches import matrix, vector
 from fitloom.plans.checkpoints import Measured, materialize, measure
 from fitloom.plans.joins import lookup
@@ -28,6 +31,7 @@ from fitloom.plans.partitioning import small_table, tasks_for
 _FEWEST_TRIALS, _MOST_TRIALS, _ROWS_PER_TRIAL = 48, 512, 40
 _SHORTEST_LIST, _LENGTHENING = 8, 2
 _ORDERINGS_PER_SEEDING, _MOST_SEEDINGS = 32, 128
+_RUNS_PER_ORDERING, _SHORTEST_RUN, _LONGEST_RUN = 64, 64, 16_384
 _STALLED_BELOW = 1 / 3
 _BYTES_PER_TASK = 64 << 20
 _TIE = 10.0**-DECIMALS
@@ -83,11 +87,15 @@ def close_vectors(points: DataFrame, k: int, power: int, recall: float) -> Close
 def _descend(points: Measured, k: int, power: int, centre: np.ndarray) -> Iterator[tuple[DataFrame, int]]:
     """The lists after each step, with the number of distances computed so far."""
     lists, window, compared = _as_new(small_table(points.frame.sparkSession, [], PAIRS)), k // 2 + 1, 0
+    run = min(points.rows // _RUNS_PER_ORDERING, _LONGEST_RUN)
     for seeding in range(_MOST_SEEDINGS):
         length, changed = max(_SHORTEST_LIST, 2 * k) + seeding * _LENGTHENING, 1.0
         orderings = range(seeding * _ORDERINGS_PER_SEEDING, (seeding + 1) * _ORDERINGS_PER_SEEDING)
-        lists = materialize(_merge(lists, window_pairs(points, orderings, centre, window, power), length))
-        compared += len(orderings) * window * points.rows
+        if run >= max(_SHORTEST_RUN, 2 * k):
+            seeds, others = run_pairs(points, orderings, centre, run, k, power), run
+        else:
+            seeds, others = window_pairs(points, orderings, centre, window, power), window
+        lists, compared = materialize(_merge(lists, seeds, length)), compared + len(orderings) * others * points.rows
         yield lists, compared
         while changed > _STALLED_BELOW:
             pairs, count = _within_circles(lists, points, length, power)

@@ -14,13 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.plans.batches import list_column, matrix, vector
+from fitloom.operators.neighbours.metric import EUCLIDEAN, MANHATTAN, Points
+from fitloom.operators.neighbours.tiles import Tile
+from fitloom.plans.batches import list_column, matrix, rebatch, vector
 from fitloom.plans.checkpoints import Measured, materialize
 from fitloom.plans.partitioning import tasks_for
 
 PAIRS = "id bigint, neighbour_id bigint, distance double"
 
 _BYTES_PER_TASK = 64 << 20
+_RUNS_AT_ONCE = 8
+_TILE_COLUMNS = ["numbers", "codes", "ids"]
 
 
 def window_pairs(points: Measured, orderings: range, centre: np.ndarray, window: int, power: int) -> DataFrame:
@@ -28,6 +32,11 @@ def window_pairs(points: Measured, orderings: range, centre: np.ndarray, window:
     return _sorted(points, orderings, centre, window).mapInArrow(partial(_successors, window, power), PAIRS)
 
 
+def run_pairs(points: Measured, orderings: range, centre: np.ndarray, size: int, k: int, power: int) -> DataFrame:
+    """Cut each of these orderings into runs of about ``size`` points, and pair each point with k close ones there."""
+    return _sorted(points, orderings, centre, size // 2).mapInArrow(partial(_close_in_runs, size, k, power), PAIRS)
+
+
 def _sorted(points: Measured, numbers: range, centre: np.ndarray, window: int) -> DataFrame:
     """The points once per ordering, sorted. Digits are sized so that some prefix holds about one window of points."""
     prefixes = max(2.0, points.rows / (2 * window))
@@ -62,3 +71,14 @@ def _successors(window: int, power: int, batches: Iterable[pa.RecordBatch]) -> I
             distances = np.linalg.norm(vectors[step:] - vectors[:-step], power, axis=1)
             for one, other in ((ids[step:], ids[:-step]), (ids[:-step], ids[step:])):
                 yield pa.record_batch({"id": one, "neighbour_id": other, "distance": distances}).filter(one != other)
+
+
+def _close_in_runs(size: int, k: int, power: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in rebatch(batches, _RUNS_AT_ONCE * size, _BYTES_PER_TASK):
+        for first in range(0, len(rows), size):
+            run = rows[first : first + size]
+            ids, ones = vector(run["id"]), np.ones(len(run), int)
+            points = pa.table([run["numbers"], list_column(ids[:0], 0 * ones), list_column(ids, ones)], _TILE_COLUMNS)
+            found = Tile(points, MANHATTAN if power == 1 else EUCLIDEAN).close(Points.of(points), k + 1)
+            one, other = ids[found.query], ids[found.other]
+            yield pa.record_batch({"id": one, "neighbour_id": other, "distance": found.distance}).filter(one != other)

@@ -86,6 +86,17 @@ class Tile:
             found.append(pairs._replace(query=pairs.query + chunk.start))
         return Pairs(*map(np.concatenate, zip(*found)))
 
+    def close(self, queries: Points, k: int) -> Pairs:
+        """Each query's up to k nearest points by their rough costs, with their exact distances."""
+        chosen = np.empty((queries.count, min(k, self._points.count)), int)
+        for chunk in chunks(queries.count, self._points.count):
+            costs, _ = self._rough_costs(queries.part(chunk))
+            for place in chosen[chunk].T:
+                place[:] = costs.argmin(axis=1)
+                costs[np.arange(len(costs)), place] = np.inf
+        distances = np.column_stack([self._metric.distances(queries, self._points.take(place)) for place in chosen.T])
+        return Pairs(np.arange(queries.count).repeat(chosen.shape[1]), chosen.ravel(), distances.ravel())
+
     def radius(self, queries: Points, k: int) -> np.ndarray:
         """Per query, a cost within which the tile has k rows and all that tie with them; infinite with fewer."""
         unbounded = np.full(queries.count, np.inf)
