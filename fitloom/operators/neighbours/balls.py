@@ -15,6 +15,9 @@ BALL_POINTS = 384
 
 # A query narrows its reach after so many of its closest balls.
 _NARROWING_AFTER = (1, 6)
+# Queries are searched so many at a time that their lists, and their bounds to all balls, stay within these.
+_PAIRS_AT_ONCE, _BOUNDS_AT_ONCE = 1 << 17, 1 << 21
+_BALLS_PER_CLUSTER = 8
 _CENTROID_STEPS = 3
 _WORTH_A_SLANT = 1.2
 
@@ -47,11 +50,16 @@ def _one_half(numbers: np.ndarray) -> np.ndarray:
 
 
 class BallTile:
-    """Searches like a `Tile`, among points that are sorted by ``ball``."""
+    """Searches like a `Tile`, among points that are sorted by ``ball``.
+
+    Successive balls lie close together, so a query rules out most of them a *cluster* at a time.
+    """
 
     def __init__(self, points: pa.Table, metric: Metric):
         bounds = np.flatnonzero(np.diff(vector(points["ball"]), prepend=-1, append=-1))
-        self._metric, self._balls = metric, Regions.of_runs(Points.of(points).numbers, bounds)
+        numbers, firsts = Points.of(points).numbers, np.arange(0, len(bounds) - 1, _BALLS_PER_CLUSTER)
+        self._metric, self._balls = metric, Regions.of_runs(numbers, bounds)
+        self._clusters = Regions.of_runs(numbers, np.append(bounds[firsts], bounds[-1]))
         self._tiles = [Tile(points[first:end], metric) for first, end in pairwise(bounds)]
         self._ids, rows = ragged(points["ids"])
         self._first_rows = (np.cumsum(rows) - rows)[bounds[:-1]]
@@ -67,23 +75,50 @@ class BallTile:
         return self._search(queries, k, np.full(queries.count, np.inf), _NARROWING_AFTER)[1]
 
     def _search(self, queries: Points, k: int, radius: np.ndarray, stops: Sequence[int]) -> tuple[Pairs, np.ndarray]:
-        """Open each query's balls from the closest on, narrowing its radius at each of the ``stops``."""
-        metric, parts = self._metric, list(map(queries.part, chunks(queries.count, self._balls.count)))
-        floors = np.concatenate([self._balls.lower_bounds(part, metric) for part in parts]).T
-        ranks = self._balls.remoteness(queries, metric).argsort(axis=1).argsort(axis=1).T
-        found, radius = Pairs(np.zeros(0, int), np.zeros(0, int), np.zeros(0)), radius.copy()
+        step, lists, radii = max(1, min(_PAIRS_AT_ONCE // k, _BOUNDS_AT_ONCE // self._balls.count)), [], []
+        for first in range(0, queries.count, step):
+            rows = slice(first, first + step)
+            found, narrowed = self._open(queries.part(rows), k, radius[rows], stops)
+            lists.append(found._replace(query=found.query + first))
+            radii.append(narrowed)
+        return Pairs(*map(np.concatenate, zip(*lists))), np.concatenate(radii)
+
+    def _open(self, queries: Points, k: int, radius: np.ndarray, stops: Sequence[int]) -> tuple[Pairs, np.ndarray]:
+        """Open each query's balls from the closest on. Its radius narrows at the ``stops``, and when pairs pile up."""
+        floors, ranks = self._floors(queries, radius), np.zeros((self._balls.count, queries.count), np.int32)
+        # A query with few balls in its reach opens them all at once.
+        busy = np.flatnonzero((floors <= radius).sum(axis=0) > _NARROWING_AFTER[-1])
+        ranks[:, busy] = self._balls.remoteness(queries.take(busy), self._metric).argsort(axis=1).argsort(axis=1).T
+        found = Pairs(np.zeros(0, int), np.zeros(0, int), np.zeros(0))
         for first, end in pairwise((0, *stops)):
-            opened, lists = (first <= ranks) & (ranks < end) & (floors <= radius), [found]
+            opened, lists, held = (first <= ranks) & (ranks < end) & (floors <= radius), [], 0
             for ball in np.flatnonzero(opened.any(axis=1)):
                 visitors = np.flatnonzero(opened[ball])
                 own = self._tiles[ball].nearest(queries.take(visitors), k, radius[visitors])
                 lists.append(Pairs(visitors[own.query], own.other + self._first_rows[ball], own.distance))
-            found = Pairs(*map(np.concatenate, zip(*lists)))
-            found = found.take(np.argsort(found.query, kind="stable"))
-            found = found.take(nearest_first(found.query, found.distance, self._ids[found.other], k))
-            lengths = np.bincount(found.query, minlength=queries.count)
-            last = found.take((np.cumsum(lengths) - 1)[lengths == k])
-            radius[last.query] = np.minimum(radius[last.query], metric.loosen(last.distance**metric.power))
+                if (held := held + len(own.query)) > _PAIRS_AT_ONCE:
+                    (found, radius), lists, held = self._narrow([found, *lists], k, radius), [], 0
+            found, radius = self._narrow([found, *lists], k, radius)
+        return found, radius
+
+    def _floors(self, queries: Points, radius: np.ndarray) -> np.ndarray:
+        """Per ball and query, a cost that no point of the ball undercuts."""
+        parts = map(queries.part, chunks(queries.count, self._clusters.count))
+        coarse = np.concatenate([self._clusters.lower_bounds(part, self._metric) for part in parts]).T
+        floors = coarse.take(np.arange(self._balls.count) // _BALLS_PER_CLUSTER, axis=0)
+        for cluster, visitors in enumerate(map(np.flatnonzero, coarse <= radius)):
+            own = slice(cluster * _BALLS_PER_CLUSTER, (cluster + 1) * _BALLS_PER_CLUSTER)
+            floors[own, visitors] = self._balls.part(own).lower_bounds(queries.take(visitors), self._metric).T
+        return floors
+
+    def _narrow(self, lists: Sequence[Pairs], k: int, radius: np.ndarray) -> tuple[Pairs, np.ndarray]:
+        """Each query's k nearest of these pairs, and the radius that they leave."""
+        found, radius = Pairs(*map(np.concatenate, zip(*lists))), radius.copy()
+        found = found.take(np.argsort(found.query, kind="stable"))
+        found = found.take(nearest_first(found.query, found.distance, self._ids[found.other], k))
+        lengths = np.bincount(found.query, minlength=len(radius))
+        last = found.take((np.cumsum(lengths) - 1)[lengths == k])
+        radius[last.query] = np.minimum(radius[last.query], self._metric.loosen(last.distance**self._metric.power))
         return found, radius
 
 
