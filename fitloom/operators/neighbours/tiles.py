@@ -10,6 +10,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
+from fitloom.operators.neighbours.gaps import GapTable
 from fitloom.operators.neighbours.metric import DECIMALS, Metric, Points
 from fitloom.plans.batches import ragged
 
@@ -45,8 +46,11 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
 
 def _by_distance(owners: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order by owner and rounded distance and, for each entry in that order, where its tie begins."""
-    # Complex numbers sort by their real and then their imaginary part.
-    keys = owners + 1j * np.rint(distances * 10.0**DECIMALS)
+    rounded = np.rint(distances * 10.0**DECIMALS)
+    span = rounded.max(initial=0) + 1
+    # One whole number sorts much faster than a complex one, which goes by its real and then its imaginary part.
+    fits = span * (owners.max(initial=0) + 1) < 2**53
+    keys = (owners * span + rounded).astype(np.int64) if fits else owners + 1j * rounded
     order = np.argsort(keys, kind="stable")
     return order, _run_starts(keys[order])
 
@@ -80,17 +84,23 @@ class Tile:
 
     def nearest(self, queries: Points, k: int, radius: np.ndarray) -> Pairs:
         """Each query's up to k nearest rows, nearest first, leaving out those well beyond its ``radius``."""
-        found = []
-        for chunk in chunks(queries.count, self._points.count):
-            pairs = self._nearest_rows(self._shortlist(queries.part(chunk), k, radius[chunk]), k)
-            found.append(pairs._replace(query=pairs.query + chunk.start))
+        found, held, count, width = [], [], 0, self._points.count
+        features = len(self._centre) + len(self._codes)
+        for chunk, costs, error in self._costs_by_chunk(queries):
+            held.append(self._shortlist(costs, error, k, radius[chunk]) + chunk.start * width)
+            count, self.compared = count + len(held[-1]), self.compared + costs.size
+            # A chunk's shortlist is usually tiny, so those of many are settled together.
+            if count * (features + 1) >= _CHUNK_CELLS or chunk.stop >= queries.count:
+                query, point = np.divmod(np.concatenate(held), width)
+                distances = self._metric.distances(queries.take(query), self._points.take(point))
+                found.append(self._nearest_rows(Pairs(query, point, distances), k))
+                held, count = [], 0
         return Pairs(*map(np.concatenate, zip(*found)))
 
     def close(self, queries: Points, k: int) -> Pairs:
         """Each query's up to k nearest points by their rough costs, with their exact distances."""
         chosen = np.empty((queries.count, min(k, self._points.count)), int)
-        for chunk in chunks(queries.count, self._points.count):
-            costs, _ = self._rough_costs(queries.part(chunk))
+        for chunk, costs, _ in self._costs_by_chunk(queries):
             for place in chosen[chunk].T:
                 place[:] = costs.argmin(axis=1)
                 costs[np.arange(len(costs)), place] = np.inf
@@ -107,41 +117,54 @@ class Tile:
     def _precision(self, query_size: float) -> type:
         return np.float32 if query_size + self._largest < _LARGEST_SINGLE_PRECISION_COST else np.float64
 
-    def _category_costs(self, queries: Points) -> np.ndarray:
-        mismatches = np.zeros((queries.count, self._points.count), np.min_scalar_type(2 * len(self._codes)))
-        codes = np.minimum(queries.codes, self._highest_code + 1).astype(self._codes.dtype)
-        for own, theirs in zip(codes.T, self._codes):
-            mismatches += (own[:, None] != theirs).view(np.uint8)
-        return mismatches + mismatches - queries.unseen.astype(mismatches.dtype)[:, None]
-
-    def _rough_costs(self, queries: Points) -> tuple[np.ndarray, np.ndarray]:
-        """The cost from each query to each point, and per query a bound on the error."""
+    def _costs_by_chunk(self, queries: Points) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For some queries at a time, the rough cost to each point, and per query a bound on the error."""
         numbers = queries.numbers - self._centre
         sizes = self._metric.term(numbers.copy()).sum(axis=1)
         kind = self._precision(sizes.max())
-        numbers, columns, costs = numbers.astype(kind), self._columns[kind], self._category_costs(queries).astype(kind)
+        error = (len(self._centre) + 8) * float(np.finfo(kind).eps) * 2 * (sizes + self._largest + len(self._codes))
+        table = GapTable.of(numbers, self._columns[np.float64]) if self._metric.power == 1 else None
+        if table:
+            error += table.error
+        codes, unseen = np.minimum(queries.codes, self._highest_code + 1).astype(self._codes.dtype), queries.unseen
+        for chunk in chunks(queries.count, self._points.count):
+            costs = table.costs(chunk, kind) if table else self._number_costs(numbers[chunk], sizes[chunk], kind)
+            if len(self._codes):
+                costs += self._category_costs(codes[chunk], unseen[chunk])
+            yield chunk, costs, error[chunk]
+
+    def _category_costs(self, codes: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+        mismatches = np.zeros((len(codes), self._points.count), np.min_scalar_type(2 * len(self._codes)))
+        for own, theirs in zip(codes.T, self._codes):
+            mismatches += (own[:, None] != theirs).view(np.uint8)
+        return mismatches + mismatches - unseen.astype(mismatches.dtype)[:, None]
+
+    def _number_costs(self, numbers: np.ndarray, sizes: np.ndarray, kind: type) -> np.ndarray:
+        numbers, columns = numbers.astype(kind), self._columns[kind]
         if self._metric.power == 2 and len(columns) >= _MATRIX_PRODUCT_FROM:
-            costs += (-2 * numbers) @ columns
+            costs = (-2 * numbers) @ columns
             costs += sizes.astype(kind)[:, None]
             costs += self._sizes.astype(kind)
-        else:
-            gaps = np.empty_like(costs)
-            for own, theirs in zip(numbers.T, columns):
-                costs += self._metric.term(np.subtract(own[:, None], theirs, out=gaps))
-        ceiling = 2 * (sizes + self._largest + len(self._codes))
-        return costs, (len(columns) + 8) * float(np.finfo(kind).eps) * ceiling
-
-    def _shortlist(self, queries: Points, k: int, radius: np.ndarray) -> Pairs:
-        """The points that may be among a query's k nearest, with their exact distances."""
-        costs, error = self._rough_costs(queries)
-        width, self.compared = self._points.count, self.compared + costs.size
-        if width >= k:
+            return costs
+        costs = np.zeros((len(numbers), self._points.count), kind)
+        gaps = np.empty_like(costs)
+        for own, theirs in zip(numbers.T, columns):
+            costs += self._metric.term(np.subtract(own[:, None], theirs, out=gaps))
+        return costs
+
+    def _shortlist(self, costs: np.ndarray, error: np.ndarray, k: int, radius: np.ndarray) -> np.ndarray:
+        """The flat places in ``costs`` of the points that may be among a query's k nearest."""
+
+        def within(limit: np.ndarray) -> np.ndarray:
+            return costs <= (limit + error).astype(costs.dtype)[:, None]
+
+        listed, width = within(radius), self._points.count
+        if np.count_nonzero(listed) > k * len(costs):
             # The k-th smallest of the minima of disjoint groups bounds the k-th cost, and is much cheaper to select.
             groups = min(width, max(_FEWEST_GROUPS, _GROUPS_PER_NEIGHBOUR * k))
-            minima = costs[:, : width - width % groups].reshape(queries.count, -1, groups).min(axis=1)
-            radius = np.minimum(radius, self._metric.loosen(np.partition(minima, k - 1, axis=1)[:, k - 1] + error))
-        query, point = np.divmod(np.flatnonzero(costs <= (radius + error).astype(costs.dtype)[:, None]), width)
-        return Pairs(query, point, self._metric.distances(queries.take(query), self._points.take(point)))
+            minima = costs[:, : width - width % groups].reshape(len(costs), -1, groups).min(axis=1)
+            listed &= within(self._metric.loosen(np.partition(minima, k - 1, axis=1)[:, k - 1] + error))
+        return np.flatnonzero(listed)
 
     def _nearest_rows(self, points: Pairs, k: int) -> Pairs:
         """Expand the points that have fewer than k nearer rows, and keep the first k of their rows."""
