@@ -49,8 +49,9 @@ def cells_of(table: pa.Table) -> _Cells:
 
 
 def _partition_products(batches: Iterable[pa.RecordBatch], width: int, parts: int) -> Iterator[pa.RecordBatch]:
-    for chunk in rebatch(batches, _CHUNK_ROWS, _CHUNK_BYTES):
-        first, second, values = map(np.concatenate, zip(*_chunk_products(chunk, width)))
+    """Cells leave one categorical column at a time; all columns together have many times more cells than rows."""
+    chunks = rebatch(batches, _CHUNK_ROWS, _CHUNK_BYTES)
+    for first, second, values in (cells for chunk in chunks for cells in _chunk_products(chunk, width)):
         row, col = np.minimum(first, second), np.maximum(first, second)
         seen, owners = np.flatnonzero(row != UNSEEN), ((row + col) % parts).astype(np.min_scalar_type(parts))
         order, counts = seen[np.argsort(owners[seen], kind="stable")], np.bincount(owners[seen], minlength=parts)
