@@ -5,18 +5,25 @@ other columns together identify the document and are passed through, so they sho
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.values import constant
+from fitloom.plans.batches import list_column, rebatch, vector
 from fitloom.plans.checkpoints import Measured, measure
 from fitloom.plans.joins import lookup
 from fitloom.plans.partitioning import shuffle_width
 from fitloom.plans.ranking import number_rows
 
 _BUCKETS_PER_FREQUENT_TOKEN = 25
+# The vocabulary is hashed anew for each chunk of documents.
+_CHUNK_ROWS, _CHUNK_BYTES = 100_000, 16 << 20
 
 
 def by_document(documents: DataFrame) -> DataFrame:
@@ -114,10 +121,27 @@ def build_vocabulary(documents: DataFrame, min_count: int = 2, max_size: int | N
 
 
 def keep_tokens(documents: DataFrame, vocabulary: Measured) -> DataFrame:
-    """The distinct documents with only the tokens that the vocabulary lists, in no particular order."""
-    marked = lookup(token_rows(documents), vocabulary.select("token", F.lit(True).alias("_kept")), "token", "left")
+    """The distinct documents with only the tokens that the vocabulary lists, in no particular order.
+
+    While the listed tokens can be broadcast, each document is filtered where it lies, without a row per token.
+    """
+    listed, keys = measure(vocabulary.frame.select("token")), document_keys(documents)
+    if listed.fits_broadcast:
+        whole = documents.select(*keys, "tokens")
+        return whole.mapInArrow(partial(_only_listed, listed.frame.toArrow()["token"].combine_chunks()), whole.schema)
+    marked = lookup(token_rows(documents), listed.select("token", F.lit(True).alias("_kept")), "token", "left")
     kept = F.collect_list(F.when(F.col("_kept"), F.col("token")))
-    return marked.groupBy(*document_keys(documents)).agg(kept.alias("tokens"))
+    return marked.groupBy(*keys).agg(kept.alias("tokens"))
+
+
+def _only_listed(listed: pa.Array, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in rebatch(batches, _CHUNK_ROWS, _CHUNK_BYTES):
+        lists = chunk["tokens"].combine_chunks()
+        tokens, lengths = lists.flatten(), vector(lists.value_lengths().fill_null(0))
+        kept = vector(pc.is_in(tokens, listed, skip_nulls=True))
+        counts = np.bincount(np.arange(len(lists)).repeat(lengths)[kept], minlength=len(lists))
+        pruned = list_column(tokens.filter(kept), counts).cast(lists.type)
+        yield from chunk.drop_columns("tokens").append_column(chunk.field("tokens"), pruned).to_batches()
 
 
 def count_vectors(documents: DataFrame, vocabulary: Measured) -> DataFrame:

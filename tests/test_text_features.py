@@ -97,3 +97,11 @@ def test_vectors_hold_the_weights_with_each_block_at_length_one(spark):
 def test_a_kind_of_term_that_never_occurs_is_still_sized(spark):
     sized = term_space(texts(spark, "ab", "AB", None), {"word": word_ngrams, "char": char_ngrams})
     assert_rows(sized, [("word", 2, 1), ("char", 0, 0)])
+
+
+def test_a_vocabulary_that_can_be_broadcast_prunes_documents_where_they_lie(spark):
+    rows = [(1, ["a", "b", "a", "é"]), (2, ["b"]), (3, []), (4, None), (5, [None, "a"])]
+    listed = measure(spark.createDataFrame([("a",), ("é",)], "token string"))
+    kept = vocabulary.keep_tokens(spark.createDataFrame(rows, "id long, tokens array<string>"), listed)
+    assert_rows(kept, [(1, ["a", "a", "é"]), (2, []), (3, []), (4, []), (5, ["a"])])
+    assert "Exchange" not in plan_of(kept)
