@@ -1,8 +1,12 @@
 import random
 
+from pyspark.sql import functions as F
+
 from fitloom.functions.text import word_ngrams
+from fitloom.jobs.review_features import weigh_terms
 from fitloom.operators.tfidf import TfIdf
-from fitloom.plans.checkpoints import BROADCAST_LIMIT_SETTING
+from fitloom.plans.checkpoints import BROADCAST_LIMIT_SETTING, measure
+from fitloom.plans.joins import lookup_in_place
 from tests.support import assert_rows, plan_of
 
 
@@ -18,3 +22,20 @@ def test_terms_beyond_the_broadcast_limit_weigh_the_same_without_a_shuffle_of_al
     assert_rows(weights, expected)
     exchanges = [line for line in plan_of(weights).splitlines() if "Exchange hashpartitioning(id" in line]
     assert exchanges and not any("block" in line for line in exchanges)
+
+
+def test_most_rows_whose_key_the_table_lacks_stay_in_their_partition(spark, configure):
+    table = measure(spark.range(1000).select(F.col("id").alias("key"), (1000 - F.col("id")).alias("df")))
+    rows, sent = spark.range(20_000).withColumn("key", F.nullif("id", F.lit(7))), []
+    configure(BROADCAST_LIMIT_SETTING, table.bytes // 4)
+    found = lookup_in_place(rows, table, ["key"], "left", "df", lambda rare: sent.append(rare) or rare, rows)
+    assert_rows(found.select("id", "df"), [(at, 1000 - at if 7 != at < 1000 else None) for at in range(20_000)])
+    assert sent[0].count() < 2000
+
+
+def test_sentences_are_shuffled_once_and_their_copies_count_once(spark):
+    rows = [(1, "good good film"), (2, "bad film"), (3, "good cast"), (4, "bad cast")]
+    train, repeated = (spark.createDataFrame(own, "id long, sentence string") for own in (rows, rows * 2))
+    weights = weigh_terms(spark, train, repeated, blocks=["w"]).table
+    assert plan_of(weights).count("Exchange hashpartitioning") == 1 and "RoundRobin" not in plan_of(weights)
+    assert_rows(weights, weigh_terms(spark, train, train, blocks=["w"]).table.collect())
