@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+from fitloom.operators.neighbours.cohorts import MOST_COHORT_NUMBERS, CohortTile
 from fitloom.operators.neighbours.metric import Metric, Points
 from fitloom.operators.neighbours.regions import Regions
 from fitloom.operators.neighbours.tiles import Pairs, Tile, chunks, nearest_first
@@ -122,6 +123,9 @@ class BallTile:
         return found, radius
 
 
-def open_tile(points: pa.Table, metric: Metric) -> Tile | BallTile:
+def open_tile(points: pa.Table, metric: Metric) -> Tile | BallTile | CohortTile:
     """The tile of points that are sorted by ``ball``."""
+    numbers, codes = metric.view(Points.of(points[:1]))
+    if codes.size and numbers.size <= MOST_COHORT_NUMBERS:
+        return CohortTile(points, metric)
     return (Tile if points["ball"][0] == points["ball"][-1] else BallTile)(points, metric)

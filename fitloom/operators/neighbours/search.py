@@ -23,6 +23,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fitloom.functions.values import constant, named
 from fitloom.operators.neighbours.balls import BALL_POINTS, with_balls
+from fitloom.operators.neighbours.cohorts import MOST_COHORT_NUMBERS
 from fitloom.operators.neighbours.metric import MANHATTAN, Metric, Points
 from fitloom.operators.neighbours.regions import MOST_CUT_DIMENSIONS, Regions, region_column
 from fitloom.operators.neighbours.tasks import LIST_SCHEMA, PROBE_KEY, ROUTE_SCHEMA, SearchTasks
@@ -199,11 +200,13 @@ class NeighbourIndex:
             return _probes(points, tasks).withColumns({"radius": F.lit(math.inf), "regions": F.array(F.lit(0))})
         homes = materialize(_probes(points, tasks).mapInArrow(tasks.route_home, ROUTE_SCHEMA))
         first_tiles, sizes, lane = np.ones_like(self.tiles), self.regions.sizes / self.tiles, self._lane_size(tasks.k)
-        return materialize(visit(homes, self.points, first_tiles, sizes, lane, tasks.route_within_radius, ROUTE_SCHEMA))
+        route, metrics = tasks.route_within_radius, len(tasks.metrics)
+        return materialize(visit(homes, self.points, first_tiles, sizes, lane, route, ROUTE_SCHEMA, metrics))
 
     def _lists(self, routes: DataFrame, tasks: SearchTasks, visitors: np.ndarray | None = None) -> DataFrame:
         sizes, lane = self.regions.sizes / self.tiles, self._lane_size(tasks.k)
-        lists = visit(routes, self.points, self.tiles, sizes, lane, tasks.nearest_in_tile, LIST_SCHEMA, visitors)
+        nearest, metrics = tasks.nearest_in_tile, len(tasks.metrics)
+        lists = visit(routes, self.points, self.tiles, sizes, lane, nearest, LIST_SCHEMA, metrics, visitors)
         if self.tiles.sum() > 1:
             by_probe = lists.repartition("point_id").sortWithinPartitions(*PROBE_KEY)
             lists = by_probe.mapInArrow(tasks.merge_lists, LIST_SCHEMA)
@@ -245,7 +248,8 @@ def _region_points(points: Measured, approximate: bool, tile_points: int) -> int
     # Routing costs more than it saves if all points fit one tile.
     if points.rows <= tile_points:
         return tile_points
-    if points.totals["codes"]:
+    # Such tiles have neither cohorts nor balls, so a visit compares all their points.
+    if points.totals["codes"] and points.totals["numbers"] > MOST_COHORT_NUMBERS:
         return _REGION_POINTS
     # Cut regions are uneven, and one that outgrows its tile is visited twice. Among long vectors boxes rule out
     # little, so regions are large there, which copies each query less often.

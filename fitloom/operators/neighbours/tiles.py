@@ -39,12 +39,12 @@ def chunks(count: int, width: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, count, step))
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
+def run_starts(values: np.ndarray) -> np.ndarray:
     """For each of the sorted, non-negative values, the place of the first that equals it."""
     return np.maximum.accumulate(np.arange(len(values)) * (np.diff(values, prepend=-1) != 0))
 
 
-def _by_distance(owners: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def by_distance(owners: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order by owner and rounded distance and, for each entry in that order, where its tie begins."""
     rounded = np.rint(distances * 10.0**DECIMALS)
     span = rounded.max(initial=0) + 1
@@ -52,15 +52,20 @@ def _by_distance(owners: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray,
     fits = span * (owners.max(initial=0) + 1) < 2**53
     keys = (owners * span + rounded).astype(np.int64) if fits else owners + 1j * rounded
     order = np.argsort(keys, kind="stable")
-    return order, _run_starts(keys[order])
+    return order, run_starts(keys[order])
 
 
 def nearest_first(owners: np.ndarray, distances: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """The places of each owner's k nearest entries, by distance and then id. ``owners`` must ascend."""
-    order, ties = _by_distance(owners, distances)
+    order, ties = by_distance(owners, distances)
     tied = np.flatnonzero(np.bincount(ties)[ties] > 1)
-    order[tied] = order[tied[np.lexsort((ids[order[tied]], ties[tied]))]]
-    return order[np.arange(len(owners)) - _run_starts(owners) < k]
+    ids, ties = ids[order[tied]], ties[tied]
+    lowest = int(ids.min(initial=0))
+    span = int(ids.max(initial=0)) - lowest + 1
+    fits = span * len(order) < 2**63
+    by_id = np.argsort(ties * span + (ids - lowest), kind="stable") if fits else np.lexsort((ids, ties))
+    order[tied] = order[tied[by_id]]
+    return order[np.arange(len(owners)) - run_starts(owners) < k]
 
 
 class Tile:
@@ -168,11 +173,11 @@ class Tile:
 
     def _nearest_rows(self, points: Pairs, k: int) -> Pairs:
         """Expand the points that have fewer than k nearer rows, and keep the first k of their rows."""
-        order, ties = _by_distance(points.query, points.distance)
+        order, ties = by_distance(points.query, points.distance)
         sizes = self._rows[points.other[order]]
         before = np.cumsum(sizes) - sizes
-        sizes = sizes * (before[ties] - before[_run_starts(points.query)] < k)
+        sizes = sizes * (before[ties] - before[run_starts(points.query)] < k)
         entries = np.repeat(np.arange(len(order)), sizes)
         rows = points.take(order[entries])
-        rows = rows._replace(other=self._first_row[rows.other] + np.arange(len(entries)) - _run_starts(entries))
+        rows = rows._replace(other=self._first_row[rows.other] + np.arange(len(entries)) - run_starts(entries))
         return rows.take(nearest_first(rows.query, rows.distance, self._ids[rows.other], k))

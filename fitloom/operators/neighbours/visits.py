@@ -43,12 +43,14 @@ def visit(
     lane_size: int,
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    metrics: int,
     visitors: np.ndarray | None = None,
 ) -> DataFrame:
     """Apply ``compare`` to every lane with each of the first ``tiles`` of its region.
 
     ``points`` have a ``region``, a ``tile`` and a ``ball``; ``tiles`` and ``tile_sizes`` have one entry per region.
-    So have ``visitors``, which are counted unless given.
+    So have ``visitors``, which are counted unless given. A tile is laid out anew for each metric, so each of the
+    ``metrics`` keeps to its own share of the lanes.
     """
     spark = routes.sparkSession
     visits = routes.withColumn("region", F.explode("regions"))
@@ -63,8 +65,9 @@ def visit(
     first_group = np.cumsum(tiles * lanes) - tiles * lanes
     group = (per_region(first_group) + F.col("tile") * per_region(lanes) + F.col("lane")).cast("int").alias("group")
 
+    slot = F.col("metric_no") * per_region(lanes) + F.pmod(F.xxhash64("point_id"), per_region(lanes))
     queries = (
-        visits.withColumn("lane", F.pmod(F.xxhash64("point_id"), per_region(lanes)))
+        visits.withColumn("lane", F.floor(slot / metrics))
         .withColumn("tile", each_below(per_region(tiles)))
         .select(group, *PROBE_COLUMNS, "radius")
     )
