@@ -9,16 +9,21 @@ from fitloom.functions.values import constant
 from fitloom.operators.neighbours.search import Neighbours
 
 
-def _votes(k: Column | int) -> Column:
+def _votes(k: int) -> Column:
     """The positives among a list's first k labels, which are 0 or 1."""
     return F.size(F.array_remove(F.slice("labels", 1, k), 0))
 
 
-def _has_majority(k: Column | int) -> Column:
+def _has_majority(k: int) -> Column:
     """Whether most of the first k neighbours are positive; a tied vote is negative."""
     return 2 * _votes(k) > k
 
 
+def _positive_places() -> Column:
+    """The places of a list's positives, from 1."""
+    return F.array_remove(F.transform("labels", lambda label, at: F.when(label == 0, 0).otherwise(at + 1)), 0)
+
+
 def majority_vote(found: Neighbours, *details: str) -> DataFrame:
     """The query rows, per metric, with their ``votes``, the ``predicted`` class and any ``details`` of their list."""
     outcome = {"votes": _votes(found.k), "predicted": _has_majority(found.k).cast("int")}
@@ -37,10 +42,13 @@ def vote_rates(found: Neighbours, ks: Sequence[int], by: Sequence[str] = ()) ->
     rows, positives = F.col("rows"), F.col("positives")
     errors = F.sum(F.when(F.col("predicted"), rows - positives).otherwise(positives))
     predicted = F.sum(F.when(F.col("predicted"), rows).otherwise(0))
+    # Most of the first k are positive if the deciding positive is among them, so no k has to count its votes.
+    deciding = F.get("places", F.shiftright("k", 1))
     return (
-        found.lists.join(at_point, "point_id")
+        found.lists.select("point_id", "metric", _positive_places().alias("places"))
+        .join(at_point, "point_id")
         .withColumn("k", F.explode(constant(sorted(set(ks)), "array<int>")))
-        .withColumn("predicted", _has_majority(F.col("k")))
+        .withColumn("predicted", F.coalesce(deciding <= F.col("k"), F.lit(False)))
         .groupBy("metric", "k", *by)
         .agg(
             errors.alias("errors"),

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from fitloom.operators.neighbours import EUCLIDEAN, MANHATTAN, Metric
 from fitloom.operators.neighbours.balls import open_tile
 from fitloom.operators.neighbours.metric import Points
-from fitloom.operators.neighbours.tiles import Tile
+from fitloom.operators.neighbours.tiles import Tile, nearest_first
 from fitloom.operators.one_hot import UNSEEN
 from fitloom.plans.batches import list_column
 
@@ -58,3 +58,9 @@ def test_a_radius_that_reaches_no_cohort_gives_no_neighbours():
     table = tile_of(Points(np.zeros((3, 2)), np.zeros((3, 2), int)), np.random.default_rng(1))
     found = open_tile(table, MANHATTAN).nearest(Points(np.zeros((2, 2)), np.ones((2, 2), int)), 2, np.full(2, 3.0))
     assert not len(found.query)
+
+
+@given(st.lists(st.integers(-(2**63), 2**63 - 1), min_size=1, max_size=9))
+def test_ties_go_by_id_however_far_apart_the_ids_are(ids):
+    places = nearest_first(np.zeros(len(ids), int), np.ones(len(ids)), np.array(ids), 5)
+    assert [ids[at] for at in places] == sorted(ids)[:5]

@@ -213,3 +213,11 @@ def test_unusable_searches_are_refused(spark):
         NeighbourIndex.build(train, 5)
     with pytest.raises(ValueError, match="from 1 to 2"):
         NeighbourIndex.build(train, 2).search(train, k=3)
+
+
+def test_a_sweep_reads_each_list_once_for_all_k(spark):
+    train = frame_of(spark, [(at, label, [float(at)], [0]) for at, label in enumerate([0, 1, 1, 0, 0, 1, 1])])
+    found = NeighbourIndex.build(train, 7).search(frame_of(spark, [(9, 1, [0.0], [0])]))
+    rates = neighbours.vote_rates(found, range(1, 8))
+    assert "slice(" not in plan_of(rates)
+    assert_rows(rates.select("k", "errors"), [(k, int(k not in (3, 7))) for k in range(1, 8)])
