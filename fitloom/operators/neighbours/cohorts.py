@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from fitloom.operators.neighbours.metric import Metric, Points
+from fitloom.operators.neighbours.mismatches import Mismatches
 from fitloom.operators.neighbours.tiles import Pairs, by_distance, run_starts
 from fitloom.plans.batches import ragged
 
@@ -24,6 +25,8 @@ _COHORTS_AT_ONCE, _POINTS_AT_ONCE = 1 << 21, 1 << 16
 _MOST_QUERIES = 2048
 # Comparing so many points costs less than searching them.
 _SMALL_COHORT = 8
+# A radius that leaves no more than so many points per neighbour is searched at once, without widening.
+_TIGHT_POINTS = 8
 _MISMATCH = 2
 
 
@@ -120,13 +123,16 @@ class CohortTile:
     def _widen(self, queries: Points, k: int, radius: np.ndarray) -> Iterator[Pairs]:
         """For some queries at a time, all points within a reach that holds k rows or is their radius."""
         numbers, power, unseen = self._columns_of(queries.numbers), self._metric.power, queries.unseen
-        mismatches = np.zeros((queries.count, len(self._starts)), np.min_scalar_type(len(self._codes)))
-        for own, theirs in zip(np.minimum(queries.codes, self._highest_code + 1).T, self._codes):
-            mismatches += (own.astype(theirs.dtype)[:, None] != theirs).view(np.uint8)
-
-        allowed, rows = self._fewest_mismatches(mismatches, k, (radius + unseen) / _MISMATCH)
+        mismatches = Mismatches(np.minimum(queries.codes, self._highest_code + 1).T, self._codes)
+        limit, is_bounded = self._metric.loosen(radius), radius < np.inf
+        runs = self._runs(np.flatnonzero(is_bounded), mismatches, unseen, numbers[0], limit)
+        is_tight = is_bounded & (np.bincount(runs.query, runs.length, queries.count) <= _TIGHT_POINTS * k)
+        for query, point, costs in self._within(_Runs(*(part[is_tight[runs.query]] for part in runs)), numbers, limit):
+            yield Pairs(query, point, costs if power == 1 else np.sqrt(costs))
+
+        waiting = np.flatnonzero(~is_tight)
+        allowed, rows = self._fewest_mismatches(waiting, mismatches, k, (radius + unseen) / _MISMATCH)
         slack = np.where(rows < k, np.inf, self._spread * (k / np.maximum(rows, k)) ** (power / len(numbers)))
-        waiting = np.arange(queries.count)
         while len(waiting):
             floor = _MISMATCH * allowed - unseen
             reach = np.where(floor + 2**power * slack < radius, floor + slack, radius)
@@ -142,24 +148,28 @@ class CohortTile:
             further = waiting[(slack[waiting] > _MISMATCH) & (allowed[waiting] < len(self._codes))]
             allowed[further], slack[further] = allowed[further] + 1, self._spread / 8**power
 
-    def _fewest_mismatches(self, mismatches: np.ndarray, k: int, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _fewest_mismatches(
+        self, waiting: np.ndarray, mismatches: Mismatches, k: int, most: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Per query, how many categories must differ to let in k rows, up to ``most``, and the rows then let in."""
-        waiting, (allowed, rows) = np.arange(len(most)), np.zeros((2, len(most)))
+        allowed, rows = np.zeros((2, len(most)))
         for count in range(len(self._codes) + 1):
-            query, cohort = np.divmod(np.flatnonzero(mismatches[waiting] == count), len(self._starts))
-            rows[waiting] += np.bincount(query, self._cohort_rows[cohort], len(waiting))
+            if not len(waiting):
+                break
+            query, cohort = mismatches.up_to(waiting, count)
+            rows[waiting] = np.bincount(query, self._cohort_rows[cohort], len(rows))[waiting]
             allowed[waiting] = count
             waiting = waiting[(rows[waiting] < k) & (count + 1 <= most[waiting])]
         return allowed, rows
 
     def _runs(
-        self, queries: np.ndarray, mismatches: np.ndarray, unseen: np.ndarray, firsts: np.ndarray, limit: np.ndarray
+        self, queries: np.ndarray, mismatches: Mismatches, unseen: np.ndarray, firsts: np.ndarray, limit: np.ndarray
     ) -> _Runs:
         """The points that the categories and the first number leave within the ``limit`` of these queries."""
-        most = np.fmin((limit + unseen)[queries] / _MISMATCH, len(self._codes)).astype(mismatches.dtype)
-        query, cohort = np.divmod(np.flatnonzero(mismatches[queries] <= most[:, None]), len(self._starts))
-        query, start, length = queries[query], self._starts[cohort], self._sizes[cohort]
-        cost = float(_MISMATCH) * mismatches[query, cohort] - unseen[query]
+        most = np.fmin((limit + unseen)[queries] / _MISMATCH, len(self._codes)).astype(int)
+        query, cohort = mismatches.up_to(queries, most)
+        start, length = self._starts[cohort], self._sizes[cohort]
+        cost = float(_MISMATCH) * mismatches.of(query, cohort) - unseen[query]
         large = np.flatnonzero(length > _SMALL_COHORT)
         middle, offset = firsts[query[large]], cohort[large] * len(self._levels)
         gap = np.maximum(limit[query[large]] - cost[large], 0) ** (1 / self._metric.power)

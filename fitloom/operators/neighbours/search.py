@@ -26,7 +26,7 @@ from fitloom.operators.neighbours.balls import BALL_POINTS, with_balls
 from fitloom.operators.neighbours.cohorts import MOST_COHORT_NUMBERS
 from fitloom.operators.neighbours.metric import MANHATTAN, Metric, Points
 from fitloom.operators.neighbours.regions import MOST_CUT_DIMENSIONS, Regions, region_column
-from fitloom.operators.neighbours.tasks import LIST_SCHEMA, PROBE_KEY, ROUTE_SCHEMA, SearchTasks
+from fitloom.operators.neighbours.tasks import LIST_SCHEMA, PACKED_SCHEMA, PROBE_KEY, ROUTE_SCHEMA, SearchTasks
 from fitloom.operators.neighbours.visits import each_below, lane_rows, per_region, visit
 from fitloom.plans.batches import vector
 from fitloom.plans.checkpoints import Measured, materialize, measure
@@ -68,7 +68,12 @@ class Neighbours:
 
     def query_rows(self) -> DataFrame:
         """The query rows with their ``point_id``."""
-        return chained_lookup(self.queries, self.points, POINT)
+        if self.points.fits_broadcast:
+            return lookup(self.queries, self.points, POINT)
+        # Sorting by arrays is slow. Behind a hash, they are compared only where they are all but sure to be equal.
+        hashed = F.xxhash64(*POINT).alias("_point_hash")
+        rows, points = self.queries.select("*", hashed), self.points.select("*", hashed)
+        return chained_lookup(rows, points, ["_point_hash", *POINT]).drop("_point_hash")
 
     def per_query(self, per_point: DataFrame) -> DataFrame:
         """Hand rows that were derived from ``lists`` to every query row at their point."""
@@ -205,9 +210,10 @@ class NeighbourIndex:
 
     def _lists(self, routes: DataFrame, tasks: SearchTasks, visitors: np.ndarray | None = None) -> DataFrame:
         sizes, lane = self.regions.sizes / self.tiles, self._lane_size(tasks.k)
-        nearest, metrics = tasks.nearest_in_tile, len(tasks.metrics)
-        lists = visit(routes, self.points, self.tiles, sizes, lane, nearest, LIST_SCHEMA, metrics, visitors)
-        if self.tiles.sum() > 1:
+        is_merged = self.tiles.sum() > 1
+        nearest, schema = (tasks.packed_in_tile, PACKED_SCHEMA) if is_merged else (tasks.nearest_in_tile, LIST_SCHEMA)
+        lists = visit(routes, self.points, self.tiles, sizes, lane, nearest, schema, len(tasks.metrics), visitors)
+        if is_merged:
             by_probe = lists.repartition("point_id").sortWithinPartitions(*PROBE_KEY)
             lists = by_probe.mapInArrow(tasks.merge_lists, LIST_SCHEMA)
         names = constant([metric.name for metric in tasks.metrics], "array<string>")

@@ -2,10 +2,12 @@
 
 A *probe* is a query point under one metric. A *route* is a probe with the ``regions`` to visit and a ``radius``,
 a cost that none of its nearest neighbours exceeds. A *list* holds up to k neighbours of a probe, nearest first.
+On its way from a visit to the merge it is *packed* into one value, which Spark moves without reading its entries.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +18,19 @@ from fitloom.operators.neighbours.balls import open_tile
 from fitloom.operators.neighbours.metric import Metric, Points
 from fitloom.operators.neighbours.regions import Regions
 from fitloom.operators.neighbours.tiles import chunks, nearest_first
-from fitloom.plans.batches import ArrowColumn, list_column, vector
+from fitloom.plans.batches import list_column, vector
 
 PROBE_KEY = ["point_id", "metric_no"]
 PROBE_COLUMNS = [*PROBE_KEY, "numbers", "codes"]
 _KEY_SCHEMA = "point_id long, metric_no int"
 ROUTE_SCHEMA = f"{_KEY_SCHEMA}, numbers array<double>, codes array<int>, radius double, regions array<int>"
 LIST_SCHEMA = f"{_KEY_SCHEMA}, neighbour_ids array<long>, labels array<int>, distances array<double>"
-_LIST_PARTS = ["neighbour_ids", "labels", "distances"]
+PACKED_SCHEMA = f"{_KEY_SCHEMA}, entries binary"
+
+# A null label is packed as NaN.
+_ENTRY = np.dtype([("neighbour_ids", "<i8"), ("labels", "<f8"), ("distances", "<f8")])
+# So many entries stay in the processor's cache.
+_MERGED_AT_ONCE = 1 << 15
 
 
 def _routes(probes: pa.Table, radius: np.ndarray, chosen: Iterable[np.ndarray]) -> pa.Table:
@@ -33,11 +40,28 @@ def _routes(probes: pa.Table, radius: np.ndarray, chosen: Iterable[np.ndarray])
     return probes.select(PROBE_COLUMNS).append_column("radius", pa.array(radius)).append_column("regions", visited)
 
 
-def _lists(probes: pa.Table, owners: np.ndarray, parts: Iterable[ArrowColumn]) -> pa.Table:
-    """Lists from their entries laid end to end, each entry with the row of its probe; empty lists are dropped."""
+def _packed(probes: pa.Table, owners: np.ndarray, entries: np.ndarray) -> pa.Table:
+    """Packed lists from their entries laid end to end, each with the row of its probe; empty lists are dropped."""
     lengths = np.bincount(owners, minlength=len(probes))
-    lists = [list_column(pa.chunked_array(part).combine_chunks(), lengths) for part in parts]
-    return pa.table([*probes.select(PROBE_KEY).columns, *lists], PROBE_KEY + _LIST_PARTS).filter(lengths > 0)
+    buffers = map(pa.py_buffer, (np.append(0, lengths.cumsum()) * _ENTRY.itemsize, entries))
+    values = pa.Array.from_buffers(pa.large_binary(), len(probes), [None, *buffers]).cast(pa.binary())
+    return probes.select(PROBE_KEY).append_column("entries", values).filter(lengths > 0)
+
+
+def _lengths(packed: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return vector(pc.binary_length(packed["entries"])) // _ENTRY.itemsize
+
+
+def _entries(packed: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(vector(packed["entries"])), _ENTRY)
+
+
+def _unpacked(packed: pa.Table) -> pa.Table:
+    entries, lengths = _entries(packed), _lengths(packed)
+    ids, labels, distances = (np.ascontiguousarray(entries[name]) for name in _ENTRY.names)
+    parts = ids, pa.array(labels, from_pandas=True).cast(pa.int32()), distances
+    lists = (list_column(part, lengths) for part in parts)
+    return pa.table([*packed.select(PROBE_KEY).columns, *lists], [*PROBE_KEY, *_ENTRY.names])
 
 
 @dataclass(frozen=True)
@@ -98,30 +122,33 @@ class SearchTasks:
 
     def nearest_in_tile(self, visits: pa.Table, points: pa.Table) -> pa.Table:
         """Each probe's list of neighbours in a tile."""
+        return _unpacked(self.packed_in_tile(visits, points))
+
+    def packed_in_tile(self, visits: pa.Table, points: pa.Table) -> pa.Table:
+        """The lists of `nearest_in_tile`, packed for `merge_lists`."""
         points = points.sort_by("ball")
-        found, ids, labels = [], pc.list_flatten(points["ids"]), pc.list_flatten(points["labels"])
+        found, (ids, labels) = [], (vector(pc.list_flatten(points[name])) for name in ("ids", "labels"))
         for metric, probes, queries in self._by_metric(visits):
             tile = open_tile(points, metric)
-            pairs = tile.nearest(queries, self.k, vector(probes["radius"]))
+            query, row, distance = tile.nearest(queries, self.k, vector(probes["radius"]))
             self.compared.add(tile.compared)
-            entries = [ids.take(pairs.other), labels.take(pairs.other), pa.array(pairs.distance)]
-            found.append(_lists(probes, pairs.query, entries))
+            found.append(_packed(probes, query, np.rec.fromarrays([ids.take(row), labels.take(row), distance], _ENTRY)))
         return pa.concat_tables(found)
 
     def merge_lists(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Merge lists that arrive sorted by probe into one per probe, holding only a few of them at a time."""
+        """Merge packed lists that arrive sorted by probe into one list per probe, holding only a few at a time."""
         unfinished: list[pa.RecordBatch] = []
-        for batch in batches:
-            for chunk in chunks(len(batch), 8 * self.k):
-                merged = self._merge(pa.Table.from_batches([*unfinished, batch[chunk]])).cast(batch.schema)
-                yield from merged[:-1].to_batches()
-                unfinished = merged[-1:].to_batches()
-        yield from unfinished
+        for batch in filter(len, batches):
+            pieces = _lengths(batch).cumsum() // max(_MERGED_AT_ONCE, 8 * self.k)
+            for first, end in pairwise([0, *np.flatnonzero(np.diff(pieces)) + 1, len(batch)]):
+                merged = self._merge(pa.Table.from_batches([*unfinished, batch[first:end]]))
+                yield from _unpacked(merged[:-1]).to_batches()
+                unfinished = merged[-1:].cast(batch.schema).to_batches()
+        if unfinished:
+            yield from _unpacked(pa.Table.from_batches(unfinished)).to_batches()
 
     def _merge(self, lists: pa.Table) -> pa.Table:
         is_first = np.any([np.diff(vector(lists[name]), prepend=-1) != 0 for name in PROBE_KEY], axis=0)
-        owners = np.repeat(np.cumsum(is_first) - 1, vector(pc.list_value_length(lists["distances"])))
-        ids, labels, distances = (pc.list_flatten(lists[name]) for name in _LIST_PARTS)
-        kept = nearest_first(owners, vector(distances), vector(ids), self.k)
-        probes = lists.select(PROBE_KEY).filter(is_first)
-        return _lists(probes, owners[kept], (part.take(kept) for part in (ids, labels, distances)))
+        owners, entries = np.repeat(np.cumsum(is_first) - 1, _lengths(lists)), _entries(lists)
+        kept = nearest_first(owners, entries["distances"], entries["neighbour_ids"], self.k)
+        return _packed(lists.select(PROBE_KEY).filter(is_first).combine_chunks(), owners[kept], entries.take(kept))
